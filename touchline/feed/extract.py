@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 
 from touchline.feed import pages
 from touchline.feed.responses import discarded_runs, of_endpoint, once
+from touchline.operators.joins import lookup
 
 
 def teams(responses: DataFrame) -> DataFrame:
     """Raw team rows. A run with any failed team page yields none, so no team list is half loaded."""
-    trusted = once(of_endpoint(responses, "teams")).join(discarded_runs(responses), "run_id", "anti")
-    return pages.TEAMS.flatten(trusted)
+    discarded = discarded_runs(responses).selectExpr("run_id", "true AS discarded")
+    judged = lookup(once(of_endpoint(responses, "teams")), discarded, ["run_id"], "left")
+    return pages.TEAMS.flatten(judged.where("discarded IS NULL"))
 
 
 def listed_teams(responses: DataFrame) -> DataFrame:
@@ -29,7 +31,7 @@ def squads(responses: DataFrame) -> DataFrame:
     """Raw player rows from the squad pages of each run's own teams. Failed pages are skipped."""
     squad_key = ["run_id", "season_id", "team_id"]
     answers = of_endpoint(responses, "squads").dropDuplicates(squad_key)
-    return pages.SQUADS.flatten(answers.join(listed_teams(responses), squad_key, "semi"))
+    return pages.SQUADS.flatten(answers.join(listed_teams(responses).selectExpr(*squad_key).distinct(), squad_key))
 
 
 def matches(responses: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark import cloudpickle
@@ -19,6 +20,10 @@ from touchline.sources.warehouse import Warehouse
 
 cloudpickle.register_pickle_by_value(client_module)
 
+log = logging.getLogger(__name__)
+
+FEED_URL_SETTING = "spark.touchline.feed.url"
+_HEADER = "spark.touchline.feed.header."
 _FROM_REQUEST = list(without(RESPONSES, "fetched_at", "http_status", "error", "body"))
 
 
@@ -33,6 +38,19 @@ def replay_client(spark: SparkSession) -> FeedClient:
     return FeedClient("replay:", transport=client_module.replay, parallel_requests=workers, pause=(0.0, 0.0))
 
 
+def configured_client(spark: SparkSession) -> FeedClient | None:
+    """A polite client for the address in ``spark.touchline.feed.url``, if that is set.
+
+    Each setting ``spark.touchline.feed.header.<Name>`` adds a request header.
+    """
+    address = spark.conf.get(FEED_URL_SETTING, None)
+    if not address:
+        log.warning("%s is not set: stored responses are replayed and no service is called", FEED_URL_SETTING)
+        return None
+    settings = spark.conf.getAll.items()
+    return FeedClient(address, {key.removeprefix(_HEADER): value for key, value in settings if key.startswith(_HEADER)})
+
+
 def fetch(
     requests: DataFrame, client: FeedClient, store: Table, recorded: DataFrame | None = None, waves: int = 1
 ) -> DataFrame:

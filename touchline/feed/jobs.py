@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.dataset import Dataset
@@ -12,10 +10,6 @@ from touchline.feed.client import FeedClient
 from touchline.functions.columns import named
 from touchline.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-FEED_URL_SETTING = "spark.touchline.feed.url"
-
 _OUTCOME = f"coalesce({responses.FAILURE}, 'ok')"
 
 
@@ -35,6 +29,14 @@ def resume_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.owed(data.read("fetch_runs"), data.responses()).drop("competition_id", "loaded_at", "path")
 
 
+def run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each run has got at each endpoint: its expected, done, failed and missing requests."""
+    data = Dataset(spark, data_dir)
+    counts = {state: f"count_if(state = '{state}')" for state in ("done", "failed", "missing")}
+    expected = requests.expected(data.read("fetch_runs"), data.responses())
+    return expected.groupBy("run_id", "endpoint").agg(*named(expected="count(*)", **counts))
+
+
 def discarded_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs whose teams and squads are left out because a team page failed, and the seasons at fault."""
     discarded = responses.discarded_runs(Dataset(spark, data_dir).responses("teams"))
@@ -71,11 +73,7 @@ def fetch_live_feed(
     The service is that of ``client``, or the address in ``spark.touchline.feed.url``. With neither, the
     job is a dry run against the folder's stored responses. The ``source`` column says which it was.
     """
-    data = Dataset(spark, data_dir)
-    address = spark.conf.get(FEED_URL_SETTING, None)
-    client = client or (FeedClient(address) if address else None)
-    if client is None:
-        log.warning("%s is not set: replaying stored responses instead of calling a service", FEED_URL_SETTING)
+    data, client = Dataset(spark, data_dir), client or fetch.configured_client(spark)
     store = fetch.landing_table(warehouse or Warehouse.scratch(spark))
     recorded = None if client else data.responses()
     stored = fetch.fetch_runs(data.read("fetch_runs"), client or fetch.replay_client(spark), store, recorded, waves)

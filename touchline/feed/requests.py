@@ -5,6 +5,8 @@ Every request has the columns of ``REQUEST_KEY``, its ``competition_id``, its ru
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 
 from touchline.feed.extract import listed_teams
@@ -20,6 +22,23 @@ SQUAD_PATH = "/v2/competitions/%d/seasons/%d/teams/%s/squad"
 PAGE_LIMIT = 20
 
 
+def new_runs(competitions: DataFrame, first: int, last: int, matchweeks: int, now: datetime | None = None) -> DataFrame:
+    """Plan one run per ``competition_id`` for a range of seasons.
+
+    The load time is taken once, here, and travels with every request and row of the runs. That is what
+    lets staging tell one whole squad from the next.
+    """
+    stamp = f"TIMESTAMP_NTZ '{(now or datetime.now(timezone.utc)).replace(tzinfo=None)}'"
+    return competitions.selectExpr(
+        f"abs(shiftright(xxhash64(competition_id, {stamp}), 1)) AS run_id",
+        "bigint(competition_id) AS competition_id",
+        f"{first}L AS season_start",
+        f"{last}L AS season_end",
+        f"{matchweeks} AS matchweeks",
+        f"{stamp} AS loaded_at",
+    ).distinct()
+
+
 def grid(runs: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
     """Per run and season, one team request and one request per matchweek. A reversed range has none."""
     seasons = runs.where("season_start <= season_end").selectExpr(

@@ -24,7 +24,9 @@ from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_FROM_FEED = "feed"
+# How the labels of appends from responses start. Only their rows have a ``_request``.
+FROM_FEED = "feed"
+FROM_STREAM = "stream"
 
 
 def import_raw(warehouse: Warehouse, tables: Mapping[str, DataFrame], label: str = "history") -> None:
@@ -33,9 +35,17 @@ def import_raw(warehouse: Warehouse, tables: Mapping[str, DataFrame], label: str
     run_together(warehouse.spark, *appends)
 
 
+def not_loaded(table: Table, rows: DataFrame, origins: tuple[str, ...] = (FROM_FEED, FROM_STREAM)) -> DataFrame:
+    """The rows whose ``_request`` has not reached the table from any of the ``origins``."""
+    earlier = [batch for batch in table.batches() if batch.label.startswith(origins)]
+    if not earlier:
+        return rows
+    return rows.join(table.read_batches(earlier).select("_request").distinct(), "_request", "anti")
+
+
 def append_new(table: Table, rows: DataFrame) -> Written:
     """Append the rows whose ``_request`` the table does not hold yet."""
-    return table.append(_not_in(table, rows), _FROM_FEED)
+    return table.append(not_loaded(table, rows), FROM_FEED)
 
 
 def quarantine_failures(warehouse: Warehouse, responses: DataFrame) -> Table:
@@ -99,10 +109,3 @@ def growth(warehouse: Warehouse, written: Mapping[str, Written]) -> DataFrame:
 
 def _append_extract(warehouse: Warehouse, name: str, responses: DataFrame) -> Written:
     return append_new(warehouse.raw(name), EXTRACTORS[name](responses))
-
-
-def _not_in(table: Table, rows: DataFrame) -> DataFrame:
-    earlier = [batch for batch in table.batches() if batch.label == _FROM_FEED]
-    if not earlier:
-        return rows
-    return rows.join(table.read_batches(earlier).select("_request").distinct(), "_request", "anti")

@@ -6,20 +6,24 @@ Each writes to the given ``warehouse``, or to a new scratch one, and never to th
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.dataset import Dataset
+from touchline.feed import fetch
+from touchline.feed.client import FeedClient
 from touchline.functions.casts import loaded_before
 from touchline.functions.columns import named
+from touchline.operators.concurrency import run_together
 from touchline.operators.joins import stack
 from touchline.operators.lineage import materialize
-from touchline.plans import backfill, ingest, transform
+from touchline.plans import backfill, ingest, transform, update
 from touchline.schemas import RAW_MATCHES
 from touchline.sources import files
 from touchline.sources.database import Database
 from touchline.sources.folders import work_folder
-from touchline.sources.tables import TableExistsError
+from touchline.sources.tables import TableExistsError, Written
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,6 +37,13 @@ def _extract(name: str, responses: DataFrame, warehouse: Warehouse | None) -> Da
     return warehouse.raw(name).read()
 
 
+def _ingest_folder(data: Dataset, warehouse: Warehouse) -> dict[str, Written]:
+    """Bring a folder's raw history and its responses into the raw layer. Neither depends on the other."""
+    copy = partial(ingest.import_raw, warehouse, data.raw_tables())
+    _, written = run_together(data.spark, copy, partial(ingest.ingest, warehouse, data.responses()))
+    return written
+
+
 def extract_teams(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append the stored team pages to the raw teams table, all or nothing per run, and return it."""
     return _extract("raw_teams", Dataset(spark, data_dir).responses("teams"), warehouse)
@@ -58,9 +69,8 @@ def failed_requests(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 def ingest_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append all fetched runs to working copies of the three raw tables, and report how they grew."""
-    data, warehouse = Dataset(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    ingest.import_raw(warehouse, data.raw_tables())
-    return ingest.growth(warehouse, ingest.ingest(warehouse, data.responses()))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    return ingest.growth(warehouse, _ingest_folder(Dataset(spark, data_dir), warehouse))
 
 
 def backfill_seasons(
@@ -79,13 +89,29 @@ def backfill_seasons(
 
 def feed_to_standings(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Ingest the stored responses, publish staging, check the keys, and rebuild and return the mart."""
-    data, warehouse = Dataset(spark, data_dir), warehouse or Warehouse.scratch(spark)
-    ingest.import_raw(warehouse, data.raw_tables())
-    ingest.ingest(warehouse, data.responses())
+    warehouse = warehouse or Warehouse.scratch(spark)
+    _ingest_folder(Dataset(spark, data_dir), warehouse)
     mart, _ = transform.transform_and_check(warehouse)
     return mart
 
 
+def fetch_to_standings(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, client: FeedClient | None = None
+) -> DataFrame:
+    """Fetch the folder's runs, then ingest, stage, check and return the mart: a whole day's work.
+
+    Like ``fetch_live_feed``, it replays the folder's stored responses if it is given no service.
+    """
+    data, client = Dataset(spark, data_dir), client or fetch.configured_client(spark)
+    mart, _ = update.update_from_feed(
+        warehouse or Warehouse.scratch(spark),
+        data.read("fetch_runs"),
+        client or fetch.replay_client(spark),
+        recorded=None if client else data.responses(),
+    )
+    return mart
+
+
 def build_warehouse(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:

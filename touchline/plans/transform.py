@@ -22,11 +22,11 @@ RELATIONS = {
 }
 
 
-def publish_staging(warehouse: Warehouse, strict: bool = False) -> None:
+def publish_staging(warehouse: Warehouse, strict: bool = False, replace: bool = True) -> None:
     """Publish the staging models as views on the raw tables. They follow later appends by themselves."""
     for model in staging.MODELS:
         query = model.query(warehouse.qualified(model.raw_table, "raw"), strict)
-        warehouse.publish_view(query, model.name, RELATIONS[model.name])
+        warehouse.publish_view(query, model.name, RELATIONS[model.name], replace)
 
 
 def rebuild_mart(warehouse: Warehouse) -> DataFrame:

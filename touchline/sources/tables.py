@@ -3,7 +3,7 @@
 Spark's overwrite deletes the old files first, and a stopped append can leave some of its files
 behind. So each write goes to a new ``batch=...`` folder, and counts only once a marker file with its
 schema has been put there. A stopped or failed write is never read, and nothing is ever deleted.
-A table has one writer at a time.
+A table has one writing process at a time, in which only appends with different labels may overlap.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import re
+import threading
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 
 IF_EXISTS = ("append", "replace", "fail")
 _MARKER = "_schema.json"
+_CATALOG_LOCK = threading.Lock()
 
 
 class TableExistsError(RuntimeError):
@@ -82,6 +84,11 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.uri
 
+    def find_partitioning(self) -> str | None:
+        """The column by which the newest write was split, for opening a table that is only known by its path."""
+        splits = [path for batch in self.live_batches() for path in self._folder.glob(f"{batch.folder}/*=*")]
+        return splits[-1].split("/")[1].split("=")[0] if splits else None
+
     def batches(self) -> list[Batch]:
         """All finished writes, oldest first."""
         return [Batch.of(path) for path in self._folder.glob(f"batch=*/{_MARKER}")]
@@ -152,9 +159,11 @@ class Table:
 
     def publish(self) -> None:
         """Point the catalog entry at the live folders. Writes do this; a new catalog needs it once."""
-        live = self.live_batches() if self.name else []
-        if not live:
-            return
+        with _CATALOG_LOCK:
+            if self.name and (live := self.live_batches()):
+                self._publish(live)
+
+    def _publish(self, live: list[Batch]) -> None:
         columns, keys = dict(self._columns(live[0])), []
         if any(batch.mode == "append" for batch in live):
             columns["batch"] = "string"

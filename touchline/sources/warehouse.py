@@ -12,6 +12,7 @@ from touchline.sources.folders import Folder, work_folder
 from touchline.sources.tables import Table
 
 DEFAULT_LAYER = "staging"
+_STATE = "state"
 
 
 def layer_name(layer: str | None) -> str:
@@ -36,6 +37,13 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder, apart from every other."""
         return cls(spark, work_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
 
+    def reopen(self) -> Warehouse:
+        """Publish the stored tables that the catalog lacks, as a session without a lasting metastore must."""
+        for layer, name in {tuple(path.split("/")[:2]) for path in Folder(self.spark, self.root).glob("*/*/batch=*")}:
+            if layer != _STATE and not self.spark.catalog.tableExists(self.qualified(name, layer)):
+                self.table(name, layer, self.table(name, layer).find_partitioning()).publish()
+        return self
+
     def qualified(self, name: str, layer: str | None = None) -> str:
         """The catalog name of a relation. Its layer is created if it is missing."""
         layer = layer_name(layer)
@@ -58,7 +66,7 @@ class Warehouse:
 
     def state(self, name: str, partition_by: str | None = None) -> Table:
         """A table that a job keeps for itself, outside the catalog."""
-        return Table(self.spark, f"{self.root}/state/{name}", partition_by)
+        return Table(self.spark, f"{self.root}/{_STATE}/{name}", partition_by)
 
     def publish_table(self, rows: DataFrame, name: str, layer: str | None = None) -> DataFrame:
         """Replace a table in full and return what is stored. After a failure the old rows remain."""
@@ -66,9 +74,10 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def publish_view(self, query: str, name: str, layer: str | None = None) -> None:
-        """Store a query as a view, which is evaluated afresh on each read."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name, layer)} AS {query}")
+    def publish_view(self, query: str, name: str, layer: str | None = None, replace: bool = True) -> None:
+        """Store a query as a view, which is evaluated afresh on each read. Without ``replace`` an existing one stays."""
+        create = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
+        self.spark.sql(f"{create} {self.qualified(name, layer)} AS {query}")
 
     def read(self, name: str, layer: str | None = None) -> DataFrame:
         """A table or view, by layer and name."""

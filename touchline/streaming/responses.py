@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from touchline.feed import pages
-from touchline.feed.responses import FAILURE, failed, of_endpoint, once
+from touchline.feed.responses import FAILURE, REQUEST_ID, of_endpoint, once
 from touchline.functions.casts import hour_start
 from touchline.functions.columns import named
-from touchline.operators.concurrency import run_together
 from touchline.operators.joins import stack
+from touchline.plans.ingest import FROM_FEED, not_loaded
 from touchline.schemas import REQUEST_KEY
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import sinks
@@ -22,18 +20,20 @@ _SQUAD_KEY = ("run_id", "season_id", "team_id")
 def ingest_matches(responses: DataFrame, warehouse: Warehouse) -> sinks.Flow:
     """Append each match page to ``raw.raw_matches`` once, and quarantine the failed ones.
 
-    The state holds one request key per response, never a body.
+    The state holds one request key per response, never a body. Pages that a batch ingest has loaded are skipped.
     """
     raw, quarantine = warehouse.raw("raw_matches"), warehouse.table("failed_responses", "quarantine")
 
     def write(fresh: DataFrame, step: int) -> None:
-        if raw.has(sinks.label(step)):
-            sinks.drain(fresh)
-        run_together(
-            fresh.sparkSession,
-            partial(raw.append_once, pages.MATCHES.flatten(fresh), sinks.label(step)),
-            partial(quarantine.append_once, failed(fresh), sinks.label(step)),
-        )
+        fresh.persist()
+        try:
+            if raw.has(sinks.label(step)):
+                sinks.drain(fresh)
+            failures = fresh.selectExpr("*", f"{FAILURE} AS reason", f"{REQUEST_ID} AS _request")
+            for table, rows in ((quarantine, failures.where("reason IS NOT NULL")), (raw, pages.MATCHES.flatten(fresh))):
+                table.append_once(not_loaded(table, rows, (FROM_FEED,)), sinks.label(step))
+        finally:
+            fresh.unpersist()
 
     return sinks.Flow(sinks.batch_writer(once(of_endpoint(responses, "matches")), warehouse, "match_pages", write), raw)
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from touchline.plans.ingest import FROM_STREAM
 from touchline.sources.running import RunningTable
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
@@ -38,14 +39,14 @@ class Flow:
 
 def label(step: int) -> str:
     """The label of a micro-batch's writes."""
-    return f"stream_{step}"
+    return f"{FROM_STREAM}_{step}"
 
 
 def batch_writer(
     stream: DataFrame, warehouse: Warehouse, name: str, write: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
     """Hand each micro-batch to ``write``. Progress is saved in the warehouse, beside the tables it describes."""
-    progress = f"{warehouse.root}/state/{name}_progress"
+    progress = warehouse.state(f"{name}_progress").path
     return stream.writeStream.outputMode(mode).option("checkpointLocation", progress).foreachBatch(write)
 
 
