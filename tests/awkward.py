@@ -7,9 +7,9 @@ import json
 import random
 from datetime import datetime, timedelta
 
-TEAMS = ["3", "3", "1", "01", "1 ", "13", "213", "B", "a", "￮", "𝔘", "", None]
+TEAMS = ["3", "3", "1", "01", "1 ", "13", "213", "B", "a", "\uffee", "𝔘", "", None]
 SEASONS = [2019, 2021, 2022, 2023, 2024, 2025]
-NAMES = ["Alder", "Alder", "alder", "Alder ", "Bírch", "Bírch", "", None]
+NAMES = ["Alder", "Alder", "alder", "Alder ", "B\u00edrch", "Bi\u0301rch", "", None]
 TEXTS = ["Park", 'the "Den", east', "a\\b\\", "two\nlines", "cr\r\nlf", " padded ", "#1", "", None]
 PEOPLE = ["Sam Reed", " sam  REED ", "Sam Red", "Sam Rad", "Sam Reeds", "Šam Reed", "Ana 𝔘", "Ana U", "Bo", " ", None]
 DATES = ["2000-02-29", "2000-02-29T00:00:00Z", "1999-07-01 noon", "2001-02-29", "0000-00-00", "2000-2-29", "", None]

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from touchline.crosscheck import statement
-from touchline.schemas import INPUT_TABLES
+from touchline.schemas import INPUT_TABLES, ddl
 from touchline.sources.folders import Folder
 
 _ARROW_TYPES = {
@@ -75,7 +75,7 @@ def arrow(schema, rows):
 
 def frame(spark, schema, rows):
     """Rows as a DataFrame."""
-    return spark.createDataFrame(arrow(schema, rows))
+    return spark.createDataFrame(arrow(schema, rows), ddl(schema))
 
 
 def write_folder(folder, **tables):
@@ -96,7 +96,7 @@ def run_sql(data_dir, query):
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-        return connection.execute(query).to_arrow_table()
+        return connection.sql(query).to_arrow_table()
 
 
 def stated(data_dir, name):

@@ -34,9 +34,7 @@ def style_clusters(results: DataFrame, clusters: int = 4, least_games: int = 5,
         for name, (mean, deviation) in ((name, measured[name]) for name in TRAITS)
     ]
     cells = teams.groupBy(*named(inputs=f"array({listed(f'bround({axis})' for axis in axes)})")).count()
-    ordered = with_vector(cells.repartition(_CELL_PARTITIONS, "inputs").sortWithinPartitions("inputs"))
-    model = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=0.5).fit(ordered)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[1] - centre[0])
+    centres = sorted(_centres(cells, clusters, seed), key=lambda centre: (centre[1] - centre[0], centre))
     distances = listed(
         f"struct({' + '.join(f'pow({axis} - {at}D, 2)' for axis, at in zip(axes, centre))} AS gap, {number} AS cluster)"
         for number, centre in enumerate(centres)
@@ -44,6 +42,15 @@ def style_clusters(results: DataFrame, clusters: int = 4, least_games: int = 5,
     return teams.selectExpr("*", f"array_min(array({distances})).cluster AS cluster")
 
 
+def _centres(cells: DataFrame, clusters: int, seed: int) -> list[list[float]]:
+    some = cells.head(clusters + 1)
+    if len(some) <= clusters:
+        return [cell.inputs for cell in some]
+    ordered = with_vector(cells.repartition(_CELL_PARTITIONS, "inputs").sortWithinPartitions("inputs"))
+    model = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=0.5).fit(ordered)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def profiles(clustered: DataFrame) -> DataFrame:
     """The size and the mean traits of each cluster."""
     return clustered.groupBy("cluster").agg(*named(team_seasons="count(*)", **{name: f"avg({name})" for name in TRAITS}))

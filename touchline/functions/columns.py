@@ -19,8 +19,8 @@ def listed(expressions: Iterable[str]) -> str:
 
 
 def text_literal(value: str) -> str:
-    """A string as a SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string as a SQL literal. ``${`` is escaped too, as Spark would put a setting in its place."""
+    return "'" + value.replace("\\", r"\\").replace("'", r"\'").replace("${", r"$\{") + "'"
 
 
 def identifier(name: str) -> str:

@@ -58,7 +58,9 @@ def season_contents(warehouse: Warehouse, first: int, last: int) -> DataFrame:
 def _empty_seasons(spark: SparkSession, first: int, last: int) -> DataFrame:
     names = listed(f"'{name}'" for name in _ENTITY)
     seasons = spark.range(first, last + 1, numPartitions=1)
-    return seasons.selectExpr(f"explode(array({names})) AS table_name", "id AS season_id")
+    return seasons.selectExpr(
+        f"explode(array({names})) AS table_name", "id AS season_id", "NULL AS entity", "NULL AS loaded_at"
+    )
 
 
 def _progress(warehouse: Warehouse) -> Table:
