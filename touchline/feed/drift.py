@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from touchline.feed.pages import PAGES, Page
 from touchline.feed.responses import FAILURE, of_endpoint, once
 from touchline.functions.columns import named
-from touchline.functions.payloads import json_type
+from touchline.functions.payloads import json_type, variant_kind
 from touchline.operators.joins import stack
 
 _RECORDS = "array<map<string, variant>>"
@@ -22,12 +22,13 @@ def field_inventory(responses: DataFrame) -> DataFrame:
 
 
 def _fields(responses: DataFrame, page: Page) -> DataFrame:
-    # The first reader gives up on an element that is no object, the second on a key that occurs twice.
-    records = f"""coalesce(from_json(body, '{page.records} {_RECORDS}').{page.records},
-        try_variant_get(try_parse_json(body), '$.{page.records}', '{_RECORDS}'))"""
+    # The first reader gives up on a key that occurs twice, the second on an element that is no object.
+    records = f"""coalesce(try_variant_get(try_parse_json(body), '$.{page.records}', '{_RECORDS}'),
+        from_json(body, '{page.records} {_RECORDS}').{page.records})"""
     return (
         once(of_endpoint(responses, page.endpoint))
         .selectExpr("endpoint", "fetched_at", f"explode(IF({FAILURE} IS NULL, {records}, NULL)) AS record")
         .selectExpr("endpoint", "fetched_at", "explode(record) AS (field, value)")
-        .selectExpr("endpoint", "field", f"{json_type('value')} AS json_type", "fetched_at")
+        .selectExpr("*", f"{variant_kind('value')} AS kind")
+        .selectExpr("endpoint", "field", f"{json_type('kind')} AS json_type", "fetched_at")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.columns import listed, named, text_literal
 from touchline.operators.joins import stack
+from touchline.operators.lineage import checkpoint
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,7 @@ def training_cells(examples: DataFrame, priors: Iterable[tuple[Sequence[float],
     prior = examples.sparkSession.sql(f"SELECT * FROM VALUES {imagined} AS prior(inputs, label, weight)")
     every = stack([examples.selectExpr("inputs", "double(label) AS label", "weight"), prior])
     cells = every.groupBy("inputs", "label").agg(*named(weight="sum(weight)"))
-    return with_vector(cells.repartition(1).sortWithinPartitions("inputs", "label"))
+    return checkpoint(with_vector(cells.repartition(1).sortWithinPartitions("inputs", "label")))
 
 
 def publish(warehouse: Warehouse, name: str, metric: str, predictions: DataFrame) -> DataFrame:

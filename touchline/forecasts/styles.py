@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from touchline.forecasts.fitting import with_vector
 from touchline.functions.columns import listed, named
 from touchline.models import current
-from touchline.operators.lineage import materialize_measured
+from touchline.operators.lineage import checkpoint, materialize_measured
 
 TRAITS = {"scored": "avg(goals_for)", "conceded": "avg(goals_against)", "draw_share": "avg(int(outcome = 'D'))"}
 
@@ -43,10 +43,10 @@ def style_clusters(results: DataFrame, clusters: int = 4, least_games: int = 5,
 
 
 def _centres(cells: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    some = cells.head(clusters + 1)
+    ordered = checkpoint(with_vector(cells.repartition(_CELL_PARTITIONS, "inputs").sortWithinPartitions("inputs")))
+    some = ordered.head(clusters + 1)
     if len(some) <= clusters:
         return [cell.inputs for cell in some]
-    ordered = with_vector(cells.repartition(_CELL_PARTITIONS, "inputs").sortWithinPartitions("inputs"))
     model = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=50, tol=0.5).fit(ordered)
     return [centre.tolist() for centre in model.clusterCenters()]
 

@@ -36,8 +36,12 @@ def page_field(page: str, text: str, name: str, kind: str) -> str:
     return f"IF({page}.{_MISMATCH} IS NULL, {page}.{name}, coalesce({lenient}, {page}.{name}))"
 
 
-def json_type(variant: str) -> str:
-    """The JSON type of a variant: string, number, boolean, object, array or null."""
-    return f"""CASE left(coalesce(to_json({variant}), 'null'), 1)
-        WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"""
+def variant_kind(variant: str) -> str:
+    """Spark's name for the outermost type of a variant."""
+    return f"substring_index(coalesce(schema_of_variant({variant}), 'VOID'), '<', 1)"
+
+
+def json_type(kind: str) -> str:
+    """The JSON name of a ``variant_kind``: string, number, boolean, object, array or null."""
+    return f"""CASE {kind} WHEN 'STRING' THEN 'string' WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
+        WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END"""

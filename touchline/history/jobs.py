@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +13,26 @@ from touchline.feed import extract
 from touchline.functions.casts import loaded_before
 from touchline.history import changes, merges
 from touchline.history.running_standings import RunningStandings
+from touchline.operators.concurrency import run_together
+from touchline.operators.lineage import materialize
+from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _in_batches(responses: DataFrame, batches: int) -> list[DataFrame]:
-    """All responses, with whole runs dealt out to the batches in turn, starting at run 1."""
-    return [responses.where(f"pmod(run_id, {batches}) = {(turn + 1) % batches}") for turn in range(batches)]
+def _prepare_merges(
+    target: Table, first_rows: DataFrame, responses: DataFrame, flatten: Callable[[DataFrame], DataFrame], batches: int
+) -> list[DataFrame]:
+    """Create the target if it is missing, and flatten all responses into stored batches.
+
+    Whole runs are dealt out to the batches in turn, starting with run 1.
+    """
+    shares = [responses.where(f"pmod(run_id, {batches}) = {(turn + 1) % batches}") for turn in range(batches)]
+    steps = [partial(materialize, flatten(share)) for share in shares]
+    if not target.exists():
+        steps.append(partial(target.replace, first_rows))
+    return run_together(target.spark, *steps)[:batches]
 
 
 def upsert_current_matches(
@@ -27,10 +41,8 @@ def upsert_current_matches(
     """Store the current matches if that is not yet done, then merge in the fetched runs batch by batch."""
     data = Dataset(spark, data_dir)
     target = (warehouse or Warehouse.scratch(spark)).table("current_matches", partition_by="season_id")
-    if not target.exists():
-        target.replace(data.matches())
-    for responses in _in_batches(data.responses("matches"), batches):
-        merges.merge_matches(target, extract.matches(responses))
+    for batch in _prepare_merges(target, data.matches(), data.responses("matches"), extract.matches, batches):
+        merges.merge_matches(target, batch)
     return target.read()
 
 
@@ -40,10 +52,8 @@ def merge_current_squads(
     """Store the current squads if that is not yet done, then merge in the fetched runs batch by batch."""
     data = Dataset(spark, data_dir)
     target = (warehouse or Warehouse.scratch(spark)).table("current_squads", partition_by="season_id")
-    if not target.exists():
-        target.replace(data.squads())
-    for responses in _in_batches(data.responses("teams", "squads"), batches):
-        merges.merge_squads(target, extract.squads(responses))
+    for batch in _prepare_merges(target, data.squads(), data.responses("teams", "squads"), extract.squads, batches):
+        merges.merge_squads(target, batch)
     return target.read()
 
 

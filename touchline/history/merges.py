@@ -1,7 +1,7 @@
 """Merge new loads into stored tables of current rows, without reading the history again.
 
 The targets are partitioned by season. A merge rewrites only the seasons of its batch, all in one
-step, and merging a batch twice changes nothing.
+step, and merging a batch twice changes nothing. A batch is read more than once, so it should be stored.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from touchline.functions.columns import listed
 from touchline.models import current
 from touchline.operators.joins import lookup, stack
 from touchline.operators.latest import latest_snapshot, precedence
-from touchline.operators.lineage import materialize_measured
 from touchline.schemas import MATCH_KEY, RAW_MATCHES, RAW_PLAYERS, TEAM_KEY
 from touchline.sources.tables import Table
 
@@ -36,7 +35,7 @@ class Merged:
 
 def merge_matches(target: Table, loads: DataFrame) -> Merged:
     """Insert new matches, and replace stored ones, nulls included, by versions that beat them."""
-    incoming, stored = _with_stored_seasons(current.matches(loads.selectExpr(*RAW_MATCHES)), target)
+    incoming, stored = current.matches(loads.selectExpr(*RAW_MATCHES)), seasons_of(loads, target)
     paired = lookup(
         stored.selectExpr(*MATCH_KEY, f"{MATCH_VERSION} AS stored"),
         incoming.selectExpr(*MATCH_KEY, f"{MATCH_VERSION} AS offered"),
@@ -60,12 +59,13 @@ def merge_matches(target: Table, loads: DataFrame) -> Merged:
 
 def merge_squads(target: Table, loads: DataFrame) -> int:
     """Replace whole squads by strictly newer ones, so that players who left go. Returns the rows taken in."""
-    incoming, stored = _with_stored_seasons(loads.selectExpr(*RAW_PLAYERS), target)
+    incoming, stored = loads.selectExpr(*RAW_PLAYERS), seasons_of(loads, target)
     rivals = stack([stored.selectExpr("*", "true AS _stored"), incoming.selectExpr("*", "false AS _stored")])
     kept = latest_snapshot(rivals.selectExpr("*", "struct(loaded_at, _stored) AS claim"), TEAM_KEY, "claim")
     return target.replace_partitions(kept.drop("claim"), taken="count_if(NOT _stored)").measures["taken"]
 
 
-def _with_stored_seasons(batch: DataFrame, target: Table) -> tuple[DataFrame, DataFrame]:
-    incoming, measured = materialize_measured(batch, seasons="collect_set(season_id)")
-    return incoming, target.read().where(F.col("season_id").isin(list(measured["seasons"])))
+def seasons_of(loads: DataFrame, table: Table) -> DataFrame:
+    """The table's rows in the seasons that occur in ``loads``. Other partitions are not read."""
+    seasons = [row.season_id for row in loads.select("season_id").distinct().collect()]
+    return table.read().where(F.col("season_id").isin(seasons))

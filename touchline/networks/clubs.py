@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from touchline.analytics.players import comings_and_goings, moves
 from touchline.functions.columns import named
-from touchline.models import current
 from touchline.operators.components import connected_components
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, stack
 from touchline.operators.lineage import materialize, materialize_measured
 from touchline.operators.pagerank import page_rank
 
@@ -28,29 +27,39 @@ def transfer_rank(squads: DataFrame, direct_up_to: int = 8) -> DataFrame:
     An id that leaves m teams and joins n in one season makes m x n moves. They are spelt out only if
     m or n is at most ``direct_up_to``; the rest pass through one junction, with the same scores.
     """
-    changes = materialize(comings_and_goings(squads.where(current.IS_MEMBER)))
-    widths = changes.groupBy(*_WINDOW).agg(*named(joined="count_if(arrived)", left="count_if(NOT arrived)"))
-    ends = lookup(changes, widths, _WINDOW).selectExpr("*", f"least(joined, `left`) > {direct_up_to} AS relayed")
-    teams, measured = materialize_measured(
-        ends.groupBy(*named(node="team_id")).agg(
-            *named(
-                moves_in="sum(IF(arrived, `left`, 0))", moves_out="sum(IF(arrived, 0, joined))", relayed="any(relayed)"
-            )
+    changes = materialize(comings_and_goings(squads))
+    widths = changes.groupBy(*_WINDOW).agg(*named(arrivals="count_if(arrived)", departures="count_if(NOT arrived)"))
+    ends, measured = materialize_measured(
+        lookup(changes, widths.where("arrivals > 0 AND departures > 0"), _WINDOW).selectExpr(
+            "*", f"least(arrivals, departures) > {direct_up_to} AS relayed"
         ),
         relayed="any(relayed)",
     )
-    senders = teams.selectExpr("node AS source", "moves_out")
+    counts = ends.selectExpr("team_id", "IF(arrived, departures, 0) AS moves_in", "IF(arrived, 0, arrivals) AS moves_out")
+    teams = materialize(
+        stack([counts, changes.selectExpr("team_id", "0L AS moves_in", "0L AS moves_out")])
+        .groupBy(*named(node="team_id"))
+        .agg(*named(moves_in="sum(moves_in)", moves_out="sum(moves_out)"))
+    )
+    scores = page_rank(teams, _hops(ends, teams, bool(measured["relayed"])))
+    return teams.join(scores, "node").selectExpr("node AS team_id", "moves_in", "moves_out", "score")
 
+
+def _hops(ends: DataFrame, teams: DataFrame, with_junctions: bool) -> list[DataFrame]:
     def shares(counted: DataFrame) -> DataFrame:
-        shared = lookup(counted, senders, ["source"])
-        return materialize(shared.selectExpr("source", "target", "count / moves_out AS share"))
+        sent = lookup(counted, teams.selectExpr("node AS source", "moves_out"), ["source"])
+        return materialize(sent.selectExpr("source", "target", "count / moves_out AS share"))
 
     direct = moves(ends.where("NOT relayed")).groupBy(*named(source="from_team_id", target="to_team_id")).count()
-    relays = None
-    if measured["relayed"]:
-        junction = "struct(player_id, season_id)"
-        inward = ends.where("relayed AND NOT arrived").select(*named(source="team_id", target=junction, count="joined"))
-        outward = ends.where("relayed AND arrived").select(*named(source=junction, target="team_id", share="1 / joined"))
-        relays = shares(inward), materialize(outward)
-    scores = page_rank(teams, shares(direct), relays)
-    return teams.join(scores, "node").selectExpr("node AS team_id", "moves_in", "moves_out", "score")
+    if not with_junctions:
+        return [shares(direct)]
+    junction = "concat('via ', season_id, ' ', player_id)"
+    inward = [
+        direct.selectExpr("source", "concat('to ', target) AS target", "count"),
+        ends.where("relayed AND NOT arrived").select(*named(source="team_id", target=junction, count="arrivals")),
+    ]
+    outward = [
+        teams.select(*named(source="concat('to ', node)", target="node", share="1D")),
+        ends.where("relayed AND arrived").select(*named(source=junction, target="team_id", share="1 / arrivals")),
+    ]
+    return [shares(stack(inward)), materialize(stack(outward))]

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation
 
 from touchline.functions.columns import named
-from touchline.sources.folders import work_folder
+from touchline.sources.folders import shared_folder, work_folder
 
 
 def write_measured(
@@ -44,3 +44,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = work_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once, keeping their partitions and order exactly, which reading a table would not."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()

@@ -1,54 +1,82 @@
-"""PageRank with a guaranteed relative error."""
+"""PageRank with a guaranteed relative error.
+
+The power method is sped up by reduced rank extrapolation, after Sidi, "Vector extrapolation methods
+with applications to solution of large systems of equations and to PageRank computations" (2008).
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.functions.columns import named
-from touchline.operators.joins import lookup, stack
+from touchline.functions.columns import listed, named
 from touchline.operators.lineage import materialize_measured
 
-_STEPS_PER_WRITE = 8
+_STEPS_PER_WRITE = 7
 
 
-def page_rank(
-    nodes: DataFrame,
-    links: DataFrame,
-    relays: tuple[DataFrame, DataFrame] | None = None,
-    damping: float = 0.85,
-    tolerance: float = 5e-4,
-) -> DataFrame:
+def page_rank(nodes: DataFrame, hops: Sequence[DataFrame], damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
     """The ``score`` of every ``node``, each within the relative ``tolerance`` of its true value.
 
-    ``links`` hand the ``share`` of a ``source``'s score to a ``target``. ``relays`` are two more such
-    tables, into and out of junctions that keep nothing; they stand for all links between two large
-    sets of nodes. A node's shares sum to 1, or it has none and its score is spread over all nodes.
+    A hop hands the ``share`` of a ``source``'s score to a ``target``. One hop is an ordinary list of
+    links; several lead through junctions and back to the nodes. A node's shares sum to 1, or it has
+    none and its score is spread evenly over all nodes.
 
-    Spreading evenly only scales the solution, so it is left to the final normalisation and a step needs
+    Even spreading only scales the solution, so it is left to the final normalisation and a step needs
     no global sum. With every node receiving 1 - damping, a last change of at most e times that leaves
     each score within a share e of its limit, and normalising can double the error.
     """
-    allowed = tolerance / 2 * (1 - damping)
-    income = nodes.selectExpr("node", f"{1 - damping}D AS score")
-    scores, measured = nodes.selectExpr("node", "1D AS score"), {"change": 1.0}
-    while (measured["change"] or 0) > allowed:
-        for _ in range(_STEPS_PER_WRITE):
-            before = scores
-            passed = [_hand_on(scores, links)]
-            if relays:
-                scores = before = materialize_measured(scores)[0]
-                passed = [_hand_on(scores, links), _hand_on(_summed(_hand_on(scores, relays[0])), relays[1])]
-            scores = _summed(stack([income, stack(passed).selectExpr("node", f"{damping}D * score AS score")]))
-        compared = scores.join(before.selectExpr("node", "score AS before"), "node")
-        stored, measured = materialize_measured(compared, change="max(abs(score - before))", total="sum(score)")
-        scores = stored.drop("before")
-    return scores.withColumn("score", scores.score / scores.selectExpr("sum(score)").scalar())
-
-
-def _hand_on(scores: DataFrame, links: DataFrame) -> DataFrame:
-    scored = lookup(links, scores.selectExpr("node AS source", "score"), ["source"])
-    return scored.selectExpr("target AS node", "score * share AS score")
-
-
-def _summed(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("node").agg(*named(score="sum(score)"))
+    changes = [f"(trail[{step + 1}] - trail[{step}])" for step in range(_STEPS_PER_WRITE)]
+    products = listed(f"sum({one} * {other})" for one in changes for other in changes)
+    scores = nodes.selectExpr("node", "1D AS score")
+    while True:
+        trails, measured = materialize_measured(_trails(scores, hops, damping), products=f"array({products})")
+        if not measured["rows"]:
+            return scores
+        # The plain last step always gains ground, so it is kept whenever the extrapolation does worse.
+        blends = [np.eye(_STEPS_PER_WRITE)[-1], _steadiest_blend(measured["products"])]
+        sizes = (f"abs({_blended(weights, changes)})" for weights in blends)
+        found = trails.selectExpr(*(f"array(sum({size}), max({size}))" for size in sizes)).first()
+        (_, largest), weights = min(zip(found, blends), key=lambda candidate: candidate[0])
+        stepped = [f"trail[{step + 1}]" for step in range(_STEPS_PER_WRITE)]
+        scores = trails.selectExpr("node", f"{_blended(weights, stepped)} AS score")
+        if largest <= tolerance / 2 * (1 - damping):
+            return scores.selectExpr("node", f"score / {scores.selectExpr('sum(score)').first()[0]}D AS score")
+
+
+def _trails(scores: DataFrame, hops: Sequence[DataFrame], damping: float) -> DataFrame:
+    """Each node's ``trail``: its score now and after each of the next steps.
+
+    A step moves the whole trail on and puts the first score back in front, so the plan is one chain.
+    """
+    arrives = F.expr("source <=> node")
+    trails = scores.selectExpr("node", "array(score) AS trail")
+    for length in range(1, _STEPS_PER_WRITE + 1):
+        moved = [f"share * trail[{index}]" for index in range(length)]
+        for hop in hops[:-1]:
+            handed = hop.join(trails, arrives).selectExpr("target AS node", f"array({listed(moved)}) AS trail")
+            trails = _summed(handed, length)
+        damped = listed(f"{damping}D * {value}" for value in moved)
+        received = hops[-1].join(trails, arrives).selectExpr("target AS node", f"array(0D, {damped}) AS trail")
+        income = scores.selectExpr("node", f"array(score, {listed([f'{1 - damping}D'] * length)})")
+        trails = _summed(received.union(income), length + 1)
+    return trails
+
+
+def _summed(parts: DataFrame, length: int) -> DataFrame:
+    return parts.groupBy("node").agg(*named(trail=f"array({listed(f'sum(trail[{i}])' for i in range(length))})"))
+
+
+def _steadiest_blend(products: Sequence[float]) -> np.ndarray:
+    """The weights, summing to 1, under which the steps' changes cancel best."""
+    gram = np.reshape(list(products), (_STEPS_PER_WRITE, _STEPS_PER_WRITE))
+    ridge = (1e-12 * gram.trace() or 1.0) * np.eye(_STEPS_PER_WRITE)
+    weights = np.linalg.solve(gram + ridge, np.ones(_STEPS_PER_WRITE))
+    return weights / weights.sum()
+
+
+def _blended(weights: Sequence[float], terms: Sequence[str]) -> str:
+    return " + ".join(f"{float(weight)}D * {term}" for weight, term in zip(weights, terms))

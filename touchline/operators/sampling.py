@@ -20,15 +20,14 @@ def sample_rows(rows: DataFrame, count: int, seed: int = 0) -> DataFrame:
     if count < 1:
         return rows.limit(0)
     content = listed(f"{name}, isnull({name})" for name in map(identifier, rows.columns))
-    hashed = rows.selectExpr("*", f"xxhash64({content}) AS _high", f"hash({content}) AS _low")
-    uniform = f"(shiftrightunsigned(xxhash64({seed}L, _high, _low, earlier), 11) + 1) / {_MANTISSA}D"
-    due = f"aggregate(sequence(0L, _copy), 0D, (waited, earlier) -> waited - ln({uniform}) / (count - earlier))"
-    winners = (
-        hashed.groupBy("_high", "_low")
-        .count()
-        .selectExpr("*", f"explode(sequence(0L, least(count, {count}) - 1)) AS _copy")
-        .selectExpr("_high", "_low", "_copy", f"{due} AS _due")
-        .orderBy("_due", "_high", "_low", "_copy")
-        .limit(count)
-    )
-    return hashed.join(winners, ["_high", "_low"]).distinct().drop("_high", "_low", "_copy", "_due")
+    hashed = rows.selectExpr("*", f"xxhash64({seed}L, {content}) AS _digest")
+    wait = f"-ln((shiftrightunsigned(xxhash64(_digest, _copy), 11) + 1) / {_MANTISSA}D) / (count - _copy)"
+
+    def earliest(copies: DataFrame, due: str) -> DataFrame:
+        return copies.selectExpr("*", f"{due} AS _due").orderBy("_due", "_digest", "_copy").limit(count)
+
+    first_copies = earliest(hashed.groupBy("_digest").count().selectExpr("*", "0L AS _copy"), wait)
+    copies = first_copies.selectExpr("_digest", "count", f"explode(sequence(0L, least(count, {count}) - 1)) AS _copy")
+    winners = earliest(copies, f"sum({wait}) OVER (PARTITION BY _digest ORDER BY _copy)")
+    drawn = hashed.join(winners.select("_digest", "_copy"), "_digest")
+    return drawn.dropDuplicates(["_digest", "_copy"]).drop("_digest", "_copy")

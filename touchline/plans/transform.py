@@ -55,15 +55,12 @@ def transform_and_check(warehouse: Warehouse, strict: bool = False) -> tuple[Dat
 
 def inventory(warehouse: Warehouse) -> DataFrame:
     """Every relation as SQL users find it by name: its layer, kind, row count and newest load."""
-    return stack(
-        warehouse.read(name, layer).agg(
-            *named(
-                relation=f"'{name}'",
-                layer=f"'{layer}'",
-                kind=f"'{warehouse.kind(name, layer)}'",
-                row_count="count(*)",
-                last_loaded_at="max(loaded_at)",
-            )
-        )
-        for name, layer in RELATIONS.items()
+    described = listed(f"('{name}', '{layer}', '{warehouse.kind(name, layer)}')" for name, layer in RELATIONS.items())
+    relations = warehouse.spark.sql(f"SELECT * FROM VALUES {described} AS relations(relation, layer, kind)")
+    rows = stack(
+        warehouse.read(name, layer).selectExpr(f"'{name}' AS relation", "loaded_at") for name, layer in RELATIONS.items()
+    )
+    sizes = rows.groupBy("relation").agg(*named(found="count(*)", last_loaded_at="max(loaded_at)"))
+    return relations.join(sizes, "relation", "left").selectExpr(
+        "relation", "layer", "kind", "coalesce(found, 0) AS row_count", "last_loaded_at"
     )
