@@ -84,7 +84,8 @@ def test_projected_points_beat_extending_the_early_pace(spark, warehouse, medium
 def test_positions_beat_the_most_common_one(spark, warehouse, medium_dir):
     training, _ = split([row for row in stated(medium_dir, "current_squads") if row["position"] in POSITIONS])
     ((usual, _),) = Counter(row["position"] for row in training).most_common(1)
-    rows = [row for row in jobs.fill_player_positions(spark, medium_dir, warehouse).collect() if row.position in POSITIONS]
+    predicted = jobs.fill_player_positions(spark, medium_dir, warehouse).collect()
+    rows = [row for row in predicted if row.position in POSITIONS]
     error = mean(row.predicted_position != row.position for row in rows)
     baseline = mean(usual != row.position for row in rows)
     assert error < baseline - 0.3
@@ -122,9 +123,11 @@ def test_match_models_cover_awkward_fixtures_and_do_not_peek(spark, awkward_dir,
 
 def test_attendance_covers_awkward_matches_and_does_not_peek(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
-    tampered = data.matches().selectExpr("* EXCEPT (attendance)", f"IF(season_id = {LATEST}, 5, attendance) AS attendance")
+    altered = f"IF(season_id = {LATEST}, 5, attendance) AS attendance"
+    tampered = data.matches().selectExpr("* EXCEPT (attendance)", altered)
     honest, other = (
-        bag(crowds.attendance(rows, data.teams()), "match_id", "predicted_attendance") for rows in (data.matches(), tampered)
+        bag(crowds.attendance(rows, data.teams()), "match_id", "predicted_attendance")
+        for rows in (data.matches(), tampered)
     )
     assert honest == other and honest.total() == data.matches().where(f"season_id = {LATEST}").count()
     assert all(0 <= crowd < math.inf for _, crowd in honest)

@@ -67,6 +67,13 @@ def test_squads_are_replaced_whole_and_otherwise_stay(spark):
     assert bag(staged, "team_id", "player_id") == {("1", "12"): 2, ("2", "10"): 1}
 
 
+def test_a_row_without_a_load_time_counts_as_newest(spark):
+    matches = frame(spark, RAW_MATCHES, [match("1", "1", "2", 1), match("1", "1", "2", 0, loaded_at=None)])
+    players = frame(spark, RAW_PLAYERS, [player("11", "1"), player("10", "1", loaded_at=None)])
+    assert bag(staging.MATCHES.apply(matches), "home_score_final") == {(0,): 1}
+    assert bag(staging.SQUADS.apply(players), "player_id") == {("10",): 1}
+
+
 def test_strict_mode_stops_on_kept_rows_only(spark):
     superseded = [player("10", "1", birth_date="unknown"), player("10", "1", number=2, birth_date="2000-01-31")]
     assert len(staging.SQUADS.apply(frame(spark, RAW_PLAYERS, superseded), strict=True).collect()) == 1
@@ -94,7 +101,8 @@ def test_view_shows_files_that_arrive_later(spark, warehouse, tmp_path):
     pq.write_table(arrow(RAW_MATCHES, [match("1", "1", "2", 1, 0)]), folder / "1.parquet")
     jobs.stg_matches(spark, str(tmp_path), warehouse)
     for number in (2, 3):
-        pq.write_table(arrow(RAW_MATCHES, [match("1", "1", "2", number, 0, number=number)]), folder / f"{number}.parquet")
+        corrected = match("1", "1", "2", number, 0, number=number)
+        pq.write_table(arrow(RAW_MATCHES, [corrected]), folder / f"{number}.parquet")
         assert bag(warehouse.read("stg_matches", "staging"), "home_score_final") == {(number,): 1}
 
 

@@ -46,7 +46,8 @@ def test_distances_equal_a_search_over_teammates(spark, request, folder, team):
     reached, links = {member for (club, _), squad in squads.items() if club == team for member in squad}, 0
     while reached:
         expected.update(dict.fromkeys(reached, links))
-        reached = {member for squad in squads.values() if squad & reached for member in squad if expected[member] is None}
+        adjacent = set().union(*(squad for squad in squads.values() if squad & reached))
+        reached = {member for member in adjacent if expected[member] is None}
         links += 1
     assert bag(jobs.teammate_distance(spark, data_dir, team)) == Counter(expected.items())
 
@@ -73,9 +74,11 @@ def test_identities_chain_single_edits_of_code_points(spark):
     # The names are made up for the test.
     names = {
         "1": "Sam  Reed ", "2": "sam red", "3": "SAM RAD", "4": "am rad", "5": "sam erde",
-        "6": "ana 𝔘", "7": "ana u", "8": "\u00e9", "9": "e\u0301", "a": " ", "b": "", "c": "x" * 600, "d": "x" * 599 + "y",
+        "6": "ana 𝔘", "7": "ana u", "8": "\u00e9", "9": "e\u0301", "a": " ", "b": "",
+        "c": "x" * 600, "d": "x" * 599 + "y",
     }
-    rows = [player(one, "1", display_name=name, birth_date="2000-01-01", nationality="A") for one, name in names.items()]
+    alike = {"birth_date": "2000-01-01", "nationality": "A"}
+    rows = [player(player_id, "1", display_name=name, **alike) for player_id, name in names.items()]
     rows.append(player("e", "1", display_name="sam red", birth_date="2000-01-01", nationality="a"))
     people = identities.resolve(frame(spark, RAW_PLAYERS, rows))
     assert dict(people.select("player_id", "person_id").collect()) == dict(zip("123456789abcde", "111156689abcce"))

@@ -36,7 +36,8 @@ def test_runs_are_joined_across_chunks(spark, stories, width):
         for state, run in groupby(range(len(states)), key=states.__getitem__):
             times = list(run)
             expected[key, times[-1], state, times[0], len(times)] += 1
-    assert bag(sequences.fold_repeats(events(spark, stories), ["key"], ["at"], ["state"], f"at DIV {width}")) == expected
+    runs = sequences.fold_repeats(events(spark, stories), ["key"], ["at"], ["state"], f"at DIV {width}")
+    assert bag(runs) == expected
 
 
 @few_examples
@@ -56,7 +57,7 @@ def test_only_hot_keys_are_set_apart(spark):
 
 def test_places_are_shared_by_ties_that_span_ranges(spark):
     chance = random.Random(3)
-    values = [(chance.choice(["a", "b", "b", "b", None]), chance.choice([1, 1, 1, 2, None]), str(n)) for n in range(300)]
+    values = [(chance.choice([*"abbb", None]), chance.choice([1, 1, 1, 2, None]), str(n)) for n in range(300)]
     order = sorted((key is None, key or "", at is not None, -(at or 0)) for key, at, _ in values)
     with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = with_overall_place(frame(spark, EVENT, values), {"key": ASC, "at": DESC}).collect()

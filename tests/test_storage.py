@@ -60,7 +60,7 @@ def test_failed_and_stopped_writes_leave_the_old_rows(spark, warehouse):
     table = warehouse.table("names", "marts")
     table.replace(rows(spark, (1, "old")))
     with pytest.raises(Exception, match="broken"):
-        table.replace(spark.range(0, 4, 1, 4).selectExpr("id AS season_id", "IF(id = 3, raise_error('broken'), 'x') AS name"))
+        table.replace(spark.range(0, 4, 1, 4).selectExpr("IF(id = 3, raise_error('broken'), 'x') AS name"))
     with stop_before_commit("names"):
         table.append(rows(spark, (2, "lost")))
     assert everywhere(table) == {(1, "old"): 1}
@@ -121,7 +121,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_database_modes_keep_every_value(spark):
     schema = {"Order": "string", "size": "bigint", "at": "timestamp_ntz"}
-    values = [("", -1, datetime(2025, 3, 9, 2, 30, 0, 1)), (" 𝔘é ", None, None), (None, 2**40, None), ("x" * 70_000, 0, None)]
+    moment = datetime(2025, 3, 9, 2, 30, 0, 1)
+    values = [("", -1, moment), (" 𝔘é ", None, None), (None, 2**40, None), ("x" * 70_000, 0, None)]
     database, offered = Database.in_process(spark), frame(spark, schema, values)
     assert database.load(rows(spark, (1, "a")), "things", "raw", "fail") == 1
     assert database.load(offered, "things", "raw", "replace") == 4

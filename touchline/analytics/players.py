@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from touchline.functions.casts import calendar_date
 from touchline.functions.columns import listed, named
 from touchline.models import current
-from touchline.operators.joins import lookup
 from touchline.operators.latest import latest_row
 from touchline.schemas import LEAGUE_KEY, TEAM_KEY
 

@@ -9,6 +9,7 @@ FROM (
         count(*) FILTER (outcome = 'L') AS lost,
         CAST(sum(scored) AS BIGINT) AS goals_for, CAST(sum(conceded) AS BIGINT) AS goals_against,
         goals_for - goals_against AS goal_difference, 3 * won + drawn AS points
-    FROM (SELECT *, count(team_name) OVER (PARTITION BY competition_id, season_id, team_id, team_name) AS uses FROM result_sides)
+    FROM (SELECT *, count(team_name) OVER (PARTITION BY competition_id, season_id, team_id, team_name) AS uses
+        FROM result_sides)
     GROUP BY competition_id, season_id, team_id
 )

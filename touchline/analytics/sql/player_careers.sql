@@ -2,7 +2,8 @@
 -- uses: memberships
 WITH stays AS (
     SELECT player_id, team_id, min(season_id) AS since, count(*) AS length
-    FROM (SELECT *, season_id - rank() OVER (PARTITION BY player_id, team_id ORDER BY season_id) AS spell FROM memberships)
+    FROM (SELECT *, season_id - rank() OVER (PARTITION BY player_id, team_id ORDER BY season_id) AS spell
+        FROM memberships)
     GROUP BY player_id, team_id, spell
 )
 SELECT * FROM (

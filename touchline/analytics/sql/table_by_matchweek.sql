@@ -8,7 +8,8 @@ WITH totals AS (
     FROM (
         SELECT * EXCLUDE (matchweek), matchweek <= week AS so_far
         FROM result_sides
-        JOIN (SELECT DISTINCT competition_id, season_id, matchweek AS week FROM results) USING (competition_id, season_id)
+        JOIN (SELECT DISTINCT competition_id, season_id, matchweek AS week
+            FROM results) USING (competition_id, season_id)
     )
     WHERE so_far IS NOT NULL
     GROUP BY ALL

@@ -10,7 +10,8 @@ WITH wide AS (
         FROM current_squads GROUP BY ALL
     ) USING (team_id, season_id)
     LEFT JOIN (
-        SELECT team_id, season_id, count(*) AS played, CAST(sum(earned) AS BIGINT) AS points FROM result_sides GROUP BY ALL
+        SELECT team_id, season_id, count(*) AS played, CAST(sum(earned) AS BIGINT) AS points
+        FROM result_sides GROUP BY ALL
     ) USING (team_id, season_id)
     WHERE team_id IS NOT NULL
 )

@@ -16,17 +16,11 @@ TABLE_ORDER = {"points": DESC, "goal_difference": DESC, "goals_for": DESC}
 
 def league_table(results: DataFrame) -> DataFrame:
     """One ranked row per team, competition and season, under the team's most used name."""
-    by_spelling = current.sides(results).groupBy(*RECORD_KEY, "team_name")
-    spellings = by_spelling.agg(*named(**{name: f"sum({term})" for name, term in current.RECORD_TERMS.items()}))
-    records = spellings.groupBy(*RECORD_KEY).agg(
-        *named(
-            team_name=current.usual_name("played"),
-            **{name: f"sum({name})" for name in current.RECORD_TERMS},
-            goal_difference="sum(goals_for - goals_against)",
-        )
-    )
+    spellings = current.sides(results).groupBy(*RECORD_KEY, "team_name").agg(*current.record_sums())
+    totals = {name: f"sum({name})" for name in current.RECORD_TERMS}
+    records = spellings.groupBy(*RECORD_KEY).agg(*named(team_name=current.usual_name("played"), **totals))
     ranked = with_place(materialize(records), LEAGUE_KEY, TABLE_ORDER)
-    return ranked.selectExpr("* EXCEPT (points, place)", "points", "int(place) AS place")
+    return ranked.selectExpr("* EXCEPT (place)", "int(place) AS place")
 
 
 def table_by_matchweek(results: DataFrame) -> DataFrame:
@@ -34,22 +28,22 @@ def table_by_matchweek(results: DataFrame) -> DataFrame:
 
     A team's totals stand from a matchweek in which it played until its next one, and are zero before the first.
     """
-    terms = {"played": "1", "points": "points", "goal_difference": "goals_for - goals_against", "goals_for": "goals_for"}
+    measures = ["played", *TABLE_ORDER]
     by_week = current.sides(results.where("matchweek IS NOT NULL")).groupBy(*RECORD_KEY, "matchweek")
-    weekly = materialize(by_week.agg(*named(**{name: f"sum({term})" for name, term in terms.items()})))
+    weekly = materialize(by_week.agg(*current.record_sums(measures)))
     calendars = weekly.groupBy(*LEAGUE_KEY).agg(*named(weeks="collect_set(matchweek)"))
-    kickoffs = weekly.selectExpr(*RECORD_KEY, *(f"0L AS {name}" for name in terms)).distinct()
+    openings = weekly.selectExpr(*RECORD_KEY, *(f"0L AS {name}" for name in measures)).distinct()
 
     along = f"PARTITION BY {listed(RECORD_KEY)} ORDER BY matchweek NULLS FIRST"
-    totals = stack([weekly, kickoffs]).selectExpr(
+    totals = stack([weekly, openings]).selectExpr(
         *RECORD_KEY,
         "matchweek AS since",
         f"lead(matchweek) OVER ({along}) AS until",
-        *(f"sum({name}) OVER ({along}) AS {name}" for name in terms),
+        *(f"sum({name}) OVER ({along}) AS {name}" for name in measures),
     )
     covered = "filter(weeks, week -> (since IS NULL OR week >= since) AND (until IS NULL OR week < until))"
     tables = lookup(totals, calendars, LEAGUE_KEY).selectExpr(
-        *LEAGUE_KEY, f"explode({covered}) AS matchweek", "team_id", *terms
+        *LEAGUE_KEY, f"explode({covered}) AS matchweek", "team_id", *measures
     )
     return with_place(tables, [*LEAGUE_KEY, "matchweek"], TABLE_ORDER).selectExpr(
         "* EXCEPT (place)", "int(place) AS place", f"int(lag(place) OVER ({along}) - place) AS places_gained"
@@ -92,7 +86,7 @@ def results_rollup(results: DataFrame) -> DataFrame:
 def red_card_effect(results: DataFrame) -> DataFrame:
     """How sides fare with more, as many or fewer red cards than their opponents, per season and venue."""
     carded = current.sides(results.where("home_redcard IS NOT NULL AND away_redcard IS NOT NULL"))
-    cards = "CASE WHEN cards_for > cards_against THEN 'more' WHEN cards_for < cards_against THEN 'fewer' ELSE 'equal' END"
+    cards = "IF(cards_for = cards_against, 'equal', IF(cards_for > cards_against, 'more', 'fewer'))"
     return carded.groupBy("season_id", "venue", *named(cards=cards)).agg(
         *named(
             games="count(*)",

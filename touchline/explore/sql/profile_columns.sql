@@ -8,7 +8,8 @@ WITH filled AS (
     FROM (UNPIVOT (SELECT count(*) AS row_count, count(COLUMNS(*)) FROM raw_matches) ON COLUMNS(* EXCLUDE (row_count)))
 )
 SELECT filled.table_name, column_name, CAST(ordinal_position AS INT) AS ordinal,
-    CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END AS data_type,
+    CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+        ELSE lower(data_type) END AS data_type,
     row_count, filled.value AS non_null
 FROM filled
 JOIN information_schema.columns AS declared ON declared.table_name = filled.table_name AND column_name = filled.name

@@ -10,4 +10,5 @@ UNION ALL
 SELECT * FROM page_records WHERE endpoint = 'matches'
 UNION ALL
 SELECT * FROM page_records AS squad
-SEMI JOIN teams ON squad.run_id = teams.run_id AND squad.season_id = teams.season_id AND squad.team_id = (teams.r ->> 'id')
+SEMI JOIN teams ON squad.run_id = teams.run_id AND squad.season_id = teams.season_id
+    AND squad.team_id = (teams.r ->> 'id')

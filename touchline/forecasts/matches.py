@@ -104,7 +104,7 @@ def _prepare(matches: DataFrame) -> _Fixtures:
     )
     strengths = materialize(_strengths(fixtures, usual))
     for venue in ("home", "away"):
-        side = strengths.selectExpr(*_WEEK_KEY, *(f"{name} AS {venue}_{name}" for name in ("team_id", "attack", "leak")))
+        side = strengths.withColumnsRenamed({name: f"{venue}_{name}" for name in ("team_id", "attack", "leak")})
         fixtures = lookup(fixtures, side, [*_WEEK_KEY, f"{venue}_team_id"])
     latest = fixtures.where(f"season_id = {season}")
     return _Fixtures(fixtures.where(is_training), latest, shares, {"home": home, "away": away})

@@ -53,4 +53,5 @@ def _centres(cells: DataFrame, clusters: int, seed: int) -> list[list[float]]:
 
 def profiles(clustered: DataFrame) -> DataFrame:
     """The size and the mean traits of each cluster."""
-    return clustered.groupBy("cluster").agg(*named(team_seasons="count(*)", **{name: f"avg({name})" for name in TRAITS}))
+    means = {name: f"avg({name})" for name in TRAITS}
+    return clustered.groupBy("cluster").agg(*named(team_seasons="count(*)", **means))

@@ -128,10 +128,10 @@ def standings_as_of(raw_matches: DataFrame) -> DataFrame:
     entries = current.sides(current.results(versions)).selectExpr(
         "*", "stack(2, load_month, 1, replaced_in, -1) AS (since, sign)"
     )
-    measures = {"played": "1", "points": "points", "goal_difference": "(goals_for - goals_against)"}
+    measures = ("played", "points", "goal_difference")
     moves = entries.where("since IS NOT NULL").groupBy(*RECORD_KEY, "since")
     along = f"PARTITION BY {listed(RECORD_KEY)} ORDER BY since"
-    totals = moves.agg(*named(**{name: f"sum(sign * {value})" for name, value in measures.items()})).selectExpr(
+    totals = moves.agg(*current.record_sums(measures, weight="sign")).selectExpr(
         *RECORD_KEY,
         "since",
         f"lead(since) OVER ({along}) AS until",

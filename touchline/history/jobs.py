@@ -15,6 +15,7 @@ from touchline.history import changes, merges
 from touchline.history.running_standings import RunningStandings
 from touchline.operators.concurrency import run_together
 from touchline.operators.lineage import materialize
+from touchline.schemas import PARTITION_COLUMN
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 
@@ -40,7 +41,7 @@ def upsert_current_matches(
 ) -> DataFrame:
     """Store the current matches if that is not yet done, then merge in the fetched runs batch by batch."""
     data = Dataset(spark, data_dir)
-    target = (warehouse or Warehouse.scratch(spark)).table("current_matches", partition_by="season_id")
+    target = (warehouse or Warehouse.scratch(spark)).table("current_matches", partition_by=PARTITION_COLUMN)
     for batch in _prepare_merges(target, data.matches(), data.responses("matches"), extract.matches, batches):
         merges.merge_matches(target, batch)
     return target.read()
@@ -51,7 +52,7 @@ def merge_current_squads(
 ) -> DataFrame:
     """Store the current squads if that is not yet done, then merge in the fetched runs batch by batch."""
     data = Dataset(spark, data_dir)
-    target = (warehouse or Warehouse.scratch(spark)).table("current_squads", partition_by="season_id")
+    target = (warehouse or Warehouse.scratch(spark)).table("current_squads", partition_by=PARTITION_COLUMN)
     for batch in _prepare_merges(target, data.squads(), data.responses("teams", "squads"), extract.squads, batches):
         merges.merge_squads(target, batch)
     return target.read()

@@ -5,21 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import listed, named
+from touchline.functions.columns import listed
 from touchline.history.merges import MATCH_VERSION
 from touchline.models import current
 from touchline.operators.joins import lookup
 from touchline.operators.lineage import materialize_measured
-from touchline.schemas import MATCH_KEY, RAW_MATCHES, RECORD_KEY
+from touchline.schemas import MATCH_KEY, PARTITION_COLUMN, RAW_MATCHES, RECORD_KEY
 from touchline.sources.running import COMPACT_AFTER, RunningTable
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 
 _SUMMED = f"""SELECT {listed(RECORD_KEY)}, {listed(f'sum({name}) AS {name}' for name in current.RECORD_TERMS)}
     FROM pieces GROUP BY {listed(RECORD_KEY)} HAVING sum(pieces.played) > 0"""
+_SHOWN = "SELECT * EXCEPT (goal_difference) FROM combined"
 
-# The measures that the change log shows, in terms of a record.
-_PUBLISHED = {"played": "played", "points": "points", "goal_difference": "goals_for - goals_against"}
+# The measures that the change log shows.
+_PUBLISHED = ("played", "points", "goal_difference")
 
 
 class RunningStandings:
@@ -31,8 +32,8 @@ class RunningStandings:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, compact_after: int = COMPACT_AFTER):
-        self.records = RunningTable(warehouse, name, "marts", _SUMMED, compact_after=compact_after)
-        self._versions = warehouse.state(f"{name}_matches", partition_by="season_id")
+        self.records = RunningTable(warehouse, name, "marts", _SUMMED, _SHOWN, compact_after)
+        self._versions = warehouse.state(f"{name}_matches", PARTITION_COLUMN)
         self._compact_after = compact_after
 
     def exists(self) -> bool:
@@ -63,7 +64,7 @@ class RunningStandings:
             if batch.mode == "append" and not self.records.pieces.has(label):
                 differences = _differences(self._versions.read_batches([batch]))
                 if change_log is not None:
-                    before = self.records.read() if self.exists() else differences.limit(0)
+                    before = self.records.combined() if self.exists() else differences.limit(0)
                     change_log.append_once(_changes(before, differences), label)
                 self.records.add(differences, label)
 
@@ -74,13 +75,13 @@ def _differences(versions: DataFrame) -> DataFrame:
         "season_id", f"inline(array(struct({MATCH_VERSION} AS row, 1 AS sign), struct(_replaced AS row, -1 AS sign)))"
     )
     entries = current.sides(current.results(signed.selectExpr("season_id", "row.*", "sign")))
-    sums = named(**{name: f"sum(sign * {term})" for name, term in current.RECORD_TERMS.items()})
-    return entries.groupBy(*RECORD_KEY).agg(*sums).where(" OR ".join(f"{name} <> 0" for name in current.RECORD_TERMS))
+    sums = entries.groupBy(*RECORD_KEY).agg(*current.record_sums(weight="sign"))
+    return sums.where(" OR ".join(f"{name} <> 0" for name in current.RECORD_TERMS))
 
 
 def _changes(records: DataFrame, differences: DataFrame) -> DataFrame:
-    moved = differences.selectExpr(*RECORD_KEY, *(f"{value} AS more_{name}" for name, value in _PUBLISHED.items()))
-    old = records.selectExpr(*RECORD_KEY, *(f"{value} AS old_{name}" for name, value in _PUBLISHED.items()))
+    moved = differences.selectExpr(*RECORD_KEY, *(f"{name} AS more_{name}" for name in _PUBLISHED))
+    old = records.selectExpr(*RECORD_KEY, *(f"{name} AS old_{name}" for name in _PUBLISHED))
     paired = lookup(moved.where(" OR ".join(f"more_{name} <> 0" for name in _PUBLISHED)), old, RECORD_KEY, "left")
     gone = "old_played + more_played = 0"
     states = [

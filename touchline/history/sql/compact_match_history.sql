@@ -10,7 +10,8 @@ stretches AS (
     SELECT * EXCLUDE (texts, numbers, changed),
         sum(CAST(changed AS INT)) OVER (PARTITION BY match_id, season_id ORDER BY loaded_at) AS stretch
     FROM (
-        SELECT *, texts IS DISTINCT FROM lag(texts) OVER loads OR numbers IS DISTINCT FROM lag(numbers) OVER loads AS changed
+        SELECT *, texts IS DISTINCT FROM lag(texts) OVER loads OR numbers
+            IS DISTINCT FROM lag(numbers) OVER loads AS changed
         FROM marked
         WINDOW loads AS (PARTITION BY match_id, season_id ORDER BY loaded_at)
     )

@@ -4,7 +4,8 @@ SELECT match_id, season_id, loaded_at, change, previous_loaded_at, old_home_scor
     home_score AS new_home_score, away_score AS new_away_score, old_kickoff, kickoff AS new_kickoff
 FROM (
     SELECT *, over_now AND NOT over_before AS finished, over_before AND NOT over_now AS withdrawn,
-        over_now AND over_before AND [home_score, away_score] IS DISTINCT FROM [old_home_score, old_away_score] AS corrected,
+        over_now AND over_before AND [home_score, away_score]
+            IS DISTINCT FROM [old_home_score, old_away_score] AS corrected,
         kickoff IS DISTINCT FROM old_kickoff AS rescheduled
     FROM (
         SELECT *, coalesce(status = 'FullTime', false) AS over_now, lag(over_now) OVER loads AS over_before,

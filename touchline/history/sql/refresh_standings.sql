@@ -14,4 +14,5 @@ FULL JOIN (
         CAST(sum(margin) AS BIGINT) AS difference
     FROM result_periods WHERE replaced_at = 'infinity' GROUP BY ALL
 ) AS later USING (competition_id, season_id, team_id)
-WHERE [earlier.played, earlier.points, earlier.difference] IS DISTINCT FROM [later.played, later.points, later.difference]
+WHERE [earlier.played, earlier.points, earlier.difference]
+    IS DISTINCT FROM [later.played, later.points, later.difference]

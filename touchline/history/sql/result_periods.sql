@@ -5,7 +5,8 @@ FROM (
     SELECT *, unnest([home_team_id, away_team_id]) AS team_id,
         unnest([home_score - away_score, away_score - home_score]) AS margin
     FROM (
-        SELECT *, lead(loaded_at, 1, 'infinity') OVER (PARTITION BY match_id, season_id ORDER BY loaded_at) AS replaced_at
+        SELECT *, lead(loaded_at, 1, 'infinity') OVER (PARTITION BY match_id,
+            season_id ORDER BY loaded_at) AS replaced_at
         FROM match_loads
     )
     WHERE status = 'FullTime' AND home_score >= 0 AND away_score >= 0 AND home_team_id <> away_team_id

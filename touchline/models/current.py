@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 
 from touchline.functions import scoring
 from touchline.functions.casts import wall_clock
+from touchline.functions.columns import named
 from touchline.operators.latest import latest_row, latest_snapshot
 from touchline.schemas import MATCH_KEY, TEAM_KEY
 
@@ -35,6 +38,7 @@ RECORD_TERMS = {
     "lost": "int(outcome = 'L')",
     "goals_for": "goals_for",
     "goals_against": "goals_against",
+    "goal_difference": "(goals_for - goals_against)",
     "points": "points",
 }
 
@@ -85,6 +89,11 @@ def memberships(current_squads: DataFrame) -> DataFrame:
     return current_squads.where(IS_MEMBER).selectExpr("player_id", "season_id", "team_id").distinct()
 
 
+def record_sums(measures: Iterable[str] = tuple(RECORD_TERMS), weight: str = "1") -> list[Column]:
+    """Aggregates over ``sides`` for the named measures. A ``weight`` of -1 takes a result back."""
+    return named(**{name: f"sum({weight} * {RECORD_TERMS[name]})" for name in measures})
+
+
 def usual_name(uses: str) -> str:
     """An aggregate over one row per spelling: the most used non-null ``team_name``, the smallest on ties."""
     return f"min(IF(team_name IS NULL, NULL, struct(-{uses}, team_name))).team_name"

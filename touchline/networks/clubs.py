@@ -35,7 +35,7 @@ def transfer_rank(squads: DataFrame, direct_up_to: int = 8) -> DataFrame:
         ),
         relayed="any(relayed)",
     )
-    counts = ends.selectExpr("team_id", "IF(arrived, departures, 0) AS moves_in", "IF(arrived, 0, arrivals) AS moves_out")
+    counts = ends.select("team_id", *named(moves_in="IF(arrived, departures, 0)", moves_out="IF(arrived, 0, arrivals)"))
     teams = materialize(
         stack([counts, changes.selectExpr("team_id", "0L AS moves_in", "0L AS moves_out")])
         .groupBy(*named(node="team_id"))

@@ -63,8 +63,8 @@ def distances(memberships: DataFrame, team_id: str) -> DataFrame:
     squad = list(TEAM_KEY)
     levels = [members.where(f"team_id = {text_literal(team_id)}").selectExpr(*squad).distinct()]
     while True:
-        reached = members.join(levels[-1], squad, "semi").select("player_id").distinct()
-        adjacent = members.join(reached, "player_id", "semi").selectExpr(*squad).distinct()
+        reached = lookup(members, levels[-1], squad, "semi").select("player_id").distinct()
+        adjacent = lookup(members, reached, ["player_id"], "semi").selectExpr(*squad).distinct()
         level, measured = materialize_measured(adjacent.join(stack(levels[-2:]), squad, "anti"))
         if not measured["rows"]:
             break

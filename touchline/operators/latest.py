@@ -1,13 +1,17 @@
-"""The newest version of each key in an append-only history, as DataFrames and as SQL for views."""
+"""The newest version of each key in an append-only history, as DataFrames and as SQL for views.
+
+Null keys form one group. A null version counts as the newest, as in a PostgreSQL descending sort.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.functions.columns import listed, named
-from touchline.operators.joins import lookup
+from touchline.functions.columns import listed
+from touchline.schemas import PARTITION_COLUMN
 
 
 def precedence(columns: Iterable[str], keys: Sequence[str], version: str = "loaded_at") -> list[str]:
@@ -15,23 +19,18 @@ def precedence(columns: Iterable[str], keys: Sequence[str], version: str = "load
     return [version, *(name for name in columns if name != version and name not in keys)]
 
 
-def _position(columns: Iterable[str], keys: Sequence[str], version: str) -> str:
-    order = listed(f"{name} DESC NULLS LAST" for name in precedence(columns, keys, version))
-    return f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order})"
-
-
 def latest_row(rows: DataFrame, keys: Sequence[str], version: str = "loaded_at") -> DataFrame:
     """Exactly one row per key: the newest, and on ties the greatest with nulls lowest.
 
     Spark applies the top-1 limit before the shuffle too, so a hot key sends one row per input task.
     """
-    numbered = rows.selectExpr("*", f"{_position(rows.columns, keys, version)} AS _position")
+    numbered = rows.selectExpr("*", _position(rows.columns, keys, version))
     return numbered.where("_position = 1").drop("_position")
 
 
 def latest_row_sql(source: str, columns: Sequence[str], keys: Sequence[str], version: str = "loaded_at") -> str:
     """``latest_row`` as a query on a named relation."""
-    numbered = f"SELECT *, {_position(columns, keys, version)} AS _position FROM {source}"
+    numbered = f"SELECT *, {_position(columns, keys, version)} FROM {source}"
     return f"SELECT {listed(columns)} FROM ({numbered}) WHERE _position = 1"
 
 
@@ -41,12 +40,29 @@ def latest_snapshot(rows: DataFrame, keys: Sequence[str], version: str = "loaded
     A rank window would sort a whole snapshot in one task. Here the newest versions come from a narrow
     aggregate, and the join spreads a much reloaded key over its versions.
     """
-    newest = rows.groupBy(*keys).agg(*named(**{version: f"max({version})"}))
-    return lookup(rows, newest, [*keys, version], "semi")
+    newest = rows.groupBy(*keys).agg(F.expr(_newest(version))).alias("newest")
+    return rows.alias("history").join(newest, F.expr(_in_newest(keys, version)), "semi")
 
 
 def latest_snapshot_sql(source: str, columns: Sequence[str], keys: Sequence[str], version: str = "loaded_at") -> str:
     """``latest_snapshot`` as a query on a named relation."""
-    newest = f"SELECT {listed(keys)}, max({version}) AS {version} FROM {source} GROUP BY {listed(keys)}"
-    same = " AND ".join(f"history.{name} <=> newest.{name}" for name in [*keys, version])
-    return f"SELECT {listed(columns)} FROM {source} AS history LEFT SEMI JOIN ({newest}) AS newest ON {same}"
+    newest = f"SELECT {listed(keys)}, {_newest(version)} FROM {source} GROUP BY {listed(keys)}"
+    return f"""SELECT {listed(columns)} FROM {source} AS history
+        LEFT SEMI JOIN ({newest}) AS newest ON {_in_newest(keys, version)}"""
+
+
+def _position(columns: Iterable[str], keys: Sequence[str], version: str) -> str:
+    ties = (f"{name} DESC NULLS LAST" for name in precedence(columns, keys, version)[1:])
+    order = listed([f"{version} DESC NULLS FIRST", *ties])
+    return f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order}) AS _position"
+
+
+def _newest(version: str) -> str:
+    return f"IF(any({version} IS NULL), NULL, max({version})) AS {version}"
+
+
+def _in_newest(keys: Sequence[str], version: str) -> str:
+    """Plain equality on the partition column lets a filter on it prune both sides of the join."""
+    return " AND ".join(
+        f"history.{name} {'=' if name == PARTITION_COLUMN else '<=>'} newest.{name}" for name in [*keys, version]
+    )

@@ -37,7 +37,7 @@ def import_raw(warehouse: Warehouse, tables: Mapping[str, DataFrame], label: str
 
 def not_loaded(table: Table, rows: DataFrame, origins: tuple[str, ...] = (FROM_FEED, FROM_STREAM)) -> DataFrame:
     """The rows whose ``_request`` has not reached the table from any of the ``origins``."""
-    earlier = [batch for batch in table.batches() if batch.label.startswith(origins)]
+    earlier = [batch for batch in table.live_batches() if batch.label.startswith(origins)]
     if not earlier:
         return rows
     return rows.join(table.read_batches(earlier).select("_request").distinct(), "_request", "anti")

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.columns import named
+from touchline.functions.columns import listed, named
 from touchline.models import staging, standings
 from touchline.operators.concurrency import run_together
 from touchline.operators.joins import stack
@@ -58,7 +58,8 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     described = listed(f"('{name}', '{layer}', '{warehouse.kind(name, layer)}')" for name, layer in RELATIONS.items())
     relations = warehouse.spark.sql(f"SELECT * FROM VALUES {described} AS relations(relation, layer, kind)")
     rows = stack(
-        warehouse.read(name, layer).selectExpr(f"'{name}' AS relation", "loaded_at") for name, layer in RELATIONS.items()
+        warehouse.read(name, layer).selectExpr(f"'{name}' AS relation", "loaded_at")
+        for name, layer in RELATIONS.items()
     )
     sizes = rows.groupBy("relation").agg(*named(found="count(*)", last_loaded_at="max(loaded_at)"))
     return relations.join(sizes, "relation", "left").selectExpr(

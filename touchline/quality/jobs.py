@@ -11,6 +11,7 @@ from touchline.functions.columns import named
 from touchline.models import current, staging, standings
 from touchline.operators.concurrency import run_together
 from touchline.operators.joins import stack
+from touchline.operators.lineage import cached
 from touchline.quality import consistency, keys, values
 from touchline.sources.warehouse import Warehouse
 
@@ -59,13 +60,10 @@ def cast_failures(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
 def validate_matches(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Split the current matches into an accepted and a quarantine table, and list each broken rule."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    judged = values.with_broken_rules(Dataset(spark, data_dir).matches())
-    accepted = judged.where("size(broken_rules) = 0").drop("broken_rules")
-    _, rejected = run_together(
-        spark,
-        partial(warehouse.publish_table, accepted, "accepted_matches", "staging"),
-        partial(warehouse.publish_table, judged.where("size(broken_rules) > 0"), "rejected_matches", "quarantine"),
-    )
+    with cached(values.with_broken_rules(Dataset(spark, data_dir).matches())) as judged:
+        rejected = warehouse.publish_table(judged.where("size(broken_rules) > 0"), "rejected_matches", "quarantine")
+        accepted = judged.where("size(broken_rules) = 0").drop("broken_rules")
+        warehouse.publish_table(accepted, "accepted_matches", "staging")
     return rejected.selectExpr("match_id", "season_id", "explode(broken_rules) AS rule", "loaded_at")
 
 

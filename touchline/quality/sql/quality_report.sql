@@ -3,7 +3,8 @@
 SELECT model, column_name, check_name, count(found) AS failures, count(found) = 0 AS passed
 FROM (
     SELECT *, unnest(['unique', 'not_null']) AS check_name
-    FROM (VALUES ('stg_matches', 'match_id'), ('stg_teams', 'team_season_id'), ('stg_team_squad', 'player_season_team_id'))
+    FROM (VALUES ('stg_matches', 'match_id'), ('stg_teams', 'team_season_id'), ('stg_team_squad',
+        'player_season_team_id'))
         AS checked(model, column_name)
 )
 LEFT JOIN (

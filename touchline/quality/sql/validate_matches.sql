@@ -11,5 +11,6 @@ FROM (
         status <> 'FullTime' AND translate(trim(status, ' '), 'FULTIME', 'fultime') = 'fulltime' AS status_spelling
     FROM current_matches
 )
-UNPIVOT (broken FOR rule IN (missing_id, same_team, missing_score, negative_value, halftime_above_final, status_spelling))
+UNPIVOT (broken FOR rule IN (missing_id, same_team, missing_score, negative_value, halftime_above_final,
+    status_spelling))
 WHERE broken

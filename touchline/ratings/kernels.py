@@ -3,10 +3,9 @@
 This module is sent to executors by value, so it must not import the rest of the package.
 """
 
-from __future__ import annotations
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Elo: the first rating, the most points a result can move, and the gap at which odds are ten to one.
 ELO_START = 1500.0
@@ -17,45 +16,61 @@ ELO_SCALE = 400.0
 RESIDUAL = 1e-7
 
 
-def play_elo(fixtures):
-    """Ratings after each season, from ``games`` and the home side's ``score`` per matchweek and pair."""
-    fixtures = fixtures.sort_values(["season_id", "matchweek", "a", "b"], ignore_index=True)
-    codes, teams = pd.factorize(pd.concat([fixtures.a, fixtures.b]))
-    home, away = np.split(codes, 2)
-    games, score, week = (fixtures[name].to_numpy() for name in ("games", "score", "matchweek"))
-    ratings, seasons = np.full(len(teams), ELO_START), []
-    for season, rows in sorted(fixtures.groupby("season_id").indices.items()):
-        for now in np.split(rows, np.flatnonzero(np.diff(week[rows])) + 1):
+def play_elo(fixtures: pa.Table) -> pa.Table:
+    """Ratings after each season, from ``games`` and the ``score`` of home side ``a`` against ``b`` per matchweek."""
+    fixtures = _sorted(fixtures, "season_id", "matchweek", "a", "b")
+    teams, home, away = _numbered(fixtures["a"], fixtures["b"])
+    season, week, games, score = (fixtures[name].to_numpy() for name in ("season_id", "matchweek", "games", "score"))
+    ratings, tables = np.full(len(teams), ELO_START), []
+    for rows in _runs(np.arange(len(fixtures)), season):
+        for now in _runs(rows, week):
             with np.errstate(over="ignore"):
                 expected = 1 / (1 + 10 ** ((ratings[away[now]] - ratings[home[now]]) / ELO_SCALE))
             gain = ELO_STEP * (score[now] - games[now] * expected)
             np.add.at(ratings, np.r_[home[now], away[now]], np.r_[gain, -gain])
-        played = np.bincount(np.r_[home[rows], away[rows]], np.tile(games[rows], 2), len(teams)).astype("int64")
-        table = pd.DataFrame({"season_id": season, "team_id": teams, "games": played, "rating": ratings.copy()})
-        seasons.append(table[played > 0])
-    return pd.concat(seasons)
+        played = np.bincount(np.r_[home[rows], away[rows]], np.tile(games[rows], 2)).astype("int64")
+        active = np.flatnonzero(played)
+        columns = [np.full(len(active), season[rows[0]]), teams.take(active), played[active], ratings[active]]
+        tables.append(pa.table(columns, ["season_id", "team_id", "games", "rating"]))
+    return pa.concat_tables(tables)
 
 
-def solve_margins(meetings):
+def solve_margins(meetings: pa.Table) -> pa.Table:
     """Ridge ratings by conjugate gradients, from ``games`` and ``margin`` per league, team and opponent."""
-    meetings = meetings.sort_values(["competition_id", "season_id", "team_id", "opponent_id"])
-    own = pd.MultiIndex.from_frame(meetings[["competition_id", "season_id", "team_id"]])
-    teams = own.unique()
-    team = teams.get_indexer(own)
-    opponent = teams.get_indexer(pd.MultiIndex.from_frame(meetings[["competition_id", "season_id", "opponent_id"]]))
-    met = meetings.games.to_numpy()
+    meetings = _sorted(meetings, "competition_id", "season_id", "team_id", "opponent_id")
+    league = [meetings[name].cast(pa.string()) for name in ("competition_id", "season_id")]
+    names = (pc.binary_join_element_wise(*league, meetings[side], "/") for side in ("team_id", "opponent_id"))
+    _, team, opponent = _numbered(*names)
+    met = meetings["games"].to_numpy()
     games = np.bincount(team, met)
 
-    def faced(values):
+    def faced(values: np.ndarray) -> np.ndarray:
         return np.bincount(team, met * values[opponent])
 
-    ratings, residual = np.zeros(len(teams)), np.bincount(team, meetings.margin.to_numpy())
+    ratings, residual = np.zeros(len(games)), np.bincount(team, meetings["margin"].to_numpy())
     direction = residual / (games + 1)
     while np.abs(residual).max() > RESIDUAL:
         effect, energy = (games + 1) * direction - faced(direction), np.sum(residual**2 / (games + 1))
         length = energy / np.sum(direction * effect)
         ratings, residual = ratings + length * direction, residual - length * effect
         direction = residual / (games + 1) + np.sum(residual**2 / (games + 1)) / energy * direction
-    return teams.to_frame(index=False).assign(
-        games=games.astype("int64"), rating=ratings, schedule_strength=faced(ratings) / games
-    )
+
+    teams = meetings.select(["competition_id", "season_id", "team_id"]).take(np.unique(team, return_index=True)[1])
+    found = {"games": games.astype("int64"), "rating": ratings, "schedule_strength": faced(ratings) / games}
+    return pa.table([*teams.columns, *found.values()], [*teams.column_names, *found])
+
+
+def _sorted(rows: pa.Table, *names: str) -> pa.Table:
+    """A fixed order makes the floating-point sums the same on every run."""
+    return rows.sort_by([(name, "ascending") for name in names])
+
+
+def _numbered(one: pa.ChunkedArray, other: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct values of two columns, and each column as positions among them."""
+    values = pc.unique(pa.chunked_array(one.chunks + other.chunks))
+    return values, pc.index_in(one, values).to_numpy(), pc.index_in(other, values).to_numpy()
+
+
+def _runs(rows: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    """The row numbers, cut wherever the value changes."""
+    return np.split(rows, np.flatnonzero(np.diff(values[rows])) + 1)

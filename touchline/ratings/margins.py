@@ -17,7 +17,8 @@ from touchline.ratings.kernels import RESIDUAL, solve_margins
 from touchline.ratings.packing import TASK_ROWS, solve_groups
 from touchline.schemas import LEAGUE_KEY, RECORD_KEY
 
-_SCHEMA = "competition_id bigint, season_id bigint, team_id string, games bigint, rating double, schedule_strength double"
+_SCHEMA = """competition_id bigint, season_id bigint, team_id string,
+    games bigint, rating double, schedule_strength double"""
 
 
 def margin_ratings(results: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:

@@ -8,14 +8,16 @@ from collections.abc import Callable, Sequence
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from touchline.functions.columns import listed, named
+from touchline.functions.columns import listed
 from touchline.operators.joins import lookup
 from touchline.operators.lineage import materialize_measured
 from touchline.ratings import kernels
 
 cloudpickle.register_pickle_by_value(kernels)
 
-TASK_ROWS = 500_000
+# The most rows of one group that a task takes, about 150 MB, and the average size of a pack.
+TASK_ROWS = 2_000_000
+_PACK_ROWS = 500_000
 
 
 def solve_groups(
@@ -28,15 +30,14 @@ def solve_groups(
 ) -> DataFrame:
     """Apply ``kernel`` to packs of the groups with at most ``task_rows`` rows, and ``distributed`` to all others.
 
-    Groups are hashed into enough packs to average at most ``task_rows`` rows each. ``rows`` is read
-    more than once, so it should be stored.
+    ``rows`` is read more than once, so it should be stored.
     """
     sizes, measured = materialize_measured(rows.groupBy(*group).count(), total="sum(count)", largest="max(count)")
-    packs = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil((measured["total"] or 0) / task_rows))
+    packs = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil((measured["total"] or 0) / _PACK_ROWS))
 
     def in_tasks(fitting: DataFrame) -> DataFrame:
         packed = fitting.selectExpr("*", f"pmod(xxhash64({listed(group)}), {packs}) AS pack")
-        return packed.groupBy("pack").applyInPandas(kernel, schema)
+        return packed.groupBy("pack").applyInArrow(kernel, schema)
 
     if (measured["largest"] or 0) <= task_rows:
         return in_tasks(rows)

@@ -98,6 +98,9 @@ RESPONSES: Schema = {
 
 RESPONSE_TABLES = {"teams": "team_responses", "squads": "squad_responses", "matches": "match_responses"}
 
+# Large tables are stored by season. It comes from the request and is never null.
+PARTITION_COLUMN = "season_id"
+
 TEAM_KEY = ("team_id", "season_id")
 MATCH_KEY = ("match_id", "season_id")
 LEAGUE_KEY = ("competition_id", "season_id")

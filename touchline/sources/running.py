@@ -46,7 +46,7 @@ class RunningTable:
         """Apply an update, unless one with this label has been applied."""
         if not self.pieces.has(label):
             if len(self.pieces.live_batches()) >= self._compact_after:
-                self.pieces.replace(self.warehouse.spark.sql(self._query("SELECT * FROM combined")))
+                self.pieces.replace(self.combined())
             self.pieces.append(rows, label)
         self.publish()
 
@@ -57,11 +57,15 @@ class RunningTable:
 
     def read(self) -> DataFrame:
         """The rows as of the last update."""
-        if not self.pieces.exists():
-            raise FileNotFoundError(f"no table at {self.pieces.path}")
         return self.warehouse.spark.sql(self._query(self._present))
 
+    def combined(self) -> DataFrame:
+        """The pieces reduced to one, before they are presented."""
+        return self.warehouse.spark.sql(self._query("SELECT * FROM combined"))
+
     def _query(self, result: str) -> str:
         folders = ",".join(batch.folder for batch in self.pieces.live_batches())
+        if not folders:
+            raise FileNotFoundError(f"no table at {self.pieces.path}")
         files = identifier(f"{self.pieces.path}/{{{folders}}}")
         return f"WITH pieces AS (SELECT * FROM parquet.{files}), combined AS ({self._combine}) {result}"

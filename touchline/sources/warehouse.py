@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.columns import text_literal
+from touchline.schemas import PARTITION_COLUMN
 from touchline.sources.folders import Folder, work_folder
 from touchline.sources.tables import Table
 
@@ -62,7 +63,7 @@ class Warehouse:
 
     def raw(self, name: str) -> Table:
         """A table of the raw layer, in which one season can be read alone."""
-        return self.table(name, "raw", partition_by="season_id")
+        return self.table(name, "raw", PARTITION_COLUMN)
 
     def state(self, name: str, partition_by: str | None = None) -> Table:
         """A table that a job keeps for itself, outside the catalog."""
@@ -75,7 +76,7 @@ class Warehouse:
         return table.read()
 
     def publish_view(self, query: str, name: str, layer: str | None = None, replace: bool = True) -> None:
-        """Store a query as a view, which is evaluated afresh on each read. Without ``replace`` an existing one stays."""
+        """Store a query as a view, evaluated afresh on each read. Without ``replace`` an existing one stays."""
         create = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
         self.spark.sql(f"{create} {self.qualified(name, layer)} AS {query}")
 

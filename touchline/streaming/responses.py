@@ -9,6 +9,7 @@ from touchline.feed.responses import FAILURE, REQUEST_ID, of_endpoint, once
 from touchline.functions.casts import hour_start
 from touchline.functions.columns import named
 from touchline.operators.joins import stack
+from touchline.operators.lineage import cached
 from touchline.plans.ingest import FROM_FEED, not_loaded
 from touchline.schemas import REQUEST_KEY
 from touchline.sources.warehouse import Warehouse
@@ -25,15 +26,13 @@ def ingest_matches(responses: DataFrame, warehouse: Warehouse) -> sinks.Flow:
     raw, quarantine = warehouse.raw("raw_matches"), warehouse.table("failed_responses", "quarantine")
 
     def write(fresh: DataFrame, step: int) -> None:
-        fresh.persist()
-        try:
+        with cached(fresh):
             if raw.has(sinks.label(step)):
                 sinks.drain(fresh)
             failures = fresh.selectExpr("*", f"{FAILURE} AS reason", f"{REQUEST_ID} AS _request")
-            for table, rows in ((quarantine, failures.where("reason IS NOT NULL")), (raw, pages.MATCHES.flatten(fresh))):
+            additions = {quarantine: failures.where("reason IS NOT NULL"), raw: pages.MATCHES.flatten(fresh)}
+            for table, rows in additions.items():
                 table.append_once(not_loaded(table, rows, (FROM_FEED,)), sinks.label(step))
-        finally:
-            fresh.unpersist()
 
     return sinks.Flow(sinks.batch_writer(once(of_endpoint(responses, "matches")), warehouse, "match_pages", write), raw)
 
