@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from tests.support import assert_as_stated, bag, frame, response, stated, stop_before_commit
+from tests.support import assert_as_stated, bag, frame, load, response, stated, stop_before_commit
 from touchline import Dataset
 from touchline.plans import backfill, ingest, jobs
 from touchline.quality import jobs as quality
@@ -54,8 +54,7 @@ def test_backfill_judges_a_run_by_the_whole_range_and_nothing_beyond(spark, ware
     answers = [(1, 2021, 200), (1, 2022, 500), (2, 2021, 200), (2, 2023, 500)]
     responses = frame(spark, RESPONSES, [response("teams", page, *answer) for answer in answers])
     backfill.backfill(warehouse, responses, 2021, 2022, seasons_per_step=1)
-    table = warehouse.raw("raw_teams")
-    assert bag(table.read_batches(table.batches()), "_run_id", "season_id") == {(2, 2021): 1}
+    assert bag(warehouse.raw("raw_teams").read(), "loaded_at", "season_id") == {(load(2), 2021): 1}
 
 
 def test_reversed_backfill_loads_nothing(spark, warehouse, awkward_dir):

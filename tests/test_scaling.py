@@ -65,5 +65,14 @@ def test_extraction_stays_in_the_jvm(spark, small_dir, table):
     assert not re.search("Python|Arrow|Pandas", plan(extract.EXTRACTORS[table](Dataset(spark, small_dir).responses())))
 
 
+def test_a_later_ingest_skips_older_files_and_parses_only_new_pages(spark, warehouse, small_dir):
+    responses = Dataset(spark, small_dir).responses("matches")
+    ingest.ingest(warehouse, responses.where("matchweek = 1"), ["raw_matches"])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        steps = plan(extract.matches(responses, ingest.already_loaded(warehouse.raw("raw_matches"), responses)))
+    assert steps.rindex("from_json(") < steps.index("LeftAnti")
+    assert re.search(r"DataFilters: \[[^\]]*loaded_at#\d+ >= Subquery", steps)
+
+
 def test_numbering_a_whole_table_uses_no_single_partition(spark, small_dir):
     assert "SinglePartition" not in plan(explore.teams_by_name(spark, small_dir))

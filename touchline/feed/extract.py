@@ -1,6 +1,7 @@
 """Raw rows from stored responses, under each endpoint's failure policy.
 
-The rows carry ``_run_id`` and ``_request``, which say which response they came from.
+The rows carry ``_request``, the response they came from. Pages whose ``_request`` is in ``skip`` are
+not parsed.
 """
 
 from __future__ import annotations
@@ -8,35 +9,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchline.feed import pages
-from touchline.feed.responses import discarded_runs, of_endpoint, once
+from touchline.feed.responses import discarded_runs, identified, of_endpoint, once
 from touchline.operators.joins import lookup
 
 
-def teams(responses: DataFrame) -> DataFrame:
+def teams(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     """Raw team rows. A run with any failed team page yields none, so no team list is half loaded."""
-    discarded = discarded_runs(responses).selectExpr("run_id", "true AS discarded")
-    judged = lookup(once(of_endpoint(responses, "teams")), discarded, ["run_id"], "left")
-    return pages.TEAMS.flatten(judged.where("discarded IS NULL"))
+    return pages.TEAMS.flatten(_trusted_team_pages(responses, skip), "_request")
+
 
+def squads(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:
+    """Raw player rows from the squad pages of each run's own teams. Failed pages give none."""
+    wanted = identified(listed_squads(responses)).select("_request").distinct()
+    return pages.SQUADS.flatten(once(of_endpoint(responses, "squads"), skip).join(wanted, "_request"), "_request")
 
-def listed_teams(responses: DataFrame) -> DataFrame:
-    """Each team that a run's team pages name for a season, once."""
-    named_teams = teams(responses).where("team_id IS NOT NULL")
-    return named_teams.selectExpr(
-        "_run_id AS run_id", "season_id", "team_id", "competition_id", "loaded_at"
-    ).distinct()
 
+def matches(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:
+    """Raw match rows, without final scores for unfinished matches. Failed pages give none."""
+    return pages.MATCHES.flatten(once(of_endpoint(responses, "matches"), skip), "_request")
 
-def squads(responses: DataFrame) -> DataFrame:
-    """Raw player rows from the squad pages of each run's own teams. Failed pages are skipped."""
-    squad_key = ["run_id", "season_id", "team_id"]
-    answers = of_endpoint(responses, "squads").dropDuplicates(squad_key)
-    return pages.SQUADS.flatten(answers.join(listed_teams(responses).selectExpr(*squad_key).distinct(), squad_key))
 
+def listed_squads(responses: DataFrame) -> DataFrame:
+    """The request key of the squad of each team on a trusted team page, as often as the team is listed."""
+    listings = pages.TEAMS.flatten(_trusted_team_pages(responses), "run_id").where("team_id IS NOT NULL")
+    return listings.selectExpr(
+        "run_id",
+        "'squads' AS endpoint",
+        "season_id",
+        "team_id",
+        "CAST(NULL AS int) AS matchweek",
+        "competition_id",
+        "loaded_at",
+    )
 
-def matches(responses: DataFrame) -> DataFrame:
-    """Raw match rows, without final scores for unfinished matches. Failed pages are skipped."""
-    return pages.MATCHES.flatten(once(of_endpoint(responses, "matches")))
+
+def _trusted_team_pages(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:
+    discarded = discarded_runs(responses).selectExpr("run_id", "true AS discarded")
+    judged = lookup(once(of_endpoint(responses, "teams"), skip), discarded, ["run_id"], "left")
+    return judged.where("discarded IS NULL")
 
 
 EXTRACTORS = {"raw_teams": teams, "raw_players": squads, "raw_matches": matches}

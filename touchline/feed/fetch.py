@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.feed import client as client_module
 from touchline.feed import requests as feed_requests
 from touchline.feed.client import FeedClient
-from touchline.feed.responses import once
+from touchline.feed.responses import not_older, once
 from touchline.functions.columns import listed
 from touchline.operators.joins import lookup
 from touchline.schemas import REQUEST_KEY, RESPONSES, ddl, without
@@ -63,7 +63,7 @@ def fetch(
     for wave in range(waves):
         due = requests if waves == 1 else requests.where(f"pmod(xxhash64({listed(REQUEST_KEY)}), {waves}) = {wave}")
         if store.exists():
-            due = lookup(due, store.read(), REQUEST_KEY, "anti")
+            due = lookup(due, not_older(store.read(), requests), REQUEST_KEY, "anti")
         if recorded is not None:
             due = lookup(due, _recordings(recorded), REQUEST_KEY, "left")
         shared_out = due.repartition(client.parallel_requests, *REQUEST_KEY)
@@ -74,10 +74,14 @@ def fetch(
 def fetch_runs(
     runs: DataFrame, client: FeedClient, store: Table, recorded: DataFrame | None = None, waves: int = 1
 ) -> DataFrame:
-    """Fetch whole runs: teams and matches, then the squads of the teams that came back."""
+    """Fetch teams and matches, then the squads of the teams that came back. Returns the runs' responses."""
     fetched = fetch(feed_requests.grid(runs), client, store, _only(recorded, "endpoint <> 'squads'"), waves)
-    squads = feed_requests.for_squads(fetched.join(runs, "run_id", "semi"))
-    return fetch(squads, client, store, _only(recorded, "endpoint = 'squads'"), waves)
+    squads = feed_requests.for_squads(_of_runs(fetched, runs))
+    return _of_runs(fetch(squads, client, store, _only(recorded, "endpoint = 'squads'"), waves), runs)
+
+
+def _of_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    return not_older(responses, runs).join(runs, "run_id", "semi")
 
 
 def _only(recorded: DataFrame | None, condition: str) -> DataFrame | None:

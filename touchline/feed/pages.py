@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from touchline.feed.responses import FAILURE, REQUEST_ID
+from touchline.feed.responses import FAILURE
 from touchline.functions import casts, scoring
 from touchline.functions.columns import listed
 from touchline.functions.payloads import page_field, typed_page
@@ -47,7 +47,7 @@ class Page:
     readers: Mapping[str, Callable[[str], str]] = field(default_factory=dict)
 
     def flatten(self, responses: DataFrame, *carried: str) -> DataFrame:
-        """One raw row per record of every good page, with ``_run_id``, ``_request`` and ``carried`` columns.
+        """One raw row per record of every good page, with the ``carried`` columns of its response.
 
         Failed pages are emptied rather than filtered: Spark would push a filter below the projection
         and parse each body again.
@@ -60,11 +60,10 @@ class Page:
         parsed = good.selectExpr("*", f"{typed_page('body', _declared(fields))} AS page")
         opened = parsed.selectExpr(
             "* EXCEPT (body, page)",
-            f"{REQUEST_ID} AS _request",
             *(f"{page_field('page', 'body', name, kind)} AS {name}" for name, kind in fields.items()),
         )
         records = opened.selectExpr("*", f"explode(coalesce({self.records}, array())) AS record")
-        return records.selectExpr(*self._raw_columns(), "run_id AS _run_id", "_request", *carried)
+        return records.selectExpr(*self._raw_columns(), *carried)
 
     def _raw_columns(self) -> list[str]:
         paths = {**self.page_paths, **{name: f"record.{path}" for name, path in self.record_paths.items()}}

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from touchline.feed.extract import listed_teams
+from touchline.feed.extract import listed_squads
 from touchline.feed.responses import FAILURE
 from touchline.functions.columns import named
 from touchline.operators.joins import lookup, stack
@@ -61,16 +61,8 @@ def grid(runs: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
 
 def for_squads(responses: DataFrame) -> DataFrame:
     """One squad request per team that a run fetched. A run with a failed team page gets none."""
-    return listed_teams(responses).selectExpr(
-        "run_id",
-        "'squads' AS endpoint",
-        "season_id",
-        "team_id",
-        "CAST(NULL AS int) AS matchweek",
-        "competition_id",
-        "loaded_at",
-        f"format_string('{SQUAD_PATH}', competition_id, season_id, team_id) AS path",
-    )
+    path = f"format_string('{SQUAD_PATH}', competition_id, season_id, team_id) AS path"
+    return listed_squads(responses).distinct().selectExpr("*", path)
 
 
 def expected(runs: DataFrame, responses: DataFrame) -> DataFrame:

@@ -5,18 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
 from touchline.functions.payloads import is_json_object
 from touchline.operators.joins import stack
-from touchline.schemas import REQUEST_KEY, RESPONSES
+from touchline.schemas import RESPONSES
 
 # Why a response failed, or null. A good page without records has not failed.
 FAILURE = f"""CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status >= 400 THEN 'http_error'
     WHEN NOT {is_json_object('body')} THEN 'bad_json' END"""
 
-# The request key as one value. The free-text team id comes last, so different keys never read alike.
-REQUEST_ID = "concat_ws('/', string(run_id), endpoint, string(season_id), string(matchweek), team_id)"
+# The free-text team id comes last, so different keys never read alike.
+_REQUEST_ID = "concat_ws('/', string(run_id), endpoint, string(season_id), string(matchweek), team_id)"
 
 
 def stack_responses(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -35,14 +36,32 @@ def of_endpoint(responses: DataFrame, endpoint: str) -> DataFrame:
     return responses.where(f"endpoint = '{endpoint}'")
 
 
-def once(responses: DataFrame) -> DataFrame:
-    """Each response once. A run makes each request once, so rows with one key are copies."""
-    return responses.dropDuplicates(list(REQUEST_KEY))
+def not_older(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored rows from the earliest ``loaded_at`` of ``incoming`` on.
 
+    All rows of a run share that time, so older ones belong to other runs, and the scan skips their files.
+    """
+    return stored.where(F.col("loaded_at") >= incoming.selectExpr("min(loaded_at)").scalar())
 
-def failed(responses: DataFrame) -> DataFrame:
+
+def identified(rows: DataFrame) -> DataFrame:
+    """Add ``_request``: the request key as one text."""
+    return rows.selectExpr("*", f"{_REQUEST_ID} AS _request")
+
+
+def once(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:
+    """Each response once and ``identified``, except those whose ``_request`` is in ``skip``.
+
+    A run makes each request once, so rows with one key are copies. Joins on ``_request`` reuse this
+    shuffle, so a body crosses the network a single time.
+    """
+    distinct = identified(responses).dropDuplicates(["_request"])
+    return distinct if skip is None else distinct.join(skip, "_request", "anti")
+
+
+def failed(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     """Each failed response once, with its ``reason``. Good pages are dropped before the shuffle."""
-    return once(responses.selectExpr("*", f"{FAILURE} AS reason").where("reason IS NOT NULL"))
+    return once(responses.selectExpr("*", f"{FAILURE} AS reason").where("reason IS NOT NULL"), skip)
 
 
 def discarded_runs(responses: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from touchline.feed import responses as feed_responses
 from touchline.feed.extract import EXTRACTORS
+from touchline.feed.responses import discarded_runs, failed, not_older
 from touchline.functions.columns import named
 from touchline.operators.concurrency import run_together
 from touchline.operators.joins import stack
@@ -35,33 +35,26 @@ def import_raw(warehouse: Warehouse, tables: Mapping[str, DataFrame], label: str
     run_together(warehouse.spark, *appends)
 
 
-def not_loaded(table: Table, rows: DataFrame, origins: tuple[str, ...] = (FROM_FEED, FROM_STREAM)) -> DataFrame:
-    """The rows whose ``_request`` has not reached the table from any of the ``origins``."""
+def already_loaded(
+    table: Table, responses: DataFrame, origins: tuple[str, ...] = (FROM_FEED, FROM_STREAM)
+) -> DataFrame | None:
+    """The ``_request`` values that came in from the ``origins`` and may be among the responses, if any."""
     earlier = [batch for batch in table.live_batches() if batch.label.startswith(origins)]
-    if not earlier:
-        return rows
-    return rows.join(table.read_batches(earlier).select("_request").distinct(), "_request", "anti")
-
-
-def append_new(table: Table, rows: DataFrame) -> Written:
-    """Append the rows whose ``_request`` the table does not hold yet."""
-    return table.append(not_loaded(table, rows), FROM_FEED)
+    return not_older(table.read_batches(earlier), responses).select("_request").distinct() if earlier else None
 
 
 def quarantine_failures(warehouse: Warehouse, responses: DataFrame) -> Table:
     """Keep each failed response, with its body and reason, in ``quarantine.failed_responses``."""
     table = warehouse.table("failed_responses", "quarantine")
-    failures = feed_responses.failed(responses).selectExpr("*", f"{feed_responses.REQUEST_ID} AS _request")
-    if added := append_new(table, failures).rows:
+    if added := table.append(failed(responses, already_loaded(table, responses)), FROM_FEED).rows:
         log.warning("%d failed responses were skipped; see %s", added, table.name)
     return table
 
 
 def report_discarded_runs(warehouse: Warehouse, responses: DataFrame) -> Table:
     """List the runs that lost their teams, with the seasons at fault, in ``quarantine.discarded_runs``."""
-    table = warehouse.table("discarded_runs", "quarantine")
-    finding = "concat(string(run_id), string(failed_seasons)) AS _request"
-    if added := append_new(table, feed_responses.discarded_runs(responses).selectExpr("*", finding)).rows:
+    table, runs = warehouse.table("discarded_runs", "quarantine"), discarded_runs(responses)
+    if added := table.append(runs.subtract(table.read()) if table.exists() else runs).rows:
         log.warning("%d runs had a failed team page and yield no teams or squads; see %s", added, table.name)
     return table
 
@@ -108,4 +101,5 @@ def growth(warehouse: Warehouse, written: Mapping[str, Written]) -> DataFrame:
 
 
 def _append_extract(warehouse: Warehouse, name: str, responses: DataFrame) -> Written:
-    return append_new(warehouse.raw(name), EXTRACTORS[name](responses))
+    table = warehouse.raw(name)
+    return table.append(EXTRACTORS[name](responses, already_loaded(table, responses)), FROM_FEED)

@@ -19,6 +19,5 @@ def update_from_feed(
 
     Called again with the same runs, it fetches and appends only what a stop left undone.
     """
-    responses = fetch_runs(runs, client, landing_table(warehouse), recorded)
-    ingest(warehouse, responses.join(runs, "run_id", "semi"))
+    ingest(warehouse, fetch_runs(runs, client, landing_table(warehouse), recorded))
     return transform_and_check(warehouse)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchline.feed import pages
-from touchline.feed.responses import FAILURE, REQUEST_ID, of_endpoint, once
+from touchline.feed.responses import FAILURE, of_endpoint, once
 from touchline.functions.casts import hour_start
 from touchline.functions.columns import named
 from touchline.operators.joins import stack
 from touchline.operators.lineage import cached
-from touchline.plans.ingest import FROM_FEED, not_loaded
+from touchline.plans.ingest import FROM_FEED, already_loaded
 from touchline.schemas import REQUEST_KEY
+from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import sinks
 
@@ -25,14 +26,17 @@ def ingest_matches(responses: DataFrame, warehouse: Warehouse) -> sinks.Flow:
     """
     raw, quarantine = warehouse.raw("raw_matches"), warehouse.table("failed_responses", "quarantine")
 
+    def new_to(table: Table, fresh: DataFrame) -> DataFrame:
+        loaded = already_loaded(table, fresh, (FROM_FEED,))
+        return fresh if loaded is None else fresh.join(loaded, "_request", "anti")
+
     def write(fresh: DataFrame, step: int) -> None:
         with cached(fresh):
             if raw.has(sinks.label(step)):
                 sinks.drain(fresh)
-            failures = fresh.selectExpr("*", f"{FAILURE} AS reason", f"{REQUEST_ID} AS _request")
-            additions = {quarantine: failures.where("reason IS NOT NULL"), raw: pages.MATCHES.flatten(fresh)}
-            for table, rows in additions.items():
-                table.append_once(not_loaded(table, rows, (FROM_FEED,)), sinks.label(step))
+            judged = new_to(quarantine, fresh).selectExpr("*", f"{FAILURE} AS reason")
+            quarantine.append_once(judged.where("reason IS NOT NULL"), sinks.label(step))
+            raw.append_once(pages.MATCHES.flatten(new_to(raw, fresh), "_request"), sinks.label(step))
 
     return sinks.Flow(sinks.batch_writer(once(of_endpoint(responses, "matches")), warehouse, "match_pages", write), raw)
 
