@@ -13,20 +13,23 @@ from touchline.schemas import RESPONSE_TABLES
 from touchline.sources.tables import Table
 from touchline.streaming import files, jobs, loads, responses
 
-# Each flow with its input tables, the statement of its result, and the table it writes last.
+ALL_PAGES = list(RESPONSE_TABLES.values())
+
+# Each flow with its input tables, the statement of its result, and where it publishes that.
 FLOWS = {
-    loads.live_matches: (["raw_matches"], "stream_current_matches", "live_matches_pieces"),
-    loads.live_squads: (["raw_players"], "stream_current_squads", "live_squads_pieces"),
-    loads.live_standings: (["raw_matches"], "stream_standings", "live_standings_pieces"),
-    responses.ingest_matches: (["match_responses"], "extract_matches", "raw_matches"),
-    responses.fetch_health: (list(RESPONSE_TABLES.values()), "stream_fetch_health", "fetch_health_pieces"),
-    responses.squad_arrivals: (["team_responses", "squad_responses"], "stream_squad_arrivals", "squad_arrivals_pieces"),
+    loads.live_matches: (["raw_matches"], "stream_current_matches", "staging", "live_matches"),
+    loads.live_squads: (["raw_players"], "stream_current_squads", "staging", "live_squads"),
+    loads.live_standings: (["raw_matches"], "stream_standings", "marts", "live_standings"),
+    responses.ingest_matches: (["match_responses"], "extract_matches", "raw", "raw_matches"),
+    responses.fetch_health: (ALL_PAGES, "stream_fetch_health", "audit", "fetch_health"),
+    responses.squad_arrivals: (ALL_PAGES, "stream_squad_arrivals", "audit", "squad_arrivals"),
 }
 
 
 @pytest.mark.parametrize("build", FLOWS, ids=lambda build: build.__name__)
 def test_stops_before_and_after_a_write_lose_and_double_nothing(spark, warehouse, awkward_dir, tmp_path, build):
-    tables, expected, written_last = FLOWS[build]
+    tables, expected, layer, name = FLOWS[build]
+    written_last = name if layer == "raw" else f"{name}_pieces"
 
     def deliver(third):
         for table in tables:
@@ -57,6 +60,7 @@ def test_stops_before_and_after_a_write_lose_and_double_nothing(spark, warehouse
     assert catch_up().count() > 0
     deliver(2)
     assert_as_stated(catch_up(), awkward_dir, expected)
+    assert warehouse.read(name, layer).count() == len(stated(awkward_dir, expected))
 
 
 def test_stream_and_batch_ingest_share_a_table_without_doubling(spark, warehouse, awkward_dir):

@@ -6,19 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.columns import identifier
 from touchline.operators.latest import latest_row_sql
 from touchline.sources.warehouse import Warehouse
 
 COMPACT_AFTER = 16
 
+_AS_COMBINED = "SELECT * FROM combined"
+
 
 class RunningTable:
-    """Updates are appended as pieces, and a view in the warehouse combines them.
+    """Updates are appended to ``<name>_pieces``, and the view ``<name>`` combines them.
 
     ``combine`` is a query over ``pieces`` that returns the same columns, so its result can stand in
     for them; that is done after every ``compact_after`` updates. ``present`` is a query over
-    ``combined`` that gives what readers see. The view names its folders, so it switches in one step.
+    ``combined`` that gives what readers see.
     """
 
     def __init__(
@@ -27,11 +28,11 @@ class RunningTable:
         name: str,
         layer: str,
         combine: str,
-        present: str = "SELECT * FROM combined",
+        present: str = _AS_COMBINED,
         compact_after: int = COMPACT_AFTER,
     ):
         self.warehouse, self.name, self.layer = warehouse, name, layer
-        self.pieces = warehouse.state(f"{name}_pieces")
+        self.pieces = warehouse.table(f"{name}_pieces", layer)
         self._combine, self._present, self._compact_after = combine, present, compact_after
 
     @classmethod
@@ -44,28 +45,31 @@ class RunningTable:
 
     def add(self, rows: DataFrame, label: str) -> None:
         """Apply an update, unless one with this label has been applied."""
-        if not self.pieces.has(label):
-            if len(self.pieces.live_batches()) >= self._compact_after:
-                self.pieces.replace(self.combined())
-            self.pieces.append(rows, label)
-        self.publish()
+        if len(self.pieces.live_batches()) >= self._compact_after and not self.pieces.has(label):
+            self.pieces.replace(self.combined())
+        self.pieces.append_once(rows, label)
+        if not self.warehouse.spark.catalog.tableExists(self.warehouse.qualified(self.name, self.layer)):
+            self._publish_view()
 
     def publish(self) -> None:
-        """Point the view at the stored pieces, if there are any."""
+        """Make the stored pieces, if there are any, and the view known to the catalog."""
         if self.pieces.exists():
-            self.warehouse.publish_view(self._query(self._present), self.name, self.layer)
+            self.pieces.publish()
+            self._publish_view()
 
     def read(self) -> DataFrame:
-        """The rows as of the last update."""
-        return self.warehouse.spark.sql(self._query(self._present))
+        """The rows as they are now. Later updates do not change the returned DataFrame."""
+        return self.warehouse.spark.sql(self._query("{stored}", self._present), stored=self.pieces.read())
 
     def combined(self) -> DataFrame:
         """The pieces reduced to one, before they are presented."""
-        return self.warehouse.spark.sql(self._query("SELECT * FROM combined"))
-
-    def _query(self, result: str) -> str:
-        folders = ",".join(batch.folder for batch in self.pieces.live_batches())
-        if not folders:
-            raise FileNotFoundError(f"no table at {self.pieces.path}")
-        files = identifier(f"{self.pieces.path}/{{{folders}}}")
-        return f"WITH pieces AS (SELECT * FROM parquet.{files}), combined AS ({self._combine}) {result}"
+        return self.warehouse.spark.sql(self._query("{stored}", _AS_COMBINED), stored=self.pieces.read())
+
+    def _publish_view(self) -> None:
+        # For a moment during compaction, the catalog lists both the old pieces and their replacement.
+        compacted = f"SELECT coalesce(max(batch), '') FROM {self.pieces.name} WHERE batch LIKE '%-replace-all'"
+        live = f"(SELECT * EXCEPT (batch) FROM {self.pieces.name} WHERE batch >= ({compacted}))"
+        self.warehouse.publish_view(self._query(live, self._present), self.name, self.layer)
+
+    def _query(self, pieces: str, result: str) -> str:
+        return f"WITH pieces AS (SELECT * FROM {pieces}), combined AS ({self._combine}) {result}"
