@@ -9,6 +9,7 @@ from touchline.functions import casts
 from touchline.functions.columns import text_literal
 from touchline.functions.keys import surrogate_key
 from touchline.functions.payloads import is_json_object
+from touchline.functions.times import hour_start
 
 CASES = {
     casts.whole_number: {
@@ -51,7 +52,7 @@ def test_ints_round_half_to_even_and_do_not_wrap(spark):
 
 
 def test_hour_start_ignores_the_session_time_zone(spark):
-    skipped_in_new_york = casts.hour_start("TIMESTAMP_NTZ '2025-03-09 02:30:00'")
+    skipped_in_new_york = hour_start("TIMESTAMP_NTZ '2025-03-09 02:30:00'")
     assert spark.range(1).selectExpr(skipped_in_new_york).first()[0] == datetime(2025, 3, 9, 2)
 
 

@@ -107,6 +107,11 @@ def test_drift_tells_quoted_numbers_from_numbers(spark):
     }
 
 
+def test_pages_at_the_record_limit_are_reported(spark):
+    stored = [response("matches", {"data": [MATCH] * week}, matchweek=week) for week in (1, 1, 2)]
+    assert bag(drift.full_pages(frame(spark, RESPONSES, stored), limit=2), "matchweek", "records") == {(2, 2): 1}
+
+
 def test_request_grid_is_inclusive_and_empty_when_reversed(spark):
     runs = frame(spark, FETCH_RUNS, [(1, 8, 2025, 2025, 1), (2, 8, 2025, 2024, 38), (3, 9, 2024, 2025, -1)])
     assert set(bag(requests.grid(runs, limit=50), "run_id", "path")) == {

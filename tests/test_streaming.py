@@ -5,11 +5,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_as_stated, stated, stop_before_commit
+from tests.support import arrow, assert_as_stated, bag, load, match, stated, stop_before_commit
 from touchline import Dataset
 from touchline.feed.responses import stack_responses
 from touchline.plans import ingest
-from touchline.schemas import RESPONSE_TABLES
+from touchline.schemas import RAW_MATCHES, RESPONSE_TABLES
 from touchline.sources.tables import Table
 from touchline.streaming import files, jobs, loads, responses
 
@@ -74,3 +74,21 @@ def test_stream_and_batch_ingest_share_a_table_without_doubling(spark, warehouse
     assert_as_stated(raw.read(), awkward_dir, "extract_matches")
     failures = [row for row in stated(awkward_dir, "failed_requests") if row["endpoint"] == "matches"]
     assert warehouse.read("failed_responses", "quarantine").count() == len(failures)
+
+
+def test_a_running_stream_picks_up_new_files_and_leaves_the_session_alone(spark, warehouse, tmp_path):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    (tmp_path / "loads").mkdir()
+    flow = loads.live_matches(files.watch(spark, str(tmp_path / "loads"), "raw_matches"), warehouse)
+    query = flow.start("100 milliseconds", partitions=2)
+    try:
+        for number in (2, 1):
+            reload = match("1", "1", "2", number, 0, number=number)
+            pq.write_table(arrow(RAW_MATCHES, [reload]), tmp_path / "draft")
+            (tmp_path / "draft").rename(tmp_path / "loads" / f"{number}.parquet")
+            query.processAllAvailable()
+            assert bag(warehouse.read("live_matches"), "home_score", "first_loaded_at") == {(2, load(number)): 1}
+        assert {state.numShufflePartitions for step in query.recentProgress for state in step.stateOperators} == {2}
+    finally:
+        query.stop()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual

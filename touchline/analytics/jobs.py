@@ -20,6 +20,11 @@ def table_by_matchweek(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.table_by_matchweek(Dataset(spark, data_dir).results())
 
 
+def title_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which teams can still finish top of their league, and which already have."""
+    return tables.title_race(Dataset(spark, data_dir).matches())
+
+
 def results_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home advantage, goals and crowds by competition and season, with subtotals."""
     return tables.results_rollup(Dataset(spark, data_dir).results())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from touchline.functions import scoring
 from touchline.functions.columns import listed, named
 from touchline.models import current
 from touchline.operators.joins import lookup, stack
@@ -50,6 +51,25 @@ def table_by_matchweek(results: DataFrame) -> DataFrame:
     )
 
 
+def title_race(matches: DataFrame) -> DataFrame:
+    """Who can still finish top of each league season, judging each team by its own unfinished fixtures.
+
+    A team is ``out`` if winning them all would leave it short of the leader, and ``champion`` if all others are.
+    """
+    fixtures = matches.where(current.IS_FIXTURE).selectExpr("*", f"{current.IS_RESULT} AS counted")
+    sums = named(points="sum(IF(counted, points, 0))", remaining=f"count_if(NOT {scoring.is_finished()})")
+    teams = materialize(current.sides(fixtures).groupBy(*RECORD_KEY).agg(*sums))
+    leaders = teams.groupBy(*LEAGUE_KEY).agg(*named(leader_points="max(points)"))
+    chasing = lookup(teams.selectExpr("*", f"points + {scoring.WIN_POINTS} * remaining AS most"), leaders, LEAGUE_KEY)
+    races = chasing.groupBy(*LEAGUE_KEY).agg(*named(contenders="count_if(most >= leader_points)"))
+    return lookup(chasing, races, LEAGUE_KEY).selectExpr(
+        *teams.columns,
+        "most AS most_points",
+        "leader_points - points AS points_behind",
+        "CASE WHEN most < leader_points THEN 'out' WHEN contenders = 1 THEN 'champion' ELSE 'open' END AS state",
+    )
+
+
 def results_rollup(results: DataFrame) -> DataFrame:
     """Home advantage, goals and crowds per competition and season, with all subtotals.
 

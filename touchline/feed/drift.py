@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from touchline.feed.pages import PAGES, Page
+from touchline.feed.pages import MATCHES, PAGES, TEAMS, Page
+from touchline.feed.requests import PAGE_LIMIT
 from touchline.feed.responses import FAILURE, of_endpoint, once
-from touchline.functions.columns import named
+from touchline.functions.columns import listed, named
 from touchline.functions.payloads import json_type, variant_kind
 from touchline.operators.joins import stack
+from touchline.schemas import RAW_TABLES
 
 _RECORDS = "array<map<string, variant>>"
 
@@ -21,6 +23,30 @@ def field_inventory(responses: DataFrame) -> DataFrame:
     )
 
 
+def lost_values(responses: DataFrame) -> DataFrame:
+    """The values in good pages that flattening turns into null because they are no numbers, with their counts."""
+
+    def of_page(page: Page) -> DataFrame:
+        numeric = [name for name in page.record_paths if RAW_TABLES[page.raw_table][name] != "string"]
+        findings = listed(f"'{name}', IF({page.value(name)} IS NULL, {page.text(name)}, NULL)" for name in numeric)
+        records = page.each_record(once(of_endpoint(responses, page.endpoint)))
+        return records.selectExpr("endpoint", f"stack({len(numeric)}, {findings}) AS (column_name, bad_value)")
+
+    lost = stack(map(of_page, PAGES)).where("bad_value IS NOT NULL")
+    return lost.groupBy("endpoint", "column_name", "bad_value").agg(*named(records="count(*)"))
+
+
+def full_pages(responses: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
+    """The team and match pages with as many records as were asked for. The feed is not paged, so more may exist."""
+
+    def of_page(page: Page) -> DataFrame:
+        records = page.each_record(once(of_endpoint(responses, page.endpoint)))
+        request = ("run_id", "endpoint", "competition_id", "season_id", "matchweek")
+        return records.groupBy("_request", *request).agg(*named(records="count(*)")).drop("_request")
+
+    return stack(map(of_page, (TEAMS, MATCHES))).where(f"records >= {limit}")
+
+
 def _fields(responses: DataFrame, page: Page) -> DataFrame:
     # The first reader gives up on a key that occurs twice, the second on an element that is no object.
     records = f"""coalesce(try_variant_get(try_parse_json(body), '$.{page.records}', '{_RECORDS}'),

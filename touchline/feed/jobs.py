@@ -86,3 +86,13 @@ def fetch_live_feed(
 def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the feed really sends, to notice new fields and changed types."""
     return drift.field_inventory(Dataset(spark, data_dir).responses())
+
+
+def lost_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words and other non-numbers that the feed sends for numbers, which reach the raw tables as null."""
+    return drift.lost_values(Dataset(spark, data_dir).responses())
+
+
+def full_pages(spark: SparkSession, data_dir: str, limit: int = requests.PAGE_LIMIT) -> DataFrame:
+    """The pages that reached the record limit, and so may lack teams or matches."""
+    return drift.full_pages(Dataset(spark, data_dir).responses("teams", "matches"), limit)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -36,7 +36,8 @@ def _declared(fields: Mapping[str, str]) -> str:
 class Page:
     """One kind of page: an array of ``records``, and raw columns mapped to paths in a record or the page.
 
-    Raw columns without a path come from the response row.
+    Raw columns without a path come from the response row. ``flags`` may be sent as true or false, and
+    a column in ``shown_if`` is null unless its condition holds.
     """
 
     endpoint: str
@@ -44,10 +45,11 @@ class Page:
     records: str
     record_paths: Mapping[str, str]
     page_paths: Mapping[str, str] = field(default_factory=dict)
-    readers: Mapping[str, Callable[[str], str]] = field(default_factory=dict)
+    flags: tuple[str, ...] = ()
+    shown_if: Mapping[str, str] = field(default_factory=dict)
 
-    def flatten(self, responses: DataFrame, *carried: str) -> DataFrame:
-        """One raw row per record of every good page, with the ``carried`` columns of its response.
+    def opened(self, responses: DataFrame) -> DataFrame:
+        """The responses with the page's top-level fields in place of the body; null where they failed.
 
         Failed pages are emptied rather than filtered: Spark would push a filter below the projection
         and parse each body again.
@@ -58,24 +60,29 @@ class Page:
         }
         good = responses.selectExpr("* EXCEPT (body)", f"IF({FAILURE} IS NULL, body, NULL) AS body")
         parsed = good.selectExpr("*", f"{typed_page('body', _declared(fields))} AS page")
-        opened = parsed.selectExpr(
-            "* EXCEPT (body, page)",
-            *(f"{page_field('page', 'body', name, kind)} AS {name}" for name, kind in fields.items()),
-        )
-        records = opened.selectExpr("*", f"explode(coalesce({self.records}, array())) AS record")
-        return records.selectExpr(*self._raw_columns(), *carried)
+        values = (f"{page_field('page', 'body', name, kind)} AS {name}" for name, kind in fields.items())
+        return parsed.selectExpr("* EXCEPT (body, page)", *values)
+
+    def each_record(self, responses: DataFrame) -> DataFrame:
+        """One row per ``record`` of every good page. Exploding a bare column would make Spark infer a filter."""
+        return self.opened(responses).selectExpr("*", f"explode(coalesce({self.records}, array())) AS record")
 
-    def _raw_columns(self) -> list[str]:
-        paths = {**self.page_paths, **{name: f"record.{path}" for name, path in self.record_paths.items()}}
-        return [
-            f"{self.readers.get(name, _READERS.get(kind))(paths[name])} AS {name}" if name in paths else name
-            for name, kind in RAW_TABLES[self.raw_table].items()
-        ]
+    def flatten(self, responses: DataFrame, *carried: str) -> DataFrame:
+        """One raw row per record of every good page, with the ``carried`` columns of its response."""
+        columns = (f"{self.value(name)} AS {name}" for name in RAW_TABLES[self.raw_table])
+        return self.each_record(responses).selectExpr(*columns, *carried)
 
+    def value(self, column: str) -> str:
+        """A raw column as an expression over ``each_record``."""
+        if column not in self.record_paths:
+            return self.page_paths.get(column, column)
+        read = casts.flag if column in self.flags else _READERS[RAW_TABLES[self.raw_table][column]]
+        return read(self.text(column))
 
-def _final_score(text: str) -> str:
-    """The feed sends running scores too; only that of a finished match is final."""
-    return f"IF({scoring.is_finished('record.period')}, {casts.whole_number(text)}, NULL)"
+    def text(self, column: str) -> str:
+        """The text that a record gives for a raw column, unless it is hidden."""
+        text = f"record.{self.record_paths[column]}"
+        return f"IF({self.shown_if[column]}, {text}, NULL)" if column in self.shown_if else text
 
 
 # Below: the feed's own field names for each raw column.
@@ -115,7 +122,7 @@ SQUADS = Page(
         "preferred_foot": "preferredFoot",
         "is_loan": "loan",
     },
-    readers={"is_loan": casts.flag},
+    flags=("is_loan",),
 )
 
 MATCHES = Page(
@@ -143,7 +150,8 @@ MATCHES = Page(
         "away_redcard": "awayTeam.redCards",
         "attendance": "attendance",
     },
-    readers={"home_score": _final_score, "away_score": _final_score},
+    # The feed sends running scores too; only those of a finished match are final.
+    shown_if=dict.fromkeys(("home_score", "away_score"), scoring.is_finished("record.period")),
 )
 
 PAGES = (TEAMS, SQUADS, MATCHES)

@@ -39,12 +39,15 @@ def new_runs(competitions: DataFrame, first: int, last: int, matchweeks: int, no
     ).distinct()
 
 
+def run_seasons(runs: DataFrame) -> DataFrame:
+    """One row per run and ``season_id`` of its range, both ends included. A reversed range has none."""
+    forward = runs.where("season_start <= season_end")
+    return forward.selectExpr("*", "explode(sequence(season_start, season_end)) AS season_id")
+
+
 def grid(runs: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
-    """Per run and season, one team request and one request per matchweek. A reversed range has none."""
-    seasons = runs.where("season_start <= season_end").selectExpr(
-        "*", "explode(sequence(season_start, season_end)) AS season_id"
-    )
-    weeks = seasons.selectExpr("*", "explode(sequence(0, greatest(matchweeks, 0))) AS week")
+    """Per run and season, one team request and one request per matchweek."""
+    weeks = run_seasons(runs).selectExpr("*", "explode(sequence(0, greatest(matchweeks, 0))) AS week")
     teams_path = f"format_string('{TEAMS_PATH}', competition_id, season_id, {limit})"
     matches_path = f"format_string('{MATCHES_PATH}', competition_id, season_id, week, {limit})"
     return weeks.selectExpr(

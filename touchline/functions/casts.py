@@ -42,11 +42,6 @@ def wall_clock(text: str) -> str:
     return f"try_cast({local} AS timestamp_ntz)"
 
 
-def hour_start(moment: str) -> str:
-    """The start of the clock hour. ``date_trunc`` would pass through the session's time zone."""
-    return f"timestampadd(HOUR, hour({moment}), CAST(CAST({moment} AS date) AS timestamp_ntz))"
-
-
 def unreadable(source: str, converted: str) -> str:
     """True where a conversion lost a value."""
     return f"({source} IS NOT NULL AND {converted} IS NULL)"
@@ -56,8 +51,3 @@ def strictly(source: str, converted: str) -> str:
     """The converted value, or an error that names the column and the value it could not read."""
     message = f"concat({text_literal(f'unreadable {source}: ')}, CAST({source} AS string))"
     return f"IF({unreadable(source, converted)}, raise_error({message}), {converted})"
-
-
-def loaded_before(moment: str) -> str:
-    """True for rows loaded before a date or time, given as ISO text."""
-    return f"(loaded_at < TIMESTAMP_NTZ {text_literal(moment)})"

@@ -6,9 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.casts import hour_start
 from touchline.functions.columns import listed, named
 from touchline.functions.scoring import is_finished
+from touchline.functions.times import hour_start
 from touchline.models import current
 from touchline.operators import sequences
 from touchline.operators.joins import lookup, stack

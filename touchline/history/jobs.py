@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.dataset import Dataset
 from touchline.feed import extract
-from touchline.functions.casts import loaded_before
+from touchline.functions.times import loaded_before
 from touchline.history import changes, merges
 from touchline.history.running_standings import RunningStandings
 from touchline.operators.concurrency import run_together

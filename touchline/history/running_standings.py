@@ -33,7 +33,7 @@ class RunningStandings:
 
     def __init__(self, warehouse: Warehouse, name: str, compact_after: int = COMPACT_AFTER):
         self.records = RunningTable(warehouse, name, "marts", _SUMMED, _SHOWN, compact_after)
-        self._versions = warehouse.state(f"{name}_matches", PARTITION_COLUMN)
+        self._versions = Table(warehouse.spark, warehouse.state_folder(f"{name}_matches"), PARTITION_COLUMN)
         self._compact_after = compact_after
 
     def exists(self) -> bool:

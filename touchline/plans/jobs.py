@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.dataset import Dataset
 from touchline.feed import fetch
 from touchline.feed.client import FeedClient
-from touchline.functions.casts import loaded_before
 from touchline.functions.columns import named
+from touchline.functions.times import loaded_before
 from touchline.operators.concurrency import run_together
 from touchline.operators.joins import stack
 from touchline.operators.lineage import materialize

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
+from touchline.feed.requests import run_seasons
 from touchline.functions.columns import named
 from touchline.functions.scoring import is_finished
 from touchline.models import current
@@ -108,3 +111,11 @@ def reconcile_standings(match_points: DataFrame, mart: DataFrame) -> DataFrame:
     return totals.selectExpr(
         "*", "incomplete_rows = 0 AND mart_games = 2 * matches AND mart_points = points_awarded AS balanced"
     )
+
+
+def late_runs(runs: DataFrame, raw_tables: Iterable[DataFrame]) -> DataFrame:
+    """The seasons of planned runs for which the raw tables already hold a newer load, which would win."""
+    loads = stack(raw.selectExpr(*LEAGUE_KEY, "loaded_at") for raw in raw_tables)
+    newest = loads.groupBy(*LEAGUE_KEY).agg(*named(newest_loaded_at="max(loaded_at)"))
+    asked = run_seasons(runs).selectExpr("run_id", *LEAGUE_KEY, "loaded_at")
+    return lookup(asked, newest, LEAGUE_KEY).where("loaded_at < newest_loaded_at")

@@ -94,3 +94,9 @@ def standings_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standings mart against the matches it is built from, season by season."""
     staged = staging.MATCHES.apply(Dataset(spark, data_dir).read("raw_matches"))
     return consistency.reconcile_standings(standings.match_points(staged), standings.fact_standings(staged))
+
+
+def late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched runs that are older than what is already loaded, so that their rows may never become current."""
+    data = Dataset(spark, data_dir)
+    return consistency.late_runs(data.read("fetch_runs"), data.raw_tables().values())

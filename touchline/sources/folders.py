@@ -51,6 +51,10 @@ class Folder:
         prefix = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0] + "/"
         return sorted(joined.removeprefix(prefix).split(f",{prefix}"))
 
+    def size(self) -> int:
+        """The bytes of all files in and below this folder."""
+        return self._files.getContentSummary(self._path(self.uri)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._child(name))

@@ -31,7 +31,7 @@ class RunningTable:
         present: str = _AS_COMBINED,
         compact_after: int = COMPACT_AFTER,
     ):
-        self.warehouse, self.name, self.layer = warehouse, name, layer
+        self.spark, self.warehouse, self.name, self.layer = warehouse.spark, warehouse, name, layer
         self.pieces = warehouse.table(f"{name}_pieces", layer)
         self._combine, self._present, self._compact_after = combine, present, compact_after
 
@@ -48,7 +48,7 @@ class RunningTable:
         if len(self.pieces.live_batches()) >= self._compact_after and not self.pieces.has(label):
             self.pieces.replace(self.combined())
         self.pieces.append_once(rows, label)
-        if not self.warehouse.spark.catalog.tableExists(self.warehouse.qualified(self.name, self.layer)):
+        if not self.spark.catalog.tableExists(self.warehouse.qualified(self.name, self.layer)):
             self._publish_view()
 
     def publish(self) -> None:
@@ -59,11 +59,11 @@ class RunningTable:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later updates do not change the returned DataFrame."""
-        return self.warehouse.spark.sql(self._query("{stored}", self._present), stored=self.pieces.read())
+        return self.spark.sql(self._query("{stored}", self._present), stored=self.pieces.read())
 
     def combined(self) -> DataFrame:
         """The pieces reduced to one, before they are presented."""
-        return self.warehouse.spark.sql(self._query("{stored}", _AS_COMBINED), stored=self.pieces.read())
+        return self.spark.sql(self._query("{stored}", _AS_COMBINED), stored=self.pieces.read())
 
     def _publish_view(self) -> None:
         # For a moment during compaction, the catalog lists both the old pieces and their replacement.

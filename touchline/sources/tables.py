@@ -73,14 +73,20 @@ class Table:
 
     ``partition_by`` must have few values, such as a season. Columns whose names start with an
     underscore are bookkeeping: they are stored with their batch, and only ``read_batches`` shows them.
-    ``rows_per_file`` can be set to limit the size of the files written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, name: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        name: str | None = None,
+        rows_per_file: int | None = None,
+    ):
         self.spark = spark
         self.partition_by = partition_by
         self.name = name
-        self.rows_per_file: int | None = None
+        self.rows_per_file = rows_per_file
         self._folder = Folder(spark, path)
         self.path = self._folder.uri
 

@@ -65,9 +65,9 @@ class Warehouse:
         """A table of the raw layer, in which one season can be read alone."""
         return self.table(name, "raw", PARTITION_COLUMN)
 
-    def state(self, name: str, partition_by: str | None = None) -> Table:
-        """A table that a job keeps for itself, outside the catalog."""
-        return Table(self.spark, f"{self.root}/{_STATE}/{name}", partition_by)
+    def state_folder(self, name: str) -> str:
+        """A place for what a job keeps for itself, outside the catalog."""
+        return f"{self.root}/{_STATE}/{name}"
 
     def publish_table(self, rows: DataFrame, name: str, layer: str | None = None) -> DataFrame:
         """Replace a table in full and return what is stored. After a failure the old rows remain."""

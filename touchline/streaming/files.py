@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.dataset import Dataset
 from touchline.schemas import INPUT_TABLES, ddl
+from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 
 
@@ -25,9 +26,9 @@ def replay(data: Dataset, table: str, warehouse: Warehouse, batches: int) -> Dat
     rows, folder = data.read(table), data.path(table)
     files = len(rows.inputFiles())
     if files < max(batches, 2):
-        copy = warehouse.state(f"{table}_files")
+        rows_per_file = math.ceil(rows.count() / batches)
+        copy = Table(data.spark, warehouse.state_folder(f"{table}_files"), rows_per_file=rows_per_file)
         if not copy.exists():
-            copy.rows_per_file = math.ceil(rows.count() / batches)
             copy.replace(rows)
         folder, files = f"{copy.path}/{copy.batches()[0].folder}", len(copy.read().inputFiles())
     return watch(data.spark, folder, table, max(math.ceil(files / batches), 1))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +11,36 @@ from touchline.dataset import Dataset
 from touchline.feed.responses import stack_responses
 from touchline.operators.concurrency import run_together
 from touchline.schemas import RESPONSE_TABLES
+from touchline.sources.folders import Folder
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import files, loads, responses
 from touchline.streaming.sinks import Flow
 
 BATCHES = 2
+_INPUT_BYTES_PER_PARTITION = 1 << 30
 
 FlowBuilder = Callable[[DataFrame, Warehouse], Flow]
 
 
+def _partitions(data: Dataset, tables: Iterable[str]) -> int:
+    """One state partition per core, or more if the input calls for it."""
+    size = sum(Folder(data.spark, data.path(table)).size() for table in tables)
+    return max(data.spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION)
+
+
 def _over_table(build: FlowBuilder, data: Dataset, table: str, warehouse: Warehouse | None, batches: int) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(data.spark)
-    return build(files.replay(data, table, warehouse, batches), warehouse).catch_up()
+    return build(files.replay(data, table, warehouse, batches), warehouse).catch_up(_partitions(data, [table]))
 
 
 def _over_responses(
     build: FlowBuilder, data: Dataset, endpoints: list[str], warehouse: Warehouse | None, batches: int
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(data.spark)
-    replays = [partial(files.replay, data, RESPONSE_TABLES[name], warehouse, batches) for name in endpoints]
+    tables = [RESPONSE_TABLES[endpoint] for endpoint in endpoints]
+    replays = [partial(files.replay, data, table, warehouse, batches) for table in tables]
     streams = dict(zip(endpoints, run_together(data.spark, *replays)))
-    return build(stack_responses(streams), warehouse).catch_up()
+    return build(stack_responses(streams), warehouse).catch_up(_partitions(data, tables))
 
 
 def stream_ingest_matches(

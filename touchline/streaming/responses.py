@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from touchline.feed import pages
 from touchline.feed.responses import FAILURE, of_endpoint, once
-from touchline.functions.casts import hour_start
 from touchline.functions.columns import named
+from touchline.functions.times import hour_start
 from touchline.operators.joins import stack
 from touchline.operators.lineage import cached
 from touchline.plans.ingest import FROM_FEED, already_loaded

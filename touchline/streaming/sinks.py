@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,29 +14,46 @@ from touchline.sources.running import RunningTable
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Flow:
-    """A stream that is ready to start, and the table it keeps up to date."""
+    """A stream that is ready to start, and the table it keeps up to date.
+
+    ``partitions`` replaces the session's shuffle partitions for this stream. Every micro-batch commits
+    each partition of the state, and the first start fixes their number for good.
+    """
 
     writer: DataStreamWriter
     table: Table | RunningTable
 
-    def start(self, every: str = "1 minute") -> StreamingQuery:
+    def start(self, every: str = "1 minute", partitions: int | None = None) -> StreamingQuery:
         """Run until stopped, from the saved progress."""
-        self.table.publish()
-        return self.writer.trigger(processingTime=every).start()
+        return self._start(self.writer.trigger(processingTime=every), partitions)
 
-    def catch_up(self) -> DataFrame:
+    def catch_up(self, partitions: int | None = None) -> DataFrame:
         """Process what has arrived since the saved progress, stop, and return the table."""
-        self.table.publish()
-        query = self.writer.trigger(availableNow=True).start()
+        query = self._start(self.writer.trigger(availableNow=True), partitions)
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return self.table.read()
 
+    def _start(self, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
+        """A stream copies the session's settings as it starts, so they can be put back at once."""
+        self.table.publish()
+        settings = self.table.spark.conf
+        with _STARTING:
+            usual = settings.get(_PARTITIONS)
+            settings.set(_PARTITIONS, partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                settings.set(_PARTITIONS, usual)
+
 
 def label(step: int) -> str:
     """The label of a micro-batch's writes."""
@@ -46,7 +64,7 @@ def batch_writer(
     stream: DataFrame, warehouse: Warehouse, name: str, write: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
     """Hand each micro-batch to ``write``. Progress is saved in the warehouse, beside the tables it describes."""
-    progress = warehouse.state(f"{name}_progress").path
+    progress = warehouse.state_folder(f"{name}_progress")
     return stream.writeStream.outputMode(mode).option("checkpointLocation", progress).foreachBatch(write)
 
 
