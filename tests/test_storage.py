@@ -1,6 +1,7 @@
 """Parquet tables, the catalog, databases and exchange files."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -93,12 +94,14 @@ def test_a_new_catalog_finds_the_stored_tables(spark, warehouse):
     assert bag(reopened.read("names", "marts")) == {(2, "b"): 1}
 
 
-def test_a_managed_table_of_the_same_name_is_not_dropped(spark, warehouse):
-    rows(spark, (1, "theirs")).write.saveAsTable(warehouse.qualified("names"))
+def test_other_tables_of_the_same_name_are_not_taken_over(spark, warehouse):
+    rows(spark, (1, "theirs")).write.saveAsTable(warehouse.qualified("managed"))
+    warehouse.publish_table(rows(spark, (1, "theirs")), "external")
     elsewhere = Warehouse(spark, f"{warehouse.root}-other", warehouse.prefix)
-    with pytest.raises(ValueError, match="left alone"):
-        elsewhere.publish_table(spark.range(1), "names")
-    assert bag(warehouse.read("names")) == {(1, "theirs"): 1}
+    for name in ("managed", "external"):
+        with pytest.raises(ValueError, match="left alone"):
+            elsewhere.publish_table(spark.range(1), name)
+        assert bag(warehouse.read(name)) == {(1, "theirs"): 1}
 
 
 def test_running_table_is_the_same_after_compaction_and_repeats(spark, warehouse):
@@ -143,7 +146,7 @@ def test_database_load_survives_a_task_that_commits_twice(spark, monkeypatch):
             doubled.append(upload(writer, url, table, "append", properties))
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", with_one_repeat)
-    database = Database.in_process(spark)
+    database = replace(Database.in_process(spark), properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
     database.load(rows(spark, (1, "a")), "names", "raw")
     assert doubled and bag(database.read("names", "raw")) == {(1, "a"): 1}
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import named
 from touchline.functions.payloads import is_json_object
 from touchline.operators.joins import stack
-from touchline.schemas import RESPONSES
+from touchline.schemas import RESPONSES, without
 
 # Why a response failed, or null. A good page without records has not failed.
 FAILURE = f"""CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status >= 400 THEN 'http_error'
@@ -25,8 +25,11 @@ def stack_responses(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def widen(endpoint: str, table: DataFrame) -> DataFrame:
         present = set(table.columns)
-        rest = (name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in RESPONSES.items())
-        return table.selectExpr(f"'{endpoint}' AS endpoint", *list(rest)[1:])
+        rest = (
+            name if name in present else f"CAST(NULL AS {kind}) AS {name}"
+            for name, kind in without(RESPONSES, "endpoint").items()
+        )
+        return table.selectExpr(f"'{endpoint}' AS endpoint", *rest)
 
     return stack(widen(endpoint, table) for endpoint, table in tables.items())
 

@@ -11,7 +11,7 @@ from touchline.operators.joins import lookup, stack
 from touchline.operators.lineage import materialize, materialize_measured
 from touchline.operators.pagerank import page_rank
 
-_WINDOW = ["player_id", "season_id"]
+_PLAYER_SEASON = ["player_id", "season_id"]
 
 
 def league_systems(results: DataFrame) -> DataFrame:
@@ -28,9 +28,11 @@ def transfer_rank(squads: DataFrame, direct_up_to: int = 8) -> DataFrame:
     m or n is at most ``direct_up_to``; the rest pass through one junction, with the same scores.
     """
     changes = materialize(comings_and_goings(squads))
-    widths = changes.groupBy(*_WINDOW).agg(*named(arrivals="count_if(arrived)", departures="count_if(NOT arrived)"))
+    widths = changes.groupBy(*_PLAYER_SEASON).agg(
+        *named(arrivals="count_if(arrived)", departures="count_if(NOT arrived)")
+    )
     ends, measured = materialize_measured(
-        lookup(changes, widths.where("arrivals > 0 AND departures > 0"), _WINDOW).selectExpr(
+        lookup(changes, widths.where("arrivals > 0 AND departures > 0"), _PLAYER_SEASON).selectExpr(
             "*", f"least(arrivals, departures) > {direct_up_to} AS relayed"
         ),
         relayed="any(relayed)",
@@ -46,6 +48,8 @@ def transfer_rank(squads: DataFrame, direct_up_to: int = 8) -> DataFrame:
 
 
 def _hops(ends: DataFrame, teams: DataFrame, with_junctions: bool) -> list[DataFrame]:
+    """The moves as shares of each team's score. With junctions, direct moves take an idle second hop."""
+
     def shares(counted: DataFrame) -> DataFrame:
         sent = lookup(counted, teams.selectExpr("node AS source", "moves_out"), ["source"])
         return materialize(sent.selectExpr("source", "target", "count / moves_out AS share"))

@@ -68,7 +68,10 @@ def failed_requests(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 
 def ingest_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Append all fetched runs to working copies of the three raw tables, and report how they grew."""
+    """Append all fetched runs to working copies of the three raw tables, and report how they grew.
+
+    The copies are made on a warehouse's first run only. Later runs append the responses that are new.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return ingest.growth(warehouse, _ingest_folder(Dataset(spark, data_dir), warehouse))
 

@@ -21,10 +21,14 @@ def publish_table(
     """
     location = text_literal(root if keys else f"{root}/{folders[0]}")
     ordered = {**without(columns, *keys), **{key: columns[key] for key in keys}}
-    kept = _keep_if_same(spark, name, ordered)
+    origin = f"Published by touchline from {root}"
+    kept = _keep_if_same(spark, name, ordered, origin)
     if not kept:
         partitioning = f"PARTITIONED BY ({listed(keys)})" if keys else ""
-        spark.sql(f"CREATE TABLE {name} ({ddl(ordered)}) USING parquet {partitioning} LOCATION {location}")
+        spark.sql(
+            f"""CREATE TABLE {name} ({ddl(ordered)}) USING parquet {partitioning}
+            LOCATION {location} COMMENT {text_literal(origin)}"""
+        )
     elif not keys:
         spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
     if keys:
@@ -35,12 +39,13 @@ def publish_table(
         spark.catalog.refreshTable(name)
 
 
-def _keep_if_same(spark: SparkSession, name: str, columns: Schema) -> bool:
+def _keep_if_same(spark: SparkSession, name: str, columns: Schema, origin: str) -> bool:
     """Whether an entry with these columns exists. One with other columns is dropped; its files stay."""
     if not spark.catalog.tableExists(name):
         return False
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} exists and is not an external table, so it is left alone")
+    entry = spark.catalog.getTable(name)
+    if (entry.tableType, entry.description) != ("EXTERNAL", origin):
+        raise ValueError(f"{name} belongs to someone else and is left alone; give the warehouse another prefix")
     if spark.table(name).dtypes == list(columns.items()):
         return True
     spark.sql(f"DROP TABLE {name}")

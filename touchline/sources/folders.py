@@ -9,6 +9,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -19,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_process(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
     return context.getCheckpointDir()
