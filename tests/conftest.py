@@ -10,6 +10,8 @@ from tests.awkward import awkward_tables
 from tests.support import write_folder
 from touchline import Warehouse, build_session
 
+JVM_TUNING = "-Xms3g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,12 +19,12 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-Xms3g -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # A zone with daylight saving, so that any use of it on the zoneless times shows.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.extraJavaOptions": f"-Duser.timezone=America/New_York {JVM_TUNING}",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -2,10 +2,13 @@
 
 from collections import Counter
 
+import pytest
+
 from tests.support import assert_as_stated, bag, frame, load, response, stated, stop_before_commit
 from touchline import Dataset
 from touchline.plans import backfill, ingest, jobs
 from touchline.quality import jobs as quality
+from touchline.quality.keys import ChecksFailedError
 from touchline.schemas import RAW_MATCHES, RAW_TABLES, RESPONSES
 
 EXTRACTS = {"raw_teams": "extract_teams", "raw_players": "extract_squads", "raw_matches": "extract_matches"}
@@ -79,6 +82,12 @@ def test_every_match_is_accepted_or_quarantined_never_both(spark, warehouse, awk
     assert bag(rejected, "match_id", "season_id").keys() == bag(broken, "match_id", "season_id").keys()
 
 
+def test_required_checks_raise_after_the_report_is_saved(spark, warehouse, awkward_dir):
+    with pytest.raises(ChecksFailedError, match="stg_matches not_null"):
+        quality.quality_report(spark, awkward_dir, warehouse, must_pass=True)
+    assert warehouse.read("key_checks", "audit").count() == 6
+
+
 def test_unreadable_rows_are_quarantined_whole(spark, warehouse, awkward_dir):
     quality.cast_failures(spark, awkward_dir, warehouse)
     kept = bag(warehouse.read("unreadable_raw_players", "quarantine"), *RAW_TABLES["raw_players"])

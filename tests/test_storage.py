@@ -124,8 +124,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_database_modes_keep_every_value(spark):
     schema = {"Order": "string", "size": "bigint", "at": "timestamp_ntz"}
-    moment = datetime(2025, 3, 9, 2, 30, 0, 1)
-    values = [("", -1, moment), (" 𝔘é ", None, None), (None, 2**40, None), ("x" * 70_000, 0, None)]
+    skipped = datetime(2025, 3, 9, 2, 30, 0, 1)
+    values = [("", -1, skipped), (" 𝔘é ", None, None), (None, 2**40, None), ("x" * 70_000, 0, None)]
     database, offered = Database.in_process(spark), frame(spark, schema, values)
     assert database.load(rows(spark, (1, "a")), "things", "raw", "fail") == 1
     assert database.load(offered, "things", "raw", "replace") == 4
@@ -152,7 +152,7 @@ def test_database_load_survives_a_task_that_commits_twice(spark, monkeypatch):
 
 
 def test_csv_round_trip_loses_only_empty_text(spark, tmp_path):
-    pieces = ["", "a", '"', ",", "\\", "\n", "\r", " ", "\t", "#", "𝔘", "null"]
+    pieces = ["", "a", '"', ",", "\\", "\n", "\r", " ", "\t", "#", "𝔘", "null", "\0", "\ufeff", "\u2028"]
     texts = sorted({a + b + c for a in pieces for b in pieces for c in pieces})
     schema = {"first": "string", "at": "timestamp_ntz", "last": "string"}
     moment = datetime(2025, 3, 9, 2, 30, 0, 123456)

@@ -21,12 +21,17 @@ def _staged(spark: SparkSession, data_dir: str) -> keys.Models:
     return {model.name: model.apply(data.read(model.raw_table)) for model in staging.MODELS}
 
 
-def quality_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def quality_report(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, must_pass: bool = False
+) -> DataFrame:
     """Run and save the six key checks on the staging models, and say which pass.
 
-    ``touchline.quality.keys.run_checks`` gives the overall verdict with the same report.
+    An overall failure is logged, and with ``must_pass`` raised once the report is saved.
     """
-    return keys.run_checks(warehouse or Warehouse.scratch(spark), _staged(spark, data_dir)).report
+    verdict = keys.run_checks(warehouse or Warehouse.scratch(spark), _staged(spark, data_dir))
+    if must_pass:
+        verdict.require()
+    return verdict.report
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

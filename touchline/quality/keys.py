@@ -20,6 +20,10 @@ log = logging.getLogger(__name__)
 Models = Mapping[str, DataFrame]
 
 
+class ChecksFailedError(RuntimeError):
+    """A key check that had to pass did not."""
+
+
 @dataclass(frozen=True)
 class CheckedKey:
     """A column that must be unique and filled, and the columns by which to trace an offending row."""
@@ -45,6 +49,12 @@ class Verdict:
     passed: bool
     report: DataFrame
 
+    def require(self) -> None:
+        """Raise an error that names the failed checks, if there are any."""
+        if not self.passed:
+            failed = sorted(self.report.where("NOT passed").collect())
+            raise ChecksFailedError("; ".join(f"{row.model} {row.check_name}: {row.failures}" for row in failed))
+
 
 def check_unique(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null value that occurs more than once, as ``key_value`` and ``n_records``."""
