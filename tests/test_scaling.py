@@ -9,6 +9,7 @@ from touchline import Dataset
 from touchline.explore import jobs as explore
 from touchline.feed import extract
 from touchline.models import staging, standings
+from touchline.networks import jobs as networks
 from touchline.operators.joins import lookup
 from touchline.operators.latest import latest_snapshot
 from touchline.plans import ingest, transform
@@ -74,5 +75,21 @@ def test_a_later_ingest_skips_older_files_and_parses_only_new_pages(spark, wareh
     assert re.search(r"DataFilters: \[[^\]]*loaded_at#\d+ >= Subquery", steps)
 
 
+def test_page_bodies_are_shuffled_once_and_never_broadcast(spark, small_dir):
+    steps = plan(extract.squads(Dataset(spark, small_dir).responses()))
+    down_to_the_squad_pages = steps[: steps.index("FileScan")]
+    assert down_to_the_squad_pages.count("Exchange") == 1 and "Broadcast" not in down_to_the_squad_pages
+
+
+def test_an_iterative_result_survives_losing_all_that_executors_hold(spark, small_dir):
+    systems = networks.league_systems(spark, small_dir)
+    before = sorted(systems.collect())
+    executors = spark.sparkContext._jsc.sc().env()
+    executors.mapOutputTracker().removeOutputsOnExecutor(executors.executorId())
+    for held in spark.sparkContext._jsc.getPersistentRDDs().values():
+        held.unpersist(True)
+    assert sorted(systems.collect()) == before
+
+
 def test_numbering_a_whole_table_uses_no_single_partition(spark, small_dir):
     assert "SinglePartition" not in plan(explore.teams_by_name(spark, small_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchline.feed import pages
-from touchline.feed.responses import discarded_runs, identified, of_endpoint, once
+from touchline.feed.responses import discarded_runs, identified, never_broadcast, of_endpoint, once
 from touchline.operators.joins import lookup
 
 
@@ -21,7 +21,8 @@ def teams(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:
 def squads(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     """Raw player rows from the squad pages of each run's own teams. Failed pages give none."""
     wanted = identified(listed_squads(responses)).select("_request").distinct()
-    return pages.SQUADS.flatten(once(of_endpoint(responses, "squads"), skip).join(wanted, "_request"), "_request")
+    answers = never_broadcast(once(of_endpoint(responses, "squads"), skip))
+    return pages.SQUADS.flatten(answers.join(wanted, "_request"), "_request")
 
 
 def matches(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:

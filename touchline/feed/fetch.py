@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.feed import client as client_module
 from touchline.feed import requests as feed_requests
 from touchline.feed.client import FeedClient
-from touchline.feed.responses import not_older, once
+from touchline.feed.responses import identified, never_broadcast, not_older, once
 from touchline.functions.columns import listed
 from touchline.operators.joins import lookup
 from touchline.schemas import REQUEST_KEY, RESPONSES, ddl, without
@@ -65,7 +65,7 @@ def fetch(
         if store.exists():
             due = lookup(due, not_older(store.read(), requests), REQUEST_KEY, "anti")
         if recorded is not None:
-            due = lookup(due, _recordings(recorded), REQUEST_KEY, "left")
+            due = identified(due).join(never_broadcast(_recordings(recorded)), "_request", "left")
         shared_out = due.repartition(client.parallel_requests, *REQUEST_KEY)
         store.append(shared_out.mapInArrow(partial(client.answer_batches, _FROM_REQUEST), ddl(RESPONSES)), "fetch")
     return store.read()
@@ -90,5 +90,5 @@ def _only(recorded: DataFrame | None, condition: str) -> DataFrame | None:
 
 def _recordings(responses: DataFrame) -> DataFrame:
     return once(responses).selectExpr(
-        *REQUEST_KEY, "http_status AS recorded_status", "error AS recorded_error", "body AS recorded_body"
+        "_request", "http_status AS recorded_status", "error AS recorded_error", "body AS recorded_body"
     )

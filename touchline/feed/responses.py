@@ -62,6 +62,11 @@ def once(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     return distinct if skip is None else distinct.join(skip, "_request", "anti")
 
 
+def never_broadcast(pages: DataFrame) -> DataFrame:
+    """Pages as a side of a join. Bodies compress so well that Spark's size estimate is far too low."""
+    return pages.hint("merge")
+
+
 def failed(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     """Each failed response once, with its ``reason``. Good pages are dropped before the shuffle."""
     return once(responses.selectExpr("*", f"{FAILURE} AS reason").where("reason IS NOT NULL"), skip)
