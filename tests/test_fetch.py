@@ -18,7 +18,7 @@ from touchline.schemas import FETCH_RUNS
 ADDRESS = "https://feed.example/api"
 
 
-def pretend_service(calls, workers=3):
+def pretend_service(calls, workers=3, wave_size=200):
     """A client whose transport answers from the URL alone, and notes each call in a file."""
 
     def transport(request):
@@ -36,7 +36,7 @@ def pretend_service(calls, workers=3):
             return 200, json.dumps({"players": [{"id": request.row["team_id"] + "0"}]})
         return 200, json.dumps({"data": [{"id": 1}, {"id": 2}]})
 
-    return FeedClient(ADDRESS, transport=transport, parallel_requests=workers, pause=(0, 0))
+    return FeedClient(ADDRESS, transport=transport, parallel_requests=workers, pause=(0, 0), wave_size=wave_size)
 
 
 @pytest.fixture
@@ -82,7 +82,7 @@ def test_client_can_come_from_session_settings(spark):
 def test_restart_asks_again_only_for_the_lost_wave(warehouse, runs, tmp_path):
     calls, store = tmp_path / "calls", fetch.landing_table(warehouse)
     with stop_before_commit("responses", after=1):
-        fetch.fetch(requests.grid(runs), pretend_service(str(calls)), store, waves=2)
+        fetch.fetch(requests.grid(runs), pretend_service(str(calls), wave_size=1), store)
     kept = store.read().count()
     stored = fetch.fetch(requests.grid(runs), pretend_service(str(calls), workers=1), store)
     assert 0 < kept < 6 and len(calls.read_text().splitlines()) == 12 - kept

@@ -16,7 +16,10 @@ HAS_POSITION = f"position IN ({listed(map(repr, POSITIONS))})"
 
 
 def squad_profile(squads: DataFrame) -> DataFrame:
-    """Each squad's size, positions, nationalities, mean age and median plausible height."""
+    """Each squad's size, positions, nationalities, mean age and median plausible height.
+
+    The median keeps a count per distinct height, so its memory does not grow with the squad.
+    """
     players = latest_row(squads.where(current.IS_MEMBER), [*TEAM_KEY, "player_id"])
     return players.groupBy(*TEAM_KEY).agg(
         *named(
@@ -31,7 +34,10 @@ def squad_profile(squads: DataFrame) -> DataFrame:
 
 
 def careers(squads: DataFrame) -> DataFrame:
-    """Each player's seasons, teams, longest unbroken stay and path from team to team."""
+    """Each player's seasons, teams, longest unbroken stay and path from team to team.
+
+    Rows are first reduced to one per player and team, so no more is gathered than the path itself holds.
+    """
     spell = "season_id - row_number() OVER (PARTITION BY player_id, team_id ORDER BY season_id)"
     spells = (
         current.memberships(squads)

@@ -28,6 +28,7 @@ def table_by_matchweek(results: DataFrame) -> DataFrame:
     """Every league table after each matchweek that has a result, with the places each team gained.
 
     A team's totals stand from a matchweek in which it played until its next one, and are zero before the first.
+    All that is gathered per league is its calendar of matchweek numbers.
     """
     measures = ["played", *TABLE_ORDER]
     by_week = current.sides(results.where("matchweek IS NOT NULL")).groupBy(*RECORD_KEY, "matchweek")

@@ -62,7 +62,8 @@ class FeedClient:
     """How to reach the feed.
 
     At most ``parallel_requests`` are under way at once. Each worker waits between ``pause[0]`` and
-    ``pause[1]`` seconds after every successful squad or match request. Nothing is retried.
+    ``pause[1]`` seconds after every successful squad or match request. Nothing is retried. Answers
+    are committed after about ``wave_size`` requests per worker, or all at once if that is None.
     """
 
     base_url: str
@@ -71,6 +72,7 @@ class FeedClient:
     timeout: float = 30.0
     parallel_requests: int = 1
     pause: tuple[float, float] = (1.0, 2.0)
+    wave_size: int | None = 200
 
     def answer(self, row: Mapping[str, object]) -> dict:
         """Make one request. A failure is recorded, not raised, so it affects no other."""

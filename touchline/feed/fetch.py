@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from functools import partial
 
 from pyspark import cloudpickle
@@ -10,11 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.feed import client as client_module
 from touchline.feed import requests as feed_requests
-from touchline.feed.client import FeedClient
+from touchline.feed.client import FeedClient, replay
 from touchline.feed.responses import identified, never_broadcast, not_older, once
-from touchline.functions.columns import listed
-from touchline.operators.joins import lookup
-from touchline.schemas import REQUEST_KEY, RESPONSES, ddl, without
+from touchline.schemas import RESPONSES, ddl, without
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 
@@ -35,7 +34,7 @@ def landing_table(warehouse: Warehouse) -> Table:
 def replay_client(spark: SparkSession) -> FeedClient:
     """A client for ``recorded`` responses. No service is at stake, so it uses all cores and never pauses."""
     workers = spark.sparkContext.defaultParallelism
-    return FeedClient("replay:", transport=client_module.replay, parallel_requests=workers, pause=(0.0, 0.0))
+    return FeedClient("replay:", transport=replay, parallel_requests=workers, pause=(0, 0), wave_size=None)
 
 
 def configured_client(spark: SparkSession) -> FeedClient | None:
@@ -51,33 +50,31 @@ def configured_client(spark: SparkSession) -> FeedClient | None:
     return FeedClient(address, {key.removeprefix(_HEADER): value for key, value in settings if key.startswith(_HEADER)})
 
 
-def fetch(
-    requests: DataFrame, client: FeedClient, store: Table, recorded: DataFrame | None = None, waves: int = 1
-) -> DataFrame:
+def fetch(requests: DataFrame, client: FeedClient, store: Table, recorded: DataFrame | None = None) -> DataFrame:
     """Make the requests that have no answer in ``store`` yet, append the answers, and return the store.
 
     Fetching has side effects, so its only consumer is the write. A lost task asks again for its own
-    pages, but they are stored once. The work is committed in ``waves``, and a stop loses at most one.
+    pages, but they are stored once. The work is committed in waves, and a stop loses at most one.
     ``recorded`` responses are joined to their requests for the ``replay`` transport.
     """
+    due = identified(requests)
+    if store.exists():
+        due = due.join(identified(not_older(store.read(), requests)), "_request", "anti")
+    waves = max(math.ceil(due.count() / (client.wave_size * client.parallel_requests)), 1) if client.wave_size else 1
+    if recorded is not None:
+        due = due.join(never_broadcast(_recordings(recorded)), "_request", "left")
     for wave in range(waves):
-        due = requests if waves == 1 else requests.where(f"pmod(xxhash64({listed(REQUEST_KEY)}), {waves}) = {wave}")
-        if store.exists():
-            due = lookup(due, not_older(store.read(), requests), REQUEST_KEY, "anti")
-        if recorded is not None:
-            due = identified(due).join(never_broadcast(_recordings(recorded)), "_request", "left")
-        shared_out = due.repartition(client.parallel_requests, *REQUEST_KEY)
+        in_wave = due.where(f"pmod(xxhash64(_request), {waves}) = {wave}") if waves > 1 else due
+        shared_out = in_wave.repartition(client.parallel_requests, "_request")
         store.append(shared_out.mapInArrow(partial(client.answer_batches, _FROM_REQUEST), ddl(RESPONSES)), "fetch")
     return store.read()
 
 
-def fetch_runs(
-    runs: DataFrame, client: FeedClient, store: Table, recorded: DataFrame | None = None, waves: int = 1
-) -> DataFrame:
+def fetch_runs(runs: DataFrame, client: FeedClient, store: Table, recorded: DataFrame | None = None) -> DataFrame:
     """Fetch teams and matches, then the squads of the teams that came back. Returns the runs' responses."""
-    fetched = fetch(feed_requests.grid(runs), client, store, _only(recorded, "endpoint <> 'squads'"), waves)
+    fetched = fetch(feed_requests.grid(runs), client, store, _only(recorded, "endpoint <> 'squads'"))
     squads = feed_requests.for_squads(_of_runs(fetched, runs))
-    return _of_runs(fetch(squads, client, store, _only(recorded, "endpoint = 'squads'"), waves), runs)
+    return _of_runs(fetch(squads, client, store, _only(recorded, "endpoint = 'squads'")), runs)
 
 
 def _of_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:

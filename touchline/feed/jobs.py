@@ -62,11 +62,7 @@ def fetch_responses(
 
 
 def fetch_live_feed(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: Warehouse | None = None,
-    client: FeedClient | None = None,
-    waves: int = 1,
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, client: FeedClient | None = None
 ) -> DataFrame:
     """Fetch the teams, squads and matches of every run at a polite pace, and count the stored outcomes.
 
@@ -76,7 +72,7 @@ def fetch_live_feed(
     data, client = Dataset(spark, data_dir), client or fetch.configured_client(spark)
     store = fetch.landing_table(warehouse or Warehouse.scratch(spark))
     recorded = None if client else data.responses()
-    stored = fetch.fetch_runs(data.read("fetch_runs"), client or fetch.replay_client(spark), store, recorded, waves)
+    stored = fetch.fetch_runs(data.read("fetch_runs"), client or fetch.replay_client(spark), store, recorded)
     groups = named(source="'live'" if client else "'replay'", outcome=_OUTCOME)
     return stored.groupBy("run_id", "endpoint", *groups).agg(
         *named(requests="count(*)", body_bytes="coalesce(sum(octet_length(body)), 0)")

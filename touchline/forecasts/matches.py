@@ -12,7 +12,7 @@ from itertools import product
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from touchline.forecasts.fitting import on_grid, training_cells, with_vector
 from touchline.functions.columns import listed, named
@@ -23,7 +23,10 @@ from touchline.operators.lineage import materialize, materialize_measured
 # The weight of a game one, two and three seasons back, and the average games credited to every team.
 _MEMORY = (0.6, 0.3, 0.15)
 _AVERAGE_GAMES = 8
+
+# A higher score is most likely a typing error, and counts as this one in training.
 _GOAL_CEILING = 15
+
 _WEEK_KEY = ["season_id", "matchweek"]
 _SHOWN = ("season_id", "match_id", "home_team_id", "away_team_id")
 
@@ -37,8 +40,7 @@ class _Fixtures:
 
     training: DataFrame
     latest: DataFrame
-    outcome_shares: list[float]
-    mean_goals: dict[str, float]
+    averages: Row
 
 
 def outcome_chances(matches: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def outcome_chances(matches: DataFrame) -> DataFrame:
         "chances[1] AS p_draw",
         "chances[2] AS p_away",
         "-ln(get(chances, label)) AS _error",
-        f"-ln(get(array({listed(f'{share}D' for share in fixtures.outcome_shares)}), label)) AS _baseline_error",
+        f"-ln(get(array({listed(f'{share}D' for share in fixtures.averages.shares)}), label)) AS _baseline_error",
     )
 
 
@@ -75,7 +77,7 @@ def expected_goals(matches: DataFrame) -> DataFrame:
         terms = (f"{float(weight)}D * {value}" for weight, value in zip(model.coefficients, inputs[venue]))
         return f"exp({model.intercept}D + {' + '.join(terms)}) AS {venue}_goals"
 
-    def error(home: object, away: object) -> str:
+    def error(home: str, away: str) -> str:
         return f"(pow(home_score - {home}, 2) + pow(away_score - {away}, 2)) / 2"
 
     return fixtures.latest.selectExpr("*", goals("home"), goals("away")).selectExpr(
@@ -83,31 +85,35 @@ def expected_goals(matches: DataFrame) -> DataFrame:
         "home_goals",
         "away_goals",
         f"{error('home_goals', 'away_goals')} AS _error",
-        f"{error(*(f'{mean}D' for mean in fixtures.mean_goals.values()))} AS _baseline_error",
+        f"{error(f'{fixtures.averages.home_goals}D', f'{fixtures.averages.away_goals}D')} AS _baseline_error",
     )
 
 
 def _prepare(matches: DataFrame) -> _Fixtures:
+    """Store the fixtures, with null scores where there is no result, and attach the strengths."""
     scores = (f"IF({current.IS_RESULT}, {venue}_score, NULL) AS {venue}_score" for venue in ("home", "away"))
     stored, measured = materialize_measured(matches.selectExpr(*_SHOWN, "matchweek", *scores), season="max(season_id)")
     fixtures, season = stored.where(current.IS_FIXTURE), measured["season"] or 0
     is_training = f"season_id < {season} AND home_score IS NOT NULL"
-    home, away, usual, *shares = (
-        fixtures.where(is_training)
-        .selectExpr(
-            "coalesce(avg(home_score), 1)",
-            "coalesce(avg(away_score), 1)",
-            f"coalesce(nullifzero(avg(least(home_score + away_score, {_GOAL_CEILING}))) / 2, 1)",
-            *(f"coalesce(nullifzero(avg(int({_OUTCOME} = {label}))), 1 / (count(*) + 3))" for label in range(3)),
-        )
-        .first()
-    )
-    strengths = materialize(_strengths(fixtures, usual))
+    averages = _averages(fixtures.where(is_training))
+    strengths = materialize(_strengths(fixtures, averages.goals))
     for venue in ("home", "away"):
         side = strengths.withColumnsRenamed({name: f"{venue}_{name}" for name in ("team_id", "attack", "leak")})
         fixtures = lookup(fixtures, side, [*_WEEK_KEY, f"{venue}_team_id"])
-    latest = fixtures.where(f"season_id = {season}")
-    return _Fixtures(fixtures.where(is_training), latest, shares, {"home": home, "away": away})
+    return _Fixtures(fixtures.where(is_training), fixtures.where(f"season_id = {season}"), averages)
+
+
+def _averages(training: DataFrame) -> Row:
+    """Mean goals at each venue and per side, and the ``shares`` of the outcomes, with stand-ins for no data."""
+    shares = (f"coalesce(nullifzero(avg(int({_OUTCOME} = {label}))), 1 / (count(*) + 3))" for label in range(3))
+    return training.agg(
+        *named(
+            home_goals="coalesce(avg(home_score), 1)",
+            away_goals="coalesce(avg(away_score), 1)",
+            goals=f"coalesce(nullifzero(avg(least(home_score + away_score, {_GOAL_CEILING}))) / 2, 1)",
+            shares=f"array({listed(shares)})",
+        )
+    ).first()
 
 
 def _strengths(fixtures: DataFrame, usual_goals: float) -> DataFrame:

@@ -119,7 +119,8 @@ def standings_as_of(raw_matches: DataFrame) -> DataFrame:
     """The standings as known at the end of each month in which a league season was loaded.
 
     The history is read once, not once per month. A match's last version of a month counts from that
-    month and is taken back in the month of its next version; running sums give each table.
+    month and is taken back in the month of its next version; running sums give each table. Windows and
+    lists hold one entry per calendar month at most.
     """
     monthly = raw_matches.selectExpr("*", "trunc(date(loaded_at), 'MONTH') AS load_month")
     versions = latest_row(monthly, [*MATCH_KEY, "load_month"]).selectExpr(

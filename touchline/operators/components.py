@@ -28,6 +28,7 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             links = relabelled.selectExpr(f"* EXCEPT ({end}, component)", f"component AS {end}")
         links, measured = materialize_measured(_once_each(links))
 
+    # Follow the merges from the last, which is the smallest table, back to the nodes themselves.
     labels, *earlier = reversed([nodes.selectExpr("*", "node AS component"), *merges])
     for merge in earlier:
         onward = labels.selectExpr("node AS component", "component AS _onward")

@@ -54,6 +54,7 @@ def with_overall_place(rows: DataFrame, order: Order) -> DataFrame:
     """
     spread = rows.repartitionByRange(*sort_columns(order), F.expr(f"xxhash64({listed(rows.columns)})"))
     ranges = materialize(spread.selectExpr("*", "spark_partition_id() AS _range"))
+    # One count per range, so at most as many rows as there are shuffle partitions.
     sizes = dict(ranges.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     place = f"min(_ahead + array({listed(f'{start}L' for start in starts)})[_range])"
