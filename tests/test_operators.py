@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from touchline.operators import sequences
 from touchline.operators.components import connected_components
 from touchline.operators.concurrency import run_together
 from touchline.operators.joins import lookup, stack
+from touchline.operators.pagerank import page_rank
 from touchline.operators.ranking import ASC, DESC, with_overall_place
 from touchline.operators.sampling import sample_rows
 
@@ -91,6 +93,15 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert bag(found, "smallest", "size") == {(0, 300): 300, (1000, 101): 101, (5000, 1): 1, (6000, 1): 1}
 
 
+def test_page_rank_converges_on_chains_cycles_and_stars(spark):
+    onward = {node: node + 1 for node in range(60)} | {60: 20} | dict.fromkeys(range(62, 400), 0)
+    links = frame(spark, {"source": "bigint", "target": "bigint"}, onward.items()).selectExpr("*", "1D AS share")
+    shares = np.array([np.eye(400)[onward[node]] if node in onward else np.full(400, 1 / 400) for node in range(400)])
+    exact = np.linalg.solve(np.eye(400) - 0.85 * shares.T, np.full(400, 0.15 / 400))
+    scores = dict(page_rank(spark.range(400).toDF("node"), [links]).collect())
+    assert scores == pytest.approx(dict(enumerate(exact)), rel=1e-3)
+
+
 def test_lookup_matches_null_keys_and_stack_fills_columns(spark):
     left, right = events(spark, {None: "x", "a": "x"}).drop("at"), events(spark, {None: "x", "b": "x"}).drop("state")
     assert bag(lookup(left, right, ["key"], "full")) == Counter([(None, "x", 0), ("a", "x", None), ("b", None, 0)])

@@ -16,6 +16,8 @@ from touchline.functions.columns import listed, named
 from touchline.operators.lineage import materialize_measured
 
 _STEPS_PER_WRITE = 7
+_STEPPED = [f"trail[{step + 1}]" for step in range(_STEPS_PER_WRITE)]
+_CHANGES = [f"(trail[{step + 1}] - trail[{step}])" for step in range(_STEPS_PER_WRITE)]
 
 
 def page_rank(nodes: DataFrame, hops: Sequence[DataFrame], damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
@@ -29,22 +31,27 @@ def page_rank(nodes: DataFrame, hops: Sequence[DataFrame], damping: float = 0.85
     no global sum. With every node receiving 1 - damping, a last change of at most e times that leaves
     each score within a share e of its limit, and normalising can double the error.
     """
-    changes = [f"(trail[{step + 1}] - trail[{step}])" for step in range(_STEPS_PER_WRITE)]
-    products = listed(f"sum({one} * {other})" for one in changes for other in changes)
+    products = listed(f"sum({one} * {other})" for one in _CHANGES for other in _CHANGES)
     scores = nodes.selectExpr("node", "1D AS score")
     while True:
         trails, measured = materialize_measured(_trails(scores, hops, damping), products=f"array({products})")
         if not measured["rows"]:
             return scores
-        # The plain last step always gains ground, so it is kept whenever the extrapolation does worse.
-        blends = [np.eye(_STEPS_PER_WRITE)[-1], _steadiest_blend(measured["products"])]
-        sizes = (f"abs({_blended(weights, changes)})" for weights in blends)
-        found = trails.selectExpr(*(f"array(sum({size}), max({size}))" for size in sizes)).first()
-        (_, largest), weights = min(zip(found, blends), key=lambda candidate: candidate[0])
-        stepped = [f"trail[{step + 1}]" for step in range(_STEPS_PER_WRITE)]
-        scores = trails.selectExpr("node", f"{_blended(weights, stepped)} AS score")
-        if largest <= tolerance / 2 * (1 - damping):
-            return scores.selectExpr("node", f"score / {scores.selectExpr('sum(score)').first()[0]}D AS score")
+        scores, largest_change = _best_scores(trails, _steadiest_blend(measured["products"]))
+        if largest_change <= tolerance / 2 * (1 - damping):
+            return scores.withColumn("score", F.col("score") / scores.selectExpr("sum(score)").scalar())
+
+
+def _best_scores(trails: DataFrame, extrapolation: np.ndarray) -> tuple[DataFrame, float]:
+    """The scores to go on from, and their largest last change beyond floating-point noise.
+
+    The plain last step always gains ground, so it is kept whenever the extrapolation does worse.
+    """
+    blends = [np.eye(_STEPS_PER_WRITE)[-1], extrapolation]
+    sizes = (f"abs({_blended(weights, _CHANGES)})" for weights in blends)
+    found = trails.selectExpr(*(f"array(sum({size}), max({size} - 1e-12D * trail[1]))" for size in sizes)).first()
+    (_, largest), weights = min(zip(found, blends), key=lambda candidate: candidate[0])
+    return trails.selectExpr("node", f"{_blended(weights, _STEPPED)} AS score"), largest
 
 
 def _trails(scores: DataFrame, hops: Sequence[DataFrame], damping: float) -> DataFrame:
