@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+_AT_START = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 # The jobs return the same rows without these settings; they only affect cost.
 DEFAULTS = {
-    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when that costs the next operator a shuffle.
@@ -19,13 +19,16 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, or join the running one. ``settings`` take precedence over ``DEFAULTS``."""
-    conf = SparkConf().setAppName("touchline").setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session, or join the running one. ``settings`` and the cluster's own go before ``DEFAULTS``."""
+    settings = {**_AT_START, **(settings or {})}
+    builder = SparkSession.builder.appName("touchline").config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for name, value in DEFAULTS.items():
+        if name not in settings and not submitted.contains(name):
+            spark.conf.set(name, value)
+    return spark
