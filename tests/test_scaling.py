@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import plan, settings
+from tests.support import assert_as_stated, plan, settings
 from touchline import Dataset
+from touchline.analytics import tables
 from touchline.explore import jobs as explore
 from touchline.feed import extract
 from touchline.models import staging, standings
@@ -35,6 +36,13 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, operator):
     assert "skew=true" in plan(result)
 
 
+@pytest.mark.parametrize("table, hot_rows", [(tables.league_table, 9), (tables.table_by_matchweek, 20)])
+def test_oversized_leagues_get_the_same_places(spark, awkward_dir, table, hot_rows):
+    ranked = table(Dataset(spark, awkward_dir).results(), hot_rows)
+    assert "_tied" in plan(ranked)
+    assert_as_stated(ranked, awkward_dir, table.__name__)
+
+
 def test_mart_scans_once_and_thins_hot_matches_before_the_shuffle(spark, small_dir):
     mart = standings.fact_standings(staging.MATCHES.apply(Dataset(spark, small_dir).read("raw_matches")))
     mart.collect()

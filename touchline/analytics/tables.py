@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
 from touchline.functions import scoring
@@ -9,46 +11,65 @@ from touchline.functions.columns import listed, named
 from touchline.models import current
 from touchline.operators.joins import lookup, stack
 from touchline.operators.lineage import materialize
-from touchline.operators.ranking import DESC, with_place
+from touchline.operators.ranking import DESC, Order, with_place, with_place_in_large_groups
+from touchline.operators.sequences import HOT_KEY_ROWS, split_hot_keys
 from touchline.schemas import LEAGUE_KEY, RECORD_KEY
 
 TABLE_ORDER = {"points": DESC, "goal_difference": DESC, "goals_for": DESC}
 
+_WEEKLY_MEASURES = ("played", *TABLE_ORDER)
+_TEAM_WEEKS = f"PARTITION BY {listed(RECORD_KEY)} ORDER BY matchweek NULLS FIRST"
+
 
-def league_table(results: DataFrame) -> DataFrame:
+def league_table(results: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One ranked row per team, competition and season, under the team's most used name."""
     spellings = current.sides(results).groupBy(*RECORD_KEY, "team_name").agg(*current.record_sums())
     totals = {name: f"sum({name})" for name in current.RECORD_TERMS}
     records = spellings.groupBy(*RECORD_KEY).agg(*named(team_name=current.usual_name("played"), **totals))
-    ranked = with_place(materialize(records), LEAGUE_KEY, TABLE_ORDER)
+    ranked = stack(rank(leagues, LEAGUE_KEY, TABLE_ORDER) for leagues, rank in _by_league_size(records, hot_rows))
     return ranked.selectExpr("* EXCEPT (place)", "int(place) AS place")
 
 
-def table_by_matchweek(results: DataFrame) -> DataFrame:
-    """Every league table after each matchweek that has a result, with the places each team gained.
+def table_by_matchweek(results: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Every league table after each matchweek that has a result, with the places each team gained."""
+    by_week = current.sides(results.where("matchweek IS NOT NULL")).groupBy(*RECORD_KEY, "matchweek")
+    weekly = by_week.agg(*current.record_sums(_WEEKLY_MEASURES))
+    gained = f"int(lag(place) OVER ({_TEAM_WEEKS}) - place) AS places_gained"
+    return stack(
+        rank(_totals_after_each_week(leagues), [*LEAGUE_KEY, "matchweek"], TABLE_ORDER).selectExpr(
+            "* EXCEPT (place)", "int(place) AS place", gained
+        )
+        for leagues, rank in _by_league_size(weekly, hot_rows)
+    )
+
+
+def _by_league_size(rows: DataFrame, hot_rows: int) -> list[tuple[DataFrame, Callable]]:
+    """The rows of ordinary leagues and of any oversized ones, each with the way to rank them."""
+
+    def league_by_league(tables: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
+        return with_place(tables.repartition(*LEAGUE_KEY), within, order)
+
+    ordinary, oversized = split_hot_keys(materialize(rows), LEAGUE_KEY, hot_rows)
+    parts = [(ordinary, league_by_league), (oversized, with_place_in_large_groups)]
+    return [(leagues, rank) for leagues, rank in parts if leagues is not None]
+
+
+def _totals_after_each_week(weekly: DataFrame) -> DataFrame:
+    """A team's totals stand from a matchweek in which it played until its next, and are zero before the first.
 
-    A team's totals stand from a matchweek in which it played until its next one, and are zero before the first.
     All that is gathered per league is its calendar of matchweek numbers.
     """
-    measures = ["played", *TABLE_ORDER]
-    by_week = current.sides(results.where("matchweek IS NOT NULL")).groupBy(*RECORD_KEY, "matchweek")
-    weekly = materialize(by_week.agg(*current.record_sums(measures)))
     calendars = weekly.groupBy(*LEAGUE_KEY).agg(*named(weeks="collect_set(matchweek)"))
-    openings = weekly.selectExpr(*RECORD_KEY, *(f"0L AS {name}" for name in measures)).distinct()
-
-    along = f"PARTITION BY {listed(RECORD_KEY)} ORDER BY matchweek NULLS FIRST"
+    openings = weekly.selectExpr(*RECORD_KEY, *(f"0L AS {name}" for name in _WEEKLY_MEASURES)).distinct()
     totals = stack([weekly, openings]).selectExpr(
         *RECORD_KEY,
         "matchweek AS since",
-        f"lead(matchweek) OVER ({along}) AS until",
-        *(f"sum({name}) OVER ({along}) AS {name}" for name in measures),
+        f"lead(matchweek) OVER ({_TEAM_WEEKS}) AS until",
+        *(f"sum({name}) OVER ({_TEAM_WEEKS}) AS {name}" for name in _WEEKLY_MEASURES),
     )
     covered = "filter(weeks, week -> (since IS NULL OR week >= since) AND (until IS NULL OR week < until))"
-    tables = lookup(totals, calendars, LEAGUE_KEY).selectExpr(
-        *LEAGUE_KEY, f"explode({covered}) AS matchweek", "team_id", *measures
-    )
-    return with_place(tables, [*LEAGUE_KEY, "matchweek"], TABLE_ORDER).selectExpr(
-        "* EXCEPT (place)", "int(place) AS place", f"int(lag(place) OVER ({along}) - place) AS places_gained"
+    return lookup(totals, calendars, LEAGUE_KEY).selectExpr(
+        *LEAGUE_KEY, f"explode({covered}) AS matchweek", "team_id", *_WEEKLY_MEASURES
     )
 
 

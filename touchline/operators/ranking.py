@@ -1,4 +1,4 @@
-"""Shared places (1, 2, 2, 4) without sorting a whole group, or the whole table, in one task."""
+"""Shared places (1, 2, 2, 4), also where a group or the whole table is too large to sort in one task."""
 
 from __future__ import annotations
 
@@ -37,7 +37,12 @@ def _rows_ahead(rows: DataFrame, within: Sequence[str], order: Order) -> DataFra
 
 
 def with_place(rows: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
-    """Add ``place``: 1 plus the rows of the same group that come strictly earlier.
+    """Add ``place``: 1 plus the rows of the same group that come strictly earlier. Groups must fit a task."""
+    return rows.selectExpr("*", f"bigint(rank() OVER (PARTITION BY {listed(within)} {_order_by(order)})) AS place")
+
+
+def with_place_in_large_groups(rows: DataFrame, within: Sequence[str], order: Order) -> DataFrame:
+    """``with_place`` for groups of any size.
 
     Meant for sort values from a small range, such as points and goals. The window sees one row per
     distinct value, however many rows the group has.
