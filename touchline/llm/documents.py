@@ -6,16 +6,16 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from touchline.llm.batches import MEGABYTE, portions
+from touchline.llm.batches import MEGABYTE, text_portions
 
 # The columns that identify a document in the tables that an operator derives.
 KEY = ["id", "variant"]
+NO_ID = 2**63 - 1
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -25,34 +25,33 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A column name that the rows do not have."""
-    taken, name = {column.lower() for column in rows.columns}, "_result"
+def unused_name(rows: DataFrame, *others: str) -> str:
+    """A name that is neither a column of the rows nor one of ``others``."""
+    taken, name = {column.lower() for column in (*rows.columns, *others)}, "_result"
     while name in taken:
         name += "_"
     return name
 
 
 def annotate(
-    docs: DataFrame, compute: Callable[[pa.Array], Mapping], schema: str, text: str, portion: int = MEGABYTE
+    docs: DataFrame, compute: Callable[..., Mapping], schema: str, text: str, *others: Column, portion: int = MEGABYTE
 ) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` returns by name for an array of texts.
+    """Add the columns of ``schema``, which ``compute`` returns by name for arrays of texts and of ``others``.
 
-    Only the text leaves the JVM, and ``compute`` gets about ``portion`` bytes at a time, so the memory it
+    No other column leaves the JVM, and ``compute`` gets about ``portion`` bytes at a time, so the memory it
     needs follows the longest document rather than the size of Spark's batches.
     """
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
-    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in portions(pc.binary_length(texts).to_numpy(), portion):
-                yield pa.RecordBatch.from_pydict(compute(texts[part]), arrow_schema).to_struct_array()
+    def computed(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in text_portions(map(pa.RecordBatch.from_struct_array, inputs), portion):
+            yield pa.RecordBatch.from_pydict(compute(*batch.columns), arrow_schema).to_struct_array()
 
     # Left deterministic, the call would be copied into any later filter on its result and run twice.
-    holder = unused_name(docs)
-    held = docs.withColumn(holder, computed.asNondeterministic()(text_of(text)))
+    holder = unused_name(docs, *fields.names)
+    held = docs.withColumn(holder, computed.asNondeterministic()(F.struct(text_of(text).alias("text"), *others)))
     return held.withColumns({name: F.col(holder)[name] for name in fields.names}).drop(holder)
 
 
@@ -65,23 +64,34 @@ class Corpus:
     """
 
     def __init__(self, docs: DataFrame, doc_id: str, text: str):
-        self._docs, self._text = docs, text
-        self._id = F.coalesce(F.col(doc_id).cast("long"), F.lit(2**63 - 1))
-        unique = docs.groupBy(self._id.alias("id")).count().where("count > 1").isEmpty()
+        self._docs, self._text = docs, text_of(text)
+        self._id = F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))
+        self._unique = docs.groupBy(self._id.alias("id")).count().where("count > 1").isEmpty()
         # A constant takes no room in a shuffle, and unique ids need no more.
-        self._variant = F.lit(0).cast("long") if unique else F.xxhash64(text_of(text))
+        self._variant = F.lit(0).cast("long") if self._unique else F.xxhash64(self._text)
 
     def texts(self) -> DataFrame:
-        """The key and ``text`` of every row."""
-        return self._docs.select(self._id.alias("id"), self._variant.alias("variant"), text_of(self._text).alias("text"))
+        """The key and ``text`` of every document, once."""
+        keyed = self._docs.select(self._id.alias("id"), self._variant.alias("variant"), self._text.alias("text"))
+        return keyed if self._unique else keyed.distinct()
 
     def attach(self, results: DataFrame) -> DataFrame:
         """The original rows with the columns of ``results``, which has at most one row per key."""
+        holder = unused_name(self._docs, *results.columns)
+        joined = self._join(results, holder, "left")
+        return joined.withColumns({name: F.col(holder)[name] for name in results.drop(*KEY).columns}).drop(holder)
+
+    def only(self, keys: DataFrame) -> DataFrame:
+        """One original row for each of the keys."""
         holder = unused_name(self._docs)
-        found = F.col(holder)
-        same = (self._id == found["id"]) & (self._variant == found["variant"])
-        joined = self._docs.join(results.select(F.struct("*").alias(holder)), same, "left")
-        return joined.withColumns({name: found[name] for name in results.columns if name not in KEY}).drop(holder)
+        rows = self._join(keys, holder, "semi")
+        if self._unique:
+            return rows
+        return rows.withColumn(holder, F.struct(self._id, self._variant)).dropDuplicates([holder]).drop(holder)
+
+    def _join(self, other: DataFrame, holder: str, how: str) -> DataFrame:
+        same = (self._id == F.col(holder)["id"]) & (self._variant == F.col(holder)["variant"])
+        return self._docs.join(other.select(F.struct("*").alias(holder)), same, how)
 
 
 def labelled_ids(labels: DataFrame, doc_id: str, label: str) -> DataFrame:

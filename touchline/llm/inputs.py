@@ -1,4 +1,4 @@
-"""Where the corpus jobs find their tables and tokenizers, and which documents they keep for evaluation."""
+"""Where the corpus jobs find their tables, tokenizers and key, and which documents they keep for evaluation."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.llm.pseudonyms import key_of_corpus
+
+# Spark hides settings with "secret" in their name from its logs.
+KEY_SETTING = "spark.touchline.pseudonyms.secret"
+
 # A fixed quarter of the documents, from which no classifier learns.
 HELD_OUT = "(crc32(string(doc_id)) % 4 <=> 2)"
 
@@ -21,3 +26,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     if not folder:
         raise ValueError(f"pass the folder that holds {name}, or name it in TOKENIZER_DIR")
     return os.path.join(folder, name)
+
+
+def pseudonym_key(docs: DataFrame) -> bytes:
+    """The key in the session's ``KEY_SETTING``. Without one, pseudonyms hold for this very corpus only."""
+    secret = docs.sparkSession.conf.get(KEY_SETTING, None)
+    return secret.encode() if secret else key_of_corpus(docs)
