@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -33,6 +33,14 @@ def unused_name(rows: DataFrame, *others: str) -> str:
     return name
 
 
+def shielding(
+    docs: DataFrame, step: Callable[[DataFrame], DataFrame], shown: Sequence[str] = ("doc_id", "text", "n_chars")
+) -> DataFrame:
+    """Apply a step that may change the ``shown`` columns only, and return exactly the columns of ``docs``."""
+    aliases = [name if name in shown else f"_carried_{place}" for place, name in enumerate(docs.columns)]
+    return step(docs.toDF(*aliases)).select(*aliases).toDF(*docs.columns)
+
+
 def annotate(
     docs: DataFrame, compute: Callable[..., Mapping], schema: str, text: str, *others: Column, portion: int = MEGABYTE
 ) -> DataFrame:
