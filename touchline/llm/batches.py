@@ -105,6 +105,8 @@ def text_portions(batches: Iterable[pa.RecordBatch], limit: int = MEGABYTE) -> I
     """The batches cut between rows so that each holds about ``limit`` bytes of ``text``."""
     for batch in batches:
         yield from (batch[part] for part in portions(pc.binary_length(batch["text"]).to_numpy(), limit))
+        # Workers outlive their tasks, and Arrow would otherwise hold on to its peak memory.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import string
 from itertools import chain
 from pathlib import Path
@@ -46,6 +47,8 @@ class TokenizerFile:
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         if self._loaded is None:
+            # A task has one core, and the library's threads would each keep a word cache that is never freed.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             self._loaded = Tokenizer.from_str(self._definition)
             self._loaded.no_truncation()
             self._loaded.no_padding()
