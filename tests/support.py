@@ -1,6 +1,7 @@
 """Builders of small tables, and comparisons that ignore row order."""
 
 import json
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -149,3 +150,21 @@ def stop_before_commit(table, after=0):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(Folder, "write_text", stopping)
         yield
+
+
+@contextmanager
+def shuffles(spark):
+    """Yields a list that, after the block, holds the rows and bytes that each task of each stage read from shuffles."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if (about := tracker.getStageInfo(stage)) and about.numCompletedTasks:
+            tasks = store.taskList(stage, 0, about.numTasks)
+            reads = (tasks.apply(at).taskMetrics().get().shuffleReadMetrics() for at in range(tasks.size()))
+            stages.append([(read.recordsRead(), read.localBytesRead()) for read in reads])

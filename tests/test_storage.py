@@ -3,16 +3,19 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import bag, frame, stop_before_commit
 from touchline import Warehouse
+from touchline.operators.lineage import discard, materialize
 from touchline.sources import files
 from touchline.sources.database import Database
-from touchline.sources.folders import shared_folder
+from touchline.sources.folders import WORK_DIR_VARIABLE, shared_folder
 from touchline.sources.running import RunningTable
 from touchline.sources.tables import TableExistsError
 
@@ -70,13 +73,12 @@ def test_failed_and_stopped_writes_leave_the_old_rows(spark, warehouse):
     assert everywhere(table) == {(1, "old"): 1, (3, "new"): 1}
 
 
-def test_replacing_partitions_leaves_the_files_of_the_others(spark, warehouse):
-    table = warehouse.table("names", partition_by="season_id")
-    table.replace(rows(spark, (1, "a"), (2, "b"), (2, "c")))
-    untouched = {path for path in table.read().inputFiles() if "season_id=1" in path}
-    table.replace_partitions(rows(spark, (2, "d"), (3, "e")))
-    assert everywhere(table) == {(1, "a"): 1, (2, "d"): 1, (3, "e"): 1}
-    assert untouched and untouched <= set(table.read().inputFiles())
+def test_a_large_table_is_not_rewritten_for_a_few_small_appends(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.append_each([spark.range(100_000), *[spark.range(1)] * 3], "part")
+    assert table.read().count() == warehouse.read("numbers").count() == 100_003 and not table.is_fragmented(2)
+    table.append(spark.range(60_000))
+    assert table.is_fragmented(2) and not table.is_fragmented(6)
 
 
 def test_layers_are_trimmed_and_default_to_staging(warehouse):
@@ -112,14 +114,28 @@ def test_running_table_is_the_same_after_compaction_and_repeats(spark, warehouse
     assert len(table.pieces.live_batches()) == 2
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_must_name_its_shared_folder(monkeypatch):
+    def session(master, settings):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+    monkeypatch.setenv(WORK_DIR_VARIABLE, "/work")
+    assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster({}))
+        shared_folder(session("yarn", {}))
+    assert shared_folder(session("local[2]", {})) == "/work"
+    monkeypatch.delenv(WORK_DIR_VARIABLE)
+    assert shared_folder(session("local[2]", {"spark.sql.warehouse.dir": "file:/tables"})) == "file:/tables"
+
+
+def test_only_a_step_of_this_run_can_be_discarded(spark):
+    step = materialize(spark.range(3))
+    folder = Path(urlparse(step.inputFiles()[0]).path).parent
+    with pytest.raises(KeyError):
+        discard(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    discard(step)
+    assert not folder.exists()
 
 
 def test_database_modes_keep_every_value(spark):

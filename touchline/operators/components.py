@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.columns import named
 from touchline.operators.joins import lookup
-from touchline.operators.lineage import materialize, materialize_measured
+from touchline.operators.lineage import discard, materialize, materialize_measured
 
 
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -22,11 +22,13 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links, measured = materialize_measured(_once_each(links))
     merges = []
     while measured["rows"]:
-        merges.append(_leaders(links, len(merges)))
+        merges.append(materialize(_leaders(links, len(merges))))
+        contracted = passed = links
         for end in ("a", "b"):
-            relabelled = lookup(links, merges[-1].selectExpr(f"node AS {end}", "component"), [end])
-            links = relabelled.selectExpr(f"* EXCEPT ({end}, component)", f"component AS {end}")
-        links, measured = materialize_measured(_once_each(links))
+            relabelled = lookup(contracted, merges[-1].selectExpr(f"node AS {end}", "component"), [end])
+            contracted = relabelled.selectExpr(f"* EXCEPT ({end}, component)", f"component AS {end}")
+        links, measured = materialize_measured(_once_each(contracted))
+        discard(passed)
 
     # Follow the merges from the last, which is the smallest table, back to the nodes themselves.
     labels, *earlier = reversed([nodes.selectExpr("*", "node AS component"), *merges])

@@ -4,47 +4,52 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation
 
 from touchline.functions.columns import named
-from touchline.sources.folders import shared_folder, work_folder
+from touchline.sources.folders import WorkFolder, shared_folder
 
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
 
-def write_measured(
-    rows: DataFrame,
-    path: str,
-    measures: Mapping[str, str],
-    partition_by: str | None = None,
-    rows_per_file: int | None = None,
-) -> dict:
+
+def write_measured(rows: DataFrame, path: str, measures: Mapping[str, str], partition_by: str | None = None) -> dict:
     """Write Parquet to a new folder; return ``rows``, the row count, and other aggregates of the same pass."""
     observation = Observation()
     writer = rows.observe(observation, *named(rows="count(*)", **measures)).write
-    if rows_per_file:
-        writer.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(path, mode="errorifexists", partitionBy=partition_by)
     return observation.get
 
 
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
     """``materialize``, and the measures of ``write_measured``, which spare a loop its own stop test."""
-    spark = rows.sparkSession
-    path = work_folder(spark, "step")
-    measured = write_measured(rows, path, measures)
-    return spark.read.schema(rows.schema).parquet(path), measured
+    folder = WorkFolder(rows.sparkSession, "step")
+    measured = write_measured(rows, folder.uri, measures)
+    return _read_step(rows, folder), measured
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage.
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute rows once and cut their lineage. A filter on ``partition_by`` then reads only its own files.
 
     A written table is preferred to ``checkpoint()``, which carries the optimizer's size estimate
     along. That estimate multiplies with every join of a loop, while files have a true size.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = WorkFolder(rows.sparkSession, "step")
+    rows.write.parquet(folder.uri, partitionBy=partition_by)
+    return _read_step(rows, folder)
+
+
+def discard(*steps: DataFrame) -> None:
+    """Remove the files of DataFrames that ``materialize`` returned, once nothing will read them again."""
+    for step in steps:
+        _STEP_FOLDERS.pop(step).remove()
+
+
+def _read_step(rows: DataFrame, folder: WorkFolder) -> DataFrame:
+    step = rows.sparkSession.read.schema(rows.schema).parquet(folder.uri)
+    _STEP_FOLDERS[step] = folder
+    return step
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

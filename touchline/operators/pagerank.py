@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import listed, named
-from touchline.operators.lineage import materialize_measured
+from touchline.operators.lineage import discard, materialize_measured
 
 _STEPS_PER_WRITE = 7
 _STEPPED = [f"trail[{step + 1}]" for step in range(_STEPS_PER_WRITE)]
@@ -32,11 +32,13 @@ def page_rank(nodes: DataFrame, hops: Sequence[DataFrame], damping: float = 0.85
     each score within a share e of its limit, and normalising can double the error.
     """
     products = listed(f"sum({one} * {other})" for one in _CHANGES for other in _CHANGES)
-    scores = nodes.selectExpr("node", "1D AS score")
+    scores, passed = nodes.selectExpr("node", "1D AS score"), []
     while True:
         trails, measured = materialize_measured(_trails(scores, hops, damping), products=f"array({products})")
         if not measured["rows"]:
             return scores
+        discard(*passed)
+        passed = [trails]
         scores, largest_change = _best_scores(trails, _steadiest_blend(measured["products"]))
         if largest_change <= tolerance / 2 * (1 - damping):
             return scores.withColumn("score", F.col("score") / scores.selectExpr("sum(score)").scalar())

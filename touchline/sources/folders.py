@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+WORK_DIR_VARIABLE = "TOUCHLINE_WORK_DIR"
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
@@ -17,8 +19,8 @@ def is_single_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A single-machine session without one gets a temporary folder. On a cluster that would vanish
-    with its machine, so there the setting is required.
+    A cluster must have that setting. A single-machine session without it uses the folder in the
+    environment's TOUCHLINE_WORK_DIR, or else its own ``spark.sql.warehouse.dir``.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -26,8 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_single_process(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
-    return context.getCheckpointDir()
+    return (os.environ.get(WORK_DIR_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,9 +57,9 @@ class Folder:
         prefix = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0] + "/"
         return sorted(joined.removeprefix(prefix).split(f",{prefix}"))
 
-    def size(self) -> int:
-        """The bytes of all files in and below this folder."""
-        return self._files.getContentSummary(self._path(self.uri)).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes of all files in and below this folder, or the named one inside it."""
+        return self._files.getContentSummary(self._child(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -70,7 +71,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._child(f"{name}.draft")
+        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
@@ -84,3 +85,14 @@ class Folder:
 
     def _java(self, name: str):
         return getattr(self._jvm, name)
+
+
+class WorkFolder(Folder):
+    """A folder under a fresh random name. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, work_folder(spark, purpose))
+
+    def remove(self) -> None:
+        """Delete the folder and what was written to it."""
+        self._files.delete(self._child(""), True)

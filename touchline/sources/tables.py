@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 
 IF_EXISTS = ("append", "replace", "fail")
 _MARKER = "_schema.json"
+_TINY_BATCHES = 32
 _CATALOG_LOCK = threading.Lock()
 
 
@@ -75,18 +76,10 @@ class Table:
     underscore are bookkeeping: they are stored with their batch, and only ``read_batches`` shows them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        name: str | None = None,
-        rows_per_file: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, name: str | None = None):
         self.spark = spark
         self.partition_by = partition_by
         self.name = name
-        self.rows_per_file = rows_per_file
         self._folder = Folder(spark, path)
         self.path = self._folder.uri
 
@@ -111,14 +104,30 @@ class Table:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(batch.label == label for batch in self.batches())
+        return bool(self.labelled(label))
+
+    def labelled(self, label: str) -> list[Batch]:
+        """The finished writes with this label."""
+        return [batch for batch in self.batches() if batch.label == label]
+
+    def is_fragmented(self, batches: int) -> bool:
+        """Whether to rewrite the table: it has so many batches, and the later ones add half the bytes of the first.
+
+        The bytes rewritten then stay in proportion to those appended. Only a very long list of tiny batches
+        is worth a rewrite regardless.
+        """
+        live = self.live_batches()
+        if len(live) < batches:
+            return False
+        first, *later = (self._folder.size(batch.folder) for batch in live)
+        return 2 * sum(later) >= first or len(live) >= _TINY_BATCHES * batches
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned DataFrame."""
         live = self.live_batches()
         if not live:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self._scan(self._live_folders(live), self._columns(live[0]))
+        return self._scan([batch.folder for batch in live], self._columns(live[0]))
 
     def read_batches(self, batches: Iterable[Batch]) -> DataFrame:
         """The rows of some writes, with their bookkeeping columns and the name of their ``batch``."""
@@ -137,6 +146,17 @@ class Table:
         """Add rows by column name, creating the table if it is missing. Absent columns become null."""
         return self._write(self._conform(rows), "append", label, measures)
 
+    def append_each(self, parts: Iterable[DataFrame], label: str) -> None:
+        """Append frames that have the table's columns, each as a write that counts by itself.
+
+        The table is listed and published once for all of them, so the last costs no more than the first.
+        """
+        try:
+            for number, rows in enumerate(parts, self._next_number()):
+                self._commit(rows, Batch(number, "append", label), {})
+        finally:
+            self.publish()
+
     def append_once(self, rows: DataFrame, label: str) -> Written | None:
         """Append unless a write with this label has finished, so that a repeated step adds nothing."""
         if self.has(label):
@@ -148,20 +168,13 @@ class Table:
         """Replace all rows and the schema. ``rows`` may be computed from this very table."""
         return self._write(rows, "replace", "all", measures)
 
-    def replace_partitions(self, rows: DataFrame, **measures: str) -> Written:
-        """Replace, in one step, the partitions that occur in ``rows`` and keep the others."""
-        if not self.partition_by:
-            raise ValueError(f"{self.path} is not partitioned")
-        return self._write(self._conform(rows), "patch", "partitions", measures)
-
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned batch folders, which a retention job may remove once readers are done."""
         live = self.live_batches()
         if not live:
             return []
-        needed = {live[0], live[-1], *map(Batch.of, self._live_folders(live))}
-        begun = map(Batch.of, self._folder.glob("batch=*"))
-        return [f"{self.path}/{batch.folder}" for batch in begun if batch not in needed and batch < live[-1]]
+        others = set(map(Batch.of, self._folder.glob("batch=*"))).difference(live)
+        return [f"{self.path}/{batch.folder}" for batch in sorted(others) if batch < live[-1]]
 
     def publish(self) -> None:
         """Point the catalog entry at the live folders. Writes do this; a new catalog needs it once."""
@@ -180,17 +193,21 @@ class Table:
         catalog.publish_table(self.spark, self.name, columns, keys, self.path, folders)
 
     def _write(self, rows: DataFrame, mode: str, label: str, measures: dict[str, str]) -> Written:
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
-            raise ValueError(f"a label holds only letters, digits, '_' and '-', unlike {label!r}")
+        written = self._commit(rows, Batch(self._next_number(), mode, label), measures)
+        self.publish()
+        return written
+
+    def _next_number(self) -> int:
+        return max((Batch.of(path).number for path in self._folder.glob("batch=*")), default=0) + 1
+
+    def _commit(self, rows: DataFrame, batch: Batch, measures: dict[str, str]) -> Written:
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", batch.label):
+            raise ValueError(f"a label holds only letters, digits, '_' and '-', unlike {batch.label!r}")
         if "batch" in rows.columns:
             raise ValueError("the column name 'batch' is reserved")
-        begun = [Batch.of(path).number for path in self._folder.glob("batch=*")]
-        batch = Batch(max(begun, default=0) + 1, mode, label)
-        folder = f"{self.path}/{batch.folder}"
-        measured = write_measured(rows, folder, measures, self.partition_by, self.rows_per_file)
+        measured = write_measured(rows, f"{self.path}/{batch.folder}", measures, self.partition_by)
         self._folder.write_text(f"{batch.folder}/{_MARKER}", json.dumps(dict(rows.dtypes)))
-        self.publish()
-        log.info("%s: %d rows written (%s)", self.name or self.path, measured["rows"], mode)
+        log.info("%s: %d rows written (%s)", self.name or self.path, measured["rows"], batch.mode)
         return Written(batch, measured.pop("rows"), measured)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -210,19 +227,9 @@ class Table:
         ]
         return rows.selectExpr(*casts, *bookkeeping)
 
-    def _live_folders(self, live: list[Batch]) -> list[str]:
-        if any(batch.mode == "patch" for batch in live):
-            return self._live_partitions(live)
-        return [batch.folder for batch in live]
-
     def _live_partitions(self, live: list[Batch]) -> list[str]:
         wanted = set(live)
-        partitions: dict[str, list[str]] = {}
-        for path in self._folder.glob(f"batch=*/{self.partition_by}=*"):
-            batch, value = Batch.of(path), path.split("/")[1]
-            if batch in wanted:
-                partitions[value] = [path] if batch.mode == "patch" else [*partitions.get(value, []), path]
-        return [path for paths in partitions.values() for path in paths]
+        return [path for path in self._folder.glob(f"batch=*/{self.partition_by}=*") if Batch.of(path) in wanted]
 
     def _stored(self, batch: Batch) -> Schema:
         return json.loads(self._folder.read_text(f"{batch.folder}/{_MARKER}"))
