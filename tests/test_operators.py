@@ -57,6 +57,11 @@ def test_only_hot_keys_are_set_apart(spark):
     assert sequences.split_hot_keys(rows, ["key"], hot_rows=5)[1] is None
 
 
+def test_any_number_of_hot_keys_is_set_apart(spark):
+    ordinary, hot = sequences.split_hot_keys(spark.range(6001).selectExpr("id DIV 3 AS key"), ["key"], hot_rows=2)
+    assert (ordinary.count(), hot.count()) == (1, 6000)
+
+
 def test_places_are_shared_by_ties_that_span_ranges(spark):
     chance = random.Random(3)
     values = [(chance.choice([*"abbb", None]), chance.choice([1, 1, 1, 2, None]), str(n)) for n in range(300)]

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from touchline.functions.casts import calendar_date
 from touchline.functions.columns import listed, named
 from touchline.models import current
+from touchline.operators.joins import lookup
 from touchline.operators.latest import latest_row
+from touchline.operators.lineage import materialize
 from touchline.schemas import LEAGUE_KEY, TEAM_KEY
 
 # The feed's positions, and the report's column for each.
@@ -76,11 +78,25 @@ def comings_and_goings(squads: DataFrame) -> DataFrame:
     return seen.where("arrived OR NOT present").drop("present")
 
 
-def moves(changes: DataFrame) -> DataFrame:
-    """From ``comings_and_goings``: a move from each team a player left to each one joined that season."""
-    left = changes.where("NOT arrived").selectExpr("player_id", "season_id", "team_id AS from_team_id")
-    joined = changes.where("arrived").selectExpr("player_id", "season_id", "team_id AS to_team_id", "on_loan")
-    return left.join(joined, ["player_id", "season_id"])
+def moves(changes: DataFrame, moves_per_task: int = 100_000) -> DataFrame:
+    """From ``comings_and_goings``: a move from each team a player left to each one joined that season.
+
+    A placeholder id can have very many of both. The teams that it left are then dealt into shards, each
+    of which meets all that it joined.
+    """
+    changes, career_step = materialize(changes), ["player_id", "season_id"]
+    shards = f"least(count_if(NOT arrived), ceil(count_if(arrived) * count_if(NOT arrived) / {moves_per_task}))"
+    sized = lookup(changes, changes.groupBy(*career_step).agg(*named(shards=shards)).where("shards > 0"), career_step)
+    left = sized.where("NOT arrived").selectExpr(
+        *career_step, "pmod(xxhash64(team_id), shards) AS shard", "team_id AS from_team_id"
+    )
+    joined = sized.where("arrived").selectExpr(
+        *career_step, "explode(sequence(0L, shards - 1)) AS shard", "team_id AS to_team_id", "on_loan"
+    )
+    # A fixed count, because adaptive execution would merge shards by what they read, not by what they yield.
+    tasks = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, joined = (side.repartition(tasks, *career_step, "shard") for side in (left, joined))
+    return left.join(joined.hint("merge"), [*career_step, "shard"]).drop("shard")
 
 
 def top_nationalities(squads: DataFrame, places: int = 3) -> DataFrame:

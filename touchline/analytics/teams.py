@@ -8,32 +8,40 @@ from touchline.functions import scoring
 from touchline.functions.columns import named
 from touchline.models import current
 from touchline.operators.joins import lookup
-from touchline.operators.sequences import fold_repeats, with_previous
+from touchline.operators.lineage import materialize
+from touchline.operators.sequences import HOT_KEY_ROWS, along, fold_repeats, with_previous
 from touchline.schemas import TEAM_KEY
 
 SHORT_REST_DAYS = 3
 
 
-def form(results: DataFrame, games: int = 5) -> DataFrame:
+def form(results: DataFrame, games: int = 5, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """For both sides of each dated result, the outcomes of the last ``games`` before it in that season."""
     played = current.sides(current.dated(results)).selectExpr(
         "season_id", "match_id", "team_id", "kickoff_at", "venue", "outcome"
     )
-    recent = with_previous(played, TEAM_KEY, ["kickoff_at", "match_id"], "outcome", games, chunk="kickoff_at")
-    return recent.selectExpr(
+    order = ["kickoff_at", "match_id"]
+
+    def walk(rows: DataFrame, chunk: str | None) -> DataFrame:
+        return with_previous(rows, TEAM_KEY, order, "outcome", games, chunk)
+
+    return along(materialize(played), TEAM_KEY, order, walk, hot_rows).selectExpr(
         "* EXCEPT (previous)",
         "array_join(previous, '') AS form",
         f"aggregate(previous, 0L, (earned, label) -> earned + {scoring.points('label')}) AS form_points",
     )
 
 
-def streaks(results: DataFrame) -> DataFrame:
+def streaks(results: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Each team's longest winning, unbeaten and losing runs over all seasons, and its present run."""
     order = ["kickoff_at", "season_id", "match_id"]
-    readings = current.sides(current.dated(results)).selectExpr(
-        "team_id", *order, "stack(2, true, outcome, false, IF(outcome = 'L', 'beaten', 'unbeaten')) AS (exact, run)"
-    )
-    runs = fold_repeats(readings, ["team_id", "exact"], order, ["run"], chunk="kickoff_at")
+    played = current.sides(current.dated(results)).selectExpr("team_id", *order, "outcome")
+
+    def walk(rows: DataFrame, chunk: str | None) -> DataFrame:
+        readings = "stack(2, true, outcome, false, IF(outcome = 'L', 'beaten', 'unbeaten')) AS (exact, run)"
+        return fold_repeats(rows.selectExpr("*", readings), ["team_id", "exact"], order, ["run"], chunk)
+
+    runs = along(materialize(played), ["team_id"], order, walk, hot_rows)
     present = "max(struct(exact, kickoff_at, season_id, match_id, run, run_length))"
     return runs.groupBy("team_id").agg(
         *named(
@@ -112,11 +120,11 @@ def fixture_congestion(results: DataFrame) -> DataFrame:
     Games are first counted per date, so a window never holds more rows than the calendar has days.
     """
     daily = current.sides(current.dated(results)).groupBy(*TEAM_KEY, *named(day="unix_date(date(kickoff_at))"))
-    along = "PARTITION BY team_id, season_id ORDER BY day"
+    by_day = "PARTITION BY team_id, season_id ORDER BY day"
     days = daily.agg(*named(that_day="count(*)")).selectExpr(
         "*",
-        f"day - lag(day) OVER ({along}) AS rest",
-        f"sum(that_day) OVER ({along} RANGE BETWEEN 29 PRECEDING AND CURRENT ROW) AS in_30_days",
+        f"day - lag(day) OVER ({by_day}) AS rest",
+        f"sum(that_day) OVER ({by_day} RANGE BETWEEN 29 PRECEDING AND CURRENT ROW) AS in_30_days",
     )
     return days.groupBy("season_id", "team_id").agg(
         *named(

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from touchline.functions.columns import listed, named
 from touchline.functions.scoring import is_finished
-from touchline.functions.times import hour_start
 from touchline.models import current
 from touchline.operators import sequences
-from touchline.operators.joins import lookup, stack
+from touchline.operators.joins import lookup
 from touchline.operators.latest import latest_row
 from touchline.schemas import LEAGUE_KEY, MATCH_KEY, RAW_MATCHES, RECORD_KEY, TEAM_KEY, without
 
-_LOAD_HOUR = hour_start("loaded_at")
 _VERSIONED = ("team_name", "stadium_name", "capacity")
 _NOW_FINISHED, _WAS_FINISHED = is_finished(), is_finished("before.status")
 _MATCH_CHANGES = {
@@ -33,11 +32,9 @@ def _along_loads(
     """Keep one row per key and load, and apply ``walk(rows, chunk)`` to each key's sequence.
 
     Ordinary keys are shuffled once and walked whole. Hot keys are thinned before their shuffle and
-    walked hour by hour.
+    walked in chunks.
     """
-    ordinary, hot = sequences.split_hot_keys(raw, keys, hot_rows)
-    parts = [(ordinary.repartition(*keys), None), (hot, _LOAD_HOUR)]
-    return stack(walk(latest_row(rows, [*keys, "loaded_at"]), chunk) for rows, chunk in parts if rows is not None)
+    return sequences.along(raw, keys, ["loaded_at"], walk, hot_rows, partial(latest_row, keys=[*keys, "loaded_at"]))
 
 
 def compact_matches(raw_matches: DataFrame, hot_rows: int = sequences.HOT_KEY_ROWS) -> DataFrame:
@@ -56,7 +53,7 @@ def team_versions(raw_teams: DataFrame, hot_rows: int = sequences.HOT_KEY_ROWS)
 
     def walk(loads: DataFrame, chunk: str | None) -> DataFrame:
         versions = sequences.fold_repeats(loads, TEAM_KEY, ["loaded_at"], _VERSIONED, chunk)
-        return sequences.with_periods(versions, TEAM_KEY, "run_start", chunk and hour_start("run_start"))
+        return sequences.with_periods(versions, TEAM_KEY, "run_start", chunk)
 
     return _along_loads(raw_teams.where("team_id IS NOT NULL"), TEAM_KEY, walk, hot_rows).selectExpr(
         *TEAM_KEY,
@@ -92,15 +89,18 @@ def match_changes(raw_matches: DataFrame, hot_rows: int = sequences.HOT_KEY_ROWS
     )
 
 
-def squad_changes(raw_players: DataFrame) -> DataFrame:
+def squad_changes(raw_players: DataFrame, hot_rows: int = sequences.HOT_KEY_ROWS) -> DataFrame:
     """Who joined or left a squad from one load to the next.
 
     A player counts +1 for the step that ends in a snapshot and -1 for the one that starts there, so
     whoever stayed cancels out.
     """
     present = raw_players.where("team_id IS NOT NULL").selectExpr(*TEAM_KEY, "loaded_at AS snapshot", "player_id")
-    snapshots = present.drop("player_id").distinct()
-    steps = sequences.with_previous(snapshots, TEAM_KEY, ["snapshot"], "snapshot", chunk=hour_start("snapshot"))
+
+    def walk(snapshots: DataFrame, chunk: str | None) -> DataFrame:
+        return sequences.with_previous(snapshots, TEAM_KEY, ["snapshot"], "snapshot", chunk=chunk)
+
+    steps = sequences.along(present.drop("player_id").distinct(), TEAM_KEY, ["snapshot"], walk, hot_rows)
     ends = (
         steps.selectExpr(*TEAM_KEY, "snapshot AS loaded_at", "previous[0] AS previous_loaded_at")
         .where("previous_loaded_at IS NOT NULL")

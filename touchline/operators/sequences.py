@@ -1,22 +1,22 @@
 """Operators over the ordered rows of a key that can cut a long sequence into chunks.
 
-``chunk`` is an expression that never decreases along the order, such as the hour of a timestamp.
+``chunk`` is an expression that never decreases along the order; ``along`` supplies one for hot keys.
 Each chunk is handled by itself, and only the few rows at its edges meet those of the key's other
 chunks. Without a ``chunk``, one ordinary window does the work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.functions.columns import listed, named
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, stack
+from touchline.operators.lineage import materialize_measured
 
 HOT_KEY_ROWS = 20_000
-_HOT_KEYS = 1_000
 
 # Rows at the edge of a chunk go to their key's common partition; the others stay with their chunk.
 _EDGES_TOGETHER = ("_edge", "IF(_edge, NULL, _chunk)")
@@ -29,17 +29,41 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> str:
 def split_hot_keys(
     rows: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of keys with over ``hot_rows`` rows if there are any.
+    """The rows of ordinary keys, and those of all keys with over ``hot_rows`` rows if there are any."""
+    hot_keys, measured = materialize_measured(rows.groupBy(*keys).count().where(f"count > {hot_rows}"))
+    if not measured["rows"]:
+        return rows, None
+    return lookup(rows, hot_keys, keys, "anti"), lookup(rows, hot_keys, keys, "semi")
+
 
-    Only the thousand largest keys are set apart, as no other can hold a thousandth of the table.
+def along(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    walk: Callable[[DataFrame, str | None], DataFrame],
+    hot_rows: int = HOT_KEY_ROWS,
+    untie: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Apply ``walk(rows, chunk)`` to each key's sequence: whole for ordinary keys, and in chunks for hot ones.
+
+    The order must have no ties within a key once ``untie`` has been applied.
     """
-    digest = f"xxhash64({listed(keys)})"
-    sizes = rows.groupBy(*named(digest=digest)).count().where(f"count > {hot_rows}")
-    largest = sizes.orderBy(F.desc("count")).limit(_HOT_KEYS).collect()
-    if not largest:
-        return rows, None
-    is_hot = f"{digest} IN ({listed(f'{row.digest}L' for row in largest)})"
-    return rows.where(f"NOT {is_hot}"), rows.where(is_hot)
+    ordinary, hot = split_hot_keys(rows, keys, hot_rows)
+    walked = [walk(untie(ordinary.repartition(*keys)), None)]
+    if hot is not None:
+        walked.append(walk(_in_chunks(untie(hot), [*keys, *order]), "_stretch").drop("_stretch"))
+    return stack(walked)
+
+
+def _in_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``_stretch``, which cuts the n sorted rows into chunks of √n, however their values are spread.
+
+    That keeps both a chunk and the edges of all chunks small. The positions are stored because Spark
+    samples the bounds of its ranges anew on every evaluation.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed, measured = materialize_measured(ranges.selectExpr("*", "monotonically_increasing_id() AS _place"))
+    return placed.selectExpr("* EXCEPT (_place)", f"_place DIV {math.isqrt(measured['rows']) + 1} AS _stretch")
 
 
 def with_previous(
