@@ -76,19 +76,30 @@ def _totals_after_each_week(weekly: DataFrame) -> DataFrame:
 def title_race(matches: DataFrame) -> DataFrame:
     """Who can still finish top of each league season, judging each team by its own unfinished fixtures.
 
-    A team is ``out`` if winning them all would leave it short of the leader, and ``champion`` if all others are.
+    A team is ``out`` if its best finish is behind another's worst, and ``champion`` if all others are. Goal
+    difference and goals, which one game can change by any amount, decide only between teams with none
+    left. If the remaining teams have all finished, they are level on everything and the title is ``shared``.
     """
     fixtures = matches.where(current.IS_FIXTURE).selectExpr("*", f"{current.IS_RESULT} AS counted")
-    sums = named(points="sum(IF(counted, points, 0))", remaining=f"count_if(NOT {scoring.is_finished()})")
-    teams = materialize(current.sides(fixtures).groupBy(*RECORD_KEY).agg(*sums))
-    leaders = teams.groupBy(*LEAGUE_KEY).agg(*named(leader_points="max(points)"))
-    chasing = lookup(teams.selectExpr("*", f"points + {scoring.WIN_POINTS} * remaining AS most"), leaders, LEAGUE_KEY)
-    races = chasing.groupBy(*LEAGUE_KEY).agg(*named(contenders="count_if(most >= leader_points)"))
-    return lookup(chasing, races, LEAGUE_KEY).selectExpr(
-        *teams.columns,
-        "most AS most_points",
-        "leader_points - points AS points_behind",
-        "CASE WHEN most < leader_points THEN 'out' WHEN contenders = 1 THEN 'champion' ELSE 'open' END AS state",
+    sums = {name: f"sum(IF(counted, {current.RECORD_TERMS[name]}, 0))" for name in TABLE_ORDER}
+    by_team = current.sides(fixtures).groupBy(*RECORD_KEY)
+
+    def finish(points: str, goals_to_come: int) -> str:
+        unsettled = f"IF(remaining > 0, {goals_to_come}, 0)"
+        return f"struct({points} AS points, {unsettled} AS unsettled, goal_difference, goals_for)"
+
+    teams = materialize(by_team.agg(*named(**sums, remaining=f"count_if(NOT {scoring.is_finished()})"))).select(
+        "*", *named(best=finish(f"points + {scoring.WIN_POINTS} * remaining", 1), worst=finish("points", -1))
+    )
+    chasing = lookup(teams, teams.groupBy(*LEAGUE_KEY).agg(*named(to_beat="max(worst)")), LEAGUE_KEY)
+    races = chasing.where("best >= to_beat").groupBy(*LEAGUE_KEY)
+    state = """CASE WHEN best < to_beat THEN 'out' WHEN contenders = 1 THEN 'champion'
+        WHEN to_play = 0 THEN 'shared' ELSE 'open' END"""
+    return lookup(chasing, races.agg(*named(contenders="count(*)", to_play="sum(remaining)")), LEAGUE_KEY).select(
+        *RECORD_KEY,
+        "points",
+        "remaining",
+        *named(most_points="best.points", points_behind="to_beat.points - points", state=state),
     )
 
 
