@@ -10,6 +10,7 @@ import pytest
 from tests.support import bag, frame, player, stated
 from touchline import Dataset
 from touchline.networks import clubs, identities, jobs, teammates
+from touchline.operators.overlap import shared_items
 from touchline.schemas import RAW_PLAYERS
 
 MEMBERSHIP = {"player_id": "string", "season_id": "bigint", "team_id": "string"}
@@ -70,6 +71,25 @@ def test_a_giant_squad_is_not_paired_up(spark):
     assert teammates.longtime_teammates(members).count() == 30_000
 
 
+@pytest.mark.parametrize("seasons_alone", [0, 2])
+def test_three_shared_squads_of_one_season_pair_nobody_up(spark, seasons_alone):
+    careers = spark.range(50_000).selectExpr("id", f"explode(sequence(-2L, {seasons_alone})) AS step")
+    members = careers.selectExpr(
+        "string(id) AS player_id", "greatest(step, 0) AS season_id", "string(IF(step > 0, id + 1, step)) AS team_id"
+    )
+    assert teammates.longtime_teammates(members).count() == 0
+
+
+def test_sets_too_large_to_sort_lose_no_pair(spark):
+    chance = random.Random(4)
+    sets = {owner: set(chance.sample(range(12), chance.randint(1, 9))) for owner in range(30)}
+    entries = [(owner, item) for owner in sets for item in sets[owner]]
+    members = frame(spark, {"owner": "bigint", "item": "bigint"}, entries)
+    found = bag(shared_items(members, "4", "4", sortable_set=5), "least(smaller, larger)", "greatest(smaller, larger)")
+    overlaps = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
+    assert found.items() <= overlaps.items() and all(pair in found for pair in overlaps if overlaps[pair] >= 4)
+
+
 def test_identities_chain_single_edits_of_code_points(spark):
     # The names are made up for the test.
     names = {

@@ -39,14 +39,17 @@ def _links(profiles: DataFrame) -> DataFrame:
 
     A name is spelt out with a gap in place of each character and between any two. Names are at most
     one edit apart exactly when they share such a pattern, so each is linked to one id of the pattern.
+    Patterns are shuffled as SHA-256 digests, so a name costs in proportion to its length.
     """
     usable = profiles.where("born IS NOT NULL AND nationality <> '' AND name <> ''")
     rivals = materialize(lookup(usable, _shared(usable, _BLOCK), _BLOCK, "semi"))
     spellings = rivals.groupBy(*_BLOCK, "name").agg(*named(node="min(node)"))
-    patterns = spellings.selectExpr("*", "explode(sequence(0, 2 * length(name))) AS gap").selectExpr(
-        *_BLOCK, "node", "left(name, gap DIV 2) AS head", "substr(name, (gap + 1) DIV 2 + 1) AS tail"
+    gaps = spellings.selectExpr("*", "sha2(concat(born, nationality), 256) AS block").selectExpr(
+        "*", "explode(sequence(0, 2 * length(name))) AS gap"
     )
-    return stack([_stars(rivals, [*_BLOCK, "name"]), _stars(patterns, [*_BLOCK, "head", "tail"])])
+    pattern = "concat(block, gap DIV 2, ':', left(name, gap DIV 2), substr(name, (gap + 1) DIV 2 + 1))"
+    patterns = materialize(gaps.selectExpr("node", f"unhex(sha2({pattern}, 256)) AS pattern"))
+    return stack([_stars(rivals, [*_BLOCK, "name"]), _stars(patterns, ["pattern"])])
 
 
 def _shared(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.columns import named, text_literal
 from touchline.operators.joins import lookup, stack
-from touchline.operators.lineage import materialize, materialize_measured
+from touchline.operators.lineage import discard, materialize, materialize_measured
 from touchline.operators.overlap import shared_items
 from touchline.schemas import TEAM_KEY
 
@@ -17,8 +17,10 @@ _SQUAD = "struct(season_id, team_id)"
 
 def longtime_teammates(memberships: DataFrame, seasons: int = 3) -> DataFrame:
     """The pairs of players who shared a squad in at least ``seasons`` different seasons."""
-    careers = materialize(memberships.selectExpr("player_id AS owner", f"{_SQUAD} AS item"))
-    shared = shared_items(careers, needed_if_smaller=f"{seasons}", needed_if_larger=f"{seasons}")
+    lengths = memberships.groupBy("player_id").agg(*named(length="count(DISTINCT season_id)"))
+    lasting = lookup(memberships, lengths.where(f"length >= {seasons}"), ["player_id"])
+    careers = materialize(lasting.selectExpr("player_id AS owner", f"{_SQUAD} AS item"))
+    shared = shared_items(careers, f"{seasons}", f"{seasons}", unit="item.season_id")
     pairs = shared.groupBy(*named(player_a="least(smaller, larger)", player_b="greatest(smaller, larger)")).agg(
         *named(
             seasons="count(DISTINCT item.season_id)",
@@ -57,17 +59,24 @@ def distances(memberships: DataFrame, team_id: str) -> DataFrame:
     """The fewest teammate links from each player to anyone who was ever with a club; null if there is no chain.
 
     The search goes breadth first from squad to squad through their players, so teammates are never
-    paired up. Links go both ways, so a level need only be checked against the two before it.
+    paired up. Links go both ways, so a level need only be checked against the two before it, and earlier
+    squads matter no more. They are dropped whenever they have become a quarter of what is still searched.
     """
-    members = materialize(memberships)
-    squad = list(TEAM_KEY)
+    members, squad = materialize(memberships), list(TEAM_KEY)
     levels = [members.where(f"team_id = {text_literal(team_id)}").selectExpr(*squad).distinct()]
+    searched, searched_squads, passed = members, members.select(*squad).distinct().count(), []
     while True:
-        reached = lookup(members, levels[-1], squad, "semi").select("player_id").distinct()
-        adjacent = lookup(members, reached, ["player_id"], "semi").selectExpr(*squad).distinct()
+        reached = lookup(searched, levels[-1], squad, "semi").select("player_id").distinct()
+        adjacent = lookup(searched, reached, ["player_id"], "semi").selectExpr(*squad).distinct()
         level, measured = materialize_measured(adjacent.join(stack(levels[-2:]), squad, "anti"))
         if not measured["rows"]:
             break
+        if 4 * sum(passed) >= searched_squads:
+            ahead = materialize(searched.join(stack(levels[-len(passed) - 1 :]), squad, "anti"))
+            if searched is not members:
+                discard(searched)
+            searched, searched_squads, passed = ahead, searched_squads - sum(passed), []
         levels.append(level)
+        passed.append(measured["rows"])
     squads = stack(level.selectExpr("*", f"{links} AS links") for links, level in enumerate(levels))
     return lookup(members, squads, squad, "left").groupBy("player_id").agg(*named(distance="min(links)"))

@@ -15,7 +15,13 @@ _SORTABLE_SET = 100_000
 _HOLDERS_PER_SHARD = 1_000
 
 
-def shared_items(members: DataFrame, needed_if_smaller: str, needed_if_larger: str) -> DataFrame:
+def shared_items(
+    members: DataFrame,
+    needed_if_smaller: str,
+    needed_if_larger: str,
+    unit: str | None = None,
+    sortable_set: int = _SORTABLE_SET,
+) -> DataFrame:
     """All shared items of every pair of sets whose overlap could be large enough.
 
     ``members`` has distinct rows of ``owner`` and ``item``. The two expressions, in terms of a set's
@@ -24,15 +30,20 @@ def shared_items(members: DataFrame, needed_if_smaller: str, needed_if_larger: s
     is missed, and the caller applies the exact condition.
 
     Two sets that share k items must share one outside each set's k - 1 most common. Only those rarer
-    items are joined, so a very common item does not pair up all its holders.
+    items are joined, so a very common item does not pair up all its holders. If items with the same
+    ``unit``, an expression on the item, count only once towards the overlap, the same holds for units.
     """
     sizes = members.groupBy("owner").agg(*named(size="count(*)")).where(f"size >= {needed_if_larger}")
     holders = members.groupBy("item").agg(*named(holders="count(*)"))
     # A set too large to sort in one task offers all its items instead, which loses nothing.
-    rarest_first = f"PARTITION BY owner, IF(size > {_SORTABLE_SET}, item, NULL) ORDER BY holders, item"
+    own = f"PARTITION BY owner, IF(size > {sortable_set}, item, NULL)"
+    commonest_first = "ORDER BY holders DESC, item DESC"
+    opens_unit = f"int(row_number() OVER ({own}, {unit} {commonest_first}) = 1)" if unit else "1"
+    units_so_far = f"sum(opens_unit) OVER ({own} {commonest_first} ROWS UNBOUNDED PRECEDING)"
     entries = materialize(
         lookup(lookup(members, sizes, ["owner"]), holders, ["item"])
-        .selectExpr("*", f"size + 1 - row_number() OVER ({rarest_first}) AS remaining")
+        .selectExpr("*", f"{opens_unit} AS opens_unit")
+        .selectExpr("* EXCEPT (opens_unit)", f"IF(size > {sortable_set}, size, {units_so_far}) AS remaining")
         .where("holders > 1")
     )
 
