@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from itertools import product
 from statistics import mean, median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import bag, stated
+from tests.support import bag, match, stated, write_folder
 from touchline import Dataset
 from touchline.analytics.players import POSITIONS
 from touchline.forecasts import crowds, jobs, matches, points, positions, styles
@@ -121,6 +123,17 @@ def test_match_models_cover_awkward_fixtures_and_do_not_peek(spark, awkward_dir,
     assert honest != other
 
 
+@pytest.mark.parametrize("score", [500, 10**15])
+def test_models_stay_finite_and_repeatable_on_an_extreme_score(spark, small_dir, score):
+    is_typo = "pmod(xxhash64(match_id), 97) = 0"
+    typed = Dataset(spark, small_dir).results().withColumn("home_score", F.expr(f"IF({is_typo}, {score}, home_score)"))
+    for model, width in ((matches.outcome_chances, 3), (matches.expected_goals, 2), (points.projected_points, 1)):
+        first, again = (bag(model(rows).drop("_error", "_baseline_error")) for rows in (typed, typed.repartition(3)))
+        assert first and first == again
+        assert all(0 < value < (1 if width == 3 else math.inf) or width == 1 for row in first for value in row[-width:])
+        assert all(math.isfinite(row[-1]) for row in first)
+
+
 def test_attendance_covers_awkward_matches_and_does_not_peek(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     altered = f"IF(season_id = {LATEST}, 5, attendance) AS attendance"
@@ -151,3 +164,29 @@ def test_identical_teams_form_one_cluster(spark):
         "2025L AS season_id", "'a' AS home_team_id", "'b' AS away_team_id", "1L AS home_score", "1L AS away_score"
     )
     assert bag(styles.style_clusters(draws), "scored", "conceded", "draw_share", "cluster") == {(1.0, 1.0, 1.0, 0): 2}
+
+
+def test_season_odds_equal_the_sum_over_all_outcomes(spark, tmp_path):
+    played = [("a", "b", 2, 0), ("a", "c", 1, 0), ("b", "c", 1, 1), ("d", "a", 0, 1), ("b", "d", 3, 0)]
+    standing = {"a": (9, 4, 4), "b": (4, 1, 4), "c": (1, -1, 1), "d": (0, -4, 0), "e": (0, 0, 0)}
+    weights = {("b", "a"): (2, 2, 2), ("b", "c"): (3, 3, 1), ("c", "d"): (2, 1, 1), ("e", "c"): (2, 2, 1)}
+    rows = [match(f"played {number}", *result) for number, result in enumerate(played)]
+    rows += [match(home + away, home, away, status="PreMatch") for home, away in weights]
+    rows.append(match("elsewhere", "a", "b", 0, 9, competition_id=9))
+
+    expected = {team: np.zeros(3) for team in standing}
+    for outcomes in product(range(3), repeat=len(weights)):
+        final, chance = {team: list(record) for team, record in standing.items()}, 1
+        for ((home, away), own), drawn in zip(weights.items(), outcomes):
+            final[home][0] += (3, 1, 0)[drawn]
+            final[away][0] += (0, 1, 3)[drawn]
+            chance *= own[drawn] / sum(own)
+        for team, own in final.items():
+            expected[team] += chance * np.array([own[0], own == max(final.values()), own == min(final.values())])
+
+    found = jobs.season_odds(spark, write_folder(tmp_path, raw_matches=rows)).collect()
+    assert sorted(row[2:5] for row in found) == [("a", 9, 1), ("b", 4, 2), ("c", 1, 3), ("d", 0, 1), ("e", 0, 1)]
+    for row in found:
+        assert row.expected_points == pytest.approx(expected[row.team_id][0])
+        for estimate, exact in zip((row.p_top, row.p_bottom), expected[row.team_id][1:]):
+            assert estimate == pytest.approx(exact, abs=0.02 if exact else 0)

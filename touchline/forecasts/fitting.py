@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
@@ -15,10 +16,21 @@ from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_LONGEST_STEP = 4
 
-def on_grid(value: str, step: float, limit: float) -> str:
-    """A feature clipped to plus or minus ``limit`` and moved to the nearest multiple of ``step``."""
-    return f"bround(greatest(least(double({value}), {limit}D), -{limit}D) / {step}D) * {step}D"
+
+def on_grid(value: str, step: float) -> str:
+    """A feature moved to the nearest multiple of ``step``."""
+    return f"bround(double({value}) / {step}D) * {step}D"
+
+
+def linear(intercept: float, weights: Iterable[float], inputs: str = "inputs") -> str:
+    """A fitted linear function of an array.
+
+    Weights are rounded, because their last digits depend on the order in which the fit's tasks finished.
+    """
+    terms = (f"{round(float(weight), 6)}D * {inputs}[{place}]" for place, weight in enumerate(weights))
+    return f"({round(float(intercept), 6)}D + {' + '.join(terms)})"
 
 
 def with_vector(rows: DataFrame) -> DataFrame:
@@ -29,15 +41,44 @@ def with_vector(rows: DataFrame) -> DataFrame:
 def training_cells(examples: DataFrame, priors: Iterable[tuple[Sequence[float], float]]) -> DataFrame:
     """Merge examples with equal ``inputs`` and ``label``, adding up their integer ``weight``.
 
-    With inputs on a grid, the result has a bounded size whatever the data's. So one pass reads the
-    data, the solver's iterations are cheap, and a fixed order makes every fit identical. ``priors``
-    are imaginary examples of weight 1 that keep a fit finite on scant data.
+    With inputs on a grid, the result is far smaller than the data, so one pass reads the data and the
+    solver's iterations are cheap. ``priors`` are imaginary examples of weight 1 that keep a fit finite
+    on scant data.
     """
     imagined = listed(f"(array({listed(f'{value}D' for value in inputs)}), {label}D, 1L)" for inputs, label in priors)
     prior = examples.sparkSession.sql(f"SELECT * FROM VALUES {imagined} AS prior(inputs, label, weight)")
     every = stack([examples.selectExpr("inputs", "double(label) AS label", "weight"), prior])
     cells = every.groupBy("inputs", "label").agg(*named(weight="sum(weight)"))
-    return checkpoint(with_vector(cells.repartition(1).sortWithinPartitions("inputs", "label")))
+    return checkpoint(with_vector(cells))
+
+
+def poisson_fit(cells: DataFrame, width: int, ridge: float) -> tuple[float, np.ndarray]:
+    """The intercept and weights of a Poisson regression on ``training_cells``, by Newton's method.
+
+    MLlib's solver never shortens a step and diverges on a single extreme label. Here the intercept is solved
+    for exactly, a step that does not gain is halved, and each evaluation is one aggregate.
+    """
+    terms = ["1", *(f"inputs[{place}]" for place in range(width))]
+
+    def moments(mass: str) -> tuple[float, np.ndarray, np.ndarray]:
+        sums = listed(f"sum({mass} * weight * {one} * {other})" for one in terms for other in terms)
+        found = np.reshape(cells.selectExpr(f"array({sums})").first()[0], (len(terms), len(terms)))
+        total, mean = found[0, 0], found[0, 1:] / found[0, 0]
+        return total, mean, found[1:, 1:] / total - np.outer(mean, mean)
+
+    observed, target, _ = moments("label")
+    weights, step, least_loss = np.zeros(width), np.zeros(width), np.inf
+    while True:
+        trial = (weights + step).round(6)
+        expected, mean, spread = moments(f"exp({linear(0, trial)})")
+        if (loss := np.log(expected) - trial @ target + ridge / 2 * trial @ trial) < least_loss:
+            weights, least_loss, intercept = trial, loss, np.log(observed / expected)
+            step = np.linalg.solve(spread + ridge * np.eye(width), target - mean - ridge * weights)
+            step /= max(1, np.abs(step).max() / _LONGEST_STEP)
+        else:
+            step /= 2
+        if np.abs(step).max() < 1e-3:
+            return intercept, weights
 
 
 def publish(warehouse: Warehouse, name: str, metric: str, predictions: DataFrame) -> DataFrame:

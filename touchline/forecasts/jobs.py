@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.dataset import Dataset
-from touchline.forecasts import crowds, matches, points, positions, styles
+from touchline.forecasts import crowds, matches, odds, points, positions, styles
 from touchline.forecasts.fitting import publish
 from touchline.sources.warehouse import Warehouse
 
@@ -35,6 +35,11 @@ def projected_points(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return publish(warehouse or Warehouse.scratch(spark), "projected_points", "absolute_error", projected)
 
 
+def season_odds(spark: SparkSession, data_dir: str, trials: int = odds.TRIALS) -> DataFrame:
+    """Every team's chances of finishing top or bottom of a league season that still has open matches."""
+    return odds.season_odds(Dataset(spark, data_dir).matches(), trials)
+
+
 def fill_player_positions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """A likely position for every player in the latest season's squads."""
     predicted = positions.predicted_positions(Dataset(spark, data_dir).squads())

@@ -1,7 +1,8 @@
 """Outcomes and goals of the latest season's matches.
 
 Both models rest on each team's attack and defence going into a match: its goals for and against in
-smaller matchweeks and earlier seasons, relative to the average team's.
+smaller matchweeks and earlier seasons, relative to the average team's. Each score enters those as the
+logarithm of one plus the goals, so a single rout cannot define a team. No score is changed or left out.
 """
 
 from __future__ import annotations
@@ -10,11 +11,9 @@ from dataclasses import dataclass
 from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Row
 
-from touchline.forecasts.fitting import on_grid, training_cells, with_vector
+from touchline.forecasts.fitting import linear, on_grid, poisson_fit, training_cells
 from touchline.functions.columns import listed, named
 from touchline.models import current
 from touchline.operators.joins import lookup
@@ -24,8 +23,9 @@ from touchline.operators.lineage import materialize, materialize_measured
 _MEMORY = (0.6, 0.3, 0.15)
 _AVERAGE_GAMES = 8
 
-# A higher score is most likely a typing error, and counts as this one in training.
-_GOAL_CEILING = 15
+# A slight pull towards 0 keeps weights finite however extreme a score, and no outcome is ruled out.
+_RIDGE = 5e-4
+_LEAST_CHANCE = 1e-9
 
 _WEEK_KEY = ["season_id", "matchweek"]
 _SHOWN = ("season_id", "match_id", "home_team_id", "away_team_id")
@@ -46,12 +46,15 @@ class _Fixtures:
 def outcome_chances(matches: DataFrame) -> DataFrame:
     """Home, draw and away chances by multinomial logistic regression. The error is log loss."""
     fixtures = _prepare(matches)
-    edge = on_grid("home_attack - home_leak - away_attack + away_leak", 0.02, 3)
+    edge = on_grid("home_attack - home_leak - away_attack + away_leak", 0.01)
     columns = ("*", f"array({edge}) AS inputs", f"{_OUTCOME} AS label", "1L AS weight")
     cells = training_cells(fixtures.training.selectExpr(*columns), product([[-1], [1]], range(3)))
     model = LogisticRegression(family="multinomial", weightCol="weight", tol=1e-4).fit(cells)
-    scored = model.transform(with_vector(fixtures.latest.selectExpr(*columns)))
-    return scored.withColumn("chances", vector_to_array("probability")).selectExpr(
+    logits = listed(map(linear, model.interceptVector, model.coefficientMatrix.toArray()))
+    odds = listed(f"exp(logits[{label}] - array_max(logits))" for label in range(3))
+    chance = f"{_LEAST_CHANCE}D + {1 - 3 * _LEAST_CHANCE}D * own / (odds[0] + odds[1] + odds[2])"
+    scored = fixtures.latest.selectExpr(*columns, f"array({logits}) AS logits", f"array({odds}) AS odds")
+    return scored.selectExpr("*", f"transform(odds, own -> {chance}) AS chances").selectExpr(
         *_SHOWN,
         "chances[0] AS p_home",
         "chances[1] AS p_draw",
@@ -65,17 +68,16 @@ def expected_goals(matches: DataFrame) -> DataFrame:
     """Both sides' expected goals by Poisson regression on attack, defence and venue. The error is squared."""
     fixtures = _prepare(matches)
     inputs = {
-        venue: [on_grid(f"{venue}_attack", 0.04, 2), on_grid(f"{other}_leak", 0.04, 2), f"{int(venue == 'home')}D"]
+        venue: [on_grid(f"{venue}_attack", 0.03), on_grid(f"{other}_leak", 0.03), f"{int(venue == 'home')}D"]
         for venue, other in (("home", "away"), ("away", "home"))
     }
-    sides = listed(f"array({listed(inputs[venue])}), least({venue}_score, {_GOAL_CEILING})" for venue in inputs)
+    sides = listed(f"array({listed(inputs[venue])}), {venue}_score" for venue in inputs)
     examples = fixtures.training.selectExpr(f"stack(2, {sides}) AS (inputs, label)", "1L AS weight")
     cells = training_cells(examples, [(corner, 1) for corner in product([0, 1], repeat=3)])
-    model = GeneralizedLinearRegression(family="poisson", weightCol="weight", tol=1e-3).fit(cells)
+    intercept, weights = poisson_fit(cells, 3, _RIDGE)
 
     def goals(venue: str) -> str:
-        terms = (f"{float(weight)}D * {value}" for weight, value in zip(model.coefficients, inputs[venue]))
-        return f"exp({model.intercept}D + {' + '.join(terms)}) AS {venue}_goals"
+        return f"exp({linear(intercept, weights, f'array({listed(inputs[venue])})')}) AS {venue}_goals"
 
     def error(home: str, away: str) -> str:
         return f"(pow(home_score - {home}, 2) + pow(away_score - {away}, 2)) / 2"
@@ -104,13 +106,13 @@ def _prepare(matches: DataFrame) -> _Fixtures:
 
 
 def _averages(training: DataFrame) -> Row:
-    """Mean goals at each venue and per side, and the ``shares`` of the outcomes, with stand-ins for no data."""
+    """Mean goals at each venue, mean log ``goals`` and the ``shares`` of the outcomes, with stand-ins for no data."""
     shares = (f"coalesce(nullifzero(avg(int({_OUTCOME} = {label}))), 1 / (count(*) + 3))" for label in range(3))
     return training.agg(
         *named(
             home_goals="coalesce(avg(home_score), 1)",
             away_goals="coalesce(avg(away_score), 1)",
-            goals=f"coalesce(nullifzero(avg(least(home_score + away_score, {_GOAL_CEILING}))) / 2, 1)",
+            goals="coalesce(nullifzero(avg(log1p(home_score) + log1p(away_score))) / 2, 1)",
             shares=f"array({listed(shares)})",
         )
     ).first()
@@ -120,8 +122,8 @@ def _strengths(fixtures: DataFrame, usual_goals: float) -> DataFrame:
     """Log ratios of goals scored (``attack``) and conceded (``leak``) before each of a team's matchweeks."""
     terms = {
         "games": "count(goals_for)",
-        "scored": f"sum(least(coalesce(goals_for, 0), {_GOAL_CEILING}))",
-        "conceded": f"sum(least(coalesce(goals_against, 0), {_GOAL_CEILING}))",
+        "scored": "sum(log1p(coalesce(goals_for, 0)))",
+        "conceded": "sum(log1p(coalesce(goals_against, 0)))",
     }
     weeks = current.sides(fixtures).groupBy("team_id", *_WEEK_KEY).agg(*named(**terms))
     so_far = "PARTITION BY team_id, season_id ORDER BY matchweek ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
-from touchline.forecasts.fitting import on_grid, training_cells, with_vector
+from touchline.forecasts.fitting import linear, on_grid, training_cells
 from touchline.functions.columns import listed, named
 from touchline.functions.scoring import WIN_POINTS
 from touchline.models import current
@@ -19,29 +19,33 @@ from touchline.schemas import LEAGUE_KEY, RECORD_KEY
 _AVERAGE_GAMES = 10
 _AVERAGE_POINTS = 1.37
 
+_MARGIN = "signum(goals_for - goals_against) * log1p(abs(goals_for - goals_against))"
+
 
 def projected_points(results: DataFrame, tested_seasons: int = 2) -> DataFrame:
     """Early points plus a regression estimate for the later games, in the latest seasons.
 
-    The inputs are early points and goal margins, and the margins of the two seasons before. The error is
-    absolute, and the baseline extends the early points per game.
+    The inputs are early points and goal margins, and the margins of the two seasons before. A game's margin
+    enters on a logarithmic scale, so a single rout cannot define a team. The error is absolute, and
+    the baseline extends the early points per game.
     """
     by_week = current.sides(results.where("matchweek IS NOT NULL")).groupBy(*RECORD_KEY, "matchweek")
     weeks, measured = materialize_measured(
-        by_week.agg(*named(games="count(*)", points="sum(points)", margin="sum(goals_for - goals_against)")),
+        by_week.agg(*named(games="count(*)", points="sum(points)", margin=f"sum({_MARGIN})")),
         seasons="collect_set(season_id)",
     )
     first_tested = min(sorted(measured["seasons"])[-tested_seasons:], default=0)
     halves = materialize(_halves(weeks))
 
     examples = halves.where(f"season_id < {first_tested} AND later_games > 0").selectExpr(
-        "inputs", f"{on_grid('later_points / later_games', 0.1, WIN_POINTS)} AS label", "later_games AS weight"
+        "inputs", f"{on_grid('later_points / later_games', 0.1)} AS label", "later_games AS weight"
     )
     cells = training_cells(examples, [(corner, _AVERAGE_POINTS) for corner in product([-1, 1], repeat=3)])
     model = LinearRegression(solver="normal", weightCol="weight").fit(cells)
 
-    projected = f"early_points + later_games * greatest(least(prediction, {WIN_POINTS}), 0)"
-    return model.transform(with_vector(halves.where(f"season_id >= {first_tested}"))).selectExpr(
+    per_game = f"greatest(least({linear(model.intercept, model.coefficients)}, {WIN_POINTS}), 0)"
+    projected = f"early_points + later_games * {per_game}"
+    return halves.where(f"season_id >= {first_tested}").selectExpr(
         *RECORD_KEY,
         "early_games",
         "early_points",
@@ -68,5 +72,5 @@ def _halves(weeks: DataFrame) -> DataFrame:
         f"""coalesce(sum(early_margin + later_margin) OVER ({before})
             / (sum(early_games + later_games) OVER ({before}) + {_AVERAGE_GAMES}), 0)""",
     )
-    inputs = f"array({listed(on_grid(rate, 0.1, 2) for rate in rates)}) AS inputs"
+    inputs = f"array({listed(on_grid(rate, 0.05) for rate in rates)}) AS inputs"
     return teams.selectExpr("*", inputs).where("early_games > 0")
