@@ -1,19 +1,27 @@
 """Properties of the physical plans that matter on large and skewed data."""
 
+import random
 import re
+import string
+from statistics import median
 
 import pytest
 
-from tests.support import assert_as_stated, plan, settings
+from tests.support import assert_as_stated, bag, frame, plan, player, settings, shuffles
 from touchline import Dataset
-from touchline.analytics import tables
+from touchline.analytics import players, tables, teams
 from touchline.explore import jobs as explore
 from touchline.feed import extract
+from touchline.history import changes
 from touchline.models import staging, standings
+from touchline.networks import identities
 from touchline.networks import jobs as networks
 from touchline.operators.joins import lookup
 from touchline.operators.latest import latest_snapshot
 from touchline.plans import ingest, transform
+from touchline.quality import jobs as quality
+from touchline.quality import keys
+from touchline.schemas import RAW_MATCHES, RAW_PLAYERS
 
 SPLIT_SMALL_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -43,6 +51,71 @@ def test_oversized_leagues_get_the_same_places(spark, awkward_dir, table, hot_ro
     assert_as_stated(ranked, awkward_dir, table.__name__)
 
 
+def hot_history(spark, hot_column, apart):
+    """90,000 finished matches. A third share the value of one column; consecutive ones are ``apart`` in time."""
+    moment = f"TIMESTAMP_NTZ '2025-01-01' + INTERVAL {apart} * id"
+    columns = {"match_id": "string(id)", "home_team_id": "string(id % 9973)", "away_team_id": "string(-1 - id % 9001)"}
+    columns[hot_column] = f"IF(id % 3 = 0, 'hot', {columns[hot_column]})"
+    columns |= {"season_id": 2025, "status": "'FullTime'", "home_score": "id % 5", "away_score": "id % 4"}
+    columns |= {"kickoff": moment, "loaded_at": moment}
+    typed = (f"CAST({columns.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in RAW_MATCHES.items())
+    return spark.range(0, 90_000, 1, 4).selectExpr(*typed)
+
+
+@pytest.mark.parametrize(
+    "walk, hot_column, apart",
+    [
+        (teams.form, "home_team_id", "1 MINUTE"),
+        (teams.form, "home_team_id", "0 MINUTES"),
+        (teams.streaks, "home_team_id", "1 MINUTE"),
+        (teams.streaks, "home_team_id", "0 MINUTES"),
+        (changes.match_changes, "match_id", "1 MICROSECOND"),
+    ],
+)
+def test_a_hot_sequence_gives_no_task_three_times_the_median(spark, walk, hot_column, apart):
+    fixed = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, fixed), shuffles(spark) as stages:
+        walk(hot_history(spark, hot_column, apart)).write.format("noop").mode("append").save()
+    large = [[rows for rows, _ in tasks] for tasks in stages if sum(rows for rows, _ in tasks) > 10_000]
+    assert len(large) >= 3 and all(max(rows) <= 3 * median(rows) for rows in large)
+
+
+@pytest.mark.parametrize("name, walk", [("team_form", teams.form), ("team_streaks", teams.streaks)])
+def test_hot_teams_get_the_same_rows_in_chunks(spark, awkward_dir, name, walk):
+    assert_as_stated(walk(Dataset(spark, awkward_dir).results(), hot_rows=4), awkward_dir, name)
+
+
+def test_the_moves_of_a_placeholder_id_are_made_in_many_tasks(spark):
+    changed = spark.range(800).selectExpr(
+        "'0' AS player_id", "2025 AS season_id", "id AS team_id", "id < 400 AS arrived", "true AS on_loan"
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        made = bag(players.moves(changed, moves_per_task=1000), "spark_partition_id()")
+    assert made.total() == 400 * 400 and max(made.values()) < made.total() / 8
+
+
+def test_the_shuffle_of_identities_is_linear_in_the_length_of_a_name(spark):
+    def shuffled(length):
+        name = "".join(random.Random(1).choices(string.ascii_lowercase, k=length))
+        twins = [player(end, "1", display_name=name + end, birth_date="2000-01-01", nationality="A") for end in "ab"]
+        with shuffles(spark) as stages:
+            assert bag(identities.resolve(frame(spark, RAW_PLAYERS, twins)), "person_id") == {("a",): 2}
+        return sum(size for tasks in stages for _, size in tasks)
+
+    assert shuffled(4000) < 4.5 * shuffled(1000)
+
+
+def test_the_match_key_check_reads_three_columns_of_files_and_of_views(spark, warehouse, small_dir):
+    ingest.import_raw(warehouse, Dataset(spark, small_dir).raw_tables())
+    transform.transform(warehouse)
+    views = keys.report({model.name: warehouse.read(model.name) for model in staging.MODELS})
+    counts = transform.inventory(warehouse).where("kind = 'view'")
+    for checks in (quality.duplicate_keys(spark, small_dir), views, counts):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            scans = re.findall(r"ReadSchema: struct<(match_id.*?)>", plan(checks))
+        assert scans and all(columns.count(":") <= 3 for columns in scans)
+
+
 def test_mart_scans_once_and_thins_hot_matches_before_the_shuffle(spark, small_dir):
     mart = standings.fact_standings(staging.MATCHES.apply(Dataset(spark, small_dir).read("raw_matches")))
     mart.collect()

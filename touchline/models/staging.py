@@ -62,6 +62,14 @@ class StagingModel:
         """The model over raw rows."""
         return self.kept(raw).selectExpr(*self._select_list(strict))
 
+    def keys(self, raw: DataFrame) -> DataFrame:
+        """The hashed key and its parts for each row of the model, read without the other columns."""
+        if self.whole_loads:
+            kept = latest.latest_snapshot(raw, self.grain)
+        else:
+            kept = latest.latest_row(raw, self.grain, wanted=self.key_parts)
+        return kept.selectExpr(f"{surrogate_key(*self.key_parts)} AS {self.key}", *self.key_parts)
+
     def query(self, source: str, strict: bool = False) -> str:
         """The model as SQL over a named relation."""
         choose = latest.latest_snapshot_sql if self.whole_loads else latest.latest_row_sql

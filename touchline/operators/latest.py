@@ -19,19 +19,32 @@ def precedence(columns: Iterable[str], keys: Sequence[str], version: str = "load
     return [version, *(name for name in columns if name != version and name not in keys)]
 
 
-def latest_row(rows: DataFrame, keys: Sequence[str], version: str = "loaded_at") -> DataFrame:
+def latest_row(
+    rows: DataFrame, keys: Sequence[str], version: str = "loaded_at", wanted: Sequence[str] | None = None
+) -> DataFrame:
     """Exactly one row per key: the newest, and on ties the greatest with nulls lowest.
 
-    Spark applies the top-1 limit before the shuffle too, so a hot key sends one row per input task.
+    Spark applies the top-1 limit before the shuffle too, so a hot key sends one row per input task. It
+    cannot prune columns that break ties, so name those ``wanted``: none after the last of them is read.
     """
-    numbered = rows.selectExpr("*", _position(rows.columns, keys, version))
-    return numbered.where("_position = 1").drop("_position")
+    deciding = precedence(rows.columns, keys, version)
+    wanted = rows.columns if wanted is None else wanted
+    while len(deciding) > 1 and deciding[-1] not in wanted:
+        deciding.pop()
+    order = listed([f"{version} DESC NULLS FIRST", *(f"{name} DESC NULLS LAST" for name in deciding[1:])])
+    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order}) AS _position")
+    return numbered.where("_position = 1").selectExpr(*wanted)
 
 
 def latest_row_sql(source: str, columns: Sequence[str], keys: Sequence[str], version: str = "loaded_at") -> str:
-    """``latest_row`` as a query on a named relation."""
-    numbered = f"SELECT *, {_position(columns, keys, version)} FROM {source}"
-    return f"SELECT {listed(columns)} FROM ({numbered}) WHERE _position = 1"
+    """``latest_row`` as a query on a named relation.
+
+    A view cannot know what its readers want. As an aggregate, it lets Spark drop the whole tie-break for
+    those who ask only for the keys and the version, such as counts and key checks.
+    """
+    greatest = f"max(struct({version} IS NULL, {listed(precedence(columns, keys, version))}))"
+    newest = f"SELECT {listed(keys)}, {_newest(version)}, {greatest} AS _row FROM {source} GROUP BY {listed(keys)}"
+    return f"SELECT {listed(name if name in (*keys, version) else f'_row.{name}' for name in columns)} FROM ({newest})"
 
 
 def latest_snapshot(rows: DataFrame, keys: Sequence[str], version: str = "loaded_at") -> DataFrame:
@@ -51,12 +64,6 @@ def latest_snapshot_sql(source: str, columns: Sequence[str], keys: Sequence[str]
         LEFT SEMI JOIN ({newest}) AS newest ON {_in_newest(keys, version)}"""
 
 
-def _position(columns: Iterable[str], keys: Sequence[str], version: str) -> str:
-    ties = (f"{name} DESC NULLS LAST" for name in precedence(columns, keys, version)[1:])
-    order = listed([f"{version} DESC NULLS FIRST", *ties])
-    return f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order}) AS _position"
-
-
 def _newest(version: str) -> str:
     return f"IF(any({version} IS NULL), NULL, max({version})) AS {version}"
 

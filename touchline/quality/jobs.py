@@ -16,9 +16,9 @@ from touchline.quality import consistency, keys, values
 from touchline.sources.warehouse import Warehouse
 
 
-def _staged(spark: SparkSession, data_dir: str) -> keys.Models:
+def _staged_keys(spark: SparkSession, data_dir: str) -> keys.Models:
     data = Dataset(spark, data_dir)
-    return {model.name: model.apply(data.read(model.raw_table)) for model in staging.MODELS}
+    return {model.name: model.keys(data.read(model.raw_table)) for model in staging.MODELS}
 
 
 def quality_report(
@@ -28,7 +28,7 @@ def quality_report(
 
     An overall failure is logged, and with ``must_pass`` raised once the report is saved.
     """
-    verdict = keys.run_checks(warehouse or Warehouse.scratch(spark), _staged(spark, data_dir))
+    verdict = keys.run_checks(warehouse or Warehouse.scratch(spark), _staged_keys(spark, data_dir))
     if must_pass:
         verdict.require()
     return verdict.report
@@ -36,12 +36,13 @@ def quality_report(
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that break the uniqueness checks, with their counts."""
-    return keys.duplicates(_staged(spark, data_dir))
+    return keys.duplicates(_staged_keys(spark, data_dir))
 
 
 def null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that break the not-null checks, with enough detail to trace them."""
-    return keys.null_rows(_staged(spark, data_dir))
+    data = Dataset(spark, data_dir)
+    return keys.null_rows({model.name: model.apply(data.read(model.raw_table)) for model in staging.MODELS})
 
 
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
