@@ -34,6 +34,8 @@ CASES = {
         "[]": False, "[{}]": False, "null": False, '""': False, "": False, None: False, '{"a": ': False,
         "{} x": False, "{}{}": False, "{},{}": False, "{}}": False, "{}]}": False, "{'a': 1}": False,
         '{"a": NaN}': False, '{"a": 01}': False, '{"a": [1,]}': False, '{"a": "\\x"}': False, '{"a": "\t"}': False,
+        '{}],"closed":true} junk': False, '{"data":[]}],"x":[1': False, "{}] x": False, '{"a":[1': False,
+        '{},{"_seal":"0"}]': False, '{"_seal": [1]}': True, "{},null": False, "{},": False, "{},1,{}": False,
     },
 }
 

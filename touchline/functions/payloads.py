@@ -9,15 +9,15 @@ _MISMATCH = "_mismatch"
 def is_json_object(text: str) -> str:
     """True if the text is exactly one valid JSON object; false otherwise, also for null.
 
-    Spark's readers stop after the first value and ignore what trails it. Inside an envelope,
-    trailing text breaks the syntax before the closing field is reached. No field of the object is
-    asked for, so the reader checks the syntax without building any value.
+    Spark's readers stop after the first value and ignore what trails it. So the text is made the first of
+    two array elements, where trailing text breaks the syntax before the second is reached. That one holds
+    a hash of the text, which the text cannot forge. No other field is asked for, so the reader checks the
+    syntax without building any value.
     """
-    envelope = f"""concat('{{"values":[', {text}, '],"closed":true}}')"""
-    shape = "values array<struct<>>, closed boolean"
-    expected = "named_struct('values', array(struct()), 'closed', true)"
-    parsed = f"from_json({envelope}, '{shape}', map({_STANDARD_JSON}))"
-    return rf"coalesce({text} RLIKE r'^\s*\{{' AND {parsed} = {expected}, false)"
+    seal = f"string(xxhash64({text}))"
+    envelope = f"""concat('[', {text}, ',{{"_seal":"', {seal}, '"}}]')"""
+    parsed = f"from_json({envelope}, 'array<struct<_seal: string>>', map({_STANDARD_JSON}))"
+    return rf"coalesce({text} RLIKE r'^\s*\{{' AND slice({parsed}._seal, 2, 2) = array({seal}), false)"
 
 
 def typed_page(text: str, fields: str) -> str:
