@@ -4,12 +4,13 @@ import random
 
 import pytest
 
-from tests.support import assert_as_stated, bag, frame, match, player, stop_before_commit
+from tests.support import assert_as_stated, bag, frame, match, plan, player, settings, stop_before_commit
 from touchline import Dataset
 from touchline.history import changes, jobs, merges
 from touchline.history.running_standings import RunningStandings
 from touchline.models import staging
-from touchline.schemas import RAW_MATCHES, RAW_PLAYERS
+from touchline.schemas import MATCH_KEY, RAW_MATCHES, RAW_PLAYERS
+from touchline.sources.buckets import with_rivals
 
 
 @pytest.mark.parametrize(
@@ -18,10 +19,11 @@ from touchline.schemas import RAW_MATCHES, RAW_PLAYERS
         ("compact_match_history", changes.compact_matches, "raw_matches"),
         ("match_changes", changes.match_changes, "raw_matches"),
         ("team_versions", changes.team_versions, "raw_teams"),
+        ("squad_changes", changes.squad_changes, "raw_players"),
     ],
 )
 def test_hot_keys_give_the_same_rows_when_walked_in_chunks(spark, awkward_dir, name, walk, table):
-    assert_as_stated(walk(Dataset(spark, awkward_dir).read(table), hot_rows=3), awkward_dir, name)
+    assert_as_stated(walk(Dataset(spark, awkward_dir).read(table), hot_rows=2), awkward_dir, name)
 
 
 def test_compaction_changes_no_staged_match(spark, awkward_dir):
@@ -30,12 +32,12 @@ def test_compaction_changes_no_staged_match(spark, awkward_dir):
 
 
 def test_match_merge_counts_its_changes_and_can_be_repeated(spark, warehouse):
-    target = warehouse.table("current_matches", partition_by="season_id")
+    target = merges.match_target(warehouse)
     stored = [match(name, "1", "2", 1, 0, number=2) for name in ("newer", "older", None)]
-    target.replace(frame(spark, RAW_MATCHES, [*stored, match("other season", "1", "2", 1, 0, 2024)]))
+    merges.merge_matches(target, frame(spark, RAW_MATCHES, [*stored, match("other season", "1", "2", 1, 0, 2024)]))
     offered = [match("newer", "1", "2", number=3), match("older", "1", "2", 9), match(None, "1", "2", 2, number=2)]
     batch = frame(spark, RAW_MATCHES, [*offered, match("new", "1", "2", 4)] * 2)
-    with stop_before_commit("current_matches"):
+    with stop_before_commit("current_matches_pieces"):
         merges.merge_matches(target, batch)
     assert merges.merge_matches(target, batch) == merges.Merged(inserted=1, updated=2)
     assert merges.merge_matches(target, batch) == merges.Merged(inserted=0, updated=0)
@@ -44,11 +46,11 @@ def test_match_merge_counts_its_changes_and_can_be_repeated(spark, warehouse):
 
 
 def test_squad_merge_replaces_only_with_strictly_newer_squads(spark, warehouse):
-    target = warehouse.table("current_squads", partition_by="season_id")
-    target.replace(frame(spark, RAW_PLAYERS, [player("stored", team, number=2) for team in "abc"]))
+    target = merges.squad_target(warehouse)
+    merges.merge_squads(target, frame(spark, RAW_PLAYERS, [player("stored", team, number=2) for team in "abc"]))
     offered = [player("offered", team, number=number) for team, number in zip("abcdcc", (1, 2, 3, 1, 4, 4))]
     batch = frame(spark, RAW_PLAYERS, offered)
-    with stop_before_commit("current_squads"):
+    with stop_before_commit("current_squads_pieces"):
         merges.merge_squads(target, batch)
     assert bag(target.read(), "player_id") == {("stored",): 3}
     assert [merges.merge_squads(target, batch) for _ in range(2)] == [3, 0]
@@ -57,6 +59,16 @@ def test_squad_merge_replaces_only_with_strictly_newer_squads(spark, warehouse):
     }
 
 
+def test_a_one_row_merge_reads_one_bucket_and_writes_one_row(spark, warehouse):
+    target, change = merges.match_target(warehouse), frame(spark, RAW_MATCHES, [match("7", "a", "b", number=2)])
+    merges.merge_matches(target, frame(spark, RAW_MATCHES, [match(str(number), "a", "b") for number in range(5000)]))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "EqualTo(key_bucket," in plan(with_rivals(change, target.pieces.read(), MATCH_KEY)[1])
+    for stored in (5001, 5001):
+        merges.merge_matches(target, change)
+        assert (target.pieces.read().count(), target.read().count()) == (stored, 5000)
+
+
 def test_stopped_refresh_publishes_its_changes_once(spark, warehouse, awkward_dir):
     with stop_before_commit("team_records_pieces", after=1):
         jobs.refresh_standings(spark, awkward_dir, warehouse)

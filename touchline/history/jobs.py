@@ -14,48 +14,51 @@ from touchline.functions.times import loaded_before
 from touchline.history import changes, merges
 from touchline.history.running_standings import RunningStandings
 from touchline.operators.concurrency import run_together
-from touchline.operators.lineage import materialize
-from touchline.schemas import PARTITION_COLUMN
-from touchline.sources.tables import Table
+from touchline.operators.lineage import discard, materialize
+from touchline.sources.running import RunningTable
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _prepare_merges(
-    target: Table, first_rows: DataFrame, responses: DataFrame, flatten: Callable[[DataFrame], DataFrame], batches: int
-) -> list[DataFrame]:
-    """Create the target if it is missing, and flatten all responses into stored batches.
+def _merge_in_batches(
+    target: RunningTable,
+    merge: Callable[[RunningTable, DataFrame], object],
+    history: DataFrame,
+    responses: DataFrame,
+    flatten: Callable[[DataFrame], DataFrame],
+    batches: int,
+) -> DataFrame:
+    """Start the target from the history if it is missing, merge in the flattened responses, and return it.
 
     Whole runs are dealt out to the batches in turn, starting with run 1.
     """
     shares = [responses.where(f"pmod(run_id, {batches}) = {(turn + 1) % batches}") for turn in range(batches)]
     steps = [partial(materialize, flatten(share)) for share in shares]
-    if not target.exists():
-        steps.append(partial(target.replace, first_rows))
-    return run_together(target.spark, *steps)[:batches]
+    if not target.pieces.exists():
+        steps.append(partial(merge, target, history))
+    for batch in run_together(target.spark, *steps)[:batches]:
+        merge(target, batch)
+        discard(batch)
+    return target.read()
 
 
 def upsert_current_matches(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = 2
 ) -> DataFrame:
     """Store the current matches if that is not yet done, then merge in the fetched runs batch by batch."""
-    data = Dataset(spark, data_dir)
-    target = (warehouse or Warehouse.scratch(spark)).table("current_matches", partition_by=PARTITION_COLUMN)
-    for batch in _prepare_merges(target, data.matches(), data.responses("matches"), extract.matches, batches):
-        merges.merge_matches(target, batch)
-    return target.read()
+    data, target = Dataset(spark, data_dir), merges.match_target(warehouse or Warehouse.scratch(spark))
+    history, responses = data.read("raw_matches"), data.responses("matches")
+    return _merge_in_batches(target, merges.merge_matches, history, responses, extract.matches, batches)
 
 
 def merge_current_squads(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = 2
 ) -> DataFrame:
     """Store the current squads if that is not yet done, then merge in the fetched runs batch by batch."""
-    data = Dataset(spark, data_dir)
-    target = (warehouse or Warehouse.scratch(spark)).table("current_squads", partition_by=PARTITION_COLUMN)
-    for batch in _prepare_merges(target, data.squads(), data.responses("teams", "squads"), extract.squads, batches):
-        merges.merge_squads(target, batch)
-    return target.read()
+    data, target = Dataset(spark, data_dir), merges.squad_target(warehouse or Warehouse.scratch(spark))
+    history, responses = data.read("raw_players"), data.responses("teams", "squads")
+    return _merge_in_batches(target, merges.merge_squads, history, responses, extract.squads, batches)
 
 
 def refresh_standings(

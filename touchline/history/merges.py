@@ -1,23 +1,27 @@
 """Merge new loads into stored tables of current rows, without reading the history again.
 
-The targets are partitioned by season. A merge rewrites only the seasons of its batch, all in one
-step, and merging a batch twice changes nothing. A batch is read more than once, so it should be stored.
+A merge reads the stored rows of its batch's key buckets and appends, in one step, only the rows that beat
+them. Merging a batch twice therefore writes nothing the second time.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from touchline.functions.columns import listed
+from touchline.functions.columns import listed, named
 from touchline.models import current
-from touchline.operators.joins import lookup, stack
-from touchline.operators.latest import latest_snapshot, precedence
-from touchline.schemas import MATCH_KEY, RAW_MATCHES, RAW_PLAYERS, TEAM_KEY
-from touchline.sources.tables import Table
+from touchline.operators.joins import lookup
+from touchline.operators.latest import latest_row_sql, latest_snapshot_sql, precedence
+from touchline.operators.lineage import discard
+from touchline.schemas import MATCH_KEY, RAW_MATCHES, RAW_PLAYERS, TEAM_KEY, Schema
+from touchline.sources.buckets import BUCKET, bucketed, with_rivals
+from touchline.sources.running import RunningTable
+from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -33,39 +37,52 @@ class Merged:
     updated: int
 
 
-def merge_matches(target: Table, loads: DataFrame) -> Merged:
+def match_target(warehouse: Warehouse) -> RunningTable:
+    """``staging.current_matches``, for ``merge_matches``."""
+    return _target(warehouse, "current_matches", RAW_MATCHES, MATCH_KEY, latest_row_sql)
+
+
+def squad_target(warehouse: Warehouse) -> RunningTable:
+    """``staging.current_squads``, for ``merge_squads``."""
+    return _target(warehouse, "current_squads", RAW_PLAYERS, TEAM_KEY, latest_snapshot_sql)
+
+
+def merge_matches(target: RunningTable, loads: DataFrame) -> Merged:
     """Insert new matches, and replace stored ones, nulls included, by versions that beat them."""
-    incoming, stored = current.matches(loads.selectExpr(*RAW_MATCHES)), seasons_of(loads, target)
-    paired = lookup(
-        stored.selectExpr(*MATCH_KEY, f"{MATCH_VERSION} AS stored"),
-        incoming.selectExpr(*MATCH_KEY, f"{MATCH_VERSION} AS offered"),
-        MATCH_KEY,
-        "full",
-    )
-    decided = paired.selectExpr(
-        *MATCH_KEY,
-        "greatest(stored, offered) AS kept",
-        "CASE WHEN stored IS NULL THEN 'insert' WHEN offered > stored THEN 'update' END AS _action",
-    )
-    written = target.replace_partitions(
-        decided.selectExpr(*MATCH_KEY, "kept.*", "_action"),
-        inserted="count_if(_action = 'insert')",
-        updated="count_if(_action = 'update')",
-    )
+    counts = {"inserted": "count_if(_new)", "updated": "count_if(NOT _new)"}
+    stored = target.pieces.read() if target.pieces.exists() else None
+    with winning_matches(loads, stored) as winners:
+        written = target.add(winners.selectExpr("* EXCEPT (_replaced)", "_replaced IS NULL AS _new"), **counts)
     merged = Merged(**written.measures)
-    log.info("%s: %d matches inserted, %d updated", target.name or target.path, merged.inserted, merged.updated)
+    log.info("%s: %d matches inserted, %d updated", target.name, merged.inserted, merged.updated)
     return merged
 
 
-def merge_squads(target: Table, loads: DataFrame) -> int:
+def merge_squads(target: RunningTable, loads: DataFrame) -> int:
     """Replace whole squads by strictly newer ones, so that players who left go. Returns the rows taken in."""
-    incoming, stored = loads.selectExpr(*RAW_PLAYERS), seasons_of(loads, target)
-    rivals = stack([stored.selectExpr("*", "true AS _stored"), incoming.selectExpr("*", "false AS _stored")])
-    kept = latest_snapshot(rivals.selectExpr("*", "struct(loaded_at, _stored) AS claim"), TEAM_KEY, "claim")
-    return target.replace_partitions(kept.drop("claim"), taken="count_if(NOT _stored)").measures["taken"]
-
-
-def seasons_of(loads: DataFrame, table: Table) -> DataFrame:
-    """The table's rows in the seasons that occur in ``loads``. Other partitions are not read."""
-    seasons = [row.season_id for row in loads.select("season_id").distinct().collect()]
-    return table.read().where(F.col("season_id").isin(seasons))
+    offered = current.squads(loads.selectExpr(*RAW_PLAYERS))
+    if not target.pieces.exists():
+        return target.add(bucketed(offered, TEAM_KEY)).rows
+    offered, rivals = with_rivals(offered, target.pieces.read(), TEAM_KEY)
+    paired = lookup(offered, rivals.groupBy(*TEAM_KEY).agg(*named(stored_at="max(loaded_at)")), TEAM_KEY, "left")
+    written = target.add(paired.where("stored_at IS NULL OR loaded_at > stored_at").drop("stored_at"))
+    discard(offered)
+    return written.rows
+
+
+@contextmanager
+def winning_matches(loads: DataFrame, stored: DataFrame | None) -> Iterator[DataFrame]:
+    """The ``bucketed`` match versions that beat all stored ones, each with the version it ``_replaced``, if any."""
+    offered = current.matches(loads.selectExpr(*RAW_MATCHES))
+    if stored is None:
+        yield bucketed(offered, MATCH_KEY).selectExpr("*", f"IF(false, {MATCH_VERSION}, NULL) AS _replaced")
+        return
+    offered, rivals = with_rivals(offered, stored, MATCH_KEY)
+    to_beat = rivals.groupBy(*MATCH_KEY).agg(*named(_replaced=f"max({MATCH_VERSION})"))
+    yield lookup(offered, to_beat, MATCH_KEY, "left").where(f"_replaced IS NULL OR {MATCH_VERSION} > _replaced")
+    discard(offered)
+
+
+def _target(warehouse: Warehouse, name: str, columns: Schema, keys: Sequence[str], newest: Callable) -> RunningTable:
+    combine, present = newest("pieces", [*columns, BUCKET], keys), f"SELECT {listed(columns)} FROM combined"
+    return RunningTable(warehouse, name, "staging", combine, present, by_bucket=True)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.functions.columns import listed
-from touchline.history.merges import MATCH_VERSION
+from touchline.history.merges import MATCH_VERSION, winning_matches
 from touchline.models import current
 from touchline.operators.joins import lookup
-from touchline.operators.lineage import materialize_measured
-from touchline.schemas import MATCH_KEY, PARTITION_COLUMN, RAW_MATCHES, RECORD_KEY
+from touchline.schemas import PARTITION_COLUMN, RECORD_KEY
+from touchline.sources.buckets import clustered
 from touchline.sources.running import COMPACT_AFTER, RunningTable
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
@@ -29,6 +28,7 @@ class RunningStandings:
     A log keeps every match version that was current when it arrived, beside the one it replaced. Each
     batch of that log is turned into record differences exactly once, so teams without a changed
     result are never touched, loads may come late or twice, and a stopped update is finished by the next.
+    The log is laid out by key, and an update reads only the buckets of its own matches.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, compact_after: int = COMPACT_AFTER):
@@ -43,20 +43,12 @@ class RunningStandings:
     def apply(self, loads: DataFrame, change_log: Table | None = None) -> None:
         """Take in raw match rows. Records that change are appended to ``change_log`` with both states."""
         self._catch_up(change_log)
-        if len(self._versions.live_batches()) >= self._compact_after:
-            self._versions.replace(current.matches(self._versions.read()))
-        self._versions.append(self._newly_current(current.matches(loads.selectExpr(*RAW_MATCHES))))
+        if self._versions.is_fragmented(self._compact_after):
+            self._versions.replace(clustered(current.matches(self._versions.read())))
+        with winning_matches(loads, self._versions.read() if self._versions.exists() else None) as winners:
+            self._versions.append(clustered(winners))
         self._catch_up(change_log)
 
-    def _newly_current(self, offered: DataFrame) -> DataFrame:
-        if not self._versions.exists():
-            return offered.selectExpr("*", f"IF(false, {MATCH_VERSION}, NULL) AS _replaced")
-        offered, measured = materialize_measured(offered, seasons="collect_set(season_id)")
-        seasons = self._versions.read().where(F.col("season_id").isin(list(measured["seasons"])))
-        rivals = current.matches(lookup(seasons, offered, MATCH_KEY, "semi"))
-        paired = lookup(offered, rivals.selectExpr(*MATCH_KEY, f"{MATCH_VERSION} AS _replaced"), MATCH_KEY, "left")
-        return paired.where(f"_replaced IS NULL OR {MATCH_VERSION} > _replaced")
-
     def _catch_up(self, change_log: Table | None) -> None:
         """Only the newest batch can be pending, because this runs before every further write."""
         for batch in self._versions.batches()[-1:]:

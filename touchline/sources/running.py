@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from touchline.operators.latest import latest_row_sql
+from touchline.schemas import PARTITION_COLUMN
+from touchline.sources.buckets import clustered
+from touchline.sources.tables import Written
 from touchline.sources.warehouse import Warehouse
 
 COMPACT_AFTER = 16
@@ -18,8 +21,9 @@ class RunningTable:
     """Updates are appended to ``<name>_pieces``, and the view ``<name>`` combines them.
 
     ``combine`` is a query over ``pieces`` that returns the same columns, so its result can stand in
-    for them; that is done after every ``compact_after`` updates. ``present`` is a query over
-    ``combined`` that gives what readers see.
+    for them; that is done after ``compact_after`` updates or more, once they weigh enough. ``present``
+    is a query over ``combined`` that gives what readers see. With ``by_bucket``, rows must be ``bucketed``
+    and are stored by season and key.
     """
 
     def __init__(
@@ -30,9 +34,11 @@ class RunningTable:
         combine: str,
         present: str = _AS_COMBINED,
         compact_after: int = COMPACT_AFTER,
+        by_bucket: bool = False,
     ):
         self.spark, self.warehouse, self.name, self.layer = warehouse.spark, warehouse, name, layer
-        self.pieces = warehouse.table(f"{name}_pieces", layer)
+        self.pieces = warehouse.table(f"{name}_pieces", layer, PARTITION_COLUMN if by_bucket else None)
+        self._arrange = clustered if by_bucket else lambda rows: rows
         self._combine, self._present, self._compact_after = combine, present, compact_after
 
     @classmethod
@@ -43,13 +49,17 @@ class RunningTable:
         newest = latest_row_sql("pieces", [*columns, "step"], keys, "step")
         return cls(warehouse, name, layer, newest, "SELECT * EXCEPT (step) FROM combined")
 
-    def add(self, rows: DataFrame, label: str) -> None:
-        """Apply an update, unless one with this label has been applied."""
-        if len(self.pieces.live_batches()) >= self._compact_after and not self.pieces.has(label):
-            self.pieces.replace(self.combined())
-        self.pieces.append_once(rows, label)
+    def add(self, rows: DataFrame, label: str | None = None, **measures: str) -> Written | None:
+        """Apply an update, unless it has a label and one with that label has been applied."""
+        if label and self.pieces.has(label):
+            self.publish()
+            return None
+        if self.pieces.is_fragmented(self._compact_after):
+            self.pieces.replace(self._arrange(self.combined()))
+        written = self.pieces.append(self._arrange(rows), label or "update", **measures)
         if not self.spark.catalog.tableExists(self.warehouse.qualified(self.name, self.layer)):
             self._publish_view()
+        return written
 
     def publish(self) -> None:
         """Make the stored pieces, if there are any, and the view known to the catalog."""
