@@ -8,25 +8,29 @@ from email.message import Message
 
 import pytest
 
-from tests.support import bag, frame, load, stop_before_commit
+from tests.support import bag, frame, load, response, stop_before_commit, write_folder
 from touchline.feed import client, fetch, requests
 from touchline.feed.client import FeedClient, Request
-from touchline.plans.update import update_from_feed
-from touchline.schemas import FETCH_RUNS
+from touchline.feed.jobs import fetch_live_feed
+from touchline.plans import jobs, relational
+from touchline.plans.update import ingest_seasons, planned_runs, resume_runs, update_from_feed
+from touchline.schemas import FETCH_RUNS, RAW_TABLES
+from touchline.sources.database import Database
+from touchline.sources.folders import Folder
 
 # The address, the header and the pages are made up for the tests.
 ADDRESS = "https://feed.example/api"
 
 
-def pretend_service(calls, workers=3, wave_size=200):
+def pretend_service(calls, workers=3, wave_size=200, down=("matchweek=2&",), busy=("matchweek=3&",)):
     """A client whose transport answers from the URL alone, and notes each call in a file."""
 
     def transport(request):
         with open(calls, "a") as journal:
             journal.write(request.url + "\n")
-        if "matchweek=2&" in request.url:
+        if any(part in request.url for part in down):
             raise TimeoutError("timed out")
-        if "matchweek=3&" in request.url:
+        if any(part in request.url for part in busy):
             return 503, "busy"
         if "/matches" in request.url:
             home, away = ("1", "2") if "matchweek=1&" in request.url else ("2", "1")
@@ -71,9 +75,14 @@ def test_http_transport_returns_status_and_body(monkeypatch, status):
     assert client.http_get(Request(f"{ADDRESS}/teams/1 ?a=1", {"Accept": "x"}, 5, {})) == (status, "é")
 
 
+@pytest.mark.parametrize("job", [fetch_live_feed, jobs.fetch_to_standings])
+def test_live_jobs_never_fall_back_to_a_replay(spark, awkward_dir, job):
+    with pytest.raises(ValueError, match=fetch.FEED_URL_SETTING):
+        job(spark, awkward_dir)
+
+
 def test_client_can_come_from_session_settings(spark):
     session = spark.newSession()
-    assert fetch.configured_client(session) is None
     session.conf.set(fetch.FEED_URL_SETTING, ADDRESS)
     session.conf.set("spark.touchline.feed.header.Accept", "application/json")
     assert fetch.configured_client(session) == FeedClient(ADDRESS, {"Accept": "application/json"})
@@ -98,3 +107,78 @@ def test_update_goes_from_the_feed_to_the_mart_and_repeats_nothing(warehouse, ru
     assert len(calls.read_text().splitlines()) == 8
     assert bag(warehouse.read("stg_team_squad"), "player_id") == {("10",): 1, ("20",): 1}
     assert bag(warehouse.read("failed_responses", "quarantine"), "reason") == {("no_answer",): 1, ("http_error",): 1}
+
+
+def test_more_waves_neither_recompute_requests_nor_relist_the_store(spark, warehouse, runs, tmp_path, monkeypatch):
+    computed, listings, glob = spark.sparkContext.accumulator(0), [], Folder.glob
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Folder, "glob", lambda folder, pattern: listings.append(folder.uri) or glob(folder, pattern))
+    due, stores = requests.grid(runs), [warehouse.table(name, "landing") for name in ("at_once", "in_waves")]
+    for store, wave_size in zip(stores, (6, 1)):
+        service = pretend_service(str(tmp_path / "calls"), 1, wave_size)
+        assert fetch.fetch(due.mapInArrow(counted, due.schema), service, store).count() == 6
+    assert computed.value == 2 * 6 and listings.count(stores[0].path) == listings.count(stores[1].path)
+    assert [len(store.batches()) for store in stores] == [1, 6]
+
+
+def test_resuming_turns_failed_requests_into_rows_exactly_once(warehouse, runs, tmp_path):
+    calls, landed = tmp_path / "calls", fetch.landing_table(warehouse)
+    update_from_feed(warehouse, runs, pretend_service(str(tmp_path / "first"), down=("matchweek=2&", "/teams?")))
+    mended = pretend_service(str(calls), down=())
+    with stop_before_commit("raw_players", after=1):
+        resume_runs(warehouse, runs, landed.read(), mended)
+    assert bag(resume_runs(warehouse, runs, landed.read(), mended)).keys() == {
+        (1, "teams", 1, 1, 0, 2), (1, "squads", 2, 2, 0, 2), (1, "matches", 2, 1, 3, 4)
+    }
+    assert bag(resume_runs(warehouse, runs, landed.read(), mended)).keys() == {
+        (1, "teams", 0, 0, 2, 2), (1, "squads", 0, 0, 2, 2), (1, "matches", 1, 0, 4, 4)
+    }
+    assert len(calls.read_text().splitlines()) == 5 + 1
+    assert bag(warehouse.read("owed_requests", "audit"), "matchweek", "state") == {(3, "failed"): 1}
+
+
+def test_a_replayed_resume_takes_the_latest_good_page_and_a_miss_changes_nothing(spark, tmp_path):
+    teams, two_teams = {"data": [{"id": "1"}]}, {"data": [{"id": "1"}, {"id": "2"}]}
+    folder = write_folder(
+        tmp_path,
+        fetch_runs=[(1, 8, 2025, 2025, 0, load(1)), (2, 8, 2025, 2026, 0, load(2))],
+        team_responses=[response("teams", *answer) for answer in [(None, 1), (teams, 2), (two_teams, 3), (None, 4)]],
+        squad_responses=[response("squads", {"players": [{}, {}, {}]}, 1, team_id="1")],
+    )
+    assert bag(jobs.replay_owed_requests(spark, folder).where("endpoint <> 'matches'")).keys() == {
+        (1, "teams", 1, 1, 0, 2), (1, "squads", 1, 0, 0, 3), (2, "teams", 1, 0, 1, 1), (2, "squads", 1, 1, 0, 3)
+    }
+
+
+def test_a_season_load_keeps_its_stamp_over_a_stop_and_a_new_call_loads_anew(spark, warehouse, tmp_path):
+    calls = tmp_path / "calls"
+    arguments = (warehouse, spark.sql("SELECT 8 AS competition_id"), 2025, 2025, 5, pretend_service(str(calls)))
+    with stop_before_commit("raw_players"):
+        ingest_seasons(*arguments)
+    for loads in (1, 2):
+        report = ingest_seasons(*arguments)
+        stamps = sorted(stamp for (stamp,) in bag(planned_runs(warehouse).read(), "loaded_at"))
+        counts = [("raw_teams", 1, 0, 2, 2), ("raw_players", 2, 0, 2, 2), ("raw_matches", 5, 2, 3, 3)]
+        assert bag(report).keys() == {(8, *own, stamps[-1]) for own in counts}
+        assert bag(warehouse.raw("raw_matches").read(), "loaded_at") == {(stamp,): 3 for stamp in stamps}
+        assert len(stamps) == loads and len(calls.read_text().splitlines()) == 8 * loads
+
+
+def test_a_database_gets_each_response_once_over_a_stop(spark, warehouse, runs, tmp_path, monkeypatch):
+    responses = fetch.fetch_runs(runs, pretend_service(str(tmp_path / "calls")), fetch.landing_table(warehouse))
+    database, execute = Database.in_process(spark), Database._execute
+
+    def failing(own, *statements):
+        execute(own, *statements, *["stopped for the test"] * ("raw_players_requests" in statements[-1]))
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(Database, "_execute", failing)
+        relational.ingest(database, responses)
+    assert not database.exists("raw_players", "raw")
+    assert relational.ingest(database, responses) == {"raw_teams": 0, "raw_players": 2, "raw_matches": 3}
+    assert [database.read(name, "raw").count() for name in RAW_TABLES] == [2, 2, 3]

@@ -2,9 +2,21 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_as_stated, bag, frame, load, response, stated, stop_before_commit
+from tests.support import (
+    arrow,
+    assert_as_stated,
+    bag,
+    frame,
+    load,
+    match,
+    response,
+    stated,
+    stop_before_commit,
+    write_folder,
+)
 from touchline import Dataset
 from touchline.plans import backfill, ingest, jobs
 from touchline.quality import jobs as quality
@@ -30,10 +42,36 @@ def test_restart_at_any_stage_neither_loses_nor_doubles_rows(spark, warehouse, a
 
 def test_ingest_takes_only_the_responses_that_are_new(spark, warehouse):
     pages = [response("matches", {"data": [{"matchId": "1"}] * 2}, matchweek=week) for week in (1, 2)]
-    for count, added in [(1, 2), (2, 2), (2, 0)]:
-        written = ingest.ingest(warehouse, frame(spark, RESPONSES, pages[:count]), ["raw_matches"])
+    for label, count, added in [("feed_1", 1, 2), ("feed_2", 2, 2), ("feed_3", 2, 0)]:
+        written = ingest.ingest(warehouse, frame(spark, RESPONSES, pages[:count]), ["raw_matches"], label)
         assert written["raw_matches"].rows == added
-        assert bag(ingest.growth(warehouse, written), "rows_added", "rows_after") == {(added, 2 * count): 1}
+        growth = ingest.growth(warehouse, label, ["raw_matches"])
+        assert bag(growth, "rows_added", "rows_after") == {(added, 2 * count): 1}
+
+
+def test_a_restarted_ingest_reports_like_an_unbroken_one_and_a_new_one_adds_nothing(spark, warehouse, awkward_dir):
+    with stop_before_commit("raw_players", after=1):
+        jobs.ingest_feed(spark, awkward_dir, warehouse)
+    assert_as_stated(jobs.ingest_feed(spark, awkward_dir, warehouse), awkward_dir, "ingest_feed")
+    assert bag(jobs.ingest_feed(spark, awkward_dir, warehouse), "rows_added", "rows_after") == Counter(
+        (0, row["rows_after"]) for row in stated(awkward_dir, "ingest_feed")
+    )
+
+
+def test_raw_history_that_has_grown_reaches_the_mart(spark, warehouse, tmp_path):
+    history = [match("1", "a", "b", 1, 0), match("2", "b", "a", 1, 0), match("3", "a", "b", 2, 2)]
+    for games in (2, 3):
+        mart = jobs.feed_to_standings(spark, write_folder(tmp_path / "data", raw_matches=history[:games]), warehouse)
+        assert bag(mart, "total_games") == {(games,): 2} and warehouse.raw("raw_matches").read().count() == games
+
+
+def test_imports_take_new_files_and_new_rows_of_rewritten_ones_with_their_repeats(spark, warehouse, tmp_path):
+    (tmp_path / "loads").mkdir()
+    for file, ids in [("first", "112"), ("second", "13"), ("second", "13"), ("first", "11214"), ("third", "1")]:
+        pq.write_table(arrow(RAW_MATCHES, [match(own, "a", "b") for own in ids]), tmp_path / "loads" / file)
+        offered = spark.read.parquet(str(tmp_path / "loads"))
+        ingest.import_raw(warehouse, {"raw_matches": offered})
+        assert bag(warehouse.raw("raw_matches").read()) == bag(offered)
 
 
 def test_quarantine_keeps_the_body(spark, warehouse):
@@ -69,9 +107,12 @@ def test_views_follow_appends_and_the_mart_waits_for_a_rebuild(spark, warehouse,
     early, late = stated(awkward_dir, "early_warehouse_inventory"), stated(awkward_dir, "warehouse_inventory")
     between = [row for row in early if row["layer"] == "marts"] + [row for row in late if row["layer"] != "marts"]
     phases = {"built": early, "appended": between, "rebuilt": late}
-    assert bag(jobs.build_warehouse(spark, awkward_dir, warehouse)) == Counter(
-        (phase, *row.values()) for phase, relations in phases.items() for row in relations
-    )
+    with stop_before_commit("build_phases", after=1):
+        jobs.build_warehouse(spark, awkward_dir, warehouse)
+    for _ in range(2):
+        assert bag(jobs.build_warehouse(spark, awkward_dir, warehouse)) == Counter(
+            (phase, *row.values()) for phase, relations in phases.items() for row in relations
+        )
     assert_as_stated(warehouse.read("fact_standings", "marts"), awkward_dir, "fact_standings")
 
 

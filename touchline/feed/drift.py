@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from touchline.feed.pages import MATCHES, PAGES, TEAMS, Page
 from touchline.feed.requests import PAGE_LIMIT
-from touchline.feed.responses import FAILURE, of_endpoint, once
+from touchline.feed.responses import of_endpoint, once
 from touchline.functions.columns import listed, named
 from touchline.functions.payloads import json_type, variant_kind
 from touchline.operators.joins import stack
@@ -53,7 +53,7 @@ def _fields(responses: DataFrame, page: Page) -> DataFrame:
         from_json(body, '{page.records} {_RECORDS}').{page.records})"""
     return (
         once(of_endpoint(responses, page.endpoint))
-        .selectExpr("endpoint", "fetched_at", f"explode(IF({FAILURE} IS NULL, {records}, NULL)) AS record")
+        .selectExpr("endpoint", "fetched_at", f"explode(IF(reason IS NULL, {records}, NULL)) AS record")
         .selectExpr("endpoint", "fetched_at", "explode(record) AS (field, value)")
         .selectExpr("*", f"{variant_kind('value')} AS kind")
         .selectExpr("endpoint", "field", f"{json_type('kind')} AS json_type", "fetched_at")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 import math
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark import cloudpickle
@@ -12,80 +12,147 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.feed import client as client_module
 from touchline.feed import requests as feed_requests
 from touchline.feed.client import FeedClient, replay
-from touchline.feed.responses import identified, never_broadcast, not_older, once
+from touchline.feed.responses import FAILURE, PAGE_ID, REQUEST_ID, identified, never_broadcast, not_older
+from touchline.operators.joins import stack
+from touchline.operators.latest import latest_row
+from touchline.operators.lineage import discard, materialize, materialize_measured
 from touchline.schemas import RESPONSES, ddl, without
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 
 cloudpickle.register_pickle_by_value(client_module)
 
-log = logging.getLogger(__name__)
-
 FEED_URL_SETTING = "spark.touchline.feed.url"
 _HEADER = "spark.touchline.feed.header."
 _FROM_REQUEST = list(without(RESPONSES, "fetched_at", "http_status", "error", "body"))
 
+# Squad requests follow from team pages, so they are made in a second phase.
+_FIRST, _SECOND = "endpoint <> 'squads'", "endpoint = 'squads'"
+
+
+@dataclass(frozen=True)
+class Replay:
+    """Stored responses in the place of a service. A request gets the one of ``answers`` that has its ``key``."""
+
+    answers: DataFrame
+    key: str
+
+    @classmethod
+    def of_runs(cls, responses: DataFrame) -> Replay:
+        """Each request gets the answer that it got in the recorded run."""
+        return cls(responses, REQUEST_ID)
+
+    @classmethod
+    def of_pages(cls, responses: DataFrame) -> Replay:
+        """Each request gets the latest answer that any run got for that page."""
+        return cls(responses, PAGE_ID)
+
+    def attach(self, requests: DataFrame, endpoints: str) -> DataFrame:
+        """The requests with the columns that the ``replay`` transport answers from."""
+        keyed = self.answers.where(endpoints).selectExpr(
+            f"{self.key} AS _recording",
+            "fetched_at AS recorded_at",
+            "run_id AS recorded_run",
+            "http_status AS recorded_status",
+            "error AS recorded_error",
+            "body AS recorded_body",
+        )
+        latest = never_broadcast(latest_row(keyed, ["_recording"], "recorded_at"))
+        return requests.selectExpr("*", f"{self.key} AS _recording").join(latest, "_recording", "left")
+
+
+# Where answers come from. Nothing falls back to a replay by itself.
+Feed = FeedClient | Replay
+
 
 def landing_table(warehouse: Warehouse) -> Table:
     """Where a warehouse keeps fetched responses until they are ingested."""
     return warehouse.table("responses", "landing", partition_by="endpoint")
 
 
-def replay_client(spark: SparkSession) -> FeedClient:
-    """A client for ``recorded`` responses. No service is at stake, so it uses all cores and never pauses."""
-    workers = spark.sparkContext.defaultParallelism
-    return FeedClient("replay:", transport=replay, parallel_requests=workers, pause=(0, 0), wave_size=None)
+def retry_table(warehouse: Warehouse) -> Table:
+    """Where a warehouse keeps the answers to requests that were made again."""
+    return warehouse.table("retries", "landing", partition_by="endpoint")
 
 
-def configured_client(spark: SparkSession) -> FeedClient | None:
-    """A polite client for the address in ``spark.touchline.feed.url``, if that is set.
+def configured_client(spark: SparkSession) -> FeedClient:
+    """A polite client for the address in ``spark.touchline.feed.url``, which must be set.
 
     Each setting ``spark.touchline.feed.header.<Name>`` adds a request header.
     """
     address = spark.conf.get(FEED_URL_SETTING, None)
     if not address:
-        log.warning("%s is not set: stored responses are replayed and no service is called", FEED_URL_SETTING)
-        return None
+        raise ValueError(f"pass a client or set {FEED_URL_SETTING}; the replay_* jobs work on stored responses")
     settings = spark.conf.getAll.items()
     return FeedClient(address, {key.removeprefix(_HEADER): value for key, value in settings if key.startswith(_HEADER)})
 
 
-def fetch(requests: DataFrame, client: FeedClient, store: Table, recorded: DataFrame | None = None) -> DataFrame:
+def fetch(requests: DataFrame, feed: Feed, store: Table, endpoints: str = "true") -> DataFrame:
     """Make the requests that have no answer in ``store`` yet, append the answers, and return the store.
 
-    Fetching has side effects, so its only consumer is the write. A lost task asks again for its own
-    pages, but they are stored once. The work is committed in waves, and a stop loses at most one.
-    ``recorded`` responses are joined to their requests for the ``replay`` transport.
+    A failed answer is an answer: only ``resume`` asks again. ``endpoints`` is a condition that all the
+    requests meet, which spares a replay from reading the other pages.
     """
     due = identified(requests)
     if store.exists():
         due = due.join(identified(not_older(store.read(), requests)), "_request", "anti")
-    waves = max(math.ceil(due.count() / (client.wave_size * client.parallel_requests)), 1) if client.wave_size else 1
-    if recorded is not None:
-        due = due.join(never_broadcast(_recordings(recorded)), "_request", "left")
-    for wave in range(waves):
-        in_wave = due.where(f"pmod(xxhash64(_request), {waves}) = {wave}") if waves > 1 else due
-        shared_out = in_wave.repartition(client.parallel_requests, "_request")
-        store.append(shared_out.mapInArrow(partial(client.answer_batches, _FROM_REQUEST), ddl(RESPONSES)), "fetch")
+    _ask(due, feed, store, "fetch", endpoints)
     return store.read()
 
 
-def fetch_runs(runs: DataFrame, client: FeedClient, store: Table, recorded: DataFrame | None = None) -> DataFrame:
+def fetch_runs(runs: DataFrame, feed: Feed, store: Table) -> DataFrame:
     """Fetch teams and matches, then the squads of the teams that came back. Returns the runs' responses."""
-    fetched = fetch(feed_requests.grid(runs), client, store, _only(recorded, "endpoint <> 'squads'"))
-    squads = feed_requests.for_squads(_of_runs(fetched, runs))
-    return _of_runs(fetch(squads, client, store, _only(recorded, "endpoint = 'squads'")), runs)
+
+    def of_runs(responses: DataFrame) -> DataFrame:
+        return not_older(responses, runs).join(runs, "run_id", "semi")
+
+    fetched = fetch(feed_requests.grid(runs), feed, store, _FIRST)
+    return of_runs(fetch(feed_requests.for_squads(of_runs(fetched)), feed, store, _SECOND))
 
 
-def _of_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:
-    return not_older(responses, runs).join(runs, "run_id", "semi")
+def resume(runs: DataFrame, responses: DataFrame, feed: Feed, retries: Table, attempt: str) -> DataFrame:
+    """Ask once more for what the runs still owe, and return the ``repaired`` responses.
+
+    A request with a good answer is never repeated. Answers are stored in ``retries`` under the label
+    ``attempt``, so an attempt that was stopped goes on where it was, and a new label asks again.
+    """
+    stamps = runs.select("run_id", "competition_id", "loaded_at")
+    for endpoints in (_FIRST, _SECOND):
+        owed = feed_requests.owed(runs, repaired(responses, retries)).where(endpoints)
+        due = identified(owed.drop("competition_id", "loaded_at").join(stamps, "run_id"))
+        if asked := retries.labelled(attempt):
+            due = due.join(identified(retries.read_batches(asked)), "_request", "anti")
+        _ask(due, feed, retries, attempt, endpoints)
+    return repaired(responses, retries)
 
 
-def _only(recorded: DataFrame | None, condition: str) -> DataFrame | None:
-    return None if recorded is None else recorded.where(condition)
+def repaired(responses: DataFrame, retries: Table) -> DataFrame:
+    """The responses and the good retries, which supersede failed answers. A retry that failed changes nothing."""
+    return stack([responses, retries.read().where(f"{FAILURE} IS NULL")]) if retries.exists() else responses
 
 
-def _recordings(responses: DataFrame) -> DataFrame:
-    return once(responses).selectExpr(
-        "_request", "http_status AS recorded_status", "error AS recorded_error", "body AS recorded_body"
-    )
+def _ask(due: DataFrame, feed: Feed, store: Table, label: str, endpoints: str) -> None:
+    """Make the requests and append the answers.
+
+    Fetching has side effects, so its only consumer is the write. A lost task asks again for its own pages,
+    but they are stored once. The work is committed in waves, and a stop loses at most one. The requests are
+    computed once and stored by wave, so a wave costs the same however many there are.
+    """
+    if isinstance(feed, Replay):
+        # No service is at stake, so a replay uses all cores, never pauses and needs no waves.
+        workers = due.sparkSession.sparkContext.defaultParallelism
+        due = feed.attach(due, endpoints)
+        feed = FeedClient("replay:", transport=replay, parallel_requests=workers, pause=(0, 0), wave_size=None)
+
+    def answers(requests: DataFrame) -> DataFrame:
+        shared_out = requests.repartition(feed.parallel_requests, "_request")
+        return shared_out.mapInArrow(partial(feed.answer_batches, _FROM_REQUEST), ddl(RESPONSES))
+
+    if not feed.wave_size:
+        store.append(answers(due), label)
+        return
+    due, measured = materialize_measured(due)
+    waves = max(math.ceil(measured["rows"] / (feed.wave_size * feed.parallel_requests)), 1)
+    by_wave = materialize(due.selectExpr("*", f"pmod(xxhash64(_request), {waves}) AS wave").repartition("wave"), "wave")
+    store.append_each((answers(by_wave.where(f"wave = {wave}")) for wave in range(waves)), label)
+    discard(due, by_wave)

@@ -13,6 +13,14 @@ from touchline.sources.warehouse import Warehouse
 _OUTCOME = f"coalesce({responses.FAILURE}, 'ok')"
 
 
+def _fetch_all(data: Dataset, feed: fetch.Feed, source: str, warehouse: Warehouse | None) -> DataFrame:
+    store = fetch.landing_table(warehouse or Warehouse.scratch(data.spark))
+    stored = fetch.fetch_runs(data.read("fetch_runs"), feed, store)
+    return stored.groupBy("run_id", "endpoint", *named(source=f"'{source}'", outcome=_OUTCOME)).agg(
+        *named(requests="count(*)", body_bytes="coalesce(sum(octet_length(body)), 0)")
+    )
+
+
 def request_grid(spark: SparkSession, data_dir: str, limit: int = requests.PAGE_LIMIT) -> DataFrame:
     """The team and matchweek requests that each run must make."""
     return requests.grid(Dataset(spark, data_dir).read("fetch_runs"), limit).drop("team_id", "loaded_at")
@@ -54,8 +62,8 @@ def fetch_responses(
     """
     data = Dataset(spark, data_dir)
     store = fetch.landing_table(warehouse or Warehouse.scratch(spark))
-    recorded = None if client else data.responses("teams", "matches")
-    stored = fetch.fetch(requests.grid(data.read("fetch_runs")), client or fetch.replay_client(spark), store, recorded)
+    feed = client or fetch.Replay.of_runs(data.responses("teams", "matches"))
+    stored = fetch.fetch(requests.grid(data.read("fetch_runs")), feed, store)
     return stored.where("endpoint <> 'squads'").selectExpr(
         "run_id", "endpoint", "season_id", "matchweek", f"{_OUTCOME} AS outcome", "http_status", "md5(body) AS body_md5"
     )
@@ -66,17 +74,15 @@ def fetch_live_feed(
 ) -> DataFrame:
     """Fetch the teams, squads and matches of every run at a polite pace, and count the stored outcomes.
 
-    The service is that of ``client``, or the address in ``spark.touchline.feed.url``. With neither, the
-    job is a dry run against the folder's stored responses. The ``source`` column says which it was.
+    The service is that of ``client``, or the address in ``spark.touchline.feed.url``. Having neither is an error.
     """
-    data, client = Dataset(spark, data_dir), client or fetch.configured_client(spark)
-    store = fetch.landing_table(warehouse or Warehouse.scratch(spark))
-    recorded = None if client else data.responses()
-    stored = fetch.fetch_runs(data.read("fetch_runs"), client or fetch.replay_client(spark), store, recorded)
-    groups = named(source="'live'" if client else "'replay'", outcome=_OUTCOME)
-    return stored.groupBy("run_id", "endpoint", *groups).agg(
-        *named(requests="count(*)", body_bytes="coalesce(sum(octet_length(body)), 0)")
-    )
+    return _fetch_all(Dataset(spark, data_dir), client or fetch.configured_client(spark), "live", warehouse)
+
+
+def replay_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rehearse ``fetch_live_feed`` against the folder's stored responses, without calling any service."""
+    data = Dataset(spark, data_dir)
+    return _fetch_all(data, fetch.Replay.of_runs(data.responses()), "replay", warehouse)
 
 
 def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:

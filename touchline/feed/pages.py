@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from touchline.feed.responses import FAILURE
+from touchline.feed.responses import judged
 from touchline.functions import casts, scoring
 from touchline.functions.columns import listed
 from touchline.functions.payloads import page_field, typed_page
@@ -58,7 +58,7 @@ class Page:
             self.records: f"array<struct<{_declared(_fields(self.record_paths.values()))}>>",
             **_fields(self.page_paths.values()),
         }
-        good = responses.selectExpr("* EXCEPT (body)", f"IF({FAILURE} IS NULL, body, NULL) AS body")
+        good = judged(responses).selectExpr("* EXCEPT (body)", "IF(reason IS NULL, body, NULL) AS body")
         parsed = good.selectExpr("*", f"{typed_page('body', _declared(fields))} AS page")
         values = (f"{page_field('page', 'body', name, kind)} AS {name}" for name, kind in fields.items())
         return parsed.selectExpr("* EXCEPT (body, page)", *values)

@@ -17,7 +17,9 @@ FAILURE = f"""CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status >=
     WHEN NOT {is_json_object('body')} THEN 'bad_json' END"""
 
 # The free-text team id comes last, so different keys never read alike.
-_REQUEST_ID = "concat_ws('/', string(run_id), endpoint, string(season_id), string(matchweek), team_id)"
+REQUEST_ID = "concat_ws('/', string(run_id), endpoint, string(season_id), string(matchweek), team_id)"
+PAGE_ID = "concat_ws('/', string(competition_id), endpoint, string(season_id), string(matchweek), team_id)"
+RUN_OF_REQUEST = "bigint(substring_index(_request, '/', 1))"
 
 
 def stack_responses(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,17 +51,29 @@ def not_older(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def identified(rows: DataFrame) -> DataFrame:
     """Add ``_request``: the request key as one text."""
-    return rows.selectExpr("*", f"{_REQUEST_ID} AS _request")
+    return rows.selectExpr("*", f"{REQUEST_ID} AS _request")
+
+
+def judged(responses: DataFrame) -> DataFrame:
+    """Add ``reason``, the response's ``FAILURE``, unless it is there: finding it parses the body."""
+    return responses if "reason" in responses.columns else responses.selectExpr("*", f"{FAILURE} AS reason")
 
 
 def once(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:
-    """Each response once and ``identified``, except those whose ``_request`` is in ``skip``.
+    """One ``identified`` and ``judged`` response per request, except for those whose ``_request`` is in ``skip``.
 
-    A run makes each request once, so rows with one key are copies. Joins on ``_request`` reuse this
-    shuffle, so a body crosses the network a single time.
+    A request is repeated only after a failure, so its good answers are copies, and they supersede the
+    failed ones. Joins on ``_request`` reuse this shuffle, so a body crosses the network a single time.
     """
-    distinct = identified(responses).dropDuplicates(["_request"])
-    return distinct if skip is None else distinct.join(skip, "_request", "anti")
+    wanted = identified(responses) if skip is None else identified(responses).join(skip, "_request", "anti")
+    best = "row_number() OVER (PARTITION BY _request ORDER BY reason NULLS FIRST) AS _position"
+    return judged(wanted).selectExpr("*", best).where("_position = 1").drop("_position")
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """``once`` for a stream: each request's first failed answer and its first good one."""
+    flagged = identified(judged(stream)).selectExpr("*", "reason IS NULL AS _good")
+    return flagged.dropDuplicates(["_request", "_good"]).drop("_good")
 
 
 def never_broadcast(pages: DataFrame) -> DataFrame:
@@ -69,12 +83,12 @@ def never_broadcast(pages: DataFrame) -> DataFrame:
 
 def failed(responses: DataFrame, skip: DataFrame | None = None) -> DataFrame:
     """Each failed response once, with its ``reason``. Good pages are dropped before the shuffle."""
-    return once(responses.selectExpr("*", f"{FAILURE} AS reason").where("reason IS NOT NULL"), skip)
+    return once(judged(responses).where("reason IS NOT NULL"), skip)
 
 
 def discarded_runs(responses: DataFrame) -> DataFrame:
     """The runs whose teams cannot be trusted because a team page failed, with the ``failed_seasons``."""
-    failures = of_endpoint(responses, "teams").where(f"{FAILURE} IS NOT NULL")
+    failures = once(of_endpoint(responses, "teams")).where("reason IS NOT NULL")
     return failures.groupBy("run_id").agg(
         *named(
             competition_id="min(competition_id)",

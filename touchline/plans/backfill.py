@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.feed.responses import FAILURE
+from touchline.feed.responses import of_endpoint, once
 from touchline.functions.columns import listed, named
 from touchline.operators.joins import stack
 from touchline.plans.ingest import ingest
+from touchline.schemas import RAW_IDS
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 
-_ENTITY = {"raw_teams": "team_id", "raw_players": "player_id", "raw_matches": "match_id"}
-
 
 def finished_seasons(warehouse: Warehouse) -> set[int]:
     """The seasons that earlier backfills completed in all three tables."""
@@ -29,10 +28,11 @@ def backfill(warehouse: Warehouse, responses: DataFrame, first: int, last: int,
     finished = finished_seasons(warehouse)
     pending = [season for season in range(first, last + 1) if season not in finished]
     in_range = responses.where(f"season_id BETWEEN {first} AND {last}")
+    # A failed team page discards its run in the whole range, so every step has to see it.
+    lost_teams = once(of_endpoint(in_range, "teams")).where("reason IS NOT NULL").select(*in_range.columns)
     for start in range(0, len(pending), seasons_per_step):
         seasons = listed(f"{season}L" for season in pending[start : start + seasons_per_step])
-        # A failed team page discards its run in the whole range, so every step has to see it.
-        ingest(warehouse, in_range.where(f"season_id IN ({seasons}) OR endpoint = 'teams' AND {FAILURE} IS NOT NULL"))
+        ingest(warehouse, stack([in_range.where(f"season_id IN ({seasons})"), lost_teams]))
         done = f"SELECT explode(array({seasons})) AS season_id, current_timestamp() AS finished_at"
         _progress(warehouse).append(warehouse.spark.sql(done))
     return pending
@@ -40,11 +40,11 @@ def backfill(warehouse: Warehouse, responses: DataFrame, first: int, last: int,
 
 def season_contents(warehouse: Warehouse, first: int, last: int) -> DataFrame:
     """Rows, distinct ids and loads of each raw table in each season of the range, zeros included."""
-    tables = {name: warehouse.raw(name) for name in _ENTITY}
+    tables = {name: warehouse.raw(name) for name in RAW_IDS}
     stored = [
         table.read()
         .where(f"season_id BETWEEN {first} AND {last}")
-        .selectExpr(f"'{name}' AS table_name", "season_id", f"{_ENTITY[name]} AS entity", "loaded_at")
+        .selectExpr(f"'{name}' AS table_name", "season_id", f"{RAW_IDS[name]} AS entity", "loaded_at")
         for name, table in tables.items()
         if table.exists()
     ]
@@ -56,7 +56,7 @@ def season_contents(warehouse: Warehouse, first: int, last: int) -> DataFrame:
 
 
 def _empty_seasons(spark: SparkSession, first: int, last: int) -> DataFrame:
-    names = listed(f"'{name}'" for name in _ENTITY)
+    names = listed(f"'{name}'" for name in RAW_IDS)
     seasons = spark.range(first, last + 1, numPartitions=1)
     return seasons.selectExpr(
         f"explode(array({names})) AS table_name", "id AS season_id", "NULL AS entity", "NULL AS loaded_at"

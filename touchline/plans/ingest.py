@@ -18,8 +18,9 @@ from touchline.feed.responses import discarded_runs, failed, not_older
 from touchline.functions.columns import named
 from touchline.operators.concurrency import run_together
 from touchline.operators.joins import stack
+from touchline.operators.lineage import materialize
 from touchline.schemas import RAW_TABLES
-from touchline.sources.tables import Table, Written
+from touchline.sources.tables import Batch, Table, Written
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,18 +29,26 @@ log = logging.getLogger(__name__)
 FROM_FEED = "feed"
 FROM_STREAM = "stream"
 
+_FILE_VERSION = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
+    unix_millis(_metadata.file_modification_time))"""
+
 
 def import_raw(warehouse: Warehouse, tables: Mapping[str, DataFrame], label: str = "history") -> None:
-    """Copy ready-made raw rows into the raw layer, unless an import with this ``label`` has finished."""
-    appends = [partial(warehouse.raw(name).append_once, rows, label) for name, rows in tables.items()]
-    run_together(warehouse.spark, *appends)
+    """Copy ready-made raw rows into the raw layer, except those that an import with this ``label`` has copied."""
+    imports = [partial(_import_rows, warehouse.raw(name), rows, label) for name, rows in tables.items()]
+    run_together(warehouse.spark, *imports)
+
+
+def from_responses(table: Table, origins: tuple[str, ...] = (FROM_FEED, FROM_STREAM)) -> list[Batch]:
+    """The batches whose rows have a ``_request``."""
+    return [batch for batch in table.live_batches() if batch.label.startswith(origins)]
 
 
 def already_loaded(
     table: Table, responses: DataFrame, origins: tuple[str, ...] = (FROM_FEED, FROM_STREAM)
 ) -> DataFrame | None:
     """The ``_request`` values that came in from the ``origins`` and may be among the responses, if any."""
-    earlier = [batch for batch in table.live_batches() if batch.label.startswith(origins)]
+    earlier = from_responses(table, origins)
     return not_older(table.read_batches(earlier), responses).select("_request").distinct() if earlier else None
 
 
@@ -59,21 +68,24 @@ def report_discarded_runs(warehouse: Warehouse, responses: DataFrame) -> Table:
     return table
 
 
-def ingest(warehouse: Warehouse, responses: DataFrame, tables: Iterable[str] = tuple(RAW_TABLES)) -> dict[str, Written]:
+def ingest(
+    warehouse: Warehouse, responses: DataFrame, tables: Iterable[str] = tuple(RAW_TABLES), label: str = FROM_FEED
+) -> dict[str, Written]:
     """Flatten the responses, append them to the named raw tables and report the failures.
 
-    Missing tables are created. A failed write is raised once the others have ended.
+    Missing tables are created. A failed write is raised once the others have ended. The ``label`` of
+    the appends must start with ``FROM_FEED``.
     """
     tables = list(tables)
-    steps = [partial(_append_extract, warehouse, name, responses) for name in tables]
+    steps = [partial(_append_extract, warehouse, name, responses, label) for name in tables]
     steps.append(partial(quarantine_failures, warehouse, responses))
     if "raw_teams" in tables:
         steps.append(partial(report_discarded_runs, warehouse, responses))
     return dict(zip(tables, run_together(warehouse.spark, *steps)))
 
 
-def growth(warehouse: Warehouse, written: Mapping[str, Written]) -> DataFrame:
-    """Per raw table, competition and season: its rows before and after the given writes, and its loads."""
+def growth(warehouse: Warehouse, label: str, tables: Iterable[str] = tuple(RAW_TABLES)) -> DataFrame:
+    """Per raw table, competition and season: its rows without and with all writes of a label, and its loads."""
 
     def loads(name: str) -> DataFrame:
         table = warehouse.raw(name)
@@ -82,11 +94,11 @@ def growth(warehouse: Warehouse, written: Mapping[str, Written]) -> DataFrame:
             "competition_id",
             "season_id",
             "loaded_at",
-            f"batch = '{written[name].batch.name}' AS added",
+            f"endswith(batch, '-{label}') AS added",
         )
 
     return (
-        stack(map(loads, written))
+        stack(map(loads, tables))
         .groupBy("table_name", "competition_id", "season_id")
         .agg(
             *named(
@@ -100,6 +112,23 @@ def growth(warehouse: Warehouse, written: Mapping[str, Written]) -> DataFrame:
     )
 
 
-def _append_extract(warehouse: Warehouse, name: str, responses: DataFrame) -> Written:
+def _append_extract(warehouse: Warehouse, name: str, responses: DataFrame, label: str) -> Written:
     table = warehouse.raw(name)
-    return table.append(EXTRACTORS[name](responses, already_loaded(table, responses)), FROM_FEED)
+    return table.append(EXTRACTORS[name](responses, already_loaded(table, responses)), label)
+
+
+def _import_rows(table: Table, rows: DataFrame, label: str) -> None:
+    """Imported rows note their ``_file``, so while files are only added, just the new ones are copied.
+
+    Once a file has been rewritten or moved, or if the rows come from no file, they are compared with
+    those imported instead. Raw history only grows, so rows that have left the input stay.
+    """
+    fresh = rows.selectExpr("*", f"{_FILE_VERSION if rows.inputFiles() else 'string(NULL)'} AS _file")
+    if earlier := table.labelled(label):
+        imported = table.read_batches(earlier)
+        known, present = (side.select("_file").distinct() for side in (imported, fresh))
+        if known.join(present, "_file", "anti").isEmpty():
+            fresh = fresh.join(materialize(known), "_file", "anti")
+        else:
+            fresh = rows.exceptAll(imported.select(*rows.columns)).selectExpr("*", "string(NULL) AS _file")
+    table.append(fresh, label)

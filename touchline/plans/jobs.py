@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.dataset import Dataset
 from touchline.feed import fetch
 from touchline.feed.client import FeedClient
+from touchline.feed.responses import FAILURE
 from touchline.functions.columns import named
 from touchline.functions.times import loaded_before
 from touchline.operators.concurrency import run_together
 from touchline.operators.joins import stack
 from touchline.operators.lineage import materialize
-from touchline.plans import backfill, ingest, transform, update
+from touchline.plans import backfill, ingest, relational, transform, update
 from touchline.schemas import RAW_MATCHES
 from touchline.sources import files
 from touchline.sources.database import Database
 from touchline.sources.folders import work_folder
-from touchline.sources.tables import TableExistsError, Written
+from touchline.sources.tables import TableExistsError
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,11 +38,12 @@ def _extract(name: str, responses: DataFrame, warehouse: Warehouse | None) -> Da
     return warehouse.raw(name).read()
 
 
-def _ingest_folder(data: Dataset, warehouse: Warehouse) -> dict[str, Written]:
-    """Bring a folder's raw history and its responses into the raw layer. Neither depends on the other."""
-    copy = partial(ingest.import_raw, warehouse, data.raw_tables())
-    _, written = run_together(data.spark, copy, partial(ingest.ingest, warehouse, data.responses()))
-    return written
+def _ingest_folder(data: Dataset, warehouse: Warehouse) -> str:
+    """Bring a folder's raw history and its responses into the raw layer. Returns the label of the latter's rows."""
+    with warehouse.attempt(ingest.FROM_FEED) as label:
+        copy = partial(ingest.import_raw, warehouse, data.raw_tables())
+        run_together(data.spark, copy, partial(ingest.ingest, warehouse, data.responses(), label=label))
+    return label
 
 
 def extract_teams(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -70,7 +72,7 @@ def failed_requests(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 def ingest_feed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append all fetched runs to working copies of the three raw tables, and report how they grew.
 
-    The copies are made on a warehouse's first run only. Later runs append the responses that are new.
+    Later runs append the raw rows and the responses that are new. A restart reports what an unbroken run would.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     return ingest.growth(warehouse, _ingest_folder(Dataset(spark, data_dir), warehouse))
@@ -103,38 +105,86 @@ def fetch_to_standings(
 ) -> DataFrame:
     """Fetch the folder's runs, then ingest, stage, check and return the mart: a whole day's work.
 
-    Like ``fetch_live_feed``, it replays the folder's stored responses if it is given no service.
+    The service is that of ``client``, or the address in ``spark.touchline.feed.url``. Having neither is an error.
     """
-    data, client = Dataset(spark, data_dir), client or fetch.configured_client(spark)
-    mart, _ = update.update_from_feed(
-        warehouse or Warehouse.scratch(spark),
-        data.read("fetch_runs"),
-        client or fetch.replay_client(spark),
-        recorded=None if client else data.responses(),
-    )
+    runs, client = Dataset(spark, data_dir).read("fetch_runs"), client or fetch.configured_client(spark)
+    mart, _ = update.update_from_feed(warehouse or Warehouse.scratch(spark), runs, client)
     return mart
 
 
+def replay_to_standings(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rehearse ``fetch_to_standings`` against the folder's stored responses, without calling any service."""
+    data, warehouse = Dataset(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    mart, _ = update.update_from_feed(warehouse, data.read("fetch_runs"), fetch.Replay.of_runs(data.responses()))
+    return mart
+
+
+def replay_season(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    first: int = 2025,
+    last: int = 2025,
+    matchweeks: int = 38,
+) -> DataFrame:
+    """Rehearse the ``fetch`` command: a new load of every recorded competition, from the latest stored pages."""
+    data, warehouse = Dataset(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    feed = fetch.Replay.of_pages(data.responses())
+    return update.ingest_seasons(warehouse, data.read("team_responses"), first, last, matchweeks, feed)
+
+
+def replay_owed_requests(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Finish stopped and partly failed runs from the good pages that other runs stored, and count the gains."""
+    data, warehouse = Dataset(spark, data_dir), warehouse or Warehouse.scratch(spark)
+    feed = fetch.Replay.of_pages(data.responses().where(f"{FAILURE} IS NULL"))
+    return update.resume_runs(warehouse, data.read("fetch_runs"), data.responses(), feed)
+
+
+def ingest_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    database: Database | None = None,
+    schema: str = "raw",
+    batches: int = 2,
+) -> DataFrame:
+    """Append all fetched runs to a database's three raw tables, and describe their columns as read back.
+
+    Whole runs are dealt out to the batches in turn, starting with run 1. Failed responses are kept in the
+    warehouse's quarantine. The default is an in-process database.
+    """
+    responses, database = Dataset(spark, data_dir).responses(), database or Database.in_process(spark)
+    ingest.quarantine_failures(warehouse or Warehouse.scratch(spark), responses)
+    for turn in range(batches):
+        relational.ingest(database, responses.where(f"pmod(run_id, {batches}) = {(turn + 1) % batches}"), schema)
+    return relational.describe(database, schema)
+
+
 def build_warehouse(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Build all layers from the loads before ``cutoff``, append the later loads, and rebuild.
 
-    Returns the inventory after each phase: views follow the append, and the mart waits for the rebuild.
+    Returns the inventory after each phase: views follow the append, and the mart waits for the rebuild. The
+    first two phases happen once per warehouse and are kept in ``audit.build_phases``. A later run takes in
+    whatever rows are new and rebuilds.
     """
     raw, warehouse = Dataset(spark, data_dir).raw_tables(), warehouse or Warehouse.scratch(spark)
-    early = loaded_before(cutoff)
+    early, phases = loaded_before(cutoff), warehouse.table("build_phases", "audit")
 
-    def taken_now(phase: str) -> DataFrame:
-        return materialize(transform.inventory(warehouse).selectExpr(f"'{phase}' AS phase", "*"))
+    def inventory(phase: str) -> DataFrame:
+        return transform.inventory(warehouse).selectExpr(f"'{phase}' AS phase", "*")
 
     ingest.import_raw(warehouse, {name: rows.where(early) for name, rows in raw.items()})
-    transform.transform(warehouse)
-    built = taken_now("built")
+    if not phases.has("built"):
+        transform.transform(warehouse)
+        phases.append(inventory("built"), "built")
     ingest.import_raw(warehouse, {name: rows.where(f"NOT {early}") for name, rows in raw.items()}, "later")
-    appended = taken_now("appended")
+    if not phases.has("appended"):
+        transform.publish_staging(warehouse, replace=False)
+        phases.append(inventory("appended"), "appended")
     transform.transform(warehouse)
-    return stack([built, appended, taken_now("rebuilt")])
+    return stack([phases.read(), materialize(inventory("rebuilt"))])
 
 
 def load_append(

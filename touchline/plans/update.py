@@ -1,23 +1,108 @@
-"""From the feed to the standings in one call."""
+"""From the feed to the warehouse in one call: new loads, and the repair of earlier ones."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
-from touchline.feed.client import FeedClient
-from touchline.feed.fetch import fetch_runs, landing_table
-from touchline.plans.ingest import ingest
+from touchline.feed import fetch, requests
+from touchline.feed.fetch import Feed
+from touchline.feed.pages import PAGES, Page
+from touchline.feed.responses import FAILURE, RUN_OF_REQUEST, not_older
+from touchline.functions.columns import listed, named
+from touchline.operators.joins import stack
+from touchline.plans.ingest import FROM_FEED, from_responses, ingest
 from touchline.plans.transform import transform_and_check
 from touchline.quality.keys import Verdict
+from touchline.schemas import RAW_IDS
+from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+_RUN_ENDPOINT = ["run_id", "endpoint"]
+
 
-def update_from_feed(
-    warehouse: Warehouse, runs: DataFrame, client: FeedClient, recorded: DataFrame | None = None
-) -> tuple[DataFrame, Verdict]:
+def planned_runs(warehouse: Warehouse) -> Table:
+    """Where a warehouse records the runs that ``ingest_seasons`` plans."""
+    return warehouse.table("fetch_runs", "landing")
+
+
+def update_from_feed(warehouse: Warehouse, runs: DataFrame, feed: Feed) -> tuple[DataFrame, Verdict]:
     """Fetch the runs, append them to the raw tables and rebuild. Returns the mart and the key checks.
 
     Called again with the same runs, it fetches and appends only what a stop left undone.
     """
-    ingest(warehouse, fetch_runs(runs, client, landing_table(warehouse), recorded))
+    ingest(warehouse, fetch.fetch_runs(runs, feed, fetch.landing_table(warehouse)))
     return transform_and_check(warehouse)
+
+
+def ingest_seasons(
+    warehouse: Warehouse, competitions: DataFrame, first: int, last: int, matchweeks: int, feed: Feed
+) -> DataFrame:
+    """Plan and stamp one run per ``competition_id``, fetch the runs and append them to the raw tables.
+
+    Every call that ends makes a whole new load. One that was stopped keeps its runs and stamp when it is
+    called again with the same arguments. Returns the requests and rows per competition and table.
+    """
+    asked = competitions.selectExpr("bigint(competition_id) AS competition_id").distinct()
+    fingerprint = asked.selectExpr(f"hex(bit_xor(xxhash64(competition_id, {first}, {last}, {matchweeks})))").first()[0]
+    with warehouse.attempt(f"seasons_{fingerprint}") as attempt:
+        plans, label = planned_runs(warehouse), f"{FROM_FEED}_{attempt}"
+        plans.append_once(requests.new_runs(asked, first, last, matchweeks), attempt)
+        runs = plans.read_batches(plans.labelled(attempt))
+        responses = fetch.fetch_runs(runs, feed, fetch.landing_table(warehouse))
+        ingest(warehouse, responses, label=label)
+
+    made = responses.groupBy(*_RUN_ENDPOINT).agg(*named(requests="count(*)", failed=f"count({FAILURE})"))
+    stored = _rows_of(warehouse, runs).groupBy(*_RUN_ENDPOINT)
+    counts = _per_endpoint(runs, made, stored.agg(*named(row_count="count(*)", entities="count(DISTINCT entity)")))
+    return counts.select("competition_id", "table_name", "requests", "failed", "row_count", "entities", "loaded_at")
+
+
+def resume_runs(warehouse: Warehouse, runs: DataFrame, responses: DataFrame, feed: Feed) -> DataFrame:
+    """Ingest the responses, ask again for what their runs still owe, and append the rows that this gains.
+
+    What is owed even then is kept in ``audit.owed_requests``. Returns, per run and endpoint, the requests
+    ``asked`` and ``recovered`` and the rows before and after; a restart counts as part of the stopped call.
+    """
+    retries = fetch.retry_table(warehouse)
+    with warehouse.attempt("resume") as attempt:
+        label = f"{FROM_FEED}_{attempt}"
+        ingest(warehouse, responses)
+        repaired = fetch.resume(runs, responses, feed, retries, attempt)
+        ingest(warehouse, repaired, label=label)
+        owed = warehouse.table("owed_requests", "audit")
+        if left := owed.replace(requests.owed(runs, repaired)).rows:
+            log.warning("%d requests are still owed; see %s", left, owed.name)
+
+    asked = retries.read_batches(retries.labelled(attempt)).groupBy(*_RUN_ENDPOINT)
+    stored = _rows_of(warehouse, repaired).groupBy(*_RUN_ENDPOINT)
+    counts = _per_endpoint(
+        runs,
+        asked.agg(*named(asked="count(*)", recovered=f"count_if({FAILURE} IS NULL)")),
+        stored.agg(*named(rows_before=f"count_if(NOT endswith(batch, '-{label}'))", rows_after="count(*)")),
+    )
+    return counts.select(*_RUN_ENDPOINT, "asked", "recovered", "rows_before", "rows_after")
+
+
+def _rows_of(warehouse: Warehouse, stamped: DataFrame) -> DataFrame:
+    """The run, endpoint, id and batch of the raw rows that came from the feed since the earliest of some stamps."""
+
+    def of_page(page: Page) -> DataFrame:
+        table = warehouse.raw(page.raw_table)
+        rows = not_older(table.read_batches(from_responses(table)), stamped)
+        about = named(run_id=RUN_OF_REQUEST, endpoint=f"'{page.endpoint}'", entity=RAW_IDS[page.raw_table])
+        return rows.select(*about, "batch")
+
+    return stack(map(of_page, PAGES))
+
+
+def _per_endpoint(runs: DataFrame, *counts: DataFrame) -> DataFrame:
+    """Three rows per run, with the counts that there are for its endpoints, and zeros otherwise."""
+    endpoints = listed(f"'{page.endpoint}', '{page.raw_table}'" for page in PAGES)
+    rows = runs.selectExpr("*", f"stack({len(PAGES)}, {endpoints}) AS (endpoint, table_name)")
+    for counted in counts:
+        rows = rows.join(counted, _RUN_ENDPOINT, "left")
+    return rows.fillna(0)

@@ -71,6 +71,7 @@ RAW_MATCHES: Schema = {
 }
 
 RAW_TABLES = {"raw_teams": RAW_TEAMS, "raw_players": RAW_PLAYERS, "raw_matches": RAW_MATCHES}
+RAW_IDS = {"raw_teams": "team_id", "raw_players": "player_id", "raw_matches": "match_id"}
 
 FETCH_RUNS: Schema = {
     "run_id": "bigint",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +71,14 @@ class Warehouse:
         """A place for what a job keeps for itself, outside the catalog."""
         return f"{self.root}/{_STATE}/{name}"
 
+    @contextmanager
+    def attempt(self, job: str) -> Iterator[str]:
+        """A label for one call of a job. A restart after a stop gets the same label, and a new call a new one."""
+        journal = Folder(self.spark, self.state_folder(f"{job}_calls"))
+        label = f"{job}_{len(journal.glob('*.done')) + 1}"
+        yield label
+        journal.write_text(f"{label}.done", "")
+
     def publish_table(self, rows: DataFrame, name: str, layer: str | None = None) -> DataFrame:
         """Replace a table in full and return what is stored. After a failure the old rows remain."""
         table = self.table(name, layer)
