@@ -1,5 +1,6 @@
 """Streams that are stopped, restarted and fed late files."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,7 +8,6 @@ import pytest
 
 from tests.support import arrow, assert_as_stated, bag, load, match, stated, stop_before_commit
 from touchline import Dataset
-from touchline.feed.responses import stack_responses
 from touchline.plans import ingest
 from touchline.schemas import RAW_MATCHES, RESPONSE_TABLES
 from touchline.sources.tables import Table
@@ -15,33 +15,31 @@ from touchline.streaming import files, jobs, loads, responses
 
 ALL_PAGES = list(RESPONSE_TABLES.values())
 
-# Each flow with its input tables, the statement of its result, and where it publishes that.
-FLOWS = {
-    loads.live_matches: (["raw_matches"], "stream_current_matches", "staging", "live_matches"),
-    loads.live_squads: (["raw_players"], "stream_current_squads", "staging", "live_squads"),
-    loads.live_standings: (["raw_matches"], "stream_standings", "marts", "live_standings"),
-    responses.ingest_matches: (["match_responses"], "extract_matches", "raw", "raw_matches"),
-    responses.fetch_health: (ALL_PAGES, "stream_fetch_health", "audit", "fetch_health"),
-    responses.squad_arrivals: (ALL_PAGES, "stream_squad_arrivals", "audit", "squad_arrivals"),
+# Each job with its input tables, the statement of its result, and where it publishes that.
+STREAMS = {
+    jobs.stream_current_matches: (["raw_matches"], "stream_current_matches", "staging", "live_matches"),
+    jobs.stream_current_squads: (["raw_players"], "stream_current_squads", "staging", "live_squads"),
+    jobs.stream_standings: (["raw_matches"], "stream_standings", "marts", "live_standings"),
+    jobs.stream_ingest_matches: (["match_responses"], "extract_matches", "raw", "raw_matches"),
+    jobs.stream_fetch_health: (ALL_PAGES, "stream_fetch_health", "audit", "fetch_health"),
+    jobs.stream_squad_arrivals: (ALL_PAGES, "stream_squad_arrivals", "audit", "squad_arrivals"),
 }
 
 
-@pytest.mark.parametrize("build", FLOWS, ids=lambda build: build.__name__)
-def test_stops_before_and_after_a_write_lose_and_double_nothing(spark, warehouse, awkward_dir, tmp_path, build):
-    tables, expected, layer, name = FLOWS[build]
-    written_last = name if layer == "raw" else f"{name}_pieces"
-
-    def deliver(third):
-        for table in tables:
-            rows = pq.read_table(Path(awkward_dir) / f"{table}.parquet")
-            (tmp_path / table).mkdir(exist_ok=True)
-            pq.write_table(rows.take(list(range(third, len(rows), 3))), tmp_path / table / f"{third}.parquet")
+def deliver_third(source, target, tables, third):
+    """Add every third row of the tables to the target folder, as one new file each."""
+    for table in tables:
+        rows, folder = pq.read_table(Path(source) / f"{table}.parquet"), target / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(rows.take(list(range(third, len(rows), 3))), folder / f"{third}.parquet")
 
-    def catch_up():
-        streams = {table: files.watch(spark, str(tmp_path / table), table) for table in tables}
-        by_endpoint = {endpoint: streams[table] for endpoint, table in RESPONSE_TABLES.items() if table in streams}
-        return build(stack_responses(by_endpoint) if by_endpoint else streams[tables[0]], warehouse).catch_up()
 
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_stops_and_new_files_lose_and_double_nothing(spark, warehouse, awkward_dir, tmp_path, job):
+    tables, expected, layer, name = STREAMS[job]
+    written_last = name if layer == "raw" else f"{name}_pieces"
+    deliver = partial(deliver_third, awkward_dir, tmp_path, tables)
+    catch_up = partial(job, spark, str(tmp_path), warehouse)
     append = Table.append
 
     def append_and_stop(table, *arguments):
@@ -63,10 +61,12 @@ def test_stops_before_and_after_a_write_lose_and_double_nothing(spark, warehouse
     assert warehouse.read(name, layer).count() == len(stated(awkward_dir, expected))
 
 
-def test_stream_and_batch_ingest_share_a_table_without_doubling(spark, warehouse, awkward_dir):
+def test_stream_and_batch_ingest_share_a_table_without_doubling(spark, warehouse, awkward_dir, tmp_path):
+    for third in range(3):
+        deliver_third(awkward_dir, tmp_path, ["match_responses"], third)
     pages = Dataset(spark, awkward_dir).responses("matches")
     ingest.ingest(warehouse, pages.where("matchweek = 1"), ["raw_matches"])
-    jobs.stream_ingest_matches(spark, awkward_dir, warehouse, batches=3)
+    jobs.stream_ingest_matches(spark, str(tmp_path), warehouse, batch_bytes=1)
     assert ingest.ingest(warehouse, pages, ["raw_matches"])["raw_matches"].rows == 0
 
     raw = warehouse.raw("raw_matches")
@@ -88,7 +88,10 @@ def test_a_running_stream_picks_up_new_files_and_leaves_the_session_alone(spark,
             (tmp_path / "draft").rename(tmp_path / "loads" / f"{number}.parquet")
             query.processAllAvailable()
             assert bag(warehouse.read("live_matches"), "home_score", "first_loaded_at") == {(2, load(number)): 1}
-        assert {state.numShufflePartitions for step in query.recentProgress for state in step.stateOperators} == {2}
+        states = [state for step in query.recentProgress for state in step.stateOperators]
+        assert {state.numShufflePartitions for state in states} == {2}
+        assert all("rocksdbPutCount" in state.customMetrics for state in states)
     finally:
         query.stop()
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

@@ -2,33 +2,19 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.dataset import Dataset
 from touchline.schemas import INPUT_TABLES, ddl
-from touchline.sources.tables import Table
-from touchline.sources.warehouse import Warehouse
-
 
-def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The files that arrive in a folder, with the declared schema of the named input table."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[table]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+BATCH_BYTES = 1 << 30
 
 
-def replay(data: Dataset, table: str, warehouse: Warehouse, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` micro-batches.
+def watch(spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The files that arrive in a folder, with the declared schema of the named input table.
 
-    A file is the smallest unit of a stream, so a table with too few files is first copied into more.
+    A micro-batch takes files up to ``batch_bytes``, and at least one. The path is given to Spark as a
+    pattern that matches only itself, because then it may also be a single file.
     """
-    rows, folder = data.read(table), data.path(table)
-    files = len(rows.inputFiles())
-    if files < max(batches, 2):
-        rows_per_file = math.ceil(rows.count() / batches)
-        copy = Table(data.spark, warehouse.state_folder(f"{table}_files"), rows_per_file=rows_per_file)
-        if not copy.exists():
-            copy.replace(rows)
-        folder, files = f"{copy.path}/{copy.batches()[0].folder}", len(copy.read().inputFiles())
-    return watch(data.spark, folder, table, max(math.ceil(files / batches), 1))
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{parent or '.'}/{{{name}}}")

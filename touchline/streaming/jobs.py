@@ -1,85 +1,81 @@
-"""Jobs that run a stream over the tables of a data folder until it has caught up."""
+"""Jobs that watch the tables of a data folder until they have caught up.
+
+Run again on the same warehouse, a job goes on with the files that have arrived since. ``batch_bytes``
+bounds how much of each table one micro-batch reads.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.dataset import Dataset
 from touchline.feed.responses import stack_responses
-from touchline.operators.concurrency import run_together
 from touchline.schemas import RESPONSE_TABLES
 from touchline.sources.folders import Folder
 from touchline.sources.warehouse import Warehouse
-from touchline.streaming import files, loads, responses
+from touchline.streaming import loads, responses
+from touchline.streaming.files import BATCH_BYTES, watch
 from touchline.streaming.sinks import Flow
 
-BATCHES = 2
 _INPUT_BYTES_PER_PARTITION = 1 << 30
 
-FlowBuilder = Callable[[DataFrame, Warehouse], Flow]
-
-
-def _partitions(data: Dataset, tables: Iterable[str]) -> int:
-    """One state partition per core, or more if the input calls for it."""
-    size = sum(Folder(data.spark, data.path(table)).size() for table in tables)
-    return max(data.spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION)
-
-
-def _over_table(build: FlowBuilder, data: Dataset, table: str, warehouse: Warehouse | None, batches: int) -> DataFrame:
-    warehouse = warehouse or Warehouse.scratch(data.spark)
-    return build(files.replay(data, table, warehouse, batches), warehouse).catch_up(_partitions(data, [table]))
 
-
-def _over_responses(
-    build: FlowBuilder, data: Dataset, endpoints: list[str], warehouse: Warehouse | None, batches: int
+def _catch_up(
+    build: Callable[[DataFrame, Warehouse], Flow],
+    data: Dataset,
+    tables: Sequence[str],
+    warehouse: Warehouse | None,
+    batch_bytes: int,
 ) -> DataFrame:
-    warehouse = warehouse or Warehouse.scratch(data.spark)
-    tables = [RESPONSE_TABLES[endpoint] for endpoint in endpoints]
-    replays = [partial(files.replay, data, table, warehouse, batches) for table in tables]
-    streams = dict(zip(endpoints, run_together(data.spark, *replays)))
-    return build(stack_responses(streams), warehouse).catch_up(_partitions(data, tables))
+    """Run a flow over one raw table or some response tables, with one state partition per core or more."""
+    streams = {table: watch(data.spark, data.path(table), table, batch_bytes) for table in tables}
+    pages = {endpoint: streams[table] for endpoint, table in RESPONSE_TABLES.items() if table in streams}
+    flow = build(stack_responses(pages) if pages else streams[tables[0]], warehouse or Warehouse.scratch(data.spark))
+    size = sum(Folder(data.spark, data.path(table)).size() for table in tables)
+    return flow.catch_up(max(data.spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION))
 
 
 def stream_ingest_matches(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Flatten match pages into the raw table as they arrive, each response exactly once."""
-    return _over_responses(responses.ingest_matches, Dataset(spark, data_dir), ["matches"], warehouse, batches)
+    return _catch_up(responses.ingest_matches, Dataset(spark, data_dir), ["match_responses"], warehouse, batch_bytes)
 
 
 def stream_fetch_health(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Hourly request and failure counts per endpoint."""
-    return _over_responses(responses.fetch_health, Dataset(spark, data_dir), list(RESPONSE_TABLES), warehouse, batches)
+    tables = list(RESPONSE_TABLES.values())
+    return _catch_up(responses.fetch_health, Dataset(spark, data_dir), tables, warehouse, batch_bytes)
 
 
 def stream_squad_arrivals(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Flag the squads that do not follow their team list within ten minutes."""
-    return _over_responses(responses.squad_arrivals, Dataset(spark, data_dir), ["teams", "squads"], warehouse, batches)
+    tables = ["team_responses", "squad_responses"]
+    return _catch_up(responses.squad_arrivals, Dataset(spark, data_dir), tables, warehouse, batch_bytes)
 
 
 def stream_current_matches(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The latest state of every match, from loads that arrive out of order."""
-    return _over_table(loads.live_matches, Dataset(spark, data_dir), "raw_matches", warehouse, batches)
+    return _catch_up(loads.live_matches, Dataset(spark, data_dir), ["raw_matches"], warehouse, batch_bytes)
 
 
 def stream_current_squads(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Every team's current squad, from snapshots that arrive late or in pieces."""
-    return _over_table(loads.live_squads, Dataset(spark, data_dir), "raw_players", warehouse, batches)
+    return _catch_up(loads.live_squads, Dataset(spark, data_dir), ["raw_players"], warehouse, batch_bytes)
 
 
 def stream_standings(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Live league standings, in which corrected and withdrawn results are taken back."""
-    return _over_table(loads.live_standings, Dataset(spark, data_dir), "raw_matches", warehouse, batches)
+    return _catch_up(loads.live_standings, Dataset(spark, data_dir), ["raw_matches"], warehouse, batch_bytes)

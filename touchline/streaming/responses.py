@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchline.feed import pages
-from touchline.feed.responses import FAILURE, of_endpoint, once
+from touchline.feed.responses import FAILURE, first_arrivals, of_endpoint
 from touchline.functions.columns import named
 from touchline.functions.times import hour_start
 from touchline.operators.joins import stack
@@ -34,11 +34,11 @@ def ingest_matches(responses: DataFrame, warehouse: Warehouse) -> sinks.Flow:
         with cached(fresh):
             if raw.has(sinks.label(step)):
                 sinks.drain(fresh)
-            judged = new_to(quarantine, fresh).selectExpr("*", f"{FAILURE} AS reason")
-            quarantine.append_once(judged.where("reason IS NOT NULL"), sinks.label(step))
+            quarantine.append_once(new_to(quarantine, fresh).where("reason IS NOT NULL"), sinks.label(step))
             raw.append_once(pages.MATCHES.flatten(new_to(raw, fresh), "_request"), sinks.label(step))
 
-    return sinks.Flow(sinks.batch_writer(once(of_endpoint(responses, "matches")), warehouse, "match_pages", write), raw)
+    arrivals = first_arrivals(of_endpoint(responses, "matches"))
+    return sinks.Flow(sinks.batch_writer(arrivals, warehouse, "match_pages", write), raw)
 
 
 def fetch_health(responses: DataFrame, warehouse: Warehouse) -> sinks.Flow:
@@ -46,11 +46,11 @@ def fetch_health(responses: DataFrame, warehouse: Warehouse) -> sinks.Flow:
     measured = responses.selectExpr(
         *REQUEST_KEY,
         f"{hour_start('fetched_at')} AS hour_start",
-        f"{FAILURE} IS NOT NULL AS failed",
+        f"{FAILURE} AS reason",
         "coalesce(octet_length(body), 0) AS size",
     )
-    hours = once(measured).groupBy("endpoint", "hour_start")
-    counts = hours.agg(*named(requests="count(*)", failures="count_if(failed)", body_bytes="sum(size)"))
+    hours = first_arrivals(measured).groupBy("endpoint", "hour_start")
+    counts = hours.agg(*named(requests="count(*)", failures="count(reason)", body_bytes="sum(size)"))
     return sinks.upsert(counts, warehouse, "fetch_health", "audit", ["endpoint", "hour_start"])
 
 

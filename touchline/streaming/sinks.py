@@ -17,6 +17,14 @@ from touchline.sources.warehouse import Warehouse
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
+# No stream drops late rows, so state never expires and must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -45,14 +53,19 @@ class Flow:
     def _start(self, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
         """A stream copies the session's settings as it starts, so they can be put back at once."""
         self.table.publish()
-        settings = self.table.spark.conf
+        settings, own = self.table.spark.conf, _STATE_ON_DISK | ({_PARTITIONS: partitions} if partitions else {})
         with _STARTING:
-            usual = settings.get(_PARTITIONS)
-            settings.set(_PARTITIONS, partitions or usual)
+            usual = {name: settings.get(name, None) for name in own}
             try:
+                for name, value in own.items():
+                    settings.set(name, value)
                 return writer.start()
             finally:
-                settings.set(_PARTITIONS, usual)
+                for name, value in usual.items():
+                    if value is None:
+                        settings.unset(name)
+                    else:
+                        settings.set(name, value)
 
 
 def label(step: int) -> str:
