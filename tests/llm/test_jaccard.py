@@ -91,7 +91,9 @@ def test_frequent_tokens_are_indexed_only_in_combinations_and_not_too_many():
         assert bool(left & right) == meet and len(left) < 5 * len(one)
 
 
-@pytest.mark.parametrize("words, percent, costs", [(3, 90, {}), (5, 80, {"class_limits": (3, 20), "tile_tokens": 2000})])
+@pytest.mark.parametrize(
+    "words, percent, costs", [(3, 90, {}), (5, 80, {"class_limits": (3, 20), "tile_tokens": 2000})]
+)
 def test_groups_and_link_counts_are_exact(spark, texts, words, percent, costs):
     joined = similar_groups(documents(spark, texts), Similarity(words, percent / 100, **costs), count_links=True)
     assert by_id(joined.drop("text")) == brute_force(texts, words, percent)

@@ -15,7 +15,12 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, vocabulary
 from touchline.llm import jobs
 from touchline.llm.language import Hyperspace, fit_profiles, identify
 
-SYLLABLES = {"aa": "ba de ki lo mu na", "bb": "ba de kü lö sch ung", "cc": "ба де ки ло му на", "dd": "ba qui eau lo é na"}
+SYLLABLES = {
+    "aa": "ba de ki lo mu na",
+    "bb": "ba de kü lö sch ung",
+    "cc": "ба де ки ло му на",
+    "dd": "ba qui eau lo é na",
+}
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +32,8 @@ def profiles(spark):
 
 
 def test_a_text_is_the_bundle_of_its_bound_letters():
-    space, texts = Hyperspace(dimensions=64), ["Abba, abba!", "", "42", "Ça va?", "x", prose(random.Random(1), vocabulary(1), 900)]
+    space = Hyperspace(dimensions=64)
+    texts = ["Abba, abba!", "", "42", "Ça va?", "x", prose(random.Random(1), vocabulary(1), 900)]
     found = space.bundle(*space.count_grams(pa.array(texts), np.arange(len(texts))), len(texts))
     for text, vector in zip(texts, found):
         spaced, expected = re.sub(r"[\W\d]+", " ", f" {text.lower()} "), np.zeros(64)

@@ -34,7 +34,8 @@ def folder(tmp_path_factory, texts):
     columns = {"doc_id": range(count), "text": texts, "lang": ["aa"] * count, "source": ["web"] * count}
     pq.write_table(pa.table({**columns, "n_chars": [len(text or "") for text in texts]}), path / "documents.parquet")
     labelled = [*CLEAN[::2], *TOXIC[::2]]
-    pq.write_table(pa.table({"doc_id": labelled, "toxic": [int(own in TOXIC) for own in labelled]}), path / "labels.parquet")
+    labels = {"doc_id": labelled, "toxic": [int(own in TOXIC) for own in labelled]}
+    pq.write_table(pa.table(labels), path / "labels.parquet")
     return str(path)
 
 

@@ -81,8 +81,7 @@ def test_one_value_is_linked_across_its_spellings():
 
 
 @pytest.mark.parametrize(
-    "text",
-    ["4111111111111112", "DE00370400440532013000", "000-12-3456", "1.2.3.256", "1.2.3.4.5", "2023-02-29", "v4.0", "a@b"],
+    "text", "4111111111111112 DE00370400440532013000 000-12-3456 1.2.3.256 1.2.3.4.5 2023-02-29 v4.0 a@b".split()
 )
 def test_what_fails_validation_stays(text):
     assert rewrite_text(text, KEY) == (text, [])

@@ -18,6 +18,8 @@ from touchline.llm.isolation_forest import IsolationForest, expected_depth
 from touchline.llm.quality import fit_quality, judge
 from touchline.llm.rule_statistics import count_statistics, with_statistics
 
+TEXTS = st.text() | st.text("aB# \n\r\x1c", max_size=80) | st.sampled_from(ODD_TEXTS[1:])
+
 # Ways to spoil a text on purpose.
 SPOILERS = [
     lambda text: text.replace(" ", " | "),
@@ -45,7 +47,7 @@ def brute_force(text):
 
 
 @QUICK
-@given(st.lists(st.text() | st.text("aB# \n\r\x1c", max_size=80) | st.sampled_from(ODD_TEXTS[1:]), min_size=1, max_size=6))
+@given(st.lists(TEXTS, min_size=1, max_size=6))
 def test_statistics_follow_their_definitions(texts):
     assert pa.table(count_statistics(pa.array(texts))).to_pylist() == [brute_force(text) for text in texts]
 
@@ -84,4 +86,5 @@ def test_the_job_counts_like_plain_sql_and_agrees_with_the_labels(spark, small_d
     rows = by_id(jobs.judge_quality(spark, small_dir))
     assert [row[:7] for row in rows] == sorted(database.sql(statement("rule_statistics")).fetchall())
     labels = dict(database.read_parquet(f"{small_dir}/labels.parquet").select("doc_id, quality").fetchall())
-    assert np.mean([row.kept == labels[row.doc_id] for row in rows if row.doc_id in labels and not row.base_failed]) > 0.97
+    judged = [row for row in rows if row.doc_id in labels and not row.base_failed]
+    assert np.mean([row.kept == labels[row.doc_id] for row in judged]) > 0.97

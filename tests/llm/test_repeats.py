@@ -54,7 +54,8 @@ def test_suffixes_are_sorted_like_their_bytes(parts, depth, shallow, trie_size):
     data = b"".join(parts) + bytes(depth)
     starts = np.arange(len(data) - depth + 1)
     keys = [(start % 3, data[start : start + depth]) for start in starts]
-    ranks, ordered = suffix_ranks(np.frombuffer(data, np.uint8), starts, starts % 3, depth, shallow, trie_size), sorted(keys)
+    ordered = sorted(keys)
+    ranks = suffix_ranks(np.frombuffer(data, np.uint8), starts, starts % 3, depth, shallow, trie_size)
     assert ranks.tolist() == [bisect_left(ordered, key) for key in keys]
 
 
@@ -76,7 +77,8 @@ def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     first, second, third = (prose(random.Random(seed), vocabulary(1), 40) for seed in range(3))
     docs = documents(spark, [(None, first), (None, third), (5, first), (5, first), (5, second), (-1, second)])
     found = [(row.doc_id, row.text, row.kept.decode()) for row in remove_repeats(docs).collect()]
-    expected = [(None, first, ""), (None, third, third), *[(5, first, first)] * 2, (5, second, ""), (-1, second, second)]
+    expected = [(None, first, ""), (None, third, third)]
+    expected += [(5, first, first), (5, first, first), (5, second, ""), (-1, second, second)]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 

@@ -48,7 +48,7 @@ def test_generated_credentials_are_reported_and_names_are_not(scanner):
         text = f"{prose(draw, words, draw.randint(1, 200))}\n{draw.choice(PLACES).format(value)}\nagain {value}"
         return ("novel", text.index(value), text.index(value) + len(value)) in scanner.spans(text)
 
-    alphabets = [string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits, "0123456789ABCDEF"]
+    alphabets = [string.digits + letters for letters in (string.ascii_letters + "+/", string.ascii_lowercase, "ABCDEF")]
     assert sum(is_reported("".join(draw.choices(own, k=draw.randint(14, 120)))) for own in alphabets * 70) >= 0.97 * 210
     assert sum(map(is_reported, NAMES * 20)) <= 5
 
@@ -67,8 +67,10 @@ def test_the_dictionary_counts_the_words_of_names_in_all_texts(spark):
 
 
 def test_odd_and_very_long_texts(spark, scanner):
-    texts = [*ODD_TEXTS, "🙂 " * 400_000 + "AKIA" + "Q7" * 8, "key " * 100_000, *(place.format("q8Zr2LmX0vTn4KpW") for place in PLACES)]
-    assert [row.secrets for row in by_id(find_secrets(documents(spark, texts)))] == [scanner.spans(text or "") for text in texts]
+    texts = [*ODD_TEXTS, "🙂 " * 400_000 + "AKIA" + "Q7" * 8, "key " * 100_000]
+    texts += [place.format("q8Zr2LmX0vTn4KpW") for place in PLACES]
+    rows = by_id(find_secrets(documents(spark, texts)))
+    assert [row.secrets for row in rows] == [scanner.spans(text or "") for text in texts]
 
 
 def test_the_job_digests_the_base_spans_and_lists_all(spark, medium_dir):

@@ -6,7 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, vocabulary
-from touchline.llm import jaccard, language, packing, pseudonyms, quality, repeats, secret_scan, sentence_pieces, toxicity
+from touchline.llm import (
+    jaccard,
+    language,
+    packing,
+    pseudonyms,
+    quality,
+    repeats,
+    secret_scan,
+    sentence_pieces,
+    toxicity,
+)
 from touchline.llm.inputs import tokenizer_file
 from touchline.llm.piece_model import PieceModel
 from touchline.llm.rule_statistics import with_statistics

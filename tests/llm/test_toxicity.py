@@ -106,7 +106,8 @@ def test_insults_are_caught_in_disguises_that_training_never_saw(spark, model, d
 def test_clean_and_odd_texts_score_low_and_whole_texts_are_read(spark, model):
     draw = random.Random(3)
     long = prose(draw, WORDS, 150_000)
-    texts = [*ODD_TEXTS, *(prose(draw, WORDS, 40) for _ in range(200)), long, f"{long} You worthless idiot."]
+    texts = [*ODD_TEXTS, *(prose(draw, WORDS, 40) for _ in range(200)), "ba" * 500_000]
+    texts += [long, f"{long} You worthless idiot."]
     *clean, toxic = (row.score for row in by_id(score_toxicity(documents(spark, texts), model)))
     assert 0 <= min(clean) <= max(clean) < 0.3 < toxic <= 1
 

@@ -49,6 +49,12 @@ def factorize(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy(), encoded.dictionary
 
 
+def distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of two columns of indexes, in order."""
+    pairs = np.sort(first.astype(np.int64) << 32 | second)
+    return np.divmod(pairs[changes(pairs)], 1 << 32)
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, laid end to end, and their offsets."""
     texts = texts.cast(pa.large_binary())

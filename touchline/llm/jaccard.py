@@ -169,4 +169,6 @@ def _sign(sets: DataFrame, tokens: DataFrame, scheme: PrefixScheme) -> DataFrame
         return pa.array(found, pa.list_(pa.int64()))
 
     signed = sets.join(shared, "node").withColumn("signatures", signatures.asNondeterministic()("size", "shared"))
-    return signed.where("size(signatures) > 0").selectExpr("node", "size", "copies", "shared.token AS tokens", "signatures")
+    return signed.where("size(signatures) > 0").selectExpr(
+        "node", "size", "copies", "shared.token AS tokens", "signatures"
+    )

@@ -77,7 +77,7 @@ def shards_for(documents: int, per_shard: int = 20_000) -> int:
 
 
 def assemble(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``ids`` padded to the window, ``n_tokens``, and its pieces' ``doc_ids`` and ``offsets``.
+    """One row per sequence: its padded ``ids``, ``n_tokens``, and its pieces' ``doc_ids`` and ``offsets``.
 
     A sequence holds at most ``window`` ids, which bounds what is gathered for it.
     """

@@ -14,7 +14,9 @@ MONTHS = "January February March April May June July August September October No
 _YEARS = [str(year) for year in range(1900, 2100)]
 _OCTETS = {width: [str(octet) for octet in range(256) if len(str(octet)) == width] for width in (1, 2, 3)}
 _ALPHABETS = {
-    symbol: alphabet for alphabet in (string.digits, string.ascii_lowercase, string.ascii_uppercase) for symbol in alphabet
+    symbol: alphabet
+    for alphabet in (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+    for symbol in alphabet
 }
 _START, _END = r"(?<![0-9A-Za-z+])(?<![0-9][.-])", r"(?![.-]?[0-9])"
 

@@ -59,7 +59,9 @@ def fit_quality(
     ones, which is enough for it to split on statistics that never vary in good text. Without both labels
     among the rows that pass the base rules, the forest rejects nothing.
     """
-    points = measured.select(F.col(doc_id).cast("long").alias("id"), _point().alias("point"), F.expr(f"{BASE_RULES} failed"))
+    points = measured.select(
+        F.col(doc_id).cast("long").alias("id"), _point().alias("point"), F.expr(BASE_RULES).alias("failed")
+    )
     labelled = points.distinct().join(labelled_ids(labels, doc_id, label), "id")
     sample = draw_labelled(labelled.where("label = 0 OR NOT failed"), sample_per_label, seed).toArrow()
     matrix, is_good = _matrix(sample["point"].combine_chunks()), sample["label"].to_numpy() == 1

@@ -66,7 +66,8 @@ def remove_repeats(
         lone = materialize(_lone_runs(corpus.texts(), length))
         passages = materialize(_earliest(_other_passages(corpus.texts().join(lone, KEY, "left"), length)))
         sorted_out = _per_document(_original_runs(_spread_crowded(passages, length, bucket_limit), length))
-        originals = materialize(lone.union(sorted_out).groupBy(*KEY).agg(F.flatten(F.collect_list("runs")).alias(holder)))
+        both = lone.union(sorted_out).groupBy(*KEY)
+        originals = materialize(both.agg(F.flatten(F.collect_list("runs")).alias(holder)))
 
     def cut(texts: pa.Array, runs: pa.ListArray) -> dict:
         return _cut(texts, runs, length, whole_characters)
@@ -86,8 +87,8 @@ def _lone_runs(texts: DataFrame, length: int) -> DataFrame:
                 yield _keyed(batch, found.rows, anchor=found.anchors, run=runs)
 
     occurrences = texts.mapInArrow(anchors, "id long, variant long, anchor long, run long")
-    counted = occurrences.groupBy("anchor").agg(*named(id="max(id)", variant="max(variant)", run="max(run)", n="count(*)"))
-    return _per_document(counted.where("n = 1"))
+    whereabouts = named(id="max(id)", variant="max(variant)", run="max(run)", times="count(*)")
+    return _per_document(occurrences.groupBy("anchor").agg(*whereabouts).where("times = 1"))
 
 
 def _other_passages(texts: DataFrame, length: int) -> DataFrame:
@@ -121,7 +122,9 @@ def _spread_crowded(passages: DataFrame, length: int, limit: int) -> DataFrame:
         "*", f"explode(sequence(0, length(content) - {length})) AS shift"
     )
     window = f"substring(content, shift + 1, {length})"
-    windows = shifted.select(*KEY, *named(start="start + shift", anchor=f"xxhash64({window})", lead="0L", content=window))
+    windows = shifted.select(
+        *KEY, *named(start="start + shift", anchor=f"xxhash64({window})", lead="0L", content=window)
+    )
     return passages.join(crowded, "anchor", "anti").unionByName(_earliest(windows))
 
 

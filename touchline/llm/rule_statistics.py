@@ -17,7 +17,15 @@ _CHARACTER_CLASSES = {
     "n_letters": str.isalpha,
     "n_capitals": str.isupper,
 }
-STATISTICS = ("n_words", "word_chars", *_CHARACTER_CLASSES, "n_distinct_words", "n_repeat_words", "n_lines", "n_dup_lines")
+STATISTICS = (
+    "n_words",
+    "word_chars",
+    *_CHARACTER_CLASSES,
+    "n_distinct_words",
+    "n_repeat_words",
+    "n_lines",
+    "n_dup_lines",
+)
 
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -45,7 +53,8 @@ def count_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     counts = {"n_words": per_text(words.rows), "word_chars": per_text(words.rows, lengths[words.codes])}
     for name, belongs in _CHARACTER_CLASSES.items():
         members = np.array([belongs(chr(point)) for point in alphabet.to_pylist()], bool)[letters]
-        counts[name] = per_text(words.rows, np.diff(batches.offsets_of(members)[batches.offsets_of(lengths)])[words.codes])
+        per_word = np.diff(batches.offsets_of(members)[batches.offsets_of(lengths)])
+        counts[name] = per_text(words.rows, per_word[words.codes])
 
     lines = batches.tokens_of(pc.split_pattern(texts, "\n"))
     worded = ~pc.ascii_is_space(lines.vocabulary).to_numpy(zero_copy_only=False)[lines.codes]

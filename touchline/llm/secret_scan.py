@@ -138,7 +138,8 @@ class Scanner:
         candidate, reach = text[start:end], self._novelty.context
         around = f"{text[max(0, start - reach) : start]}\n{text[end : end + reach]}\n".replace(candidate, "")
         without, forwards, backwards = (
-            len(self._compressor.compress(_LEAD_IN + (around + added).encode())) for added in ("", candidate, candidate[::-1])
+            len(self._compressor.compress(_LEAD_IN + (around + added).encode()))
+            for added in ("", candidate, candidate[::-1])
         )
         return forwards - without >= max(self._novelty.least_bytes, self._novelty.least_ratio * (backwards - without))
 

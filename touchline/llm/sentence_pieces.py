@@ -199,9 +199,9 @@ class Decoder:
                 return bytes.fromhex(piece[3:5])
             return {CONTROL: "", UNKNOWN: model.unknown_text}.get(kind, piece.removeprefix(dropped)).encode()
 
-        entries = list(zip(model.pieces, model.kinds))
+        entries, added_space = list(zip(model.pieces, model.kinds)), " " * model.adds_space
         self._kinds = np.array(model.kinds, np.int8)
-        self._surfaces = pa.array([surface(*entry, space) for space in ("", " " * model.adds_space) for entry in entries])
+        self._surfaces = pa.array([surface(*entry, space) for space in ("", added_space) for entry in entries])
 
     def decode(self, id_lists: pa.ListArray) -> list[str]:
         """The text of each list. Every byte piece that is not part of a whole character reads as U+FFFD."""

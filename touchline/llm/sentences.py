@@ -40,10 +40,10 @@ def split_sentences(texts: pa.Array) -> Sentences:
     parts = _parts(words)
     part_codes, vocabulary = batches.factorize(parts.flatten())
     spelled = batches.lists(part_codes, parts.offsets).take(codes)
-    cells = np.sort((np.cumsum(opens) - 1)[spelled.value_parent_indices().to_numpy()] << 32 | spelled.flatten().to_numpy())
-    cells = cells[batches.changes(cells)]
-    (firsts,) = np.nonzero(batches.changes(cells >> 32))
-    return Sentences(cells & 0xFFFFFFFF, np.append(firsts, len(cells)), tokens.rows[opens][cells[firsts] >> 32], vocabulary)
+    sentences = (np.cumsum(opens) - 1)[spelled.value_parent_indices().to_numpy()]
+    sentences, codes = batches.distinct_pairs(sentences, spelled.flatten().to_numpy())
+    (firsts,) = np.nonzero(batches.changes(sentences))
+    return Sentences(codes, np.append(firsts, len(codes)), tokens.rows[opens][sentences[firsts]], vocabulary)
 
 
 def _bare(tokens: pa.Array) -> pa.Array:
@@ -71,7 +71,8 @@ def _parts(words: pa.Array) -> pa.ListArray:
     lengths, stride = pc.utf8_length(words).to_numpy(), WORD_LETTERS // 2
     counts = np.where(lengths > WORD_LETTERS, (lengths - 1) // stride, lengths > 0)
     long = words.filter(lengths > WORD_LETTERS).to_pylist()
-    cut = pa.array([word[at : at + WORD_LETTERS] for word in long for at in range(0, len(word) - stride, stride)], pa.string())
-    owners = batches.owners(counts)
-    parts = pc.replace_with_mask(words.take(owners), pa.array(lengths[owners] > WORD_LETTERS), cut)
+    cut = [word[at : at + WORD_LETTERS] for word in long for at in range(0, len(word) - stride, stride)]
+    sources = batches.owners(counts)
+    sources[lengths[sources] > WORD_LETTERS] = len(words) + np.arange(len(cut))
+    parts = pa.concat_arrays([words, pa.array(cut, pa.string())]).take(sources)
     return batches.lists(parts, batches.offsets_of(counts))

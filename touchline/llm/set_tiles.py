@@ -86,9 +86,8 @@ def _tiles(members: DataFrame, tile_tokens: int) -> DataFrame:
         "explode(sequence(0L, IF(family = low, high_parts, low_parts) - 1)) AS facing",
     )
     side = "CASE WHEN low < high THEN IF(family = low, 1, 2) WHEN own = facing THEN 0 ELSE IF(own < facing, 1, 2) END"
-    return sized.withColumn("side", F.expr(side)).select(
-        "node", "low", "high", *named(low_part="IF(side = 1, own, facing)", high_part="IF(side = 1, facing, own)"), "side"
-    )
+    part_pair = named(low_part="IF(side = 1, own, facing)", high_part="IF(side = 1, facing, own)")
+    return sized.withColumn("side", F.expr(side)).select("node", "low", "high", *part_pair, "side")
 
 
 def _verify(placed: DataFrame, threshold: Fraction) -> DataFrame:

@@ -37,7 +37,9 @@ def quantise(vectors: DataFrame, scale: float, vec_id: str = "vec_id", vector: s
     return usable.groupBy("id").agg(F.min(F.transform("vector", lambda x: F.floor(x * float(scale)))).alias("vector"))
 
 
-def search(rows: DataFrame, queries: DataFrame, k: int, block_rows: int = 16_384, block_queries: int = 1024) -> DataFrame:
+def search(
+    rows: DataFrame, queries: DataFrame, k: int, block_rows: int = 16_384, block_queries: int = 1024
+) -> DataFrame:
     """Each query's ``k`` rows of highest inner product: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both inputs come from ``quantise``. Ties go to the smaller id, a query never finds the row with its own

@@ -91,11 +91,9 @@ def fit_toxicity(
 
     Equal texts count once. If no word tells the labels apart, as when one is absent, the model scores everything 0.
     """
-    labelled = labelled_ids(labels, doc_id, label)
-    drawn = F.broadcast(draw_labelled(labelled, training.sample_per_label, training.seed))
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), text_of(text).alias("text")).join(drawn, "id")
-    distinct = texts.groupBy("id", "label").agg(F.min("text").alias("text")).groupBy("text", "label").agg(F.min("id").alias("id"))
-    sample = materialize(distinct.repartition(docs.sparkSession.sparkContext.defaultParallelism))
+    texts = docs.select(F.col(doc_id).cast("long").alias("id"), text_of(text).alias("text"))
+    labelled = materialize(labelled_ids(labels, doc_id, label).join(texts.select("id").distinct(), "id"))
+    sample = _sample(texts, draw_labelled(labelled, training.sample_per_label, training.seed))
 
     model, seen = _first_guess(sample, training), []
     if not model.weights.any():
@@ -106,7 +104,8 @@ def fit_toxicity(
         seen = [*(table.filter(table["label"].to_numpy() == 0) for table in seen), _hardest_sentences(sample, model)]
         rows = pa.concat_tables(seen)
         similarities = rows["similarities"].combine_chunks().flatten().to_numpy().reshape(len(rows), len(whitening))
-        fitted = fit_linear(similarities @ whitening, rows["label"].to_numpy(), np.full(len(rows), training.cost), squared_hinge)
+        costs = np.full(len(rows), training.cost)
+        fitted = fit_linear(similarities @ whitening, rows["label"].to_numpy(), costs, squared_hinge)
         model = replace(model, weights=whitening @ fitted[:-1], intercept=fitted[-1])
     return replace(model, calibration=_calibrate(sample, dict(labelled.groupBy("label").count().collect()), model))
 
@@ -120,14 +119,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ou
     return annotate(docs, scored, f"`{output}` double", text, portion=_PORTION)
 
 
+def _sample(texts: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The texts of the drawn ids, of which there is a bounded number, with no id and no text twice."""
+    by_id = texts.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    distinct = by_id.groupBy("text", "label").agg(F.min("id").alias("id"))
+    return materialize(distinct.repartition(texts.sparkSession.sparkContext.defaultParallelism))
+
+
 def _first_guess(sample: DataFrame, training: Training) -> ToxicityModel:
     """Choose the landmarks, and weights that give 1 to the toxic ones and 0 to the clean ones."""
 
     def words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.text_portions(rows):
             found = split_sentences(batch["text"])
-            cells = np.unique(np.repeat(found.rows, np.diff(found.offsets)) << 32 | found.codes, return_counts=True)[0]
-            yield batch.select(["id", "label"]).take(cells >> 32).append_column("word", found.vocabulary.take(cells & 0xFFFFFFFF))
+            owners, codes = batches.distinct_pairs(np.repeat(found.rows, np.diff(found.offsets)), found.codes)
+            yield batch.select(["id", "label"]).take(owners).append_column("word", found.vocabulary.take(codes))
 
     half = training.landmarks // 2
     with cached(sample.mapInArrow(words, "id long, label int, word string")) as uses:
@@ -141,7 +147,8 @@ def _first_guess(sample: DataFrame, training: Training) -> ToxicityModel:
         clean = [row.word for row in alike.orderBy(F.desc(F.expr("likeness * log1p(clean)")), "word").take(half)]
     landmarks = Landmarks([*toxic.words, *clean], training.kernel)
     whitening = landmarks.whitening()
-    return ToxicityModel(landmarks, whitening @ whitening[: len(toxic.words)].sum(axis=0), -0.7, np.array([0, 0, -np.inf]))
+    weights = whitening @ whitening[: len(toxic.words)].sum(axis=0)
+    return ToxicityModel(landmarks, weights, intercept=-0.7, calibration=np.array([0, 0, -np.inf]))
 
 
 def _telling_words(uses: DataFrame, counts: DataFrame, share: float, wanted: int) -> list[str]:
@@ -158,7 +165,8 @@ def _telling_words(uses: DataFrame, counts: DataFrame, share: float, wanted: int
     stems = _counted(uses.where(f"length(word) > {_STEM_LETTERS}").selectExpr("id", "label", stem).distinct(), "stem")
     telling = counts.where("toxic > clean").selectExpr("*", stem, "pow(toxic / (toxic + clean + 1), 4) AS merit")
     telling = telling.join(stems.where(beyond_chance).selectExpr("stem", "true AS backed"), "stem", "left")
-    shortlist = telling.where(f"backed OR {beyond_chance}").orderBy(F.desc(F.expr("toxic * merit")), "word").limit(32 * wanted)
+    ranked = telling.where(f"backed OR {beyond_chance}").orderBy(F.desc(F.expr("toxic * merit")), "word")
+    shortlist = ranked.limit(32 * wanted)
 
     holders = uses.where("label = 1").join(F.broadcast(shortlist), "word").groupBy("word", "merit")
     found = holders.agg(F.sort_array(F.collect_list("id")).alias("ids")).toArrow().sort_by("word")
@@ -217,10 +225,11 @@ def _calibrate(sample: DataFrame, totals: dict[int, int], model: ToxicityModel)
     """Fit the chance that a text is toxic to its evidence, each label weighted as among all labelled texts."""
 
     def weigh(texts: pa.Array) -> dict:
-        return dict(zip(("worst", "total"), model.evidence(texts).T))
+        return dict(zip(("worst", "nearby"), model.evidence(texts).T))
 
-    found = annotate(sample, weigh, "worst double, total double", "text", portion=_PORTION).drop("text").toArrow().sort_by("id")
+    weighed = annotate(sample, weigh, "worst double, nearby double", "text", portion=_PORTION)
+    found = weighed.drop("text").toArrow().sort_by("id")
     labels = found["label"].to_numpy()
     shares = np.array([totals[0], totals[1]]) / sum(totals.values())
     costs = (shares * len(labels) / np.bincount(labels))[labels]
-    return fit_linear(np.column_stack([found["worst"], found["total"]]), labels, costs, logistic)
+    return fit_linear(np.column_stack([found["worst"], found["nearby"]]), labels, costs, logistic)
