@@ -39,7 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     def cut(rows: DataFrame) -> DataFrame:
         found, changed = repeats.remove_repeats(rows, REPEAT_BYTES, whole_characters=True), F.size("removed") > 0
         left = found.where(~changed | (F.length("kept") > 0))
-        return _recounted(left.withColumn("text", F.when(changed, F.col("kept").cast("string")).otherwise(F.col("text"))), changed)
+        text = F.when(changed, F.col("kept").cast("string")).otherwise(F.col("text"))
+        return _recounted(left.withColumn("text", text), changed)
 
     return shielding(docs, cut)
 
