@@ -11,7 +11,7 @@ from touchline import Dataset
 from touchline.plans import ingest
 from touchline.schemas import RAW_MATCHES, RESPONSE_TABLES
 from touchline.sources.tables import Table
-from touchline.streaming import files, jobs, loads, responses
+from touchline.streaming import files, jobs, loads
 
 ALL_PAGES = list(RESPONSE_TABLES.values())
 

@@ -56,8 +56,11 @@ def _open_games(unplayed: DataFrame, records: DataFrame) -> DataFrame:
         counts = (f"{name} AS {venue}_{name}" for name in ("team_id", "won", "drawn", "lost"))
         record = records.where(f"venue = '{venue}'").selectExpr(*LEAGUE_KEY, *counts)
         unplayed = lookup(unplayed, record, [*LEAGUE_KEY, f"{venue}_team_id"], "left")
-    weighed = unplayed.fillna(0).select(
-        "*", *named(home="1 + home_won + away_lost", level="1 + home_drawn + away_drawn", away="1 + home_lost + away_won")
+    weighed = unplayed.fillna(0).selectExpr(
+        "*",
+        "1 + home_won + away_lost AS home",
+        "1 + home_drawn + away_drawn AS level",
+        "1 + home_lost + away_won AS away",
     )
     earned = f"{scoring.WIN_POINTS} * IF(venue = 'home', home, away) + {scoring.DRAW_POINTS} * level"
     return current.sides(weighed).selectExpr(
