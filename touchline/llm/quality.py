@@ -62,7 +62,7 @@ def fit_quality(
     points = measured.select(
         F.col(doc_id).cast("long").alias("id"), _point().alias("point"), F.expr(BASE_RULES).alias("failed")
     )
-    labelled = points.distinct().join(labelled_ids(labels, doc_id, label), "id")
+    labelled = points.join(labelled_ids(labels, doc_id, label), "id")
     sample = draw_labelled(labelled.where("label = 0 OR NOT failed"), sample_per_label, seed).toArrow()
     matrix, is_good = _matrix(sample["point"].combine_chunks()), sample["label"].to_numpy() == 1
     good, bad = np.unique(matrix[is_good], axis=0), np.unique(matrix[~is_good], axis=0)

@@ -84,7 +84,7 @@ class Encoder:
 
     def __init__(self, model: PieceModel):
         ids = {piece: number for number, piece in enumerate(model.pieces) if model.kinds[number] == NORMAL}
-        merges = {
+        self._merges = merges = {
             ids[piece[:cut]] << 32 | ids[piece[cut:]]: number
             for piece, number in ids.items()
             for cut in range(1, len(piece))
@@ -96,6 +96,7 @@ class Encoder:
         # The last entry of these two tables answers for a pair that makes no piece.
         self._pairs, self._merged = pd.Index(list(merges), dtype=np.int64), np.array([*merges.values(), _NO_PIECE])
         self._scores = np.array([*model.scores, -np.inf], np.float32)
+        self._costs = np.unique(-self._scores, return_inverse=True)[1].tolist()
         self._can_cut = np.ones((256, 256), bool)
         self._can_cut[:, 0x80:0xC0] = False
         for pair in {pair for piece in map(str.encode, ids) for pair in zip(piece, piece[1:])}:
@@ -168,20 +169,24 @@ class Encoder:
         return left
 
     def _merge_long(self, symbols: list[int | None]) -> list[int]:
-        """Merge one segment with a heap as its agenda, in O(n log n) time."""
-        end, agenda = len(symbols), []
-        following, preceding = list(range(1, end + 1)), list(range(-1, end))
+        """Merge one segment with a heap as its agenda, in O(n log n) time. An entry packs cost, place and piece."""
+        end, agenda, merges, costs = len(symbols), [], self._merges, self._costs
+        following, preceding = array("l", range(1, end + 1)), array("l", range(-1, end))
+
+        def piece_at(at: int) -> int | None:
+            if at < 0 or symbols[at] is None or following[at] == end:
+                return None
+            return merges.get(symbols[at] << 32 | symbols[following[at]])
 
         def propose(at: int) -> None:
-            if at >= 0 and following[at] < end and (pair := symbols[at] << 32 | symbols[following[at]]) in self._pairs:
-                piece = int(self._merged[self._pairs.get_loc(pair)])
-                heapq.heappush(agenda, (-float(self._scores[piece]), at, symbols[at], symbols[following[at]], piece))
+            if (piece := piece_at(at)) is not None:
+                heapq.heappush(agenda, (costs[piece] * end + at) * self._size + piece)
 
         for at in range(end):
             propose(at)
         while agenda:
-            _, at, first, second, piece = heapq.heappop(agenda)
-            if symbols[at] == first and symbols[following[at]] == second:
+            place, piece = divmod(heapq.heappop(agenda), self._size)
+            if piece_at(at := place % end) == piece:
                 symbols[at], symbols[following[at]] = piece, None
                 following[at] = following[following[at]]
                 preceding[following[at]] = at
