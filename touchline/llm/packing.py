@@ -14,12 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from touchline.llm import batches
-from touchline.llm.documents import text_of, unused_name
+from touchline.llm.documents import shielding, text_of
 from touchline.llm.token_ids import TokenizerFile
 
+_PLACE = ("sequence_id", "offset")
 _UNAVAILABLE = 1 << 40
 
 
@@ -50,25 +50,26 @@ def pack(pieces: DataFrame, window: int, shards: int) -> DataFrame:
     result does not depend on how the input is partitioned, and a task holds only its open sequences. Every
     shard ends with a few partly filled sequences: see ``shards_for``. A length outside 1 to ``window`` is an error.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    shard = unused_name(pieces)
 
     def place(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packers = defaultdict(lambda: SumOfSquares(window))
         for batch in rows:
             sequences, offsets = [], []
-            for number, length in zip(batch[shard].to_pylist(), batch["length"].to_pylist()):
+            for number, length in zip(batch["shard"].to_pylist(), batch["length"].to_pylist()):
                 sequence, offset = packers[number].place(length)
                 sequences.append(sequence * shards + number)
                 offsets.append(offset)
-            placed = batch.drop_columns([shard]).append_column("sequence_id", pa.array(sequences, pa.int64()))
+            placed = batch.drop_columns(["shard"]).append_column("sequence_id", pa.array(sequences, pa.int64()))
             yield placed.append_column("offset", pa.array(offsets, pa.int64()))
 
-    draw = F.xxhash64("doc_id", "start", "length")
-    dealt = pieces.withColumn(shard, F.pmod(draw, F.lit(shards)).cast("int"))
-    arriving = dealt.repartitionById(shards, shard).sortWithinPartitions(draw, "doc_id", "start")
-    added = StructType.fromDDL("sequence_id long, offset long")
-    return arriving.mapInArrow(place, StructType([*pieces.schema, *added]))
+    def packed(rows: DataFrame) -> DataFrame:
+        draw = F.xxhash64("doc_id", "start", "length")
+        dealt = rows.drop(*_PLACE).withColumn("shard", F.pmod(draw, F.lit(shards)).cast("int"))
+        arriving = dealt.repartitionById(shards, "shard").sortWithinPartitions(draw, "doc_id", "start")
+        return arriving.mapInArrow(place, rows.schema)
+
+    unplaced = pieces.drop(*_PLACE).withColumns(dict.fromkeys(_PLACE, F.lit(None).cast("long")))
+    return shielding(unplaced, packed, shown=("doc_id", "start", "length", *_PLACE))
 
 
 def shards_for(documents: int, per_shard: int = 20_000) -> int:

@@ -10,6 +10,7 @@ segments, mostly words, and each distinct segment of a batch is merged once. Not
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -171,7 +172,7 @@ class Encoder:
     def _merge_long(self, symbols: list[int | None]) -> list[int]:
         """Merge one segment with a heap as its agenda, in O(n log n) time. An entry packs cost, place and piece."""
         end, agenda, merges, costs = len(symbols), [], self._merges, self._costs
-        following, preceding = array("l", range(1, end + 1)), array("l", range(-1, end))
+        following, preceding = array("q", range(1, end + 1)), array("q", range(-1, end))
 
         def piece_at(at: int) -> int | None:
             if at < 0 or symbols[at] is None or following[at] == end:
