@@ -8,7 +8,7 @@ from email.message import Message
 
 import pytest
 
-from tests.support import bag, frame, load, response, stop_before_commit, write_folder
+from tests.support import assert_as_stated, bag, frame, load, response, stop_before_commit, write_folder
 from touchline.feed import client, fetch, requests
 from touchline.feed.client import FeedClient, Request
 from touchline.feed.jobs import fetch_live_feed
@@ -169,6 +169,12 @@ def test_a_season_load_keeps_its_stamp_over_a_stop_and_a_new_call_loads_anew(spa
         assert len(stamps) == loads and len(calls.read_text().splitlines()) == 8 * loads
 
 
+@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir"])
+def test_a_replayed_season_takes_the_latest_answer_for_each_page(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_as_stated(jobs.replay_season(spark, data_dir).drop("loaded_at"), data_dir, "replayed_season")
+
+
 def test_a_database_gets_each_response_once_over_a_stop(spark, warehouse, runs, tmp_path, monkeypatch):
     responses = fetch.fetch_runs(runs, pretend_service(str(tmp_path / "calls")), fetch.landing_table(warehouse))
     database, execute = Database.in_process(spark), Database._execute
