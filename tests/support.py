@@ -95,8 +95,9 @@ def bag(rows, *columns):
 def run_sql(data_dir, query):
     """The rows of a DuckDB query over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in query:
+                connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return connection.sql(query).to_arrow_table()
 
 
