@@ -17,7 +17,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, QUICK, by_id, documents, prose, vocabulary
 from touchline.llm import jobs
-from touchline.llm.linear_models import fit_linear, squared_hinge
+from touchline.llm.linear_models import Examples, fit_linear, squared_hinge
 from touchline.llm.sentences import split_sentences
 from touchline.llm.string_kernel import Landmarks, SubsequenceKernel
 from touchline.llm.toxicity import Training, fit_toxicity, score_toxicity
@@ -85,8 +85,8 @@ def test_the_nystrom_map_is_exact_against_the_landmarks():
 
 
 def test_the_machine_finds_the_widest_margin():
-    fitted = fit_linear(np.array([[-5.0], [1], [3], [40]]), np.array([0, 0, 1, 1]), np.full(4, 1e4), squared_hinge)
-    assert fitted == pytest.approx([1, -2], abs=1e-3)
+    blocks = [Examples(np.array(features), np.array([0, 1])) for features in ([[-5.0], [3]], [[1.0], [40]])]
+    assert fit_linear(blocks, [1e4, 1e4], squared_hinge) == pytest.approx([1, -2], abs=1e-3)
 
 
 def test_sentences_hold_bare_distinct_words():

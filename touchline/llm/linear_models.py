@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,6 +11,13 @@ import numpy as np
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
+class Examples(NamedTuple):
+    """Some rows of features, and their labels, 0 or 1."""
+
+    features: np.ndarray
+    labels: np.ndarray
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -values))
@@ -27,24 +35,34 @@ def logistic(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.logaddexp(0, -margins), -wrong, wrong * (1 - wrong)
 
 
-def fit_linear(features: np.ndarray, labels: np.ndarray, costs: np.ndarray, loss: Loss) -> np.ndarray:
-    """The weights that minimise half their squared norm plus each row's loss times its cost. Labels are 0 and 1."""
-    signed = np.column_stack([features, np.ones(len(features))])
-    signed *= (2.0 * labels - 1)[:, None]
-    penalty = np.append(np.ones(features.shape[1]), 1e-3)
+def fit_linear(blocks: Sequence[Examples], costs: Sequence[float], loss: Loss) -> np.ndarray:
+    """The weights that minimise half their squared norm plus each row's loss times the cost of its label.
+
+    Only one block at a time is ever copied.
+    """
+    penalty, costs = np.append(np.ones(blocks[0].features.shape[1]), 1e-3), np.asarray(costs)
+
+    def losses(block: Examples, weights: np.ndarray) -> list[np.ndarray]:
+        margins = (block.features @ weights[:-1] + weights[-1]) * (2 * block.labels - 1)
+        return [costs[block.labels] * term for term in loss(margins)]
 
     def objective(weights: np.ndarray) -> float:
-        return penalty @ weights**2 / 2 + costs @ loss(signed @ weights)[0]
+        return 1 + penalty @ weights**2 / 2 + sum(losses(block, weights)[0].sum() for block in blocks)
 
     weights = np.zeros(len(penalty))
     for _ in range(100):
-        _, slopes, curvatures = loss(signed @ weights)
-        gradient, active = penalty * weights + (costs * slopes) @ signed, curvatures > 0
-        scaled = signed[active] * np.sqrt(costs * curvatures)[active, None]
-        step = np.linalg.solve(np.diag(penalty) + scaled.T @ scaled, gradient)
-        if gradient @ step < 1e-9 * (before := 1 + objective(weights)):
+        gradient, hessian = penalty * weights, np.diag(penalty)
+        for block in blocks:
+            _, slopes, curvatures = losses(block, weights)
+            (active,) = np.nonzero(slopes)
+            rows = np.column_stack([block.features[active], np.ones(len(active))])
+            gradient += (slopes * (2 * block.labels - 1))[active] @ rows
+            rows *= np.sqrt(curvatures[active, None])
+            hessian += rows.T @ rows
+        step, before = np.linalg.solve(hessian, gradient), objective(weights)
+        if gradient @ step < 1e-9 * before:
             break
-        while 1 + objective(weights - step) > before:
+        while objective(weights - step) > before:
             step /= 2
         weights = weights - step
     return weights

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import named
 from touchline.llm import batches
 from touchline.llm.documents import annotate, draw_labelled, labelled_ids, text_of
-from touchline.llm.linear_models import fit_linear, logistic, sigmoid, squared_hinge
+from touchline.llm.linear_models import Examples, fit_linear, logistic, sigmoid, squared_hinge
 from touchline.llm.sentences import Sentences, split_sentences
 from touchline.llm.string_kernel import Landmarks, SubsequenceKernel
 from touchline.operators.lineage import cached, materialize, materialize_measured
@@ -32,6 +32,8 @@ _TOXIC_SENTENCES, _CLEAN_SENTENCES = 4, 2
 _STEM_LETTERS, _STRETCH_SENTENCES = 5, 20
 # The log-likelihood ratio from which a word's leaning to toxic texts is not put down to chance.
 _LEAST_SURPRISE = 8
+# Fitted weights are rounded, because their last digits depend on the order of the examples.
+_DIGITS = 5
 
 
 @dataclass(frozen=True)
@@ -95,17 +97,15 @@ def fit_toxicity(
     labelled = materialize(labelled_ids(labels, doc_id, label).join(texts.select("id").distinct(), "id"))
     sample = _sample(texts, draw_labelled(labelled, training.sample_per_label, training.seed))
 
-    model, seen = _first_guess(sample, training), []
+    model, examples = _first_guess(sample, training), []
     if not model.weights.any():
         return model
     whitening = model.landmarks.whitening()
     for _ in range(training.turns):
         # Clean sentences that were hard in an earlier turn stay; the toxic ones are chosen anew.
-        seen = [*(table.filter(table["label"].to_numpy() == 0) for table in seen), _hardest_sentences(sample, model)]
-        rows = pa.concat_tables(seen)
-        similarities = rows["similarities"].combine_chunks().flatten().to_numpy().reshape(len(rows), len(whitening))
-        costs = np.full(len(rows), training.cost)
-        fitted = fit_linear(similarities @ whitening, rows["label"].to_numpy(), costs, squared_hinge)
+        examples = [block for block in examples if not block.labels.any()]
+        examples += _collect(_hardest_sentences(sample, model, whitening))
+        fitted = fit_linear(examples, [training.cost] * 2, squared_hinge).round(_DIGITS)
         model = replace(model, weights=whitening @ fitted[:-1], intercept=fitted[-1])
     return replace(model, calibration=_calibrate(sample, dict(labelled.groupBy("label").count().collect()), model))
 
@@ -188,11 +188,11 @@ def _counted(uses: DataFrame, column: str) -> DataFrame:
     return uses.groupBy(column).agg(*named(toxic="sum(label)", clean="sum(1 - label)"))
 
 
-def _hardest_sentences(sample: DataFrame, model: ToxicityModel) -> pa.Table:
-    """The similarities to the landmarks of each text's most toxic-looking sentences.
+def _hardest_sentences(sample: DataFrame, model: ToxicityModel, whitening: np.ndarray) -> DataFrame:
+    """The Nyström ``features`` of each text's most toxic-looking sentences, in blocks of one label.
 
     Of a toxic text, the first of them always counts, and another only if the model takes it for toxic. The
-    first also comes in disguise, with the ``place`` -1, so that the machine leaves room for altered spellings.
+    first also comes in disguise, so that the machine leaves room for altered spellings.
     """
 
     def hardest(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,17 +203,23 @@ def _hardest_sentences(sample: DataFrame, model: ToxicityModel) -> pa.Table:
             credible = (places == 0) | ~is_toxic | (margins[order] > 0)
             (plain,) = np.nonzero(credible & (places < np.where(is_toxic, _TOXIC_SENTENCES, _CLEAN_SENTENCES)))
             (disguised,) = np.nonzero((places == 0) & is_toxic & (margins[order] > 0))
-            for wanted, spell, marks in ((plain, pa.array, places), (disguised, _disguise, places - 1)):
-                for part in batches.portions(np.diff(found.offsets)[order[wanted]], 8192):
-                    chosen = batches.lists(found.codes, found.offsets).take(order[wanted[part]])
+            for wanted, spell in ((order[plain], pa.array), (order[disguised], _disguise)):
+                for part in batches.portions(np.diff(found.offsets)[wanted], 8192):
+                    chosen = batches.lists(found.codes, found.offsets).take(wanted[part])
                     by_word = model.landmarks.similarities(spell(found.vocabulary.take(chosen.flatten())))
-                    summed = np.add.reduceat(by_word, chosen.offsets.to_numpy()[:-1]).astype(np.float32)
-                    owners = batch.select(["id", "label"]).take(found.rows[wanted[part]])
-                    placed = owners.append_column("place", pa.array(marks[wanted[part]]))
-                    yield placed.append_column("similarities", pa.array(list(summed), pa.list_(pa.float32())))
+                    features = np.add.reduceat(by_word, chosen.offsets.to_numpy()[:-1]) @ whitening
+                    for label in np.unique(is_toxic[wanted[part]]):
+                        block = features[is_toxic[wanted[part]] == label].astype(np.float32)
+                        yield pa.record_batch({"label": [label], "rows": [len(block)], "features": [block.tobytes()]})
 
-    schema = "id long, label int, place long, similarities array<float>"
-    return sample.mapInArrow(hardest, schema).toArrow().sort_by([("id", "ascending"), ("place", "ascending")])
+    return sample.mapInArrow(hardest, "label boolean, rows long, features binary")
+
+
+def _collect(blocks: DataFrame) -> list[Examples]:
+    return [
+        Examples(np.frombuffer(features, np.float32).reshape(rows, -1), np.full(rows, int(label)))
+        for label, rows, features in blocks.collect()
+    ]
 
 
 def _disguise(words: pa.Array) -> pa.Array:
@@ -231,5 +237,5 @@ def _calibrate(sample: DataFrame, totals: dict[int, int], model: ToxicityModel)
     found = weighed.drop("text").toArrow().sort_by("id")
     labels = found["label"].to_numpy()
     shares = np.array([totals[0], totals[1]]) / sum(totals.values())
-    costs = (shares * len(labels) / np.bincount(labels))[labels]
-    return fit_linear(np.column_stack([found["worst"], found["nearby"]]), labels, costs, logistic)
+    evidence = Examples(np.column_stack([found["worst"], found["nearby"]]), labels)
+    return fit_linear([evidence], shares * len(labels) / np.bincount(labels), logistic).round(_DIGITS)
