@@ -11,6 +11,7 @@ Tsochantaridis and Hofmann, "Support vector machines for multiple-instance learn
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -24,12 +25,14 @@ from touchline.llm import batches
 from touchline.llm.documents import annotate, draw_labelled, labelled_ids, text_of
 from touchline.llm.linear_models import Examples, fit_linear, logistic, sigmoid, squared_hinge
 from touchline.llm.sentences import Sentences, split_sentences
+from touchline.llm.shingles import shingle_sets
 from touchline.llm.string_kernel import Landmarks, SubsequenceKernel
+from touchline.operators.latest import latest_row
 from touchline.operators.lineage import cached, materialize, materialize_measured
 
 _PORTION = 4 * batches.MEGABYTE
 _TOXIC_SENTENCES, _CLEAN_SENTENCES = 4, 2
-_STEM_LETTERS, _STRETCH_SENTENCES = 5, 20
+_STEM_LETTERS, _STRETCH_SENTENCES, _COPY_WORDS = 5, 20, 4
 # The log-likelihood ratio from which a word's leaning to toxic texts is not put down to chance.
 _LEAST_SURPRISE = 8
 # Fitted weights are rounded, because their last digits depend on the order of the examples.
@@ -91,7 +94,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts, single sentences or whole documents, whose id has the label 1 for toxic or 0 for clean.
 
-    Equal texts count once. If no word tells the labels apart, as when one is absent, the model scores everything 0.
+    Copies count once. If no word tells the labels apart, as when one is absent, the model scores everything 0.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), text_of(text).alias("text"))
     labelled = materialize(labelled_ids(labels, doc_id, label).join(texts.select("id").distinct(), "id"))
@@ -120,10 +123,23 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", ou
 
 
 def _sample(texts: DataFrame, drawn: DataFrame) -> DataFrame:
-    """The texts of the drawn ids, of which there is a bounded number, with no id and no text twice."""
+    """The texts of the drawn ids, of which there is a bounded number, without copies.
+
+    Near copies would make every word of one toxic text look telling. They mostly agree in their lowest or
+    their highest shingle hash, so one text stays for each of those.
+    """
+
+    def extremes(some: pa.Array) -> dict:
+        sets = shingle_sets(some, _COPY_WORDS)
+        hashes, offsets = np.append(sets.values.to_numpy(), 0), sets.offsets.to_numpy()
+        filled = np.diff(offsets) > 0
+        return {"lowest": hashes[offsets[:-1]] * filled, "highest": hashes[offsets[1:] - 1] * filled}
+
     by_id = texts.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
-    distinct = by_id.groupBy("text", "label").agg(F.min("id").alias("id"))
-    return materialize(distinct.repartition(texts.sparkSession.sparkContext.defaultParallelism))
+    sample = annotate(by_id, extremes, "lowest long, highest long", "text")
+    for extreme in ("lowest", "highest"):
+        sample = latest_row(sample, ["label", extreme], version="id").drop(extreme)
+    return materialize(sample.repartition(texts.sparkSession.sparkContext.defaultParallelism))
 
 
 def _first_guess(sample: DataFrame, training: Training) -> ToxicityModel:
@@ -137,8 +153,11 @@ def _first_guess(sample: DataFrame, training: Training) -> ToxicityModel:
 
     half = training.landmarks // 2
     with cached(sample.mapInArrow(words, "id long, label int, word string")) as uses:
-        counts, measured = materialize_measured(_counted(uses, "word"), share="sum(toxic) / sum(toxic + clean)")
-        toxic = Landmarks(_telling_words(uses, counts, measured["share"] or 0.0, half), training.kernel)
+        counts, measured = materialize_measured(
+            _counted(uses, "word"), share="sum(toxic) / sum(toxic + clean)", tested="count_if(toxic + clean > 2)"
+        )
+        beyond_chance = _beyond_chance(measured["share"] or 0.0, measured["tested"])
+        toxic = Landmarks(_telling_words(uses, counts, beyond_chance, half), training.kernel)
 
         def likeness(candidates: pa.Array) -> dict:
             return {"likeness": toxic.similarities(candidates, np.ones(len(toxic.words))).round(9)}
@@ -151,16 +170,19 @@ def _first_guess(sample: DataFrame, training: Training) -> ToxicityModel:
     return ToxicityModel(landmarks, weights, intercept=-0.7, calibration=np.array([0, 0, -np.inf]))
 
 
-def _telling_words(uses: DataFrame, counts: DataFrame, share: float, wanted: int) -> list[str]:
+def _beyond_chance(share: float, tested: int) -> str:
+    """Whether a word leans to toxic texts, which have ``share`` of all uses, more than luck explains."""
+    expected = {"toxic": share, "clean": 1 - share}
+    surprise = " + ".join(f"IF({n} = 0, 0, {n} * ln({n} / (toxic + clean) / {part}D))" for n, part in expected.items())
+    least = max(_LEAST_SURPRISE, math.log1p(tested))
+    return f"toxic > clean AND toxic > {share}D * (toxic + clean) AND {surprise} > {least}"
+
+
+def _telling_words(uses: DataFrame, counts: DataFrame, beyond_chance: str, wanted: int) -> list[str]:
     """Words that are typical of toxic texts, chosen greedily to cover texts that those before them do not.
 
-    ``share`` is the part of all uses that falls on toxic texts. A word must exceed it by more than chance
-    explains, or, as a rare inflection, have a stem that does. Without the greedy choice, the ordinary words
-    of one toxic text with many near copies would take every place.
+    A word must be so ``beyond_chance`` or, as a rare inflection, have a stem that is.
     """
-    expected = {"toxic": share, "clean": 1 - share}
-    surprise = " + ".join(f"IF({n} = 0, 0, {n} * ln({n} / (toxic + clean) / {part}D))" for n, part in expected.items())
-    beyond_chance = f"toxic > clean AND toxic > {share}D * (toxic + clean) AND {surprise} > {_LEAST_SURPRISE}"
     stem = f"left(word, {_STEM_LETTERS}) AS stem"
     stems = _counted(uses.where(f"length(word) > {_STEM_LETTERS}").selectExpr("id", "label", stem).distinct(), "stem")
     telling = counts.where("toxic > clean").selectExpr("*", stem, "pow(toxic / (toxic + clean + 1), 4) AS merit")
