@@ -29,14 +29,14 @@ def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, d
     return _read_step(rows, folder), measured
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage. A filter on ``partition_by`` then reads only its own files.
 
     A written table is preferred to ``checkpoint()``, which carries the optimizer's size estimate
     along. That estimate multiplies with every join of a loop, while files have a true size.
     """
     folder = WorkFolder(rows.sparkSession, "step")
-    rows.write.parquet(folder.uri, partitionBy=partition_by)
+    rows.write.parquet(folder.uri, partitionBy=partition_by, compression=compression)
     return _read_step(rows, folder)
 
 
