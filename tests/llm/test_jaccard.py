@@ -51,7 +51,7 @@ def texts():
     hot, numbered = prose(draw, words, 150), [f"w{number}" for number in range(12)]
     found = [*ODD_TEXTS, *ODD_TEXTS, "Two\tWORDS", "É", "é", *[hot] * 30]
     found += [" ".join(numbered[:end]) for end in range(1, 13)]
-    found += [edited(draw, hot, draw.randint(1, 4)) for _ in range(120)]
+    found += [edited(draw, hot, draw.choice([1, 1, 2, 3, 4])) for _ in range(120)]
     found += [prose(draw, words, draw.randint(1, 200)) for _ in range(40)]
     found += [" ".join(draw.choices("abc", k=draw.randint(5, 90))) for _ in range(60)]
     found.append(prose(draw, words, 300))
@@ -104,7 +104,8 @@ def test_groups_stay_exact_when_large_families_are_settled_early(spark, texts):
     assert by_id(joined.drop("text")) == [row[:3] for row in brute_force(texts, 3, 85)]
 
 
-def test_a_hot_group_of_near_copies_takes_linear_work_in_small_tiles(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_hot_group_of_near_copies_takes_linear_work_in_small_tiles(spark, monkeypatch, count_links):
     draw, verify, tiles = random.Random(3), set_tiles._verify, []
     base = prose(draw, vocabulary(3), 200)
 
@@ -114,8 +115,9 @@ def test_a_hot_group_of_near_copies_takes_linear_work_in_small_tiles(spark, monk
 
     monkeypatch.setattr(set_tiles, "_verify", counting)
     docs = documents(spark, [f"{edited(draw, base, 1)} serial{number}" for number in range(2000)])
-    assert [row.doc_id for row in keep_one_per_group(docs, Similarity(tile_tokens=8000)).collect()] == [0]
-    assert max(tiles) < 150 and sum(tiles) < 5 * 2000
+    groups = similar_groups(docs, Similarity(tile_tokens=8000), count_links).drop("doc_id", "text", "n_shingles")
+    assert groups.distinct().collect() == [(0, 1999) if count_links else (0,)]
+    assert max(tiles, default=0) < 150 and sum(tiles) < 5 * 2000
 
 
 def test_one_row_stays_of_repeated_rows_and_null_ids(spark):

@@ -29,7 +29,7 @@ from touchline.llm.set_tiles import linked_sets
 from touchline.llm.shingles import PrefixScheme, shingle_sets
 from touchline.operators.components import label_components
 from touchline.operators.joins import lookup
-from touchline.operators.lineage import materialize
+from touchline.operators.lineage import discard, materialize
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,8 @@ def similar_groups(
     """Add ``n_shingles`` and ``component_id``, the smallest id that links lead to, the row's own included.
 
     ``count_links`` also adds ``n_links``, the number of other documents that the row links with; that takes
-    work for every pair of different near copies, which the groups alone do not. A text that is null or has
-    no word links with nothing. See ``Corpus`` for null and repeated ids.
+    work for every pair of near copies that may or may not link, which the groups alone do not. A text that
+    is null or has no word links with nothing. See ``Corpus`` for null and repeated ids.
     """
     corpus = Corpus(docs, doc_id, text)
     groups = _groups(corpus.texts(), similarity, count_links)
@@ -91,6 +91,7 @@ def _groups(texts: DataFrame, similarity: Similarity, count_links: bool) -> Data
         hopeful = materialize(_possible_partners(sets, described, similarity.fraction))
         tokens = materialize(_tokens(texts.join(hopeful.select(*KEY, "node"), KEY), similarity.words))
         signed = materialize(_sign(hopeful, tokens, PrefixScheme(similarity.fraction, similarity.class_limits)))
+        discard(tokens)
         links = linked_sets(signed, similarity.fraction, similarity.tile_tokens, count_links)
 
         degrees = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
@@ -99,9 +100,10 @@ def _groups(texts: DataFrame, similarity: Similarity, count_links: bool) -> Data
         led = sets.join(lookup(linked, leaders, ["component"]).select("node", "leader", "links"), "node", "left")
         summary = named(leader="coalesce(leader, struct(id, variant))", n_links="copies - 1 + coalesce(links, 0)")
         accompanied = materialize(led.select("fingerprint", *summary).where("n_links > 0"))
-    return described.join(accompanied, "fingerprint", "left").select(
-        *KEY, "size", *named(leader="coalesce(leader, struct(id, variant))", n_links="coalesce(n_links, 0)")
-    )
+        alone = named(leader="coalesce(leader, struct(id, variant))", n_links="coalesce(n_links, 0)")
+        groups = materialize(described.join(accompanied, "fingerprint", "left").select(*KEY, "size", *alone))
+    discard(described, sets, hopeful, signed, linked, accompanied)
+    return groups
 
 
 def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -4,6 +4,8 @@ Every set joins the *family* of the first set that it shares a signature with, s
 mostly one family. The members of two families that touch each other, or of one family, meet in *tiles* of
 bounded size. A tile counts all its overlaps as a matrix product and returns a spanning forest of its links.
 Each pair of sets lies in at most one tile, so links can be counted exactly.
+
+A crowded family would need very many tiles, so as much of it as possible is first *settled* with linear work.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ def linked_sets(sets: DataFrame, threshold: Fraction, tile_tokens: int, count_li
     """Edges ``a``, ``b`` that connect what the links connect. Their ``links`` add up to those of each ``a``.
 
     ``sets`` has ``node``, ``size``, ``copies``, ``signatures`` and the ``tokens`` that occur elsewhere too.
-    A side of a tile holds about ``tile_tokens``. Counting must look at every pair of a group of near copies.
-    Without ``count_links`` the work on such a group is linear, and the counts are incomplete.
+    A side of a tile holds about ``tile_tokens``. With ``count_links``, only sets that are sure to link with
+    each other can be settled. Without it, any that are connected can, and the counts are incomplete.
     """
     weight = f"least({tile_tokens}, greatest(size, {tile_tokens // _SETS_PER_SIDE})) AS weight"
     postings = sets.selectExpr("node", weight, "explode(signatures) AS signature")
@@ -46,16 +48,36 @@ def linked_sets(sets: DataFrame, threshold: Fraction, tile_tokens: int, count_li
     def between(members: DataFrame) -> DataFrame:
         return verified(_tiles(shared.select("node", "signature").join(members, "node"), tile_tokens))
 
-    if count_links:
-        return between(families)
-    sizes = families.groupBy("family").agg(*named(parts=f"ceil(sum(weight) / {tile_tokens})"))
+    sizes = families.groupBy("family").agg(*named(members="count(*)", parts=f"ceil(sum(weight) / {tile_tokens})"))
     crowded, measured = materialize_measured(lookup(families, sizes.where("parts > 4"), ["family"]))
     if not measured["rows"]:
         return between(families)
-    early = verified(_random_tiles(crowded))
+    if count_links:
+        early = materialize(_cliques(crowded.join(sets, "node"), threshold, tile_tokens))
+    else:
+        early = verified(_random_tiles(crowded))
     return early.union(between(_settle(families, early, tile_tokens)))
 
 
+def _cliques(crowded: DataFrame, threshold: Fraction, tile_tokens: int) -> DataFrame:
+    """Edges and link counts for the sets near the centre of a family, the tokens that most of its members have.
+
+    Jaccard distance is a metric, so all sets within half the allowed distance of the centre link with each other.
+    """
+    held = crowded.selectExpr("node", "family", "members", "explode(tokens) AS token")
+    centres = materialize(held.groupBy("family", "members", "token").count().where("2 * count > members"))
+    overlaps = lookup(held, centres, ["family", "token"], "semi").groupBy("node").agg(*named(overlap="count(*)"))
+    centre_sizes = centres.groupBy("family").agg(*named(centre="count(*)"))
+    compared = lookup(crowded.join(overlaps, "node"), centre_sizes, ["family"])
+    part, whole = ((1 + threshold) / 2).as_integer_ratio()
+    near = compared.where(f"overlap * {whole} >= (size + centre - overlap) * {part}")
+    near = materialize(near.select("node", "family", "weight", "copies"))
+    cliques = near.groupBy("family").agg(*named(first="min(node)", documents="sum(copies)", total="sum(weight)"))
+    return lookup(near, cliques.where(f"total > {tile_tokens}"), ["family"]).select(
+        *named(a="node", b="first", links="documents - copies")
+    )
+
+
 def _random_tiles(crowded: DataFrame) -> DataFrame:
     """Deal each large family into tiles twice, which connects most of it with linear work."""
     dealt = crowded.selectExpr("*", "explode(array(0L, 1L)) AS deal")
