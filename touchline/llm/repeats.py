@@ -26,7 +26,7 @@ from touchline.functions.columns import named
 from touchline.llm import batches
 from touchline.llm.documents import KEY, Corpus, annotate, releasing_shuffles, unused_name
 from touchline.llm.suffix_sort import eight_byte_words, suffix_ranks
-from touchline.operators.lineage import materialize, materialize_measured
+from touchline.operators.lineage import discard, materialize, materialize_measured
 
 # A run of windows is stored as one number: its start, then its length in this many bits.
 _RUN_BITS = 17
@@ -64,10 +64,12 @@ def remove_repeats(
     corpus, holder = Corpus(docs, doc_id, text), unused_name(docs)
     with releasing_shuffles(docs.sparkSession):
         lone = materialize(_lone_runs(corpus.texts(), length))
-        passages = materialize(_earliest(_other_passages(corpus.texts().join(lone, KEY, "left"), length)))
+        others = _other_passages(corpus.texts().join(lone, KEY, "left"), length)
+        passages = materialize(_earliest(others), compression="zstd")
         sorted_out = _per_document(_original_runs(_spread_crowded(passages, length, bucket_limit), length))
         both = lone.union(sorted_out).groupBy(*KEY)
         originals = materialize(both.agg(F.flatten(F.collect_list("runs")).alias(holder)))
+    discard(lone, passages)
 
     def cut(texts: pa.Array, runs: pa.ListArray) -> dict:
         return _cut(texts, runs, length, whole_characters)
