@@ -111,8 +111,13 @@ def text_portions(batches: Iterable[pa.RecordBatch], limit: int = MEGABYTE) -> I
     """The batches cut between rows so that each holds about ``limit`` bytes of ``text``."""
     for batch in batches:
         yield from (batch[part] for part in portions(pc.binary_length(batch["text"]).to_numpy(), limit))
-        # Workers outlive their tasks, and Arrow would otherwise hold on to its peak memory.
-        pa.default_memory_pool().release_unused()
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks and would otherwise stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -124,6 +129,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tupl
         held = rows[starts[-1] :]
         if len(starts) > 1:
             yield rows[: starts[-1]], starts
+            release_memory()
     if held is not None:
         yield held, np.array([0, len(held)])
 

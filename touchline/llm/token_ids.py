@@ -21,7 +21,7 @@ _JOINED_BYTES, _CALL_BYTES = 4096, 65_536
 
 
 class TokenizerFile:
-    """A tokenizer that is read once and travels with the tasks. Truncation and padding are turned off."""
+    """A tokenizer that is read where the job starts and sent to the tasks. It neither truncates nor pads."""
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")

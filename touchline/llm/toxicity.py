@@ -30,7 +30,7 @@ from touchline.llm.string_kernel import Landmarks, SubsequenceKernel
 from touchline.operators.latest import latest_row
 from touchline.operators.lineage import cached, materialize, materialize_measured
 
-_PORTION = 4 * batches.MEGABYTE
+_PORTION = 2 * batches.MEGABYTE
 _TOXIC_SENTENCES, _CLEAN_SENTENCES = 4, 2
 _STEM_LETTERS, _STRETCH_SENTENCES, _COPY_WORDS = 5, 20, 4
 # The log-likelihood ratio from which a word's leaning to toxic texts is not put down to chance.
@@ -136,7 +136,7 @@ def _sample(texts: DataFrame, drawn: DataFrame) -> DataFrame:
         return {"lowest": hashes[offsets[:-1]] * filled, "highest": hashes[offsets[1:] - 1] * filled}
 
     by_id = texts.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
-    sample = annotate(by_id, extremes, "lowest long, highest long", "text")
+    sample = materialize(annotate(by_id, extremes, "lowest long, highest long", "text"))
     for extreme in ("lowest", "highest"):
         sample = latest_row(sample, ["label", extreme], version="id").drop(extreme)
     return materialize(sample.repartition(texts.sparkSession.sparkContext.defaultParallelism))
@@ -226,7 +226,7 @@ def _hardest_sentences(sample: DataFrame, model: ToxicityModel, whitening: np.nd
             (plain,) = np.nonzero(credible & (places < np.where(is_toxic, _TOXIC_SENTENCES, _CLEAN_SENTENCES)))
             (disguised,) = np.nonzero((places == 0) & is_toxic & (margins[order] > 0))
             for wanted, spell in ((order[plain], pa.array), (order[disguised], _disguise)):
-                for part in batches.portions(np.diff(found.offsets)[wanted], 8192):
+                for part in batches.portions(np.diff(found.offsets)[wanted], 1024):
                     chosen = batches.lists(found.codes, found.offsets).take(wanted[part])
                     by_word = model.landmarks.similarities(spell(found.vocabulary.take(chosen.flatten())))
                     features = np.add.reduceat(by_word, chosen.offsets.to_numpy()[:-1]) @ whitening
