@@ -8,6 +8,9 @@
 4. Sets that share a signature are verified (``set_tiles``), and their links are closed into groups.
 
 No step estimates or caps anything. Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
+
+Texts of any length are read whole, repeated rows get equal results, and an empty table gives an empty one.
+Other columns are kept, null or not, unless a result has their name and replaces them.
 """
 
 from __future__ import annotations

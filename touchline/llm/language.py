@@ -6,6 +6,9 @@ bundles its n-grams by adding them, and is given the language whose bundle has t
 
 N-grams are weighted by the square root of their count, so that neither a word repeated in one document nor
 a document repeated in the corpus takes over a profile.
+
+Texts of any length are read whole, repeated rows get equal results, and an empty table gives an empty one.
+Other columns are kept, null or not, unless a result has their name and replaces them.
 """
 
 from __future__ import annotations

@@ -2,6 +2,9 @@
 
 After Csirik, Johnson, Kenyon, Orlin, Shor and Weber, "On the sum-of-squares algorithm for bin packing"
 (JACM 2006). ``cut_pieces`` tokenises, ``pack`` places the pieces and ``assemble`` spells out the sequences.
+
+Texts of any length are read whole, and an empty table gives an empty one. ``pack`` keeps other columns, null or
+not, and replaces those named like its results.
 """
 
 from __future__ import annotations

@@ -4,6 +4,9 @@ Card numbers, IBANs, social security numbers, IPv4 addresses, dates, phone numbe
 validated, numbered within their format, and permuted by a Feistel network. A pseudonym passes the same
 validation and depends only on the key and the value, so equal values stay linked across documents and
 spellings without a lookup table or a shuffle, and different values stay different.
+
+Texts of any length are read whole, repeated rows get equal results, and an empty table gives an empty one.
+Other columns are kept, null or not, unless a result has their name and replaces them.
 """
 
 from __future__ import annotations

@@ -1,6 +1,9 @@
 """Judge documents by two fixed rules and by an isolation forest on their rule statistics.
 
 All functions take rows from ``rule_statistics.with_statistics``, so texts are read only once.
+
+Texts of any length are read whole, repeated rows get equal results, and an empty table gives an empty one.
+Other columns are kept, null or not, unless a result has their name and replaces them.
 """
 
 from __future__ import annotations

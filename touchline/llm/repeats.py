@@ -10,6 +10,9 @@ so equal windows have the same anchor at the same offset, and neighbouring windo
 4. Each bucket is sorted deep-shallow, and the earliest of every run of equal windows is an original.
 
 Every window that is not an original is a repeat. Hashes only route windows; bytes alone decide equality.
+
+Texts of any length are read whole, repeated rows get equal results, and an empty table gives an empty one.
+Other columns are kept, null or not, unless a result has their name and replaces them.
 """
 
 from __future__ import annotations

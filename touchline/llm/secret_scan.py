@@ -2,6 +2,9 @@
 
 A name such as ``defaultSessionTimeout`` is made of words that the code around it or the corpus already has, so
 zstandard, primed with both, needs few bytes for it. A generated credential has to be spelled out.
+
+Texts of any length are read whole, repeated rows get equal results, and an empty table gives an empty one.
+Other columns are kept, null or not, unless a result has their name and replaces them.
 """
 
 from __future__ import annotations

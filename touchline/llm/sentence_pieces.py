@@ -5,6 +5,9 @@ pair with the highest score, the leftmost on ties, is merged, and its two new ne
 
 No merge can cross two bytes that stand side by side in no piece. Texts are cut at such places into
 segments, mostly words, and each distinct segment of a batch is merged once. Nothing is shuffled.
+
+Texts of any length are read whole, repeated rows get equal results, and an empty table gives an empty one.
+Other columns are kept, null or not, unless a result has their name and replaces them.
 """
 
 from __future__ import annotations

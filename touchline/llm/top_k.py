@@ -6,6 +6,8 @@ the best rows are read off the sum from its most significant slice down.
 
 Every block of queries meets every block of rows in a task of bounded size, which returns k rows per query.
 Blocks are dealt by a hash of the id, so equal vectors do not gather anywhere.
+
+Without rows or without queries, the result is empty.
 """
 
 from __future__ import annotations

@@ -7,6 +7,9 @@ so a sentence's margin is a sum over its words, and each distinct word of a batc
 The machine is trained on sentences. Where a label covers a longer text, all sentences of a clean one are
 clean and at least one of a toxic one is toxic; which ones is estimated in turns with the machine (Andrews,
 Tsochantaridis and Hofmann, "Support vector machines for multiple-instance learning", 2002).
+
+Texts of any length are read whole, repeated rows get equal results, and an empty table gives an empty one.
+Other columns are kept, null or not, unless a result has their name and replaces them.
 """
 
 from __future__ import annotations
