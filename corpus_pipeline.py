@@ -2,6 +2,10 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the
 last return the columns of ``documents``, with ``n_chars`` following any change to the text.
+
+Texts of any length are read whole, and an empty table gives an empty one. Extra columns, whatever their names,
+and nulls in them pass through unchanged until packing leaves them out. Of repeated rows, the near-duplicate
+stage keeps one and the others treat all alike. Ties go to the smaller id, and a null id comes last.
 """
 
 from __future__ import annotations
