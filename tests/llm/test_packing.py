@@ -64,11 +64,35 @@ def test_a_piece_that_cannot_fit_is_refused(length):
         packing.SumOfSquares(12).place(length)
 
 
-def test_sequences_hold_every_id_once_whatever_the_partitioning(spark, tokenizer, ids_of):
+@QUICK
+@given(st.lists(st.integers(1, 12), max_size=80), st.integers(1, 12))
+def test_a_spare_piece_is_cut_only_to_close_sequences(lengths, least_gap):
+    packer, fills = packing.SumOfSquares(12), Counter()
+    for length in lengths:
+        fills[packer.place(length)[0]] += length
+    room = sum(12 - fill for fill in fills.values() if 12 - fill >= least_gap)
+    parts = packer.pour(12, least_gap)
+    assert sum(size for size, _, _ in parts) == 12
+    assert all((sequence in fills) == (room >= 12) for _, sequence, _ in parts)
+    assert all(size >= least_gap and offset + size == 12 for size, _, offset in parts[:-1])
+
+
+def test_closing_gaps_saves_sequences_and_leaves_short_documents_whole(spark):
+    lengths = [40] * 50 + [64] * 200
+    rows = [(number, 0, length) for number, length in enumerate(lengths)]
+    pieces = spark.createDataFrame(rows, "doc_id long, start int, length int")
+    plain, closed = (packing.pack(pieces, 64, 1, least_gap).collect() for least_gap in (None, 8))
+    assert len({piece.sequence_id for piece in plain}) == 250
+    assert len({piece.sequence_id for piece in closed}) == -(-sum(lengths) // 64)
+    assert [piece.length for piece in closed if piece.doc_id < 50] == [40] * 50
+
+
+@pytest.mark.parametrize("least_gap", [None, 2])
+def test_sequences_hold_every_id_once_whatever_the_partitioning(spark, tokenizer, ids_of, least_gap):
     draw, words = random.Random(1), vocabulary(1)
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, *(prose(draw, words, draw.randint(1, 90)) for _ in range(150))]
     packed, other = (
-        packing.pack(packing.cut_pieces(documents(spark, texts, partitions), tokenizer, 64, 1), 64, shards=3)
+        packing.pack(packing.cut_pieces(documents(spark, texts, partitions), tokenizer, 64, 1), 64, 3, least_gap)
         for partitions in (1, 5)
     )
     pieces = sorted(packed.collect())
@@ -95,4 +119,4 @@ def test_the_job_is_gapless_and_pads_little(spark, medium_dir, ids_of):
         fills[piece.sequence_id] += piece.length
         covered[piece.doc_id] += piece.length
     assert covered == {doc_id: len(own) for doc_id, own in ids.items()}
-    assert max(fills.values()) <= 2048 and fills.total() > 0.95 * 2048 * len(fills)
+    assert max(fills.values()) <= 2048 and fills.total() > 0.995 * 2048 * len(fills)

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import batches
@@ -24,6 +24,7 @@ from touchline.llm.token_ids import TokenizerFile
 
 _PLACE = ("sequence_id", "offset")
 _UNAVAILABLE = 1 << 40
+_PIECES_AT_ONCE = 1024
 
 
 def cut_pieces(
@@ -49,33 +50,47 @@ def cut_pieces(
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
-def pack(pieces: DataFrame, window: int, shards: int) -> DataFrame:
+def pack(pieces: DataFrame, window: int, shards: int, least_gap: int | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``doc_id``, a ``start`` and a ``length``.
 
     Pieces are dealt to ``shards`` by a hash, and each shard is packed online in that hash's order, so the
-    result does not depend on how the input is partitioned, and a task holds only its open sequences. Every
-    shard ends with a few partly filled sequences: see ``shards_for``. A length outside 1 to ``window`` is an error.
+    result does not depend on how the input is partitioned, and a task holds only its open sequences.
+    A length outside 1 to ``window`` is an error.
+
+    The rule keeps sequences open at many levels, which is padding when a shard ends. With ``least_gap``, the
+    pieces that ``is_spare`` marks arrive last and are cut to close the gaps of at least so many tokens. Each part
+    is a row with its own ``start``, ``length`` and ``ids``. A document shorter than a window is never cut.
     """
+    if least_gap is not None and not 0 < least_gap <= window:
+        raise ValueError(f"least_gap must be from 1 to {window}, not {least_gap}")
 
     def place(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packers = defaultdict(lambda: SumOfSquares(window))
         for batch in rows:
-            sequences, offsets = [], []
-            for number, length in zip(batch["shard"].to_pylist(), batch["length"].to_pylist()):
-                sequence, offset = packers[number].place(length)
-                sequences.append(sequence * shards + number)
-                offsets.append(offset)
-            placed = batch.drop_columns(["shard"]).append_column("sequence_id", pa.array(sequences, pa.int64()))
-            yield placed.append_column("offset", pa.array(offsets, pa.int64()))
+            for first in range(0, len(batch), _PIECES_AT_ONCE):
+                some, parts = batch.slice(first, _PIECES_AT_ONCE), []
+                arrivals = zip(*(some[name].to_pylist() for name in ("shard", "length", "spare")))
+                for row, (shard, length, spare) in enumerate(arrivals):
+                    packer, skipped = packers[shard], 0
+                    places = packer.pour(length, least_gap) if spare else [(length, *packer.place(length))]
+                    for size, sequence, offset in places:
+                        parts.append((row, skipped, size, sequence * shards + shard, offset))
+                        skipped += size
+                yield _placed(some.drop_columns(["shard", "spare"]), np.array(parts, np.int64))
 
     def packed(rows: DataFrame) -> DataFrame:
-        draw = F.xxhash64("doc_id", "start", "length")
-        dealt = rows.drop(*_PLACE).withColumn("shard", F.pmod(draw, F.lit(shards)).cast("int"))
-        arriving = dealt.repartitionById(shards, "shard").sortWithinPartitions(draw, "doc_id", "start")
+        draw, spare = F.xxhash64("doc_id", "start", "length"), is_spare(window) if least_gap else F.lit(False)
+        dealt = rows.drop(*_PLACE).withColumns({"shard": F.pmod(draw, F.lit(shards)).cast("int"), "spare": spare})
+        arriving = dealt.repartitionById(shards, "shard").sortWithinPartitions("spare", draw, "doc_id", "start")
         return arriving.mapInArrow(place, rows.schema)
 
     unplaced = pieces.drop(*_PLACE).withColumns(dict.fromkeys(_PLACE, F.lit(None).cast("long")))
-    return shielding(unplaced, packed, shown=("doc_id", "start", "length", *_PLACE))
+    return shielding(unplaced, packed, shown=("doc_id", "start", "length", "ids", *_PLACE))
+
+
+def is_spare(window: int) -> Column:
+    """Whether ``pack`` may cut a piece further: one in four whole windows, chosen by a hash."""
+    return F.col("length").eqNullSafe(window) & (F.pmod(F.xxhash64("start", "doc_id"), F.lit(4)) == 0)
 
 
 def shards_for(documents: int, per_shard: int = 20_000) -> int:
@@ -110,13 +125,16 @@ class SumOfSquares:
         # How the sum changes when a sequence leaves or reaches each level. Empty and full ones do not count.
         self._leaving, self._reaching = np.full(window + 1, _UNAVAILABLE), np.ones(window + 1, np.int64)
         self._leaving[0] = self._reaching[window] = 0
+        self._room = np.zeros(window + 1, np.int64)
 
-    def place(self, length: int) -> tuple[int, int]:
+    def place(self, length: int, may_open: bool = True) -> tuple[int, int]:
         """The sequence that takes a piece and the piece's offset there. Ties go to the fuller sequence."""
         if not length or not 0 < length <= self._window:
             raise ValueError(f"a piece of length {length} does not fit a window of {self._window}")
         highest = self._window - length
         change = self._leaving[: highest + 1] + self._reaching[length:]
+        if not may_open:
+            change[0] = _UNAVAILABLE
         level = highest - int(change[::-1].argmin())
         if level:
             sequence = self._at_level[level].pop()
@@ -128,11 +146,40 @@ class SumOfSquares:
             self._recount(level + length)
         return sequence, level
 
+    def pour(self, length: int, least_gap: int) -> list[tuple[int, int, int]]:
+        """Cut a piece to complete open sequences, and return the length, sequence and offset of each part.
+
+        A part has the size that completes a sequence of the commonest level, which lowers the sum most. The
+        piece stays whole unless the gaps of ``least_gap`` or more can take all of it and so save a sequence.
+        """
+        levels, parts = slice(1, self._window - least_gap + 1), []
+        if self._room[levels].sum() < length:
+            return [(length, *self.place(length))]
+        while length:
+            size = min(length, self._window - levels.start - int(self._leaving[levels].argmin()))
+            parts.append((size, *self.place(size, may_open=False)))
+            length -= size
+        return parts
+
     def _recount(self, level: int) -> None:
         count = len(self._at_level[level])
+        self._room[level] = count * (self._window - level)
         self._leaving[level], self._reaching[level] = 1 - 2 * count if count else _UNAVAILABLE, 1 + 2 * count
 
 
+def _placed(pieces: pa.RecordBatch, parts: np.ndarray) -> pa.RecordBatch:
+    """One row per part, given as its piece's row, the ids of that piece before it, its length and its place."""
+    rows, skipped, lengths, sequences, offsets = parts.T
+    if len(parts) > len(pieces):
+        pieces = pieces.take(rows)
+        cut = {"start": pieces["start"].to_numpy() + skipped, "length": lengths}
+        if "ids" in pieces.column_names:
+            spans = zip(pieces["ids"].to_pylist(), 4 * skipped, 4 * (skipped + lengths))
+            cut["ids"] = [ids and ids[start:end] for ids, start, end in spans]
+        pieces = pa.record_batch([cut.get(name, pieces[name]) for name in pieces.column_names], pieces.schema)
+    return pieces.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
+
+
 def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, window: int, end_id: int) -> pa.RecordBatch:
     totals = encoded.value_lengths().to_numpy().astype(np.int64) + 1
     ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(totals - 1), end_id).astype("<u4")
