@@ -22,7 +22,7 @@ from touchline.operators.lineage import materialize
 TOXIC_FROM = 0.3
 NEAR_DUPLICATES = jaccard.Similarity(words=5, threshold=0.8)
 REPEAT_BYTES = 100
-WINDOW, END_ID = 2048, 1
+WINDOW, END_ID, LEAST_GAP = 2048, 1, 32
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return every piece of every document with its token ids and its place. An empty text is just the end id."""
     pieces = packing.cut_pieces(docs, TokenizerFile(tokenizer_file("byte_bpe_50k.json")), WINDOW, END_ID)
-    return packing.pack(pieces, WINDOW, packing.shards_for(docs.count())).selectExpr(
+    return packing.pack(pieces, WINDOW, packing.shards_for(docs.count()), LEAST_GAP).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
     )
 
