@@ -13,6 +13,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents
 from touchline.llm import jobs
 from touchline.llm.feistel import Feistel
 from touchline.llm.inputs import KEY_SETTING, pseudonym_key
+from touchline.llm.personal_formats import CAUTIOUS_FORMATS
 from touchline.llm.pseudonyms import key_of_corpus, pseudonymise, rewrite_text
 
 KEY = b"a key for tests only"
@@ -87,6 +88,24 @@ def test_what_fails_validation_stays(text):
     assert rewrite_text(text, KEY) == (text, [])
 
 
+@pytest.mark.parametrize("digits", ["4111111111111112", "0000000000000000", "9807000011112222"])
+def test_card_like_numbers_can_be_hidden_without_becoming_cards(digits):
+    spellings = [separator.join(re.findall("....", digits)) for separator in ("", " ", "-")]
+    hidden = [rewrite_text(spelling, KEY, CAUTIOUS_FORMATS) for spelling in spellings]
+    for spelling, (rewritten, spans) in zip(spellings, hidden):
+        assert rewritten != spelling and spans == [("account", 0, len(spelling))]
+        assert rewrite_text(rewritten, KEY, CAUTIOUS_FORMATS, step=-1) == (spelling, spans)
+    assert len({re.sub(r"\D", "", rewritten) for rewritten, _ in hidden}) == 1
+
+
+@pytest.mark.parametrize(
+    "text",
+    [*VALUES, "1998 2002 2006 2010", "0.9807000011112222", "9807000011112222.5", "9" * 17, "ab9807000011112222c3"],
+)
+def test_caution_changes_nothing_for_other_values(text):
+    assert rewrite_text(text, KEY, CAUTIOUS_FORMATS) == rewrite_text(text, KEY)
+
+
 def test_tables_make_the_round_trip(spark):
     texts = [*ODD_TEXTS, " ".join(VALUES), "1" * 100_000, "@" * 20_000, "word " * 100_000 + "4111111111111111"]
     hidden = pseudonymise(documents(spark, texts), KEY)
@@ -112,7 +131,5 @@ def test_the_job_hides_all_personal_data_and_nothing_else(spark, medium_dir):
     rows = by_id(jobs.pseudonymise_documents(spark, medium_dir))
     assert sum(row.n_replaced for row in rows) > 20
     for before, after in zip(table, rows, strict=True):
-        for value in personal.findall(before["text"]):
-            is_no_card = value.isdigit() and not (value[0] in "23456" and passes_luhn(value))
-            assert (value in after.text) == is_no_card
+        assert not any(value in after.text for value in personal.findall(before["text"]))
         assert personal.sub("", before["text"]) == personal.sub("", after.text)

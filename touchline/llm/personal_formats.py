@@ -88,6 +88,11 @@ def _passes_luhn(value: str, chosen: list[int]) -> bool:
     return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
 
 
+def _is_other_account(value: str, chosen: list[int]) -> bool:
+    is_card = value[0] in "23456" and _passes_luhn(value, chosen)
+    return not is_card and not all("1000" <= group < "2100" for group in re.findall("[0-9]{4}", value))
+
+
 def _passes_mod_97(value: str, chosen: list[int]) -> bool:
     symbols = (value[4:] + value[:4]).replace(" ", "")
     return 15 <= len(symbols) <= 34 and int("".join(str(int(symbol, 36)) for symbol in symbols)) % 97 == 1
@@ -134,3 +139,16 @@ FORMATS = (
     ),
     Format("phone", _START + r"\+[2-9] ?[0-9](?P<private>(?:[ ()-]{0,2}[0-9]){6,13})(?![0-9])", _symbols),
 )
+
+# Sixteen digits that are neither a valid card nor four years: a mistyped card, or a customer or account number.
+# They are permuted among themselves, so none turns into a valid card or takes a card's pseudonym.
+CAUTIOUS_FORMATS = (
+    *FORMATS,
+    Format("account", _START + r"(?P<private>[0-9]{16})(?![A-Za-z]*[0-9])" + _END, _symbols, _is_other_account),
+    Format(
+        "account",
+        _START + r"(?<![0-9] )(?P<private>[0-9]{4}(?:[ -][0-9]{4}){3})(?! [0-9])" + _END,
+        _symbols,
+        _is_other_account,
+    ),
+)
