@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from touchline.llm import jaccard, packing, pseudonyms, repeats, toxicity
 from touchline.llm.documents import shielding
 from touchline.llm.inputs import HELD_OUT, pseudonym_key, read_table, tokenizer_file
+from touchline.llm.personal_formats import CAUTIOUS_FORMATS
 from touchline.llm.token_ids import TokenizerFile
 from touchline.operators.lineage import materialize
 
@@ -51,8 +52,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms of the same format. Every row stays, and null texts stay null."""
-    key = pseudonym_key(docs)
-    return shielding(docs, lambda rows: _recounted(pseudonyms.pseudonymise(rows, key), F.size("replaced") > 0))
+    key, changed = pseudonym_key(docs), F.size("replaced") > 0
+    return shielding(docs, lambda rows: _recounted(pseudonyms.pseudonymise(rows, key, CAUTIOUS_FORMATS), changed))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
