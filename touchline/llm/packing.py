@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from touchline.llm import batches
 from touchline.llm.documents import shielding, text_of
 from touchline.llm.token_ids import TokenizerFile
+from touchline.llm.word_memory import per_worker
 
 _PLACE = ("sequence_id", "offset")
 _UNAVAILABLE = 1 << 40
@@ -36,12 +37,11 @@ def cut_pieces(
     integers; other columns are left out. A null or empty text is one piece that holds only the end id.
     Repeated rows and rows without an id are cut like any other.
     """
-    # A worker keeps a broadcast value between tasks, so it loads the tokenizer once instead of once per task.
-    per_worker = docs.sparkSession.sparkContext.broadcast({})
+    resident = per_worker(docs.sparkSession, tokenizer)
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.text_portions(rows, 10 * batches.MEGABYTE):
-            encoded = per_worker.value.setdefault("tokenizer", tokenizer).encode(batch["text"])
+        for batch in batches.text_portions(rows, 6 * batches.MEGABYTE):
+            encoded = resident().encode(batch["text"])
             batches.release_memory()
             for part in batches.portions(encoded.value_lengths().to_numpy(), batches.MEGABYTE // 4):
                 yield _pieces(batch["doc_id"][part], encoded[part], window, end_id)

@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, computed once for each distinct word of a batch."""
+"""Token ids from a ``tokenizers`` file, computed once for each distinct word that was not seen lately."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from touchline.llm import batches
+from touchline.llm.word_memory import WordMemory
 
 # First bytes of the UTF-8 characters that cannot be white space.
 _SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -25,7 +26,7 @@ class TokenizerFile:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._loaded = None
+        self._loaded, self._memory = None, WordMemory()
         self._token_bytes = None
         if _is_plain_byte_level(settings := json.loads(self._definition)):
             sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
@@ -41,9 +42,12 @@ class TokenizerFile:
         codes, segments = batches.factorize(batches.cut_bytes(data, cuts))
         is_word = np.zeros(len(segments), bool)
         is_word[codes] = spaced
+        encoded = self._memory.results(segments, lambda new: self._encode_segments(segments.take(new), is_word[new]))
+        return batches.join_lists(encoded.take(codes), np.searchsorted(cuts, offsets))
+
+    def _encode_segments(self, segments: pa.Array, is_word: np.ndarray) -> pa.ListArray:
         encoded = [self._encode_each(segments.filter(~is_word)), self._encode_words(segments.filter(is_word))]
-        places = np.argsort(np.argsort(is_word, kind="stable")).astype(np.int32)
-        return batches.join_lists(pa.concat_arrays(encoded).take(places[codes]), np.searchsorted(cuts, offsets))
+        return pa.concat_arrays(encoded).take(np.argsort(np.argsort(is_word, kind="stable")))
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         if self._loaded is None:
