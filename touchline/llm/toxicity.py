@@ -2,7 +2,7 @@
 
 The kernel of two sentences is the sum of ``SubsequenceKernel`` over their pairs of words. It is approximated
 on a few hundred landmarks (Williams and Seeger, "Using the Nyström method to speed up kernel machines", 2001),
-so a sentence's margin is a sum over its words, and each distinct word of a batch is compared once.
+so a sentence's margin is a sum over its words, and a word that was seen lately is not compared again.
 
 The machine is trained on sentences. Where a label covers a longer text, all sentences of a clean one are
 clean and at least one of a toxic one is toxic; which ones is estimated in turns with the machine (Andrews,
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from touchline.llm.linear_models import Examples, fit_linear, logistic, sigmoid,
 from touchline.llm.sentences import Sentences, split_sentences
 from touchline.llm.shingles import shingle_sets
 from touchline.llm.string_kernel import Landmarks, SubsequenceKernel
+from touchline.llm.word_memory import WordMemory, per_worker
 from touchline.operators.latest import latest_row
 from touchline.operators.lineage import cached, materialize, materialize_measured
 
@@ -67,10 +68,15 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
     calibration: np.ndarray
+    _memory: WordMemory = field(default_factory=WordMemory, init=False, repr=False, compare=False)
 
     def margins(self, sentences: Sentences) -> np.ndarray:
         """The machine's decision value for each sentence."""
-        by_word = self.landmarks.similarities(sentences.vocabulary, self.weights)
+
+        def weigh(new: np.ndarray) -> pa.Array:
+            return pa.array(self.landmarks.similarities(sentences.vocabulary.take(new), self.weights))
+
+        by_word = self._memory.results(sentences.vocabulary, weigh).to_numpy()
         return self.intercept + np.add.reduceat(by_word[sentences.codes], sentences.offsets[:-1])
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
@@ -118,9 +124,10 @@ def fit_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "score") -> DataFrame:
     """Add the chance, from 0 to 1, that the whole text is toxic. A null or empty text scores like a harmless one."""
+    resident = per_worker(docs.sparkSession, model)
 
     def scored(texts: pa.Array) -> dict:
-        return {output: sigmoid(model.evidence(texts) @ model.calibration[:-1] + model.calibration[-1]).round(9)}
+        return {output: sigmoid(resident().evidence(texts) @ model.calibration[:-1] + model.calibration[-1]).round(9)}
 
     return annotate(docs, scored, f"`{output}` double", text, portion=_PORTION)
 
