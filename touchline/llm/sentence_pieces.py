@@ -4,7 +4,7 @@ A text starts as its characters. An agenda holds every adjacent pair whose conca
 pair with the highest score, the leftmost on ties, is merged, and its two new neighbours join the agenda.
 
 No merge can cross two bytes that stand side by side in no piece. Texts are cut at such places into
-segments, mostly words, and each distinct segment of a batch is merged once. Nothing is shuffled.
+segments, mostly words, and one that was seen lately is not merged again. Nothing is shuffled.
 
 Texts of any length are read whole, repeated rows get equal results, and an empty table gives an empty one.
 Other columns are kept, null or not, unless a result has their name and replaces them.
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from touchline.llm import batches
 from touchline.llm.documents import annotate
 from touchline.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
+from touchline.llm.word_memory import WordMemory, per_worker
 
 # Segments up to this length are merged side by side; a longer one gets a heap of its own.
 _SHORT_SEGMENT = 48
@@ -51,14 +52,14 @@ def encode(
     before, after = [model.begin_id] * add_begin, [model.end_id] * add_end
     if any(added >= len(model.pieces) for added in before + after):
         raise ValueError("the model has no such begin or end id")
-    encoder = Encoder(model)
+    encoder = per_worker(docs.sparkSession, Encoder(model))
     decoder, library = Decoder(model), sentencepiece.SentencePieceProcessor(model_proto=model.serialized)
 
     def encoded(texts: pa.Array) -> dict:
-        return {"ids": encoder.encode(texts, before, after)}
+        return {"ids": encoder().encode(texts, before, after)}
 
     def checked(texts: pa.Array) -> dict:
-        ids, matches = encoder.encode(texts, before, after), []
+        ids, matches = encoder().encode(texts, before, after), []
         for part in batches.portions(ids.value_lengths().to_numpy(), 100_000):
             expected = library.encode(texts[part].to_pylist(), add_bos=add_begin, add_eos=add_end, num_threads=1)
             theirs = zip(pa.array(expected, ids.type), library.decode(expected, num_threads=1))
@@ -67,7 +68,7 @@ def encode(
         return {"ids": ids, "matches_library": matches}
 
     schema = "ids array<int>, matches_library boolean" if check else "ids array<int>"
-    return annotate(docs, checked if check else encoded, schema, text, portion=4 * batches.MEGABYTE)
+    return annotate(docs, checked if check else encoded, schema, text, portion=3 * batches.MEGABYTE)
 
 
 def decode(rows: DataFrame, model: PieceModel, ids: str = "ids") -> DataFrame:
@@ -105,6 +106,7 @@ class Encoder:
         self._can_cut[:, 0x80:0xC0] = False
         for pair in {pair for piece in map(str.encode, ids) for pair in zip(piece, piece[1:])}:
             self._can_cut[pair] = False
+        self._memory = WordMemory()
 
     def encode(self, texts: pa.Array, before: list[int], after: list[int]) -> pa.ListArray:
         """The ids of each text, between the ids ``before`` and ``after``."""
@@ -118,7 +120,8 @@ class Encoder:
         cuts = np.flatnonzero(cuts)
         codes, segments = batches.factorize(batches.cut_bytes(data, cuts))
 
-        table = pa.concat_arrays([pa.array([before, after], pa.list_(pa.int32())), self._encode_segments(segments)])
+        merged = self._memory.results(segments, lambda new: self._encode_segments(segments.take(new)))
+        table = pa.concat_arrays([pa.array([before, after], pa.list_(pa.int32())), merged])
         firsts = np.searchsorted(cuts, offsets)
         framed = np.insert(codes + 2, np.repeat(firsts, 2)[1:-1], np.tile([0, 1], len(texts)))
         return batches.join_lists(table.take(framed), firsts + 2 * np.arange(len(firsts)))
