@@ -123,6 +123,14 @@ def test_mart_scans_once_and_thins_hot_matches_before_the_shuffle(spark, small_d
     assert re.search(r"WindowGroupLimit .*Partial", plan(mart))
 
 
+def test_the_mart_scans_the_published_view_once(spark, warehouse, awkward_dir):
+    ingest.import_raw(warehouse, Dataset(spark, awkward_dir).raw_tables())
+    transform.publish_staging(warehouse)
+    mart = standings.fact_standings(warehouse.read("stg_matches"))
+    assert plan(mart).count("FileScan") == 1
+    assert_as_stated(mart, awkward_dir, "fact_standings")
+
+
 def test_key_checks_read_only_the_key_columns_of_squads(spark, small_dir):
     keys = staging.SQUADS.apply(Dataset(spark, small_dir).read("raw_players")).select(staging.SQUADS.key)
     assert "display_name" not in plan(keys)

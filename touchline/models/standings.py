@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions import scoring
-from touchline.functions.columns import named
+from touchline.functions.columns import listed, named
 from touchline.operators.ranking import ASC, DESC, sort_columns, with_overall_place
 
 PUBLISHED_ORDER = {"season_id": ASC, "total_points": DESC, "goal_difference": DESC, "goal_scored": DESC}
@@ -68,34 +68,54 @@ def match_points(stg_matches: DataFrame) -> DataFrame:
     )
 
 
-def venue_records(points: DataFrame, venue: str) -> DataFrame:
-    """The record at ``home`` or ``away`` per season, team and spelling of its name, from ``match_points``.
+def team_records(points: DataFrame) -> DataFrame:
+    """The record per season, team, spelling of its name and ``venue``, from ``match_points``.
 
+    One aggregate takes both sides of every match, so the matches are read once whatever they come from.
     Staging leaves each match id once per season, so counting ids needs no distinct aggregate.
     """
-    scored, conceded = f"sum({venue}_score_final)", f"sum({_OPPONENT[venue]}_score_final)"
-    team = named(team_id=f"{venue}_team_id", team_name=f"{venue}_team")
-    return points.groupBy("season_id", *team).agg(
+    views = listed(
+        f"'{own}', {own}_team_id, {own}_team, {own}_team_status, {own}_team_points, {own}_score_final, "
+        f"{other}_score_final"
+        for own, other in _OPPONENT.items()
+    )
+    sides = points.selectExpr("*", f"stack(2, {views}) AS (venue, team_id, team_name, result, gain, scored, conceded)")
+    return sides.groupBy("season_id", "team_id", "team_name", "venue").agg(
         *named(
             games="count(match_id)",
-            won=f"count_if({venue}_team_status = 'W')",
-            drawn=f"count_if({venue}_team_status = 'D')",
-            lost=f"count_if({venue}_team_status = 'L')",
-            points=f"sum({venue}_team_points)",
-            goals_for=scored,
-            goals_against=conceded,
-            goal_difference=f"{scored} - {conceded}",
+            won="count_if(result = 'W')",
+            drawn="count_if(result = 'D')",
+            lost="count_if(result = 'L')",
+            points="sum(gain)",
+            goals_for="sum(scored)",
+            goals_against="sum(conceded)",
+            goal_difference="sum(scored) - sum(conceded)",
             loaded_at="max(loaded_at)",
         )
     )
 
 
+def venue_records(points: DataFrame, venue: str) -> DataFrame:
+    """The ``team_records`` at ``home`` or ``away``."""
+    return team_records(points).where(F.col("venue") == venue).drop("venue")
+
+
+def paired_records(records: DataFrame) -> DataFrame:
+    """The full outer join of ``home`` and ``away`` records on season and team, as two struct columns.
+
+    A join would compute the records once for each side. Grouping them gathers one record per spelling of a team,
+    no more than its pairs in the result. A record with a null key joins nothing, and so is a group by itself.
+    """
+    record = f"struct({listed(records.drop('venue').columns)})"
+    unmatched = F.expr("IF(season_id IS NULL OR team_id IS NULL, struct(team_name, venue), NULL)")
+    spellings = {venue: f"collect_list(IF(venue = '{venue}', {record}, NULL))" for venue in _OPPONENT}
+    teams = records.groupBy("season_id", "team_id", unmatched).agg(*named(**spellings))
+    return teams.selectExpr("explode_outer(home) AS home", "away").selectExpr("home", "explode_outer(away) AS away")
+
+
 def fact_standings(stg_matches: DataFrame) -> DataFrame:
-    """The mart, in no order. Both venues read the same shuffle of the match history."""
-    points = match_points(stg_matches)
-    home, away = (venue_records(points, venue).alias(venue) for venue in _OPPONENT)
-    paired = home.join(away, F.expr("home.season_id = away.season_id AND home.team_id = away.team_id"), "full")
-    return paired.selectExpr(
+    """The mart, in no order, from a single pass over the staged matches."""
+    return paired_records(team_records(match_points(stg_matches))).selectExpr(
         "home.season_id",
         "home.team_id",
         "home.team_name",
