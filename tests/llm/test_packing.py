@@ -66,25 +66,32 @@ def test_a_piece_that_cannot_fit_is_refused(length):
 
 @QUICK
 @given(st.lists(st.integers(1, 12), max_size=80), st.integers(1, 12))
-def test_a_spare_piece_is_cut_only_to_close_sequences(lengths, least_gap):
+def test_a_poured_piece_is_cut_only_to_close_sequences(lengths, least_gap):
     packer, fills = packing.SumOfSquares(12), Counter()
     for length in lengths:
         fills[packer.place(length)[0]] += length
-    room = sum(12 - fill for fill in fills.values() if 12 - fill >= least_gap)
-    parts = packer.pour(12, least_gap)
-    assert sum(size for size, _, _ in parts) == 12
-    assert all((sequence in fills) == (room >= 12) for _, sequence, _ in parts)
-    assert all(size >= least_gap and offset + size == 12 for size, _, offset in parts[:-1])
+    assert packer.room(least_gap) == sum(12 - fill for fill in fills.values() if 12 - fill >= least_gap)
+    if length := min(12, packer.room(least_gap)):
+        parts = packer.pour(length, least_gap)
+        assert sum(size for size, _, _ in parts) == length and all(sequence in fills for _, sequence, _ in parts)
+        assert all(size >= least_gap and offset + size == 12 for size, _, offset in parts[:-1])
+        assert (len(parts) == 1) == (min(fills.values()) + length <= 12)
 
 
-def test_closing_gaps_saves_sequences_and_leaves_short_documents_whole(spark):
-    lengths = [40] * 50 + [64] * 200
+@pytest.mark.parametrize("shortest, longest, whole", [(1025, 1400, 0.5), (600, 2047, 0.75), (1, 2048, 0.9)])
+def test_any_mix_of_lengths_pads_under_one_percent(spark, shortest, longest, whole):
+    lengths = random.Random(1).choices(range(shortest, longest + 1), k=6000)
     rows = [(number, 0, length) for number, length in enumerate(lengths)]
-    pieces = spark.createDataFrame(rows, "doc_id long, start int, length int")
-    plain, closed = (packing.pack(pieces, 64, 1, least_gap).collect() for least_gap in (None, 8))
-    assert len({piece.sequence_id for piece in plain}) == 250
-    assert len({piece.sequence_id for piece in closed}) == -(-sum(lengths) // 64)
-    assert [piece.length for piece in closed if piece.doc_id < 50] == [40] * 50
+    parts = packing.pack(spark.createDataFrame(rows, "doc_id long, start int, length int"), 2048, 2, 32).collect()
+    assert sum(part.length for part in parts) == sum(lengths) > 0.99 * 2048 * len({part.sequence_id for part in parts})
+    assert sum(part.length == lengths[part.doc_id] for part in parts) > whole * len(lengths)
+
+
+def test_sequences_are_padded_except_at_a_power_of_two(spark):
+    rows = [(length, length, 0, length, bytes(4 * length)) for length in (1, 3, 16, 17, 64)]
+    packed = spark.createDataFrame(rows, "doc_id long, sequence_id long, offset long, length long, ids binary")
+    assert [len(row.ids) // 4 for row in sorted(packing.assemble(packed, 64).collect())] == [1, 64, 16, 64, 64]
+    assert packing.assemble(packed.limit(0), 64).collect() == []
 
 
 @pytest.mark.parametrize("least_gap", [None, 2])
@@ -106,7 +113,8 @@ def test_sequences_hold_every_id_once_whatever_the_partitioning(spark, tokenizer
         rebuilt[piece.doc_id] += np.frombuffer(sequence.ids, "<u4")[piece.offset :][: piece.length].tolist()
     assert list(rebuilt.values()) == [[*ids_of(text), 1] for text in texts]
     for sequence in sequences.values():
-        assert np.frombuffer(sequence.ids, "<u4")[sequence.n_tokens :].tolist() == [70_000] * (64 - sequence.n_tokens)
+        padding = 0 if sequence.n_tokens.bit_count() == 1 else 64 - sequence.n_tokens
+        assert np.frombuffer(sequence.ids, "<u4")[sequence.n_tokens :].tolist() == [70_000] * padding
 
 
 def test_the_job_is_gapless_and_pads_little(spark, medium_dir, ids_of):

@@ -10,12 +10,12 @@ not, and replaces those named like its results.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import batches
@@ -26,6 +26,7 @@ from touchline.llm.word_memory import per_worker
 _PLACE = ("sequence_id", "offset")
 _UNAVAILABLE = 1 << 40
 _PIECES_AT_ONCE = 1024
+_WINDOWS_AHEAD = 512
 
 
 def cut_pieces(
@@ -57,42 +58,38 @@ def pack(pieces: DataFrame, window: int, shards: int, least_gap: int | None = No
     result does not depend on how the input is partitioned, and a task holds only its open sequences.
     A length outside 1 to ``window`` is an error.
 
-    The rule keeps sequences open at many levels, which is padding when a shard ends. With ``least_gap``, the
-    pieces that ``is_spare`` marks arrive last and are cut to close the gaps of at least so many tokens. Each part
-    is a row with its own ``start``, ``length`` and ``ids``. A document shorter than a window is never cut.
+    The rule keeps sequences open at many levels, which is padding when a shard ends. With ``least_gap``, a piece
+    opens no sequence once the gaps of at least so many tokens can take all that is still to come, looking 512
+    windows ahead. It goes into those gaps instead, in parts if none takes it whole. Whatever the mix of lengths,
+    such gaps add up to less than one window in the end. Each part is a row with its own ``start``, ``length`` and
+    ``ids``.
     """
     if least_gap is not None and not 0 < least_gap <= window:
         raise ValueError(f"least_gap must be from 1 to {window}, not {least_gap}")
 
     def place(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packers = defaultdict(lambda: SumOfSquares(window))
-        for batch in rows:
-            for first in range(0, len(batch), _PIECES_AT_ONCE):
-                some, parts = batch.slice(first, _PIECES_AT_ONCE), []
-                arrivals = zip(*(some[name].to_pylist() for name in ("shard", "length", "spare")))
-                for row, (shard, length, spare) in enumerate(arrivals):
-                    packer, skipped = packers[shard], 0
-                    places = packer.pour(length, least_gap) if spare else [(length, *packer.place(length))]
-                    for size, sequence, offset in places:
-                        parts.append((row, skipped, size, sequence * shards + shard, offset))
-                        skipped += size
-                yield _placed(some.drop_columns(["shard", "spare"]), np.array(parts, np.int64))
+        packer, horizon = SumOfSquares(window), _WINDOWS_AHEAD * window
+        for some, ahead in _looking_ahead(rows, horizon):
+            parts = []
+            for row, (shard, length) in enumerate(zip(some["shard"].to_pylist(), some["length"].to_pylist())):
+                closing = least_gap and packer.room(least_gap) >= min(ahead, horizon)
+                places, skipped = packer.pour(length, least_gap) if closing else [(length, *packer.place(length))], 0
+                for size, sequence, offset in places:
+                    parts.append((row, skipped, size, sequence * shards + shard, offset))
+                    skipped += size
+                ahead -= length
+            yield _placed(some.drop_columns("shard"), np.array(parts, np.int64))
 
     def packed(rows: DataFrame) -> DataFrame:
-        draw, spare = F.xxhash64("doc_id", "start", "length"), is_spare(window) if least_gap else F.lit(False)
-        dealt = rows.drop(*_PLACE).withColumns({"shard": F.pmod(draw, F.lit(shards)).cast("int"), "spare": spare})
-        arriving = dealt.repartitionById(shards, "shard").sortWithinPartitions("spare", draw, "doc_id", "start")
+        draw = F.xxhash64("doc_id", "start", "length")
+        dealt = rows.drop(*_PLACE).withColumn("shard", F.pmod(draw, F.lit(shards)).cast("int"))
+        arriving = dealt.repartitionById(shards, "shard").sortWithinPartitions(draw, "doc_id", "start")
         return arriving.mapInArrow(place, rows.schema)
 
     unplaced = pieces.drop(*_PLACE).withColumns(dict.fromkeys(_PLACE, F.lit(None).cast("long")))
     return shielding(unplaced, packed, shown=("doc_id", "start", "length", "ids", *_PLACE))
 
 
-def is_spare(window: int) -> Column:
-    """Whether ``pack`` may cut a piece further: one in four whole windows, chosen by a hash."""
-    return F.col("length").eqNullSafe(window) & (F.pmod(F.xxhash64("start", "doc_id"), F.lit(4)) == 0)
-
-
 def shards_for(documents: int, per_shard: int = 20_000) -> int:
     """How many shards keep tasks small while the unfinished sequences of each stay a negligible share."""
     return max(1, math.ceil(documents / per_shard))
@@ -101,15 +98,17 @@ def shards_for(documents: int, per_shard: int = 20_000) -> int:
 def assemble(packed: DataFrame, window: int, pad_id: int = 0) -> DataFrame:
     """One row per sequence: its padded ``ids``, ``n_tokens``, and its pieces' ``doc_ids`` and ``offsets``.
 
-    A sequence holds at most ``window`` ids, which bounds what is gathered for it.
+    A sequence is padded to ``window`` unless its length is a power of two, a shape that accelerators take as it is.
+    It holds at most ``window`` ids, which bounds what is gathered for it. No pieces give no sequences.
     """
     gathered = packed.groupBy("sequence_id").agg(
         F.expr("array_sort(collect_list(struct(offset, doc_id, ids))) AS pieces"), F.expr("sum(length) AS n_tokens")
     )
     joined = "aggregate(pieces.ids, X'', (before, ids) -> concat(before, ids))"
+    padded = f"IF(bit_count(n_tokens) = 1, int(n_tokens), {window})"
     return gathered.selectExpr(
         "sequence_id",
-        f"rpad({joined}, {4 * window}, X'{pad_id.to_bytes(4, 'little').hex()}') AS ids",
+        f"rpad({joined}, 4 * {padded}, X'{pad_id.to_bytes(4, 'little').hex()}') AS ids",
         "n_tokens",
         "pieces.doc_id AS doc_ids",
         "pieces.offset AS offsets",
@@ -129,9 +128,7 @@ class SumOfSquares:
 
     def place(self, length: int, may_open: bool = True) -> tuple[int, int]:
         """The sequence that takes a piece and the piece's offset there. Ties go to the fuller sequence."""
-        if not length or not 0 < length <= self._window:
-            raise ValueError(f"a piece of length {length} does not fit a window of {self._window}")
-        highest = self._window - length
+        highest = self._highest_level(length)
         change = self._leaving[: highest + 1] + self._reaching[length:]
         if not may_open:
             change[0] = _UNAVAILABLE
@@ -146,20 +143,27 @@ class SumOfSquares:
             self._recount(level + length)
         return sequence, level
 
+    def room(self, least_gap: int) -> int:
+        """How many tokens the gaps of ``least_gap`` or more can take."""
+        return int(self._room[: self._window - least_gap + 1].sum())
+
     def pour(self, length: int, least_gap: int) -> list[tuple[int, int, int]]:
-        """Cut a piece to complete open sequences, and return the length, sequence and offset of each part.
+        """Put a piece into the ``room`` that there is, and return the length, sequence and offset of each part.
 
-        A part has the size that completes a sequence of the commonest level, which lowers the sum most. The
-        piece stays whole unless the gaps of ``least_gap`` or more can take all of it and so save a sequence.
+        While no open sequence takes the rest whole, a part is cut to complete one of the commonest level, which
+        lowers the sum most.
         """
-        levels, parts = slice(1, self._window - least_gap + 1), []
-        if self._room[levels].sum() < length:
-            return [(length, *self.place(length))]
-        while length:
-            size = min(length, self._window - levels.start - int(self._leaving[levels].argmin()))
+        parts = []
+        while not self._room[: self._highest_level(length) + 1].any():
+            size = self._window - 1 - int(self._leaving[1 : self._window - least_gap + 1].argmin())
             parts.append((size, *self.place(size, may_open=False)))
             length -= size
-        return parts
+        return [*parts, (length, *self.place(length, may_open=False))]
+
+    def _highest_level(self, length: int) -> int:
+        if not length or not 0 < length <= self._window:
+            raise ValueError(f"a piece of length {length} does not fit a window of {self._window}")
+        return self._window - length
 
     def _recount(self, level: int) -> None:
         count = len(self._at_level[level])
@@ -167,6 +171,22 @@ class SumOfSquares:
         self._leaving[level], self._reaching[level] = 1 - 2 * count if count else _UNAVAILABLE, 1 + 2 * count
 
 
+def _looking_ahead(rows: Iterator[pa.RecordBatch], horizon: int) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """A few pieces at a time, with the tokens from their first on: all that are left, or ``horizon`` past them."""
+    waiting, ahead = deque(), 0
+    for batch in rows:
+        for first in range(0, len(batch), _PIECES_AT_ONCE):
+            some = batch.slice(first, _PIECES_AT_ONCE)
+            waiting.append((some, some["length"].sum(min_count=0).as_py()))
+            ahead += waiting[-1][1]
+            while ahead - waiting[0][1] >= horizon:
+                yield waiting[0][0], ahead
+                ahead -= waiting.popleft()[1]
+    for some, tokens in waiting:
+        yield some, ahead
+        ahead -= tokens
+
+
 def _placed(pieces: pa.RecordBatch, parts: np.ndarray) -> pa.RecordBatch:
     """One row per part, given as its piece's row, the ids of that piece before it, its length and its place."""
     rows, skipped, lengths, sequences, offsets = parts.T
