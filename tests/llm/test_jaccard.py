@@ -104,16 +104,38 @@ def test_groups_stay_exact_when_large_families_are_settled_early(spark, texts):
     assert by_id(joined.drop("text")) == [row[:3] for row in brute_force(texts, 3, 85)]
 
 
-@pytest.mark.parametrize("count_links", [False, True])
-def test_a_hot_group_of_near_copies_takes_linear_work_in_small_tiles(spark, monkeypatch, count_links):
-    draw, verify, tiles = random.Random(3), set_tiles._verify, []
-    base = prose(draw, vocabulary(3), 200)
+@pytest.fixture
+def tiles(monkeypatch):
+    """The number of sets in each tile that gets verified."""
+    verify, sizes = set_tiles._verify, []
 
     def counting(placed, threshold):
-        tiles.extend(row["count"] for row in placed.groupBy("low", "high", "low_part", "high_part").count().collect())
+        sizes.extend(row["count"] for row in placed.groupBy("low", "high", "low_part", "high_part").count().collect())
         return verify(placed, threshold)
 
     monkeypatch.setattr(set_tiles, "_verify", counting)
+    return sizes
+
+
+def test_doubling_a_group_near_the_threshold_doubles_the_sets_in_tiles(spark, tiles):
+    draw, totals = random.Random(4), []
+    template = [f"w{number}" for number in range(200)]
+    for count in (1000, 2000):
+        changed = [draw.sample(range(200), 2) for _ in range(count)]
+        texts = [
+            " ".join(f"{word}-{number}" if at in own else word for at, word in enumerate(template))
+            for number, own in enumerate(changed)
+        ]
+        groups = similar_groups(documents(spark, texts), Similarity(3, 0.9, tile_tokens=30_000))
+        assert groups.select("component_id").distinct().collect() == [(0,)]
+        totals.append(sum(tiles) - sum(totals))
+    assert totals[1] < 2.3 * totals[0]
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_a_hot_group_of_near_copies_takes_linear_work_in_small_tiles(spark, tiles, count_links):
+    draw = random.Random(3)
+    base = prose(draw, vocabulary(3), 200)
     docs = documents(spark, [f"{edited(draw, base, 1)} serial{number}" for number in range(2000)])
     groups = similar_groups(docs, Similarity(tile_tokens=8000), count_links).drop("doc_id", "text", "n_shingles")
     assert groups.distinct().collect() == [(0, 1999) if count_links else (0,)]
@@ -127,8 +149,14 @@ def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
     assert kept == Counter([(None, third), (5, first), (5, second), (7, None), (8, None)])
 
 
+def test_the_greatest_id_is_not_taken_for_a_missing_one(spark):
+    docs = documents(spark, [(2**63 - 1, "one text"), (None, "one text"), (None, "another")])
+    groups = Counter(map(tuple, similar_groups(docs).select("doc_id", "component_id").collect()))
+    assert groups == Counter([(2**63 - 1, 2**63 - 1), (None, 2**63 - 1), (None, None)])
+
+
 def test_the_job_equals_comparing_all_pairs(spark, small_dir):
     table = pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id").to_pydict()
     ids = table["doc_id"]
-    expected = [(ids[own], size, ids[first], links) for own, size, first, links in brute_force(table["text"], 3, 90)]
+    expected = [(ids[own], size, ids[first]) for own, size, first, _ in brute_force(table["text"], 3, 90)]
     assert by_id(jobs.join_similar_documents(spark, small_dir)) == expected

@@ -15,7 +15,7 @@ from touchline.llm.batches import MEGABYTE, text_portions
 
 # The columns that identify a document in the tables that an operator derives.
 KEY = ["id", "variant"]
-NO_ID = 2**63 - 1
+_LAST_ID = 2**63 - 1
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -66,17 +66,19 @@ def annotate(
 class Corpus:
     """Documents with a key, for operators that compare them with each other.
 
-    The key is the integer id, with null after all others, and a ``variant`` that tells different texts
-    under one id apart. Rows that agree in id and text are one document and get the same result. The table
-    is read several times, so it must give the same rows each time.
+    The key is the integer id and a ``variant`` that tells different texts under one id apart. A null id comes after
+    all others: it is the greatest id with a positive variant, which no other has. Rows that agree in id and text
+    are one document and get the same result. The table is read several times, so it must give the same rows each time.
     """
 
     def __init__(self, docs: DataFrame, doc_id: str, text: str):
         self._docs, self._text = docs, text_of(text)
-        self._id = F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))
-        self._unique = docs.groupBy(self._id.alias("id")).count().where("count > 1").isEmpty()
+        given = F.col(doc_id).cast("long")
+        self._id = F.coalesce(given, F.lit(_LAST_ID))
+        self._unique = docs.groupBy(given.alias("id")).count().where("count > 1 OR id IS NULL").isEmpty()
+        digest = F.shiftrightunsigned(F.xxhash64(self._text), 2)
         # A constant takes no room in a shuffle, and unique ids need no more.
-        self._variant = F.lit(0).cast("long") if self._unique else F.xxhash64(self._text)
+        self._variant = F.lit(0).cast("long") if self._unique else F.when(given.isNull(), digest + 1).otherwise(-digest)
 
     def texts(self) -> DataFrame:
         """The key and ``text`` of every document, once."""
@@ -111,10 +113,14 @@ def labelled_ids(labels: DataFrame, doc_id: str, label: str) -> DataFrame:
 
 
 def draw_labelled(labelled: DataFrame, per_label: int, seed: int) -> DataFrame:
-    """At most ``per_label`` rows of each label, chosen by a hash of their ``id``."""
-    order = [F.xxhash64("id", F.lit(seed)), "id"]
-    zeros, ones = (labelled.where(F.col("label") == label).orderBy(*order).limit(per_label) for label in (0, 1))
-    return zeros.union(ones)
+    """At most ``per_label`` rows of each label, chosen by a hash of their ``id``. About twice as many are gathered."""
+    counts, draw = dict(labelled.groupBy("label").count().collect()), F.xxhash64("id", F.lit(seed))
+
+    def drawn(label: int) -> DataFrame:
+        highest = min((2 * per_label + 100) * 2**64 // counts.get(label, 1) - 2**63, 2**63 - 1)
+        return labelled.where((F.col("label") == label) & (draw <= highest)).orderBy(draw, "id").limit(per_label)
+
+    return drawn(0).union(drawn(1))
 
 
 @contextmanager

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
 from touchline.llm import batches
-from touchline.llm.documents import KEY, NO_ID, Corpus, releasing_shuffles
+from touchline.llm.documents import KEY, Corpus, releasing_shuffles
 from touchline.llm.set_tiles import linked_sets
 from touchline.llm.shingles import PrefixScheme, shingle_sets
 from touchline.operators.components import label_components
@@ -73,8 +73,8 @@ def similar_groups(
     """
     corpus = Corpus(docs, doc_id, text)
     groups = _groups(corpus.texts(), similarity, count_links)
-    results = ["size AS n_shingles", f"nullif(leader.id, {NO_ID}) AS component_id", *["n_links"] * count_links]
-    return corpus.attach(groups.selectExpr(*KEY, *results))
+    results = ["size AS n_shingles", "IF(leader.variant > 0, NULL, leader.id) AS component_id"]
+    return corpus.attach(groups.selectExpr(*KEY, *results, *["n_links"] * count_links))
 
 
 def keep_one_per_group(
