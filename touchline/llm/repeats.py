@@ -5,9 +5,10 @@ so equal windows have the same anchor at the same offset, and neighbouring windo
 *passage* is such a run of windows. The anchors divide the suffix array into buckets that sort independently:
 
 1. An anchor that occurs once leaves nothing to sort. This is settled without shuffling any text.
-2. The other passages are reduced to the earliest of each, before their shuffle too, so copies make no hot key.
-3. An anchor that still has very many passages is dealt out by whole windows instead.
-4. Each bucket is sorted deep-shallow, and the earliest of every run of equal windows is an original.
+2. Every other bucket is sorted deep-shallow, copies and all, and the earliest of every run of equal windows is
+   an original.
+3. A bucket too crowded for one task is first reduced to the earliest of each passage, before its shuffle too, so
+   copies make no hot key. If it is still crowded, it is dealt out by whole windows instead.
 
 Every window that is not an original is a repeat. Hashes only route windows; bytes alone decide equality.
 
@@ -29,7 +30,8 @@ from touchline.functions.columns import named
 from touchline.llm import batches
 from touchline.llm.documents import KEY, Corpus, annotate, releasing_shuffles, unused_name
 from touchline.llm.suffix_sort import eight_byte_words, suffix_ranks
-from touchline.operators.lineage import discard, materialize, materialize_measured
+from touchline.operators.lineage import discard, materialize
+from touchline.operators.sequences import split_hot_keys
 
 # A run of windows is stored as one number: its start, then its length in this many bits.
 _RUN_BITS = 17
@@ -67,8 +69,7 @@ def remove_repeats(
     corpus, holder = Corpus(docs, doc_id, text), unused_name(docs)
     with releasing_shuffles(docs.sparkSession):
         lone = materialize(_lone_runs(corpus.texts(), length))
-        others = _other_passages(corpus.texts().join(lone, KEY, "left"), length)
-        passages = materialize(_earliest(others), compression="zstd")
+        passages = materialize(_other_passages(corpus.texts().join(lone, KEY, "left"), length), compression="zstd")
         sorted_out = _per_document(_original_runs(_spread_crowded(passages, length, bucket_limit), length))
         both = lone.union(sorted_out).groupBy(*KEY)
         originals = materialize(both.agg(F.flatten(F.collect_list("runs")).alias(holder)))
@@ -119,18 +120,20 @@ def _earliest(passages: DataFrame) -> DataFrame:
 
 
 def _spread_crowded(passages: DataFrame, length: int, limit: int) -> DataFrame:
-    """Make each window of an anchor with more than ``limit`` passages a passage, anchored by all its bytes."""
-    crowded, measured = materialize_measured(passages.groupBy("anchor").count().where(F.col("count") > limit))
-    if not measured["rows"]:
-        return passages
-    shifted = passages.join(crowded, "anchor", "semi").selectExpr(
-        "*", f"explode(sequence(0, length(content) - {length})) AS shift"
-    )
+    """The passages with no more than ``limit`` under one anchor. What is left out repeats something that is not."""
+    ordinary, crowded = split_hot_keys(passages, ["anchor"], limit)
+    if crowded is None:
+        return ordinary
+    reduced, still_crowded = split_hot_keys(materialize(_earliest(crowded), compression="zstd"), ["anchor"], limit)
+    spread = ordinary.unionByName(reduced)
+    return spread if still_crowded is None else spread.unionByName(_earliest(_single_windows(still_crowded, length)))
+
+
+def _single_windows(passages: DataFrame, length: int) -> DataFrame:
+    """Each window as a passage of its own, anchored by all its bytes."""
+    shifted = passages.selectExpr("*", f"explode(sequence(0, length(content) - {length})) AS shift")
     window = f"substring(content, shift + 1, {length})"
-    windows = shifted.select(
-        *KEY, *named(start="start + shift", anchor=f"xxhash64({window})", lead="0L", content=window)
-    )
-    return passages.join(crowded, "anchor", "anti").unionByName(_earliest(windows))
+    return shifted.select(*KEY, *named(start="start + shift", anchor=f"xxhash64({window})", lead="0L", content=window))
 
 
 def _original_runs(passages: DataFrame, length: int) -> DataFrame:
