@@ -3,8 +3,10 @@
 All personal data and keys here are made up for the tests.
 """
 
+import random
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
@@ -23,6 +25,7 @@ VALUES = {
     "3782 822463 10005": "card",
     "DE89370400440532013000": "iban",
     "GB82 WEST 1234 5698 7654 32": "iban",
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": "iban",
     "078-05-1120": "ssn",
     "192.0.2.255": "ipv4",
     "2024-02-29": "date",
@@ -32,6 +35,7 @@ VALUES = {
     "+1 (202) 555-0143": "phone",
     "1-202-555-0143": "phone",
     "+44 20 7946 0958": "phone",
+    "+44 (0)20 7946 0958": "phone",
     "Jo.Doe+7@mail.example.com": "email",
 }
 
@@ -44,6 +48,18 @@ def passes_luhn(card):
     return sum(map(int, "".join(str(int(digit) * (2 - at % 2)) for at, digit in enumerate(card)))) % 10 == 0
 
 
+def valid_numbers(text):
+    """Every run of whole words that is a card in four groups or an IBAN, found by trying all of them."""
+    words = text.split()
+    for run in (" ".join(words[start:end]) for start, end in combinations(range(len(words) + 1), 2)):
+        bare = run.replace(" ", "")
+        if re.fullmatch(r"[2-6]\d{3}( \d{4}){3}", run) and passes_luhn(bare):
+            yield run
+        elif re.fullmatch(r"[A-Z]{2}\d\d( [A-Z\d]{4})+ [A-Z\d]{1,4}", run) and 15 <= len(bare) <= 34:
+            if int("".join(str(int(symbol, 36)) for symbol in bare[4:] + bare[:4])) % 97 == 1:
+                yield run
+
+
 def shape(text):
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", text)))
 
@@ -81,8 +97,59 @@ def test_one_value_is_linked_across_its_spellings():
     assert pseudonym("JO@EXAMPLE.COM") == pseudonym("jo@example.com").upper()
 
 
+def test_every_date_has_one_pseudonym_whether_day_or_month_comes_first():
+    days, moved = [datetime(1999, 1, 1) + timedelta(number) for number in range(731)], set()
+    for day in days:
+        layouts = ("%Y-%m-%d", "%d/%m/%Y", "%m/%d/%Y", "%d %B %Y")
+        (only,) = {datetime.strptime(pseudonym(day.strftime(layout)), layout) for layout in layouts}
+        assert only != day
+        moved.add(only)
+    assert len(moved) == len(days)
+
+
 @pytest.mark.parametrize(
-    "text", "4111111111111112 DE00370400440532013000 000-12-3456 1.2.3.256 1.2.3.4.5 2023-02-29 v4.0 a@b".split()
+    "around, value",
+    [
+        ("In 2024 {} was used", "4111 1111 1111 1111"),
+        ("In 2003 {} 2027 123", "4111 1111 1111 1111"),
+        ("{} 25 EUR", "BE68 5390 0754 7034"),
+        ("NO12 {} FROM 2024", "BE68 5390 0754 7034"),
+        ("{} 24 hours", "+44 20 7946 0958"),
+        ("请联系{}谢谢", "jo@example.com"),
+    ],
+)
+def test_neighbours_stay_and_do_not_change_the_pseudonym(around, value):
+    assert pseudonym(around.format(value)) == around.format(pseudonym(value)) != around.format(value)
+
+
+def test_no_year_is_taken_for_the_start_of_a_card():
+    card = "4111 1111 1111 1111"
+    assert all(pseudonym(f"{year} {card}") == f"{year} {pseudonym(card)}" for year in range(1990, 2050))
+
+
+def test_no_valid_number_survives_among_other_numbers():
+    draw, planted = random.Random(1), ["4111 1111 1111 1111", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32"]
+    for _ in range(300):
+        words = [str(draw.randrange(10 ** draw.choice([2, 4, 4, 4]))) for _ in range(10)]
+        words.insert(draw.randrange(11), draw.choice(planted))
+        text = " ".join(words)
+        assert (found := list(valid_numbers(text))) and not any(value in pseudonym(text) for value in found)
+
+
+def test_of_overlapping_values_the_first_format_wins():
+    assert rewrite_text("4111111111111111@example.com", KEY)[1] == [("email", 0, 28)]
+
+
+@pytest.mark.parametrize("address", ["иван.петров@почта.ru", "Zoë@bücher.example", "δοκιμή@παράδειγμα.ελ", "用户@例子.中国"])
+def test_addresses_in_any_script_change_and_come_back(address):
+    rewritten, spans = rewrite_text(address, KEY)
+    assert spans == [("email", 0, len(address))] and rewritten.split("@")[0] != address.split("@")[0]
+    assert rewrite_text(rewritten, KEY, step=-1)[0] == address
+
+
+@pytest.mark.parametrize(
+    "text",
+    "_@-.com 4111111111111112 DE00370400440532013000 000-12-3456 1.2.3.256 1.2.3.4.5 2023-02-29 v4.0 a@b".split(),
 )
 def test_what_fails_validation_stays(text):
     assert rewrite_text(text, KEY) == (text, [])

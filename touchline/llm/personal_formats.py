@@ -5,6 +5,7 @@ from __future__ import annotations
 import calendar
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,6 +20,30 @@ _ALPHABETS = {
     for symbol in alphabet
 }
 _START, _END = r"(?<![0-9A-Za-z+])(?<![0-9][.-])", r"(?![.-]?[0-9])"
+# A word character outside the scripts that are written without spaces, whose words may touch an address.
+_SPACED_SCRIPT = r"[^\W\u0e00-\u0eff\u2e80-\ud7ff\uf900-\uffef]"
+
+# The countries whose IBANs have each length.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS",
+    23: "AE GI IL",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ BY CY DO GT HU LB PL",
+    29: "BR EG QA UA",
+    30: "JO KW",
+    31: "MT",
+}
+# The first digits of the international phone numbers that usually have so many digits. Most others have twelve.
+_PHONE_LENGTHS = {10: "45 47 65", 11: "7 27 31 32 33 34 36 41 46 48 51 56 61 66 84", 13: "23 43 49 54 55 62 86 88"}
 
 
 class Field(NamedTuple):
@@ -31,26 +56,35 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class Format:
-    """One way to write a kind of value. ``valid`` judges a whole value, given the index of each field's choice.
+    """One way to write a kind of value. A text without the ``mark`` need not be searched.
 
-    Formats of one kind list their fields in the same order, so a value's pseudonym is the same in all of them.
+    ``grade`` judges a whole value, given the index of each field's choice: 0 if it is invalid, and higher for a
+    likelier reading of where it ends. Values are permuted within their grade. Formats of one kind list their fields
+    in the same order, so a value's pseudonym is the same in all of them.
     """
 
     kind: str
     pattern: str
     fields: Callable[[re.Match], list[Field]]
-    valid: Callable[[str, list[int]], bool] = lambda value, chosen: True
+    grade: Callable[[str, list[int]], int] = lambda value, chosen: 1
+    mark: str = ""
 
 
 def _symbols(match: re.Match) -> list[Field]:
-    """Every ASCII letter and digit of the group ``private``, each within its own alphabet."""
+    """Every letter and digit of the group ``private``, each within its own alphabet."""
     return [
-        Field(at, at + 1, _ALPHABETS[symbol])
+        Field(at, at + 1, _ALPHABETS.get(symbol) or _alphabet_around(symbol))
         for at, symbol in enumerate(match["private"], match.start("private"))
-        if symbol in _ALPHABETS
+        if symbol.isalnum()
     ]
 
 
+def _alphabet_around(symbol: str) -> str:
+    """The letters of the same case, or the digits, among the 128 code points around a symbol."""
+    block = map(chr, range(ord(symbol) & ~127, (ord(symbol) | 127) + 1))
+    return "".join(other for other in block if unicodedata.category(other) == unicodedata.category(symbol))
+
+
 def _north_american(match: re.Match) -> list[Field]:
     """Area codes and exchanges start with 2 to 9, and pseudonyms do if the number does."""
     fields = _symbols(match)
@@ -64,23 +98,29 @@ def _octets(match: re.Match) -> list[Field]:
 
 
 def _date_parts(match: re.Match) -> list[Field]:
+    """The year, and then of month and day the smaller number first.
+
+    A day up to the twelfth could be a month, and stays such a day. So 05/03/2001 becomes the pseudonym of the
+    fifth of March for one reader, and that of the third of May for another.
+    """
     named = match["month"] in MONTHS
     padded = match["day"].startswith("0") if named else len(match["day"]) == len(match["month"]) == 2
 
     def numbers(part: str, count: int) -> list[str]:
         return [str(number).zfill(2 * (padded or match[part].startswith("0"))) for number in range(1, count + 1)]
 
-    choices = {"year": _YEARS, "month": MONTHS if named else numbers("month", 12), "day": numbers("day", 31)}
-    return [Field(*match.span(part), own) for part, own in choices.items()]
+    month, day = MONTHS.index(match["month"]) + 1 if named else int(match["month"]), int(match["day"])
+    choices = {"month": MONTHS if named else numbers("month", 12), "day": numbers("day", 12 if day <= 12 else 31)}
+    parts = [Field(*match.span(part), own) for part, own in choices.items()]
+    return [Field(*match.span("year"), _YEARS), *(parts if month <= day else reversed(parts))]
 
 
-def _is_day(value: str, chosen: list[int]) -> bool:
-    year, month, day = chosen
-    return day < calendar.monthrange(int(_YEARS[year]), month + 1)[1]
-
-
-def _is_day_past_twelfth(value: str, chosen: list[int]) -> bool:
-    return chosen[2] >= 12 and _is_day(value, chosen)
+def _kind_of_day(value: str, chosen: list[int]) -> int:
+    """1 where day and month are equal, 2 where they could be swapped, and 3 for a later day that the month has."""
+    year, smaller, larger = chosen
+    if larger < 12:
+        return (smaller <= larger) + (smaller < larger)
+    return 3 * (larger < calendar.monthrange(int(_YEARS[year]), smaller + 1)[1])
 
 
 def _passes_luhn(value: str, chosen: list[int]) -> bool:
@@ -93,9 +133,18 @@ def _is_other_account(value: str, chosen: list[int]) -> bool:
     return not is_card and not all("1000" <= group < "2100" for group in re.findall("[0-9]{4}", value))
 
 
-def _passes_mod_97(value: str, chosen: list[int]) -> bool:
+def _iban_grade(value: str, chosen: list[int]) -> int:
+    """1 for the right checksum, and 2 if the length is also that of the country."""
     symbols = (value[4:] + value[:4]).replace(" ", "")
-    return 15 <= len(symbols) <= 34 and int("".join(str(int(symbol, 36)) for symbol in symbols)) % 97 == 1
+    passes = 15 <= len(symbols) <= 34 and int("".join(str(int(symbol, 36)) for symbol in symbols)) % 97 == 1
+    return passes * (1 + (value[:2] in _IBAN_LENGTHS.get(len(symbols), "")))
+
+
+def _phone_grade(value: str, chosen: list[int]) -> int:
+    """2 for the usual number of digits or one less, and 1 for any other."""
+    digits = re.sub(r"\(0\)|[^0-9]", "", value)
+    usual = next((count for count, starts in _PHONE_LENGTHS.items() if digits.startswith(tuple(starts.split()))), 12)
+    return 1 + (usual - 1 <= len(digits) <= usual)
 
 
 def _is_issued(value: str, chosen: list[int]) -> bool:
@@ -103,24 +152,36 @@ def _is_issued(value: str, chosen: list[int]) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
-def _dates(layout: str, valid: Callable[[str, list[int]], bool] = _is_day) -> Format:
+def _dates(layout: str) -> Format:
     parts = {"Y": "(?P<year>[0-9]{4})", "M": "(?P<month>[0-9]{1,2})", "D": "(?P<day>[0-9]{1,2})"}
     parts["N"] = f"(?P<month>{'|'.join(MONTHS)})"
-    return Format("date", _START + "".join(parts.get(symbol, symbol) for symbol in layout) + _END, _date_parts, valid)
+    pattern = _START + "".join(parts.get(symbol, symbol) for symbol in layout) + _END
+    return Format("date", pattern, _date_parts, _kind_of_day, "/" * ("/" in layout))
+
+
+def _emails(letter: str) -> Format:
+    private = rf"(?:{letter}|[.%+-]){{1,64}}+@(?:(?:{letter}|-){{1,63}}+\.){{1,8}}"
+    return Format("email", rf"(?=[\w.%+-]{{1,64}}+@)(?P<private>{private})[^\W\d_]{{2}}{letter}*", _symbols, mark="@")
+
+
+def _grouped_cards(first: str) -> Format:
+    return Format("card", _START + first + r"(?P<private>[0-9]{3}(?:[ -][0-9]{4}){3})" + _END, _symbols, _passes_luhn)
 
 
-# Where valid values overlap, the format listed first wins.
 FORMATS = (
-    Format("email", r"(?P<private>[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8})[A-Za-z]{2,}", _symbols),
-    Format("iban", _START + r"[A-Z]{2}(?P<private>[0-9]{2}[A-Z0-9]{11,30})\b", _symbols, _passes_mod_97),
+    _emails(_SPACED_SCRIPT),
+    _emails(r"\w"),
+    Format("iban", _START + r"[A-Z]{2}(?P<private>[0-9]{2}[A-Z0-9]{11,30})\b", _symbols, _iban_grade),
     Format(
         "iban",
-        _START + r"[A-Z]{2}(?P<private>[0-9]{2}(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{0,3}[0-9])\b",
+        _START + r"[A-Z]{2}(?P<private>[0-9]{2}(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{1,4})\b",
         _symbols,
-        _passes_mod_97,
+        _iban_grade,
     ),
     Format("card", _START + r"[2-6](?P<private>[0-9]{12,18})(?![A-Za-z]*[0-9])", _symbols, _passes_luhn),
-    Format("card", _START + r"[2-6](?P<private>[0-9]{3}(?:[ -][0-9]{4}){3})" + _END, _symbols, _passes_luhn),
+    # A year before a card passes the checksum with three of its groups one time in ten, so such a start comes second.
+    _grouped_cards("(?!20)[2-6]"),
+    _grouped_cards("2(?=0)"),
     Format("card", _START + r"3(?P<private>[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5})" + _END, _symbols, _passes_luhn),
     Format("ssn", _START + r"(?P<private>[0-9]{3}-[0-9]{2}-[0-9]{4})" + _END, _symbols, _is_issued),
     Format("ipv4", r"(?<![0-9A-Za-z])(?<![0-9]\.)" + r"\.".join(["([0-9]{1,3})"] * 4) + r"(?!\.?[0-9])", _octets),
@@ -128,7 +189,7 @@ FORMATS = (
     _dates("Y/M/D"),
     _dates("D[.]M[.]Y"),
     _dates("M/D/Y"),
-    _dates("D/M/Y", _is_day_past_twelfth),
+    _dates("D/M/Y"),
     _dates("N D,? Y"),
     _dates("D N Y"),
     Format("phone", r"\+1[ .-]?(?P<private>\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4})(?![0-9])", _north_american),
@@ -137,7 +198,13 @@ FORMATS = (
         _START + r"(?:1[.-])?(?P<private>(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[.-])[2-9][0-9]{2}[.-][0-9]{4})" + _END,
         _north_american,
     ),
-    Format("phone", _START + r"\+[2-9] ?[0-9](?P<private>(?:[ ()-]{0,2}[0-9]){6,13})(?![0-9])", _symbols),
+    Format(
+        "phone",
+        _START + r"\+[2-9] ?[0-9](?: ?\([0-9]\))?(?P<private>(?:[ ()-]{0,2}[0-9]){6,13})(?![0-9])",
+        _symbols,
+        _phone_grade,
+        "+",
+    ),
 )
 
 # Sixteen digits that are neither a valid card nor four years: a mistyped card, or a customer or account number.

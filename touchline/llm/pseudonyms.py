@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.documents import annotate, text_of, unused_name
 from touchline.llm.feistel import Feistel
-from touchline.llm.personal_formats import FORMATS, Format
+from touchline.llm.personal_formats import FORMATS, Field, Format
 
 
 def pseudonymise(
@@ -32,7 +32,9 @@ def pseudonymise(
 
     Positions count code points and the end is exclusive. No pseudonym equals its value, and what fails
     validation stays as it is, as does a null text. With ``restore``, the same key gives the values back.
-    Every value is taken to contain a digit or an @.
+    Every value is taken to contain a digit or an @. A number beside a value is left out of it unless the two are
+    valid together. Where valid values overlap, the format listed first wins, and then the value that starts first;
+    if chance makes a pseudonym valid together with its neighbour, ``restore`` can therefore misread it.
     """
     if len(key) < 16:
         raise ValueError("the key must have at least 16 bytes")
@@ -59,11 +61,10 @@ def rewrite_text(text: str, key: bytes, formats: Sequence[Format] = FORMATS, ste
     """One text with its values replaced, and the kind and span of each replacement."""
     taken, found = bytearray(len(text)), []
     for form in formats:
-        for match in re.finditer(form.pattern, text):
-            start, end = match.span()
-            if 1 not in taken[start:end] and (pseudonym := _pseudonym(match, form, key, step)):
-                taken[start:end] = b"\1" * (end - start)
-                found.append((start, end, form.kind, pseudonym))
+        for match in _values(text, form, taken) if form.mark in text else ():
+            if (pseudonym := _pseudonym(match, form, key, step)) != match[0]:
+                taken[match.start() : match.end()] = b"\1" * len(match[0])
+                found.append((*match.span(), form.kind, pseudonym))
 
     parts, spans, done, shift = [], [], 0, 0
     for start, end, kind, pseudonym in sorted(found):
@@ -73,9 +74,38 @@ def rewrite_text(text: str, key: bytes, formats: Sequence[Format] = FORMATS, ste
     return "".join([*parts, text[done:]]), spans
 
 
-def _pseudonym(match: re.Match, form: Format, key: bytes, step: int) -> str | None:
-    """The neighbour of a value among the valid values of its format, or None if it is not one of them."""
-    fields = form.fields(match)
+def _values(text: str, form: Format, taken: bytearray) -> Iterator[re.Match]:
+    """The valid values of a format outside what is taken.
+
+    A match may have run into its neighbours, so it is also tried up to each of its spaces, and if no end is valid
+    the search goes on from its second character. The end of the highest grade counts, the latest if several do.
+    """
+    pattern, at = re.compile(form.pattern), 0
+    while longest := pattern.search(text, at):
+        start = longest.start()
+        cuts = (end for end in reversed(range(*longest.span())) if text[end] == " ")
+        readings = filter(None, [longest, *(pattern.fullmatch(text, start, end) for end in cuts)])
+        graded = [(_grade(match, form), match) for match in readings if 1 not in taken[start : match.end()]]
+        grade, best = max(graded, key=lambda reading: reading[0], default=(0, None))
+        if grade:
+            yield best
+        at = best.end() if grade else start + 1
+
+
+def _chosen(match: re.Match, fields: Sequence[Field]) -> list[int] | None:
+    """The index of each field's choice, or None if one holds something that it may not."""
+    written = [(match.string[field.start : field.end], field.choices) for field in fields]
+    return [choices.index(own) for own, choices in written] if all(own in choices for own, choices in written) else None
+
+
+def _grade(match: re.Match, form: Format) -> int:
+    chosen = _chosen(match, form.fields(match))
+    return 0 if chosen is None else form.grade(match[0], chosen)
+
+
+def _pseudonym(match: re.Match, form: Format, key: bytes, step: int) -> str:
+    """The neighbour of a valid value among the values of its format and grade."""
+    fields, grade = form.fields(match), _grade(match, form)
 
     def choices_of(number: int) -> list[int]:
         chosen = []
@@ -90,15 +120,11 @@ def _pseudonym(match: re.Match, form: Format, key: bytes, step: int) -> str | No
             value = value[: field.start - match.start()] + field.choices[index] + value[field.end - match.start() :]
         return value
 
-    def is_valid(number: int) -> bool:
-        return form.valid(spelled(chosen := choices_of(number)), chosen)
+    def is_alike(number: int) -> bool:
+        return form.grade(spelled(chosen := choices_of(number)), chosen) == grade
 
     number = 0
-    for field in fields:
-        if (written := match.string[field.start : field.end]) not in field.choices:
-            return None
-        number = number * len(field.choices) + field.choices.index(written)
-    if not is_valid(number):
-        return None
+    for field, index in zip(fields, _chosen(match, fields)):
+        number = number * len(field.choices) + index
     order = Feistel(key, form.kind, math.prod(len(field.choices) for field in fields))
-    return spelled(choices_of(order.neighbour(number, is_valid, step)))
+    return spelled(choices_of(order.neighbour(number, is_alike, step)))
