@@ -10,12 +10,13 @@ import string
 
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, QUICK, by_id, documents, prose, vocabulary
 from touchline.llm import jobs
-from touchline.llm.secret_scan import Novelty, Scanner, common_identifiers, find_secrets
+from touchline.llm.secret_scan import CODE_WORDS, MASK, Novelty, Scanner, common_identifiers, find_secrets, mask_secrets
 
 FRAGMENTS = ["token", "API_KEY", "paſſword", "passwd", "=", ": ", '"', " ", "AKIA", "ABCDEF0", "0a1b2c3d", "é🙂", "\n"]
 PLACES = ['client_credential = "{}"', "Authorization: Bearer {}", "db://app:{}@host/x", "{{'signingKey': '{}'}}"]
@@ -53,6 +54,48 @@ def test_generated_credentials_are_reported_and_names_are_not(scanner):
     assert sum(map(is_reported, NAMES * 20)) <= 5
 
 
+@pytest.mark.parametrize("place", ['db_password = "{}"', "secret: '{}',", "DB_PASSWORD={}\n"])
+def test_passwords_with_symbols_are_covered_whole(scanner, place):
+    draw, words, covered = random.Random(3), vocabulary(3), 0
+    for _ in range(300):
+        value = "".join(draw.choices(string.ascii_letters + string.digits + "!@#$%^&*?", k=16))
+        text = f"{prose(draw, words, draw.randint(1, 60))}\n{place.format(value)}"
+        covered += (text.index(value), text.index(value) + 16) in [span[1:] for span in scanner.spans(text)]
+    assert covered >= 0.95 * 300
+    assert scanner.spans('auth_url = "https://qzx.example/v?w=1"; token = "${QZX_VW:-jk}"') == []
+
+
+def test_novel_spans_are_the_values_that_cost_about_as_much_as_backwards(scanner):
+    styles = ["_".join(CODE_WORDS).upper(), "".join(word.capitalize() for word in CODE_WORDS), "_".join(CODE_WORDS)]
+    primer = zstandard.ZstdCompressionDict("\n".join(styles).encode(), zstandard.DICT_TYPE_RAWCONTENT)
+    primer.precompute_compress(level=19)
+    draw, words, outcomes = random.Random(4), vocabulary(4), set()
+    for _ in range(200):
+        noise = "".join(draw.choices(string.ascii_letters, k=draw.randint(0, 14)))
+        value = ("_".join(draw.choices(CODE_WORDS, k=draw.randint(0, 2))) + noise).ljust(12, "x")
+        before, after = f'{prose(draw, words, 20)}\ncookie = "', f'"\n{prose(draw, words, 20)}'
+        nothing, forwards, backwards = (
+            len(zstandard.ZstdCompressor(19, primer, write_content_size=False).compress(text.encode()))
+            for text in ("\n" * 64 + f"{before}\n{after}\n{added}" for added in ("", value, value[::-1]))
+        )
+        outcomes.add(novel := forwards - nothing >= max(10, 0.85 * (backwards - nothing)))
+        assert scanner.spans(before + value + after) == [("novel", len(before), len(before + value))] * novel
+    assert outcomes == {False, True}
+
+
+def test_masks_take_overlapping_secrets_together_and_leave_spared_ones(spark):
+    digits = "0123456789012345"
+    rows = [
+        (0, f"token=AKIA{digits}x and {digits}.", [(0, 12)]),
+        (1, f"card {digits} é", [(5, 21)]),
+        (2, digits, None),
+        (3, None, []),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept array<struct<start: long, end: long>>")
+    masked = [(row.text, row.n_masked) for row in by_id(mask_secrets(docs, spared="kept"))]
+    assert masked == [(f"token={MASK} and {MASK}.", 2), (rows[1][1], 0), (MASK, 1), (None, 0)]
+
+
 def test_context_and_the_corpus_dictionary_both_explain_a_string(scanner):
     line = "cache_key = quokkazephyr_jubjubbird"
     assert scanner.spans(line) == [("novel", 12, 35)]

@@ -43,6 +43,7 @@ OPERATORS = {
     "decoded": coded,
     "anomaly": judged,
     "secrets": lambda docs: secret_scan.find_secrets(docs, secret_scan.common_identifiers(docs)),
+    "n_masked": secret_scan.mask_secrets,
     "score": lambda docs: toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels(docs))),
     "kept": repeats.remove_repeats,
     "n_shingles": lambda docs: jaccard.similar_groups(docs, count_links=True),

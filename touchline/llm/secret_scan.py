@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import batches
-from touchline.llm.documents import annotate, text_of
+from touchline.llm.documents import annotate, text_of, unused_name
 
 # Kind, pattern and least length of the secret. A match that is too short still uses up its text.
 BASE_PATTERNS = (
@@ -39,7 +39,15 @@ _SENSITIVE = (
     r"""[A-Za-z0-9_.-]{0,24}["'\]]{0,2}(?:[ \t]{0,8}(?:=>|:=|[:=(,>])[ \t]{0,8}| is )["'`]?"""
     r"""|(?:bearer|basic|token|password) |://[A-Za-z0-9_.%-]{1,64}:)"""
 )
-_CANDIDATE = r"([A-Za-z0-9+/_~!$%^*-][A-Za-z0-9+/_~!$%^*.-]{10,}[A-Za-z0-9+/_~!$%^*-]={0,2})"
+# A value with symbols of any kind that fills its quotes or the rest of its line, unless it is an address or a
+# template. Elsewhere punctuation may belong to the code around, so a value has only the usual symbols.
+_ENCLOSED = "|".join(f"(?<={quote})(?:(?!{quote})[!-~]){{12,}}+(?={quote})" for quote in "\"'`")
+_CANDIDATE = (
+    rf"((?![a-z]{{2,12}}://|[$%{{][{{(])(?:{_ENCLOSED}|(?<==)[\w+/~!$%^*.@#&?|-]{{12,}}+={{0,2}}(?![^\r\n]))"
+    r"|[A-Za-z0-9+/_~!$%^*-][A-Za-z0-9+/_~!$%^*.-]{10,}[A-Za-z0-9+/_~!$%^*-]={0,2})"
+)
+_SUSPICIOUS = "|".join([*(pattern for _, pattern, _ in BASE_PATTERNS), _SENSITIVE])
+MASK = "[secret]"
 
 # Something that always compresses. Without it a short text is stored raw, and every character costs a byte.
 _LEAD_IN = b"\n" * 64
@@ -99,13 +107,12 @@ def find_secrets(
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, ordered by start and then as in ``KINDS``.
 
     Positions count code points, the end is exclusive, and a span covers the secret value, not its name. A
-    ``novel`` span is added only where no base span lies. A null or empty text has no secrets.
+    ``novel`` span is added unless base spans cover all of it. A null or empty text has no secrets.
     """
-    suspicious = "|".join([*(pattern for _, pattern, _ in BASE_PATTERNS), _SENSITIVE])
 
     def scan(texts: pa.Array) -> dict:
         scanner, found = Scanner(identifiers, novelty), [[]] * len(texts)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, suspicious)).to_pylist():
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _SUSPICIOUS)).to_pylist():
             found[row] = scanner.spans(texts[row].as_py())
         return {"secrets": found}
 
@@ -113,6 +120,33 @@ def find_secrets(
     return annotate(docs, scan, schema, text, portion=16 * batches.MEGABYTE)
 
 
+def mask_secrets(
+    docs: DataFrame,
+    identifiers: Sequence[str] = (),
+    spared: str | None = None,
+    novelty: Novelty = Novelty(),
+    text: str = "text",
+) -> DataFrame:
+    """Put ``MASK`` in the place of all that ``find_secrets`` finds, and add ``n_masked``, the number of masks.
+
+    Secrets that overlap get one mask. ``spared`` names a column of spans, such as pseudonyms, in which a secret may
+    stay if it lies wholly inside. A text without a secret stays as it is, as does a null one.
+    """
+    holder = unused_name(docs)
+
+    def mask(texts: pa.Array, *kept: pa.ListArray) -> dict:
+        scanner, masked, counts = Scanner(identifiers, novelty), [None] * len(texts), [0] * len(texts)
+        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _SUSPICIOUS)).to_pylist():
+            harmless = [(span["start"], span["end"]) for spans in kept for span in spans[row].as_py() or ()]
+            between = scanner.between_secrets(texts[row].as_py(), harmless)
+            if len(between) > 1:
+                masked[row], counts[row] = MASK.join(between), len(between) - 1
+        return {holder: masked, "n_masked": counts}
+
+    found = annotate(docs, mask, f"{holder} string, n_masked long", text, *([F.col(spared)] if spared else []))
+    return found.withColumn(text, F.coalesce(holder, text)).drop(holder)
+
+
 class Scanner:
     """Scans one text at a time."""
 
@@ -132,10 +166,22 @@ class Scanner:
             known[start:end] = True
         for match in re.finditer(f"{_SENSITIVE}(?={_CANDIDATE})", text, re.ASCII):
             start, end = match.span(1)
-            if not known[start:end].any() and self._is_novel(text, start, end):
+            if not known[start:end].all() and self._is_novel(text, start, end):
                 found.append((NOVEL, start, end))
+                known[start:end] = True
         return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
+    def between_secrets(self, text: str, spared: Sequence[tuple[int, int]] = ()) -> list[str]:
+        """The parts of a text before, between and after its secrets."""
+        harmless, parts, done = np.zeros(len(text), bool), [], 0
+        for start, end in spared:
+            harmless[start:end] = True
+        for _, start, end in self.spans(text):
+            if not harmless[start:end].all():
+                parts += [text[done:start]] * (start >= done)
+                done = max(done, end)
+        return [*parts, text[done:]]
+
     def _is_novel(self, text: str, start: int, end: int) -> bool:
         """Copies of the candidate are no context for it, or a secret that is used twice would hide itself."""
         candidate, reach = text[start:end], self._novelty.context
