@@ -31,16 +31,39 @@ def profiles(spark):
     return fit_profiles(spark.createDataFrame(rows, "lang string, text string"))
 
 
+def bundle_of(texts, space):
+    grams, vector = Counter(), np.zeros(space.dimensions)
+    for text in texts:
+        spaced = re.sub(r"[\W\d]+", " ", f" {text.lower()} ")
+        grams.update(zip(spaced, spaced[1:], spaced[2:]))
+    for gram, count in grams.items():
+        first, second, third = (1 - 2 * space.letter_vector(ord(letter)).astype(int) for letter in gram)
+        vector += round(4 * math.sqrt(count)) * np.roll(first, 2) * np.roll(second, 1) * third
+    return vector
+
+
 def test_a_text_is_the_bundle_of_its_bound_letters():
     space = Hyperspace(dimensions=64)
     texts = ["Abba, abba!", "", "42", "Ça va?", "x", prose(random.Random(1), vocabulary(1), 900)]
     found = space.bundle(*space.count_grams(pa.array(texts), np.arange(len(texts))), len(texts))
-    for text, vector in zip(texts, found):
-        spaced, expected = re.sub(r"[\W\d]+", " ", f" {text.lower()} "), np.zeros(64)
-        for gram, count in Counter(zip(spaced, spaced[1:], spaced[2:])).items():
-            first, second, third = (1 - 2 * space.letter_vector(ord(letter)).astype(int) for letter in gram)
-            expected += round(4 * math.sqrt(count)) * np.roll(first, 2) * np.roll(second, 1) * third
-        assert vector.tolist() == expected.tolist()
+    assert found.tolist() == [bundle_of([text], space).tolist() for text in texts]
+
+
+def test_predictions_are_the_greatest_cosines_and_ties_go_to_the_first_name(spark):
+    draw, space = random.Random(5), Hyperspace(dimensions=256)
+    texts = {lang: [prose(draw, vocabulary(0, 300, parts), 25) for _ in range(9)] for lang, parts in SYLLABLES.items()}
+    texts["a twin"] = texts["dd"]
+    known = [(lang, text) for lang, own in texts.items() for text in own[:4]]
+    profiles = fit_profiles(spark.createDataFrame(known, "lang string, text string"), space)
+    prototypes = np.array([bundle_of(texts[lang][:4], space) for lang in sorted(texts)])
+    assert profiles.prototypes.tolist() == prototypes.tolist()
+
+    rows = identify(documents(spark, [text for own in texts.values() for text in own[4:]]), profiles).collect()
+    for row in rows:
+        vector = bundle_of([row.text], space)
+        cosines = prototypes @ vector / np.linalg.norm(prototypes, axis=1) / np.linalg.norm(vector)
+        assert (row.lang_pred, row.score) == (sorted(texts)[cosines.argmax()], pytest.approx(cosines.max()))
+    assert {row.lang_pred for row in rows} == {"a twin", "aa", "bb", "cc"}
 
 
 def test_related_languages_are_told_apart_on_short_texts(spark, profiles):

@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, QUICK, by_id, documents, prose, vocabul
 from touchline.crosscheck import statement
 from touchline.llm import jobs
 from touchline.llm.isolation_forest import IsolationForest, expected_depth
-from touchline.llm.quality import fit_quality, judge
+from touchline.llm.quality import RATIOS, _calibrate, fit_quality, judge
 from touchline.llm.rule_statistics import count_statistics, with_statistics
 
 TEXTS = st.text() | st.text("aB# \n\r\x1c", max_size=80) | st.sampled_from(ODD_TEXTS[1:])
@@ -61,6 +61,30 @@ def test_outliers_have_short_paths():
     assert IsolationForest.grow([np.ones((64, 2))], chance).anomaly_scores(np.ones((1, 2))) == pytest.approx(0.5)
 
 
+def test_scores_follow_the_depth_at_which_each_tree_sets_a_point_apart():
+    chance = np.random.default_rng(1)
+    subsamples, points = [chance.integers(5, size=(40, 3)) / 4 for _ in range(9)], chance.normal(size=(50, 3))
+    forest = IsolationForest.grow(subsamples, chance)
+
+    def path_length(tree, point):
+        company, node, depth = subsamples[tree], 1, 0
+        while depth < 6 and len(np.unique(company, axis=0)) > 1:
+            feature, threshold = forest.features[tree, node], forest.thresholds[tree, node]
+            above = point[feature] > threshold
+            company, node, depth = company[(company[:, feature] > threshold) == above], 2 * node + above, depth + 1
+        return depth + expected_depth(len(company))
+
+    lengths = np.array([[path_length(tree, point) for tree in range(9)] for point in points])
+    assert forest.anomaly_scores(points) == pytest.approx(2 ** (-lengths.mean(axis=1) / expected_depth(40)))
+
+
+def test_of_equally_good_thresholds_the_middle_one_is_taken(spark):
+    chance, points = np.random.default_rng(2), np.array([[9.0], [0.0]]).repeat(len(RATIOS), axis=1)
+    forest = IsolationForest.grow([chance.normal(size=(64, len(RATIOS))) for _ in range(20)], chance)
+    labelled = spark.createDataFrame(list(enumerate(points.tolist())), "label int, point array<double>")
+    assert _calibrate(labelled, forest) == pytest.approx(forest.anomaly_scores(points).mean(), abs=0.0015)
+
+
 def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark):
     draw, words = random.Random(6), vocabulary(6)
     texts = [prose(draw, words, draw.randint(60, 500)) for _ in range(1200)]

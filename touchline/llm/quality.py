@@ -60,7 +60,8 @@ def fit_quality(
     The label is 1 for good and 0 for bad; at most ``sample_per_label`` rows of each are collected. Junk comes
     in families that would hide each other, so a tree gets good rows and only a ``contamination`` of bad
     ones, which is enough for it to split on statistics that never vary in good text. Without both labels
-    among the rows that pass the base rules, the forest rejects nothing.
+    among the rows that pass the base rules, the forest rejects nothing. Of thresholds that misjudge equally
+    few rows, the middle one is taken.
     """
     points = measured.select(
         F.col(doc_id).cast("long").alias("id"), _point().alias("point"), F.expr(BASE_RULES).alias("failed")

@@ -46,7 +46,7 @@ def search(
 
     Both inputs come from ``quantise``. Ties go to the smaller id, a query never finds the row with its own
     id, and it gets all rows if there are fewer than k. A short vector counts as padded with zeros. Scores
-    are exact; one that needs more than 64 bits is an error.
+    are exact; one that needs more than 64 bits is an error that names both vectors.
     """
     rows, row_blocks = _blocked(rows, block_rows)
     queries, query_blocks = _blocked(queries, block_queries)
@@ -133,6 +133,8 @@ def _search_block(indexed: pa.Table, asked: pa.Table, k: int) -> Iterator[pa.Rec
         digits = sums[:, query, row // 64] >> (row % 64).astype(np.uint64) & 1
         numbers = np.packbits(digits.T.astype(bool), axis=1, bitorder="little")
         scores = constants[part][query] + np.array([int.from_bytes(n.tobytes(), "little") for n in numbers], object)
+        for at in np.flatnonzero((scores < -(2**63)) | (scores >= 2**63)):
+            raise ValueError(f"the score of vectors {query_ids[part][query[at]]} and {ids[row[at]]} exceeds 64 bits")
         yield pa.record_batch(
             {"query_id": query_ids[part][query], "vec_id": ids[row], "score": pa.array(scores.tolist(), pa.int64())}
         )
