@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import jaccard, packing, pseudonyms, repeats, toxicity
+from touchline.llm import jaccard, packing, pseudonyms, repeats, secret_scan, toxicity
 from touchline.llm.documents import shielding
 from touchline.llm.inputs import HELD_OUT, pseudonym_key, read_table, tokenizer_file
 from touchline.llm.personal_formats import CAUTIOUS_FORMATS
@@ -51,9 +51,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms of the same format. Every row stays, and null texts stay null."""
-    key, changed = pseudonym_key(docs), F.size("replaced") > 0
-    return shielding(docs, lambda rows: _recounted(pseudonyms.pseudonymise(rows, key, CAUTIOUS_FORMATS), changed))
+    """Replace personal data by pseudonyms of the same format, and mask secrets. All rows stay, null texts as null."""
+    key, identifiers = pseudonym_key(docs), secret_scan.common_identifiers(docs)
+
+    def hide(rows: DataFrame) -> DataFrame:
+        # Stored in between, so that a task needs one Python worker and not two.
+        renamed = materialize(pseudonyms.pseudonymise(rows, key, CAUTIOUS_FORMATS))
+        masked = secret_scan.mask_secrets(renamed, identifiers, spared="replaced")
+        return _recounted(masked, F.size("replaced") + F.col("n_masked") > 0)
+
+    return shielding(docs, hide)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

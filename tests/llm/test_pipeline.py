@@ -1,6 +1,8 @@
-"""The pipeline on a corpus with planted cases. The insults and the card number are made up for the test."""
+"""The pipeline on a corpus with planted cases. The insults, card number and secrets are made up for the test."""
 
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +14,13 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.corpora import prose, vocabulary
 from touchline.llm.inputs import read_table, tokenizer_file
+from touchline.llm.secret_scan import MASK
 from touchline.operators.lineage import materialize
 
 CARD = "4111111111111111"
+SECRETS = ["Zq8rL2mX0vTn4KpW", "0a1b2c3d4e5f60718293", "x7#Qp@9Lm&2v?Rt5"]
 CLEAN, TOXIC = range(200), range(200, 260)
-COPY, NEAR_COPY, QUOTING, EXCERPT, PAYING, NULL, EMPTY = range(260, 267)
+COPY, NEAR_COPY, QUOTING, EXCERPT, PAYING, NULL, EMPTY, LEAKING, LONG = range(260, 269)
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +29,9 @@ def texts():
     found = [prose(draw, words, 300) for _ in CLEAN]
     found += [f"{prose(draw, words, 90)} Ba idiot lo. {prose(draw, words, 90)} Mu stupid pe." for _ in TOXIC]
     found += [found[0], found[1].replace(" ", " extra ", 2), f"{prose(draw, words, 200)}\t{found[2][:600]}\t"]
-    return [*found, found[3][100:500], f"{prose(draw, words, 50)} {CARD}", None, ""]
+    found += [found[3][100:500], f"{prose(draw, words, 50)} {CARD}", None, ""]
+    leaks = 'api_key={} at {} with password = "{}".'.format(*SECRETS)
+    return [*found, f"{prose(draw, words, 50)} {leaks}", prose(draw, words, 120_000)]
 
 
 @pytest.fixture(scope="module")
@@ -55,17 +61,33 @@ def test_each_stage_acts_on_its_planted_cases_only(spark, folder, texts):
     assert distinct == {number: text for number, text in harmless.items() if number not in (COPY, NEAR_COPY)}
     del distinct[EXCERPT]
     assert cut == {**distinct, QUOTING: texts[QUOTING].replace(texts[2][:600], "")}
-    assert CARD not in hidden[PAYING] and {**hidden, PAYING: cut[PAYING]} == cut and len(rows) == len(cut)
+    assert re.fullmatch(r"4\d{15}", hidden[PAYING][-16:]) and CARD not in hidden[PAYING]
+    assert hidden[LEAKING] == re.sub("|".join(map(re.escape, SECRETS)), MASK, texts[LEAKING])
+    assert {**hidden, PAYING: cut[PAYING], LEAKING: cut[LEAKING]} == cut and len(rows) == len(cut)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_every_stage_takes_null_ids_null_columns_repeated_rows_and_a_very_long_text(spark, folder, texts, name, stage):
+    rows = [(None, texts[0], None, None), (1, texts[LONG], None, "web"), (2, None, 0, None)]
+    rows += [(3, texts[1], 7, None)] * 2
+    found = stage(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars long, source string"), folder)
+    if name == "packing":
+        tokenizer, tokens = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), Counter()
+        for doc_id, text, _, _ in rows:
+            tokens[doc_id] += len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
+        assert dict(found.groupBy("doc_id").sum("length").collect()) == tokens
+    else:
+        assert Counter(map(tuple, found.collect())) == Counter(rows[:-1] if name == "near_duplicates" else rows)
 
 
 def test_the_packed_pieces_spell_the_cleaned_corpus(spark, folder, texts):
-    tokenizer, spelled = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), {}
-    for piece in corpus_pipeline.run(spark, folder).collect():
-        *ids, end = np.frombuffer(piece.ids, "<u4").tolist()
-        assert end == 1 and piece.offset + piece.length <= 2048
-        spelled[piece.doc_id] = tokenizer.decode(ids)
-    assert spelled.keys() == {*CLEAN, QUOTING, PAYING, NULL, EMPTY}
-    assert all(spelled[number] == texts[number] for number in CLEAN)
+    tokenizer, ids = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), defaultdict(list)
+    for piece in sorted(corpus_pipeline.run(spark, folder).collect()):
+        assert piece.start == len(ids[piece.doc_id]) and piece.offset + piece.length <= 2048
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert ids.keys() == {*CLEAN, QUOTING, PAYING, NULL, EMPTY, LEAKING, LONG}
+    assert {own[-1] for own in ids.values()} == {1}
+    assert all(tokenizer.decode(ids[number][:-1]) == texts[number] for number in (*CLEAN, LONG))
 
 
 def test_every_stage_takes_an_empty_table(spark, folder):
