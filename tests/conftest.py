@@ -48,6 +48,11 @@ def medium_dir():
     return given_tables("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return given_tables("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))

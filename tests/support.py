@@ -126,14 +126,17 @@ def plan(rows):
 @contextmanager
 def settings(spark, values):
     """Session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
@@ -154,8 +157,8 @@ def stop_before_commit(table, after=0):
 
 
 @contextmanager
-def shuffles(spark):
-    """Yields a list that, after the block, holds the rows and bytes that each task of each stage read from shuffles."""
+def task_metrics(spark, measure):
+    """Yields a list that, after the block, holds a measure of the metrics of each task of each stage."""
     context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -167,5 +170,19 @@ def shuffles(spark):
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         if (about := tracker.getStageInfo(stage)) and about.numCompletedTasks:
             tasks = store.taskList(stage, 0, about.numTasks)
-            reads = (tasks.apply(at).taskMetrics().get().shuffleReadMetrics() for at in range(tasks.size()))
-            stages.append([(read.recordsRead(), read.localBytesRead()) for read in reads])
+            stages.append([measure(tasks.apply(at).taskMetrics().get()) for at in range(tasks.size())])
+
+
+def shuffles(spark):
+    """``task_metrics`` of the rows and bytes read from shuffles."""
+    return task_metrics(spark, lambda task: ((read := task.shuffleReadMetrics()).recordsRead(), read.localBytesRead()))
+
+
+@contextmanager
+def input_read(spark):
+    """Yields a counter that, after the block, holds the ``rows`` and ``bytes`` that tasks read from their sources."""
+    total = Counter()
+    with task_metrics(spark, lambda task: task.inputMetrics()) as stages:
+        yield total
+    for read in (read for tasks in stages for read in tasks):
+        total.update(rows=read.recordsRead(), bytes=read.bytesRead())

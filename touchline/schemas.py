@@ -106,6 +106,8 @@ TEAM_KEY = ("team_id", "season_id")
 MATCH_KEY = ("match_id", "season_id")
 LEAGUE_KEY = ("competition_id", "season_id")
 RECORD_KEY = (*LEAGUE_KEY, "team_id")
+# The rows of one raw table that came in together. With the time first, the newest loads are one range of this key.
+LOAD_KEY = ("loaded_at", "season_id", "competition_id")
 REQUEST_KEY = ("run_id", "endpoint", "season_id", "team_id", "matchweek")
 
 
