@@ -4,13 +4,19 @@ import random
 
 import pytest
 
-from tests.support import assert_as_stated, bag, frame, match, plan, player, settings, stop_before_commit
-from touchline import Dataset
+from tests.support import assert_as_stated, bag, frame, input_read, match, player, settings, stop_before_commit
+from touchline import Dataset, Warehouse
 from touchline.history import changes, jobs, merges
 from touchline.history.running_standings import RunningStandings
 from touchline.models import staging
-from touchline.schemas import MATCH_KEY, RAW_MATCHES, RAW_PLAYERS
-from touchline.sources.buckets import with_rivals
+from touchline.schemas import RAW_MATCHES, RAW_PLAYERS
+from touchline.sources import key_order
+
+
+@pytest.fixture
+def by_ranges(monkeypatch):
+    """Let even the smallest table be searched by the ranges of a batch's keys."""
+    monkeypatch.setattr(key_order, "READ_WHOLE_BYTES", 0)
 
 
 @pytest.mark.parametrize(
@@ -59,14 +65,42 @@ def test_squad_merge_replaces_only_with_strictly_newer_squads(spark, warehouse):
     }
 
 
-def test_a_one_row_merge_reads_one_bucket_and_writes_one_row(spark, warehouse):
-    target, change = merges.match_target(warehouse), frame(spark, RAW_MATCHES, [match("7", "a", "b", number=2)])
-    merges.merge_matches(target, frame(spark, RAW_MATCHES, [match(str(number), "a", "b") for number in range(5000)]))
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "EqualTo(key_bucket," in plan(with_rivals(change, target.pieces.read(), MATCH_KEY)[1])
-    for stored in (5001, 5001):
-        merges.merge_matches(target, change)
-        assert (target.pieces.read().count(), target.read().count()) == (stored, 5000)
+def season(numbers, day):
+    """One league per 380 consecutive match ids."""
+    columns = {"match_id": "10000000 + id", "season_id": 2025, "competition_id": "id DIV 380"}
+    columns |= {"attendance": "hash(id) % 50000", "ground": "md5(string(id))", "loaded_at": f"'2026-01-{day}'"}
+    typed = (f"CAST({columns.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in RAW_MATCHES.items())
+    return numbers.selectExpr(*typed)
+
+
+def test_the_bytes_that_a_merge_reads_follow_its_batch_and_not_its_season(spark, warehouse):
+    target = merges.match_target(warehouse)
+    merges.merge_matches(target, season(spark.range(600_000), 1))
+    size, league, scattered = target.pieces.size(), spark.range(380_000, 380_380), spark.range(7, 600_000, 60_000)
+
+    def read_by_merging(batch):
+        # Vectored reads happen in other threads, where Spark does not count them.
+        with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}), input_read(spark) as read:
+            merged = merges.merge_matches(target, season(batch, 2))
+        assert merged == merges.Merged(inserted=0, updated=batch.count())
+        return read
+
+    assert 0 < read_by_merging(league)["bytes"] < size / 20
+    assert read_by_merging(scattered)["rows"] < 11 * int(key_order.SMALL_PAGES["parquet.page.row.count.limit"])
+    assert target.pieces.read().count() == 600_390
+
+
+@pytest.mark.parametrize("job", [jobs.upsert_current_matches, jobs.merge_current_squads, jobs.refresh_standings])
+def test_merges_by_ranges_lose_no_odd_or_null_key(spark, awkward_dir, by_ranges, job):
+    assert_as_stated(job(spark, awkward_dir), awkward_dir, job.__name__)
+
+
+def test_a_new_session_reads_the_merged_matches_without_running_their_job(spark, warehouse):
+    for number in (1, 2):
+        loads = frame(spark, RAW_MATCHES, [match("7", "a", "b", number, number=number)])
+        merges.merge_matches(merges.match_target(warehouse), loads)
+    reopened = Warehouse(spark.newSession(), warehouse.root, f"again_{warehouse.prefix}").reopen()
+    assert bag(reopened.read("current_matches"), "match_id", "home_score") == {("7", 2): 1}
 
 
 def test_stopped_refresh_publishes_its_changes_once(spark, warehouse, awkward_dir):

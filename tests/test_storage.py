@@ -1,21 +1,18 @@
-"""Parquet tables, the catalog, databases and exchange files."""
+"""Parquet tables, the catalog and exchange files."""
 
 from collections import Counter
-from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tests.support import bag, frame, stop_before_commit
 from touchline import Warehouse
 from touchline.operators.lineage import discard, materialize
 from touchline.sources import files
-from touchline.sources.database import Database
-from touchline.sources.folders import WORK_DIR_VARIABLE, shared_folder
+from touchline.sources.folders import WORK_DIR_VARIABLE, Folder, shared_folder
 from touchline.sources.running import RunningTable
 from touchline.sources.tables import TableExistsError
 
@@ -96,6 +93,23 @@ def test_a_new_catalog_finds_the_stored_tables(spark, warehouse):
     assert bag(reopened.read("names", "marts")) == {(2, "b"): 1}
 
 
+def test_a_new_catalog_finds_the_latest_definition_of_every_view(spark, warehouse, caplog):
+    for name in ("names", "reshaped"):
+        warehouse.raw(name).append(rows(spark, (1, "a")))
+        warehouse.publish_view(f"SELECT name FROM {warehouse.qualified(name, 'raw')}", name)
+    for text in ("name", "upper(name)", "upper(name)"):
+        warehouse.publish_view(f"SELECT {text} AS shown FROM {warehouse.qualified('names')}", "on_a_view", "marts")
+    warehouse.raw("names").append(rows(spark, (2, "b")))
+    warehouse.raw("reshaped").replace(rows(spark).withColumnRenamed("name", "title"))
+
+    reopened = Warehouse(spark, warehouse.root, f"again_{warehouse.prefix}").reopen()
+    reopened.publish_view("SELECT 1", "on_a_view", "marts", replace=False)
+    reopened.raw("names").append(rows(spark, (3, "c")))
+    assert bag(reopened.read("on_a_view", "marts")) == {("A",): 1, ("B",): 1, ("C",): 1}
+    assert reopened.kind("names") == "view" and "staging/reshaped no longer fits" in caplog.text
+    assert len(Folder(spark, warehouse.state_folder("views")).glob("marts/on_a_view/*.json")) == 2
+
+
 def test_other_tables_of_the_same_name_are_not_taken_over(spark, warehouse):
     rows(spark, (1, "theirs")).write.saveAsTable(warehouse.qualified("managed"))
     warehouse.publish_table(rows(spark, (1, "theirs")), "external")
@@ -138,35 +152,6 @@ def test_only_a_step_of_this_run_can_be_discarded(spark):
     assert not folder.exists()
 
 
-def test_database_modes_keep_every_value(spark):
-    schema = {"Order": "string", "size": "bigint", "at": "timestamp_ntz"}
-    skipped = datetime(2025, 3, 9, 2, 30, 0, 1)
-    values = [("", -1, skipped), (" 𝔘é ", None, None), (None, 2**40, None), ("x" * 70_000, 0, None)]
-    database, offered = Database.in_process(spark), frame(spark, schema, values)
-    assert database.load(rows(spark, (1, "a")), "things", "raw", "fail") == 1
-    assert database.load(offered, "things", "raw", "replace") == 4
-    assert database.load(offered.select("at", "size", "Order"), "things", "raw") == 4
-    with pytest.raises(TableExistsError):
-        database.load(offered, "things", "raw", "fail")
-    with pytest.raises(Exception, match="season_id"):
-        database.load(rows(spark, (1, "a")), "things", "raw")
-    assert bag(database.read("things", "raw", spread_by=["size"])) == Counter(values * 2)
-
-
-def test_database_load_survives_a_task_that_commits_twice(spark, monkeypatch):
-    upload, doubled = DataFrameWriter.jdbc, []
-
-    def with_one_repeat(writer, url, table, mode, properties):
-        upload(writer, url, table, mode, properties)
-        if not doubled:
-            doubled.append(upload(writer, url, table, "append", properties))
-
-    monkeypatch.setattr(DataFrameWriter, "jdbc", with_one_repeat)
-    database = replace(Database.in_process(spark), properties={"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
-    database.load(rows(spark, (1, "a")), "names", "raw")
-    assert doubled and bag(database.read("names", "raw")) == {(1, "a"): 1}
-
-
 def test_csv_round_trip_loses_only_empty_text(spark, tmp_path):
     pieces = ["", "a", '"', ",", "\\", "\n", "\r", " ", "\t", "#", "𝔘", "null", "\0", "\ufeff", "\u2028"]
     texts = sorted({a + b + c for a in pieces for b in pieces for c in pieces})

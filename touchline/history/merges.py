@@ -1,14 +1,13 @@
 """Merge new loads into stored tables of current rows, without reading the history again.
 
-A merge reads the stored rows of its batch's key buckets and appends, in one step, only the rows that beat
-them. Merging a batch twice therefore writes nothing the second time.
+A merge reads only the stored pages around its batch's keys and appends, in one step, the rows that beat the
+stored ones. Merging a batch twice therefore writes nothing the second time.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,10 +16,10 @@ from touchline.functions.columns import listed, named
 from touchline.models import current
 from touchline.operators.joins import lookup
 from touchline.operators.latest import latest_row_sql, latest_snapshot_sql, precedence
-from touchline.operators.lineage import discard
 from touchline.schemas import MATCH_KEY, RAW_MATCHES, RAW_PLAYERS, TEAM_KEY, Schema
-from touchline.sources.buckets import BUCKET, bucketed, with_rivals
+from touchline.sources.key_order import rivals
 from touchline.sources.running import RunningTable
+from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,10 +49,8 @@ def squad_target(warehouse: Warehouse) -> RunningTable:
 def merge_matches(target: RunningTable, loads: DataFrame) -> Merged:
     """Insert new matches, and replace stored ones, nulls included, by versions that beat them."""
     counts = {"inserted": "count_if(_new)", "updated": "count_if(NOT _new)"}
-    stored = target.pieces.read() if target.pieces.exists() else None
-    with winning_matches(loads, stored) as winners:
-        written = target.add(winners.selectExpr("* EXCEPT (_replaced)", "_replaced IS NULL AS _new"), **counts)
-    merged = Merged(**written.measures)
+    winners = winning_matches(loads, target.pieces).selectExpr("* EXCEPT (_replaced)", "_replaced IS NULL AS _new")
+    merged = Merged(**target.add(winners, **counts).measures)
     log.info("%s: %d matches inserted, %d updated", target.name, merged.inserted, merged.updated)
     return merged
 
@@ -62,27 +59,20 @@ def merge_squads(target: RunningTable, loads: DataFrame) -> int:
     """Replace whole squads by strictly newer ones, so that players who left go. Returns the rows taken in."""
     offered = current.squads(loads.selectExpr(*RAW_PLAYERS))
     if not target.pieces.exists():
-        return target.add(bucketed(offered, TEAM_KEY)).rows
-    offered, rivals = with_rivals(offered, target.pieces.read(), TEAM_KEY)
-    paired = lookup(offered, rivals.groupBy(*TEAM_KEY).agg(*named(stored_at="max(loaded_at)")), TEAM_KEY, "left")
-    written = target.add(paired.where("stored_at IS NULL OR loaded_at > stored_at").drop("stored_at"))
-    discard(offered)
-    return written.rows
+        return target.add(offered).rows
+    stored = rivals(target.pieces, loads, "team_id").groupBy(*TEAM_KEY).agg(*named(stored_at="max(loaded_at)"))
+    paired = lookup(offered, stored, TEAM_KEY, "left")
+    return target.add(paired.where("stored_at IS NULL OR loaded_at > stored_at").drop("stored_at")).rows
 
 
-@contextmanager
-def winning_matches(loads: DataFrame, stored: DataFrame | None) -> Iterator[DataFrame]:
-    """The ``bucketed`` match versions that beat all stored ones, each with the version it ``_replaced``, if any."""
+def winning_matches(loads: DataFrame, stored: Table) -> DataFrame:
+    """The match versions that beat all stored ones, each with the version it ``_replaced``, if any."""
     offered = current.matches(loads.selectExpr(*RAW_MATCHES))
-    if stored is None:
-        yield bucketed(offered, MATCH_KEY).selectExpr("*", f"IF(false, {MATCH_VERSION}, NULL) AS _replaced")
-        return
-    offered, rivals = with_rivals(offered, stored, MATCH_KEY)
-    to_beat = rivals.groupBy(*MATCH_KEY).agg(*named(_replaced=f"max({MATCH_VERSION})"))
-    yield lookup(offered, to_beat, MATCH_KEY, "left").where(f"_replaced IS NULL OR {MATCH_VERSION} > _replaced")
-    discard(offered)
+    if not stored.exists():
+        return offered.selectExpr("*", f"IF(false, {MATCH_VERSION}, NULL) AS _replaced")
+    to_beat = rivals(stored, loads, "match_id").groupBy(*MATCH_KEY).agg(*named(_replaced=f"max({MATCH_VERSION})"))
+    return lookup(offered, to_beat, MATCH_KEY, "left").where(f"_replaced IS NULL OR {MATCH_VERSION} > _replaced")
 
 
 def _target(warehouse: Warehouse, name: str, columns: Schema, keys: Sequence[str], newest: Callable) -> RunningTable:
-    combine, present = newest("pieces", [*columns, BUCKET], keys), f"SELECT {listed(columns)} FROM combined"
-    return RunningTable(warehouse, name, "staging", combine, present, by_bucket=True)
+    return RunningTable(warehouse, name, "staging", newest("pieces", list(columns), keys), ordered_by=keys[0])

@@ -9,7 +9,7 @@ from touchline.history.merges import MATCH_VERSION, winning_matches
 from touchline.models import current
 from touchline.operators.joins import lookup
 from touchline.schemas import PARTITION_COLUMN, RECORD_KEY
-from touchline.sources.buckets import clustered
+from touchline.sources.key_order import SMALL_PAGES, in_key_order
 from touchline.sources.running import COMPACT_AFTER, RunningTable
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
@@ -28,12 +28,13 @@ class RunningStandings:
     A log keeps every match version that was current when it arrived, beside the one it replaced. Each
     batch of that log is turned into record differences exactly once, so teams without a changed
     result are never touched, loads may come late or twice, and a stopped update is finished by the next.
-    The log is laid out by key, and an update reads only the buckets of its own matches.
+    The log is stored in key order, and an update reads only the pages around its own matches.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, compact_after: int = COMPACT_AFTER):
         self.records = RunningTable(warehouse, name, "marts", _SUMMED, _SHOWN, compact_after)
-        self._versions = Table(warehouse.spark, warehouse.state_folder(f"{name}_matches"), PARTITION_COLUMN)
+        folder = warehouse.state_folder(f"{name}_matches")
+        self._versions = Table(warehouse.spark, folder, PARTITION_COLUMN, options=SMALL_PAGES)
         self._compact_after = compact_after
 
     def exists(self) -> bool:
@@ -44,9 +45,8 @@ class RunningStandings:
         """Take in raw match rows. Records that change are appended to ``change_log`` with both states."""
         self._catch_up(change_log)
         if self._versions.is_fragmented(self._compact_after):
-            self._versions.replace(clustered(current.matches(self._versions.read())))
-        with winning_matches(loads, self._versions.read() if self._versions.exists() else None) as winners:
-            self._versions.append(clustered(winners))
+            self._versions.replace(in_key_order(current.matches(self._versions.read()), "match_id"))
+        self._versions.append(in_key_order(winning_matches(loads, self._versions), "match_id"))
         self._catch_up(change_log)
 
     def _catch_up(self, change_log: Table | None) -> None:

@@ -14,19 +14,16 @@ from touchline.sources.folders import WorkFolder, shared_folder
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
 
 
-def write_measured(rows: DataFrame, path: str, measures: Mapping[str, str], partition_by: str | None = None) -> dict:
-    """Write Parquet to a new folder; return ``rows``, the row count, and other aggregates of the same pass."""
+def observed(rows: DataFrame, measures: Mapping[str, str]) -> tuple[DataFrame, Observation]:
+    """The rows, and where their first action will leave ``rows``, their count, and other aggregates of that pass."""
     observation = Observation()
-    writer = rows.observe(observation, *named(rows="count(*)", **measures)).write
-    writer.parquet(path, mode="errorifexists", partitionBy=partition_by)
-    return observation.get
+    return rows.observe(observation, *named(rows="count(*)", **measures)), observation
 
 
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-    """``materialize``, and the measures of ``write_measured``, which spare a loop its own stop test."""
-    folder = WorkFolder(rows.sparkSession, "step")
-    measured = write_measured(rows, folder.uri, measures)
-    return _read_step(rows, folder), measured
+    """``materialize``, and the measures of ``observed``, which spare a loop its own stop test."""
+    watched, observation = observed(rows, measures)
+    return materialize(watched), observation.get
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:

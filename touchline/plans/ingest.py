@@ -35,7 +35,7 @@ _FILE_VERSION = """concat_ws(' ', _metadata.file_path, _metadata.file_size,
 
 def import_raw(warehouse: Warehouse, tables: Mapping[str, DataFrame], label: str = "history") -> None:
     """Copy ready-made raw rows into the raw layer, except those that an import with this ``label`` has copied."""
-    imports = [partial(_import_rows, warehouse.raw(name), rows, label) for name, rows in tables.items()]
+    imports = [partial(import_rows, warehouse.raw(name), rows, label) for name, rows in tables.items()]
     run_together(warehouse.spark, *imports)
 
 
@@ -117,8 +117,8 @@ def _append_extract(warehouse: Warehouse, name: str, responses: DataFrame, label
     return table.append(EXTRACTORS[name](responses, already_loaded(table, responses)), label)
 
 
-def _import_rows(table: Table, rows: DataFrame, label: str) -> None:
-    """Imported rows note their ``_file``, so while files are only added, just the new ones are copied.
+def import_rows(table: Table, rows: DataFrame, label: str = "history") -> None:
+    """``import_raw`` for one table. Rows note their ``_file``, so while files are only added, just those are copied.
 
     Once a file has been rewritten or moved, or if the rows come from no file, they are compared with
     those imported instead. Raw history only grows, so rows that have left the input stay.

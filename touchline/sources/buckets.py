@@ -1,33 +1,37 @@
-"""Rows laid out by key, so that a few keys can be found in a large table without reading their whole season."""
+"""Spark's bucketed layout, in which grouping a table by its key needs no shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from touchline.functions.columns import listed
-from touchline.operators.joins import lookup
-from touchline.operators.lineage import materialize_measured
-from touchline.schemas import PARTITION_COLUMN
 
-BUCKET = "key_bucket"
-_BUCKETS = 1024
+class Buckets(NamedTuple):
+    """Every write deals its rows into ``count`` files per partition, by a hash of ``key``.
 
+    Readers that group by the key get one task per bucket, so all versions of a key meet in one task without being
+    thinned first. That suits a history in which no key is hot, with enough buckets for each to fit a task.
+    """
 
-def bucketed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the ``BUCKET`` of each row's key."""
-    return rows.selectExpr("*", f"int(pmod(xxhash64({listed(keys)}), {_BUCKETS})) AS {BUCKET}")
+    key: str
+    count: int
 
+    @property
+    def clause(self) -> str:
+        """The layout as part of ``CREATE TABLE``."""
+        return f"CLUSTERED BY ({self.key}) INTO {self.count} BUCKETS"
 
-def clustered(rows: DataFrame) -> DataFrame:
-    """Arrange ``bucketed`` rows for a write by season, after which Parquet's statistics let readers skip buckets."""
-    return rows.hint("rebalance", PARTITION_COLUMN, BUCKET).sortWithinPartitions(PARTITION_COLUMN, BUCKET)
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each bucket together, or every task would write a file to every bucket."""
+        dealt = rows.selectExpr("*", f"pmod(hash({self.key}), {self.count}) AS _bucket")
+        return dealt.hint("rebalance", "_bucket").drop("_bucket")
 
-
-def with_rivals(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The offered rows, ``bucketed`` and materialized, and the stored rows that have one of their keys."""
-    touched = {name: f"collect_set({name})" for name in (PARTITION_COLUMN, BUCKET)}
-    offered, measured = materialize_measured(bucketed(offered, keys), **touched)
-    near = " AND ".join(f"{name} IN ({listed(map(str, measured[name])) or 'NULL'})" for name in touched)
-    return offered, lookup(stored.where(near), offered, keys, "semi")
+    def save(self, spark: SparkSession, writer: DataFrameWriter, path: str, beside: str) -> None:
+        """Write to a new folder. Spark buckets only for a catalog entry, so one is lent ``beside`` the table's own."""
+        lent = f"{beside}_{uuid.uuid4().hex}"
+        try:
+            writer.format("parquet").bucketBy(self.count, self.key).sortBy(self.key).saveAsTable(lent, path=path)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {lent}")

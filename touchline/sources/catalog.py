@@ -12,12 +12,12 @@ from touchline.schemas import Schema, ddl, without
 
 
 def publish_table(
-    spark: SparkSession, name: str, columns: Schema, keys: Sequence[str], root: str, folders: Sequence[str]
+    spark: SparkSession, name: str, columns: Schema, keys: Sequence[str], root: str, folders: Sequence[str], layout: str
 ) -> None:
     """Make ``name`` read exactly ``folders``, which are ``key=value/...`` paths below ``root``.
 
-    The entry is partitioned by ``keys``; without keys there is one folder. An entry that has the
-    right columns is only pointed elsewhere, so its readers never find it missing.
+    The entry is partitioned by ``keys``; without keys there is one folder. ``layout`` is its bucketing clause,
+    if any. An entry that has the right columns is only pointed elsewhere, so its readers never find it missing.
     """
     location = text_literal(root if keys else f"{root}/{folders[0]}")
     ordered = {**without(columns, *keys), **{key: columns[key] for key in keys}}
@@ -26,7 +26,7 @@ def publish_table(
     if not kept:
         partitioning = f"PARTITIONED BY ({listed(keys)})" if keys else ""
         spark.sql(
-            f"""CREATE TABLE {name} ({ddl(ordered)}) USING parquet {partitioning}
+            f"""CREATE TABLE {name} ({ddl(ordered)}) USING parquet {partitioning} {layout}
             LOCATION {location} COMMENT {text_literal(origin)}"""
         )
     elif not keys:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from touchline.operators.latest import latest_row_sql
 from touchline.schemas import PARTITION_COLUMN
-from touchline.sources.buckets import clustered
+from touchline.sources.key_order import SMALL_PAGES, in_key_order
 from touchline.sources.tables import Written
 from touchline.sources.warehouse import Warehouse
 
@@ -22,8 +22,8 @@ class RunningTable:
 
     ``combine`` is a query over ``pieces`` that returns the same columns, so its result can stand in
     for them; that is done after ``compact_after`` updates or more, once they weigh enough. ``present``
-    is a query over ``combined`` that gives what readers see. With ``by_bucket``, rows must be ``bucketed``
-    and are stored by season and key.
+    is a query over ``combined`` that gives what readers see. With ``ordered_by``, rows are stored by season
+    and in the order of that key.
     """
 
     def __init__(
@@ -34,11 +34,11 @@ class RunningTable:
         combine: str,
         present: str = _AS_COMBINED,
         compact_after: int = COMPACT_AFTER,
-        by_bucket: bool = False,
+        ordered_by: str | None = None,
     ):
         self.spark, self.warehouse, self.name, self.layer = warehouse.spark, warehouse, name, layer
-        self.pieces = warehouse.table(f"{name}_pieces", layer, PARTITION_COLUMN if by_bucket else None)
-        self._arrange = clustered if by_bucket else lambda rows: rows
+        self.pieces = warehouse.table(f"{name}_pieces", layer, *((PARTITION_COLUMN, SMALL_PAGES) if ordered_by else ()))
+        self._arrange = lambda rows: in_key_order(rows, ordered_by) if ordered_by else rows
         self._combine, self._present, self._compact_after = combine, present, compact_after
 
     @classmethod

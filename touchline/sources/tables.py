@@ -12,21 +12,23 @@ import json
 import logging
 import re
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.columns import identifier
-from touchline.operators.lineage import write_measured
-from touchline.schemas import Schema, ddl
+from touchline.operators.lineage import observed
+from touchline.schemas import Schema, ddl, without
 from touchline.sources import catalog
+from touchline.sources.buckets import Buckets
 from touchline.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
 IF_EXISTS = ("append", "replace", "fail")
 _MARKER = "_schema.json"
+_BUCKETS_ENTRY = "$buckets"
 _TINY_BATCHES = 32
 _CATALOG_LOCK = threading.Lock()
 
@@ -74,13 +76,24 @@ class Table:
 
     ``partition_by`` must have few values, such as a season. Columns whose names start with an
     underscore are bookkeeping: they are stored with their batch, and only ``read_batches`` shows them.
+    ``options`` go to the Parquet writer. ``buckets`` count only for a new table, which then keeps them for good.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, name: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        name: str | None = None,
+        options: Mapping[str, str] | None = None,
+        buckets: Buckets | None = None,
+    ):
         self.spark = spark
         self.partition_by = partition_by
         self.name = name
+        self._options, self._first_buckets = options or {}, buckets
         self._folder = Folder(spark, path)
+        self._markers: dict[Batch, dict] = {}
         self.path = self._folder.uri
 
     def find_partitioning(self) -> str | None:
@@ -110,6 +123,10 @@ class Table:
         """The finished writes with this label."""
         return [batch for batch in self.batches() if batch.label == label]
 
+    def size(self) -> int:
+        """The bytes of the live batches."""
+        return sum(self._folder.size(batch.folder) for batch in self.live_batches())
+
     def is_fragmented(self, batches: int) -> bool:
         """Whether to rewrite the table: it has so many batches, and the later ones add half the bytes of the first.
 
@@ -144,16 +161,17 @@ class Table:
 
     def append(self, rows: DataFrame, label: str = "rows", **measures: str) -> Written:
         """Add rows by column name, creating the table if it is missing. Absent columns become null."""
-        return self._write(self._conform(rows), "append", label, measures)
+        return self._write(rows, "append", label, measures)
 
     def append_each(self, parts: Iterable[DataFrame], label: str) -> None:
         """Append frames that have the table's columns, each as a write that counts by itself.
 
         The table is listed and published once for all of them, so the last costs no more than the first.
         """
+        buckets = self._buckets(self.live_batches())
         try:
             for number, rows in enumerate(parts, self._next_number()):
-                self._commit(rows, Batch(number, "append", label), {})
+                self._commit(rows, Batch(number, "append", label), {}, buckets)
         finally:
             self.publish()
 
@@ -190,31 +208,38 @@ class Table:
         if self.partition_by:
             keys.append(self.partition_by)
         folders = self._live_partitions(live) if self.partition_by else [batch.folder for batch in live]
-        catalog.publish_table(self.spark, self.name, columns, keys, self.path, folders)
+        layout = buckets.clause if (buckets := self._buckets(live)) else ""
+        catalog.publish_table(self.spark, self.name, columns, keys, self.path, folders, layout)
 
     def _write(self, rows: DataFrame, mode: str, label: str, measures: dict[str, str]) -> Written:
-        written = self._commit(rows, Batch(self._next_number(), mode, label), measures)
+        live = self.live_batches()
+        if live and mode == "append":
+            rows = self._conform(rows, self._columns(live[0]))
+        written = self._commit(rows, Batch(self._next_number(), mode, label), measures, self._buckets(live))
         self.publish()
         return written
 
     def _next_number(self) -> int:
         return max((Batch.of(path).number for path in self._folder.glob("batch=*")), default=0) + 1
 
-    def _commit(self, rows: DataFrame, batch: Batch, measures: dict[str, str]) -> Written:
+    def _commit(self, rows: DataFrame, batch: Batch, measures: dict[str, str], buckets: Buckets | None) -> Written:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", batch.label):
             raise ValueError(f"a label holds only letters, digits, '_' and '-', unlike {batch.label!r}")
         if "batch" in rows.columns:
             raise ValueError("the column name 'batch' is reserved")
-        measured = write_measured(rows, f"{self.path}/{batch.folder}", measures, self.partition_by)
-        self._folder.write_text(f"{batch.folder}/{_MARKER}", json.dumps(dict(rows.dtypes)))
+        watched, observation = observed(buckets.arrange(rows) if buckets else rows, measures)
+        writer = watched.write.options(**self._options).partitionBy([self.partition_by] if self.partition_by else [])
+        if buckets:
+            buckets.save(self.spark, writer, f"{self.path}/{batch.folder}", self.name or "unpublished")
+        else:
+            writer.parquet(f"{self.path}/{batch.folder}")
+        measured, described = observation.get, dict(rows.dtypes) | ({_BUCKETS_ENTRY: buckets} if buckets else {})
+        self._folder.write_text(f"{batch.folder}/{_MARKER}", json.dumps(described))
         log.info("%s: %d rows written (%s)", self.name or self.path, measured["rows"], batch.mode)
         return Written(batch, measured.pop("rows"), measured)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        live = self.live_batches()
-        if not live:
-            return rows
-        columns, offered = self._columns(live[0]), dict(rows.dtypes)
+    def _conform(self, rows: DataFrame, columns: Schema) -> DataFrame:
+        offered = dict(rows.dtypes)
         bookkeeping = [name for name in offered if name.startswith("_")]
         unknown = offered.keys() - columns.keys() - set(bookkeeping)
         if unknown:
@@ -231,8 +256,20 @@ class Table:
         wanted = set(live)
         return [path for path in self._folder.glob(f"batch=*/{self.partition_by}=*") if Batch.of(path) in wanted]
 
+    def _marker(self, batch: Batch) -> dict:
+        """A marker never changes, so it is read once."""
+        if batch not in self._markers:
+            self._markers[batch] = json.loads(self._folder.read_text(f"{batch.folder}/{_MARKER}"))
+        return self._markers[batch]
+
+    def _buckets(self, live: list[Batch]) -> Buckets | None:
+        if not live:
+            return self._first_buckets
+        entry = self._marker(live[0]).get(_BUCKETS_ENTRY)
+        return Buckets(*entry) if entry else None
+
     def _stored(self, batch: Batch) -> Schema:
-        return json.loads(self._folder.read_text(f"{batch.folder}/{_MARKER}"))
+        return without(self._marker(batch), _BUCKETS_ENTRY)
 
     def _columns(self, batch: Batch) -> Schema:
         return {name: kind for name, kind in self._stored(batch).items() if not name.startswith("_")}

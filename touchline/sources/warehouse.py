@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.columns import text_literal
-from touchline.schemas import PARTITION_COLUMN
+from touchline.schemas import PARTITION_COLUMN, RAW_IDS
+from touchline.sources.buckets import Buckets
 from touchline.sources.folders import Folder, work_folder
 from touchline.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 DEFAULT_LAYER = "staging"
 _STATE = "state"
+# The raw tables that are staged by grouping on their id.
+_GROUPED_BY_ID = ("raw_teams", "raw_matches")
 
 
 def layer_name(layer: str | None) -> str:
@@ -26,14 +34,17 @@ def layer_name(layer: str | None) -> str:
 class Warehouse:
     """Each layer is a folder below ``root`` and a catalog database called ``prefix`` plus the layer.
 
-    Warehouses that share a catalog need different prefixes.
+    Warehouses that share a catalog need different prefixes. With ``buckets``, the raw tables of teams and matches
+    are created in so many ``Buckets`` of their id, and their staging views are read without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", buckets: int | None = None):
         self.spark = spark
         self.root = Folder(spark, root).uri
         self.prefix = prefix
+        self._buckets = buckets
         self._created: set[str] = set()
+        self._views = Folder(spark, self.state_folder("views"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -41,10 +52,15 @@ class Warehouse:
         return cls(spark, work_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def reopen(self) -> Warehouse:
-        """Publish the stored tables that the catalog lacks, as a session without a lasting metastore must."""
+        """Publish the stored tables and views that the catalog lacks, as one without a lasting metastore does."""
         for layer, name in {tuple(path.split("/")[:2]) for path in Folder(self.spark, self.root).glob("*/*/batch=*")}:
             if layer != _STATE and not self.spark.catalog.tableExists(self.qualified(name, layer)):
                 self.table(name, layer, self.table(name, layer).find_partitioning()).publish()
+        for view in self._views.glob("*/*"):
+            try:
+                self._restore_view(*reversed(view.split("/")))
+            except AnalysisException as failure:
+                log.warning("the view %s no longer fits what it reads, and is left out: %s", view, failure)
         return self
 
     def qualified(self, name: str, layer: str | None = None) -> str:
@@ -59,13 +75,22 @@ class Warehouse:
             self._created.add(layer)
         return f"{database}.{name}"
 
-    def table(self, name: str, layer: str | None = None, partition_by: str | None = None) -> Table:
+    def table(
+        self,
+        name: str,
+        layer: str | None = None,
+        partition_by: str | None = None,
+        options: Mapping[str, str] | None = None,
+        buckets: Buckets | None = None,
+    ) -> Table:
         """A table that is published by layer and name. It need not exist yet."""
-        return Table(self.spark, f"{self.root}/{layer_name(layer)}/{name}", partition_by, self.qualified(name, layer))
+        path = f"{self.root}/{layer_name(layer)}/{name}"
+        return Table(self.spark, path, partition_by, self.qualified(name, layer), options, buckets)
 
     def raw(self, name: str) -> Table:
         """A table of the raw layer, in which one season can be read alone."""
-        return self.table(name, "raw", PARTITION_COLUMN)
+        buckets = Buckets(RAW_IDS[name], self._buckets) if self._buckets and name in _GROUPED_BY_ID else None
+        return self.table(name, "raw", PARTITION_COLUMN, buckets=buckets)
 
     def state_folder(self, name: str) -> str:
         """A place for what a job keeps for itself, outside the catalog."""
@@ -86,9 +111,19 @@ class Warehouse:
         return table.read()
 
     def publish_view(self, query: str, name: str, layer: str | None = None, replace: bool = True) -> None:
-        """Store a query as a view, evaluated afresh on each read. Without ``replace`` an existing one stays."""
-        create = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
-        self.spark.sql(f"{create} {self.qualified(name, layer)} AS {query}")
+        """Store a query as a view, evaluated afresh on each read. Without ``replace`` an existing one stays.
+
+        The definition is also kept in the warehouse's folder, each change as a new file, for ``reopen`` to find.
+        """
+        layer = layer_name(layer)
+        if not replace and self._restore_view(name, layer):
+            return
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name, layer)} AS {query}")
+        used = re.findall(rf"(?<![\w./]){self.prefix}({'|'.join(self._created)})\.(\w+)", query)
+        definition = json.dumps({"query": query, "prefix": self.prefix, "reads": sorted(set(used))})
+        versions = self._views.glob(f"{layer}/{name}/*.json")
+        if not versions or self._views.read_text(versions[-1]) != definition:
+            self._views.write_text(f"{layer}/{name}/{len(versions) + 1:08d}.json", definition)
 
     def read(self, name: str, layer: str | None = None) -> DataFrame:
         """A table or view, by layer and name."""
@@ -97,3 +132,20 @@ class Warehouse:
     def kind(self, name: str, layer: str | None = None) -> str:
         """``view`` or ``table``, as the catalog has it."""
         return "view" if self.spark.catalog.getTable(self.qualified(name, layer)).tableType == "VIEW" else "table"
+
+    def _restore_view(self, name: str, layer: str) -> bool:
+        """Whether a relation exists. A stored view is published if it must be, after the views that it reads."""
+        if self.spark.catalog.tableExists(self.qualified(name, layer)):
+            return True
+        versions = self._views.glob(f"{layer}/{name}/*.json")
+        if not versions:
+            return False
+        stored = json.loads(self._views.read_text(versions[-1]))
+        renamed = {
+            f"{stored['prefix']}{its_layer}.{read}": self.qualified(read, its_layer)
+            for its_layer, read in stored["reads"]
+            if (read, its_layer) != (name, layer) and self._restore_view(read, its_layer)
+        }
+        query = re.sub(r"(?<![\w./])\w+\.\w+", lambda found: renamed.get(found[0], found[0]), stored["query"])
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name, layer)} AS {query}")
+        return True
