@@ -2,9 +2,11 @@
 
 import io
 import json
+import time
 import urllib.error
 import urllib.response
 from email.message import Message
+from itertools import pairwise
 
 import pytest
 
@@ -63,6 +65,25 @@ def test_requests_carry_address_headers_and_timeout_and_are_paced(monkeypatch):
     assert len(pauses) == 2 and all(1 <= pause <= 2 for pause in pauses)
 
 
+def test_the_slots_of_all_workers_lie_one_pause_apart():
+    polite, starts = FeedClient(ADDRESS, parallel_requests=4), []
+    for worker in range(4):
+        now = 1_800_000_000.0
+        for _ in range(200):
+            starts.append(now := polite.next_slot(worker, now))
+    assert all(1 <= later - earlier <= 2 for earlier, later in pairwise(sorted(starts)))
+
+
+def test_four_workers_keep_to_one_overall_rate(spark, warehouse):
+    def transport(request):
+        return 200, str(time.time())
+
+    polite = FeedClient(ADDRESS, transport=transport, parallel_requests=4, pause=(0.05, 0.15))
+    asked = requests.grid(frame(spark, FETCH_RUNS, [(1, 8, 2025, 2025, 32, load(1))])).where("endpoint = 'matches'")
+    starts = sorted(float(row.body) for row in fetch.fetch(asked, polite, fetch.landing_table(warehouse)).collect())
+    assert len(starts) == 32 and min(later - earlier for earlier, later in zip(starts, starts[16:])) > 16 * 0.075
+
+
 @pytest.mark.parametrize("status", [200, 404])
 def test_http_transport_returns_status_and_body(monkeypatch, status):
     def urlopen(request, timeout):

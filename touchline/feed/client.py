@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 import pyarrow as pa
+from pyspark import TaskContext
 
 _ANSWER = pa.schema(
     [("fetched_at", pa.timestamp("us")), ("http_status", pa.int32()), ("error", pa.string()), ("body", pa.string())]
@@ -61,9 +62,11 @@ def replay(request: Request) -> tuple[int, str | None]:
 class FeedClient:
     """How to reach the feed.
 
-    At most ``parallel_requests`` are under way at once. Each worker waits between ``pause[0]`` and
-    ``pause[1]`` seconds after every successful squad or match request. Nothing is retried. Answers
-    are committed after about ``wave_size`` requests per worker, or all at once if that is None.
+    At most ``parallel_requests`` are under way at once. A worker waits between ``pause[0]`` and ``pause[1]``
+    seconds after every successful squad or match request. Several workers also start such requests only in their
+    own time slots, which lie that far apart: more workers hide slow answers, but never raise the overall rate.
+    Nothing is retried. Answers are committed after about ``wave_size`` requests per worker, or all at once if
+    that is None.
     """
 
     base_url: str
@@ -74,8 +77,26 @@ class FeedClient:
     pause: tuple[float, float] = (1.0, 2.0)
     wave_size: int | None = 200
 
-    def answer(self, row: Mapping[str, object]) -> dict:
+    def next_slot(self, worker: int, now: float) -> float:
+        """When the numbered worker may next start a request.
+
+        Slots follow from the clock alone and go to the workers in turn. So workers need not talk to each other,
+        and one that starts late or runs again cannot catch up in a burst.
+        """
+        shortest, longest = self.pause
+
+        def opening(slot: int) -> float:
+            return (slot * (shortest + longest) + random.Random(slot).uniform(0, longest - shortest)) / 2
+
+        slot = int(2 * now / (shortest + longest))
+        slot += (worker - slot) % self.parallel_requests
+        return opening(slot) if opening(slot) > now else opening(slot + self.parallel_requests)
+
+    def answer(self, row: Mapping[str, object], worker: int = 0) -> dict:
         """Make one request. A failure is recorded, not raised, so it affects no other."""
+        paced = row["endpoint"] in _PACED_ENDPOINTS and any(self.pause)
+        if paced and self.parallel_requests > 1:
+            time.sleep(self.next_slot(worker, now := time.time()) - now)
         status = body = error = None
         try:
             url = f"{self.base_url.rstrip('/')}{row['path']}"
@@ -83,14 +104,15 @@ class FeedClient:
         except Exception as failure:
             error = str(failure) or type(failure).__name__
         fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
-        if status is not None and status < 400 and row["endpoint"] in _PACED_ENDPOINTS and any(self.pause):
+        if paced and status is not None and status < 400:
             time.sleep(random.uniform(*self.pause))
         return {"fetched_at": fetched_at, "http_status": status, "error": error, "body": body}
 
     def answer_batches(self, kept: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Answer a task's requests in turn, holding only a few pages in memory."""
+        worker = TaskContext.get().partitionId()
         for batch in batches:
             for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
                 asked = batch.slice(start, _PAGES_PER_BATCH)
-                answers = pa.RecordBatch.from_pylist([self.answer(row) for row in asked.to_pylist()], _ANSWER)
+                answers = pa.RecordBatch.from_pylist([self.answer(row, worker) for row in asked.to_pylist()], _ANSWER)
                 yield pa.RecordBatch.from_arrays(asked.select(kept).columns + answers.columns, kept + _ANSWER.names)
