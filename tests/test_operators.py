@@ -12,9 +12,11 @@ from hypothesis import strategies as st
 from tests import support
 from tests.support import bag, frame
 from touchline.operators import sequences
+from touchline.operators.asof import as_of
 from touchline.operators.components import connected_components
 from touchline.operators.concurrency import run_together
 from touchline.operators.joins import lookup, stack
+from touchline.operators.key_ranges import covering_ranges
 from touchline.operators.pagerank import page_rank
 from touchline.operators.ranking import ASC, DESC, with_overall_place
 from touchline.operators.sampling import sample_rows
@@ -118,3 +120,29 @@ def test_run_together_finishes_all_actions_before_raising(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+@pytest.mark.parametrize("hot_rows", [3, 1000])
+def test_as_of_takes_each_history_s_last_version_up_to_the_event(spark, hot_rows):
+    draw, moments = random.Random(1), [(key, at) for key in ("a", "b", None) for at in (None, *range(40))]
+    asked = [(*moment, "event") for moment in [*draw.choices(moments, k=200), ("unknown", 9)]]
+    histories = {
+        name: [(*moment, draw.choice(["x", None])) for moment in draw.sample(moments, count)]
+        for name, count in (("dense", 60), ("sparse", 5))
+    }
+
+    def latest(history, key, at):
+        known = [row[1:] for row in history if None not in (key, at, row[1]) and row[0] == key and row[1] <= at]
+        return max(known, default=None)
+
+    versions = {name: frame(spark, EVENT, history) for name, history in histories.items()}
+    joined = as_of(frame(spark, EVENT, asked), versions, ["key"], "at", "at", hot_rows)
+    assert bag(joined) == Counter((*row, *(latest(own, *row[:2]) for own in histories.values())) for row in asked)
+
+
+@pytest.mark.parametrize("most", [1, 6, 100])
+def test_a_bounded_number_of_ranges_covers_all_keys(spark, most):
+    keys = [(str(number), 1) for number in range(950, 1330)] + [(key, 2) for key in ("", "é'", "a" * 30, "b" * 30)]
+    ranges = covering_ranges(frame(spark, EVENT, [*keys, (None, 3)]), "at", "key", most)
+    assert len(ranges) <= max(most, 2) and sum(own.rows for own in ranges) == len(keys)
+    assert all(any(own.first <= (at, key) <= own.last for own in ranges) for key, at in keys)

@@ -7,12 +7,12 @@ from statistics import median
 
 import pytest
 
-from tests.support import assert_as_stated, bag, frame, plan, player, settings, shuffles
-from touchline import Dataset
+from tests.support import assert_as_stated, bag, frame, match, plan, player, settings, shuffles, stop_before_commit
+from touchline import Dataset, Warehouse
 from touchline.analytics import players, tables, teams
 from touchline.explore import jobs as explore
 from touchline.feed import extract
-from touchline.history import changes
+from touchline.history import changes, known
 from touchline.models import staging, standings
 from touchline.networks import identities
 from touchline.networks import jobs as networks
@@ -62,6 +62,13 @@ def hot_history(spark, hot_column, apart):
     return spark.range(0, 90_000, 1, 4).selectExpr(*typed)
 
 
+def at_kickoff(matches):
+    """Every match comes with a load of its home team, so the hot team has a third of the versions too."""
+    loads = matches.selectExpr("home_team_id AS team_id", "season_id", "loaded_at")
+    squads = loads.selectExpr("*", "'p' AS player_id", "0 AS is_loan")
+    return known.teams_at_kickoff(matches, squads, loads.selectExpr("*", "'Park' AS stadium_name", "1 AS capacity"))
+
+
 @pytest.mark.parametrize(
     "walk, hot_column, apart",
     [
@@ -69,6 +76,7 @@ def hot_history(spark, hot_column, apart):
         (teams.form, "home_team_id", "0 MINUTES"),
         (teams.streaks, "home_team_id", "1 MINUTE"),
         (teams.streaks, "home_team_id", "0 MINUTES"),
+        (at_kickoff, "home_team_id", "1 MINUTE"),
         (changes.match_changes, "match_id", "1 MICROSECOND"),
     ],
 )
@@ -131,6 +139,21 @@ def test_the_mart_scans_the_published_view_once(spark, warehouse, awkward_dir):
     assert_as_stated(mart, awkward_dir, "fact_standings")
 
 
+def test_bucketed_history_is_staged_without_a_shuffle_and_appends_stay_atomic(spark, warehouse, awkward_dir):
+    raw, first = Dataset(spark, awkward_dir).raw_tables(), Warehouse(spark, warehouse.root, warehouse.prefix, buckets=3)
+    ingest.import_raw(first, {name: rows.where("hash(loaded_at) % 2 = 0") for name, rows in raw.items()})
+    transform.publish_staging(first)
+    with stop_before_commit("raw_matches"):
+        first.raw("raw_matches").append(frame(spark, RAW_MATCHES, [match("lost", "a", "b")]))
+
+    later = Warehouse(spark, warehouse.root, f"later_{warehouse.prefix}").reopen()
+    for model in (staging.TEAMS, staging.MATCHES):
+        later.raw(model.raw_table).append(raw[model.raw_table].where("hash(loaded_at) % 2 <> 0"))
+        assert "Exchange" not in plan(later.read(model.name))
+        assert_as_stated(later.read(model.name), awkward_dir, model.name)
+    assert len(spark.catalog.listTables(f"{later.prefix}raw")) == 3
+
+
 def test_key_checks_read_only_the_key_columns_of_squads(spark, small_dir):
     keys = staging.SQUADS.apply(Dataset(spark, small_dir).read("raw_players")).select(staging.SQUADS.key)
     assert "display_name" not in plan(keys)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.dataset import Dataset
 from touchline.feed import extract
 from touchline.functions.times import loaded_before
-from touchline.history import changes, merges
+from touchline.history import changes, known, merges
 from touchline.history.running_standings import RunningStandings
 from touchline.operators.concurrency import run_together
 from touchline.operators.lineage import discard, materialize
@@ -79,6 +79,11 @@ def standings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.standings_as_of(Dataset(spark, data_dir).read("raw_matches"))
 
 
+def teams_at_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides of every match, with the squad and the stadium that were known at its kickoff."""
+    return known.teams_at_kickoff(**Dataset(spark, data_dir).raw_tables())
+
+
 def compact_match_history(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the match history without the reloads that changed nothing. No current match changes."""
     history = Dataset(spark, data_dir).read("raw_matches")

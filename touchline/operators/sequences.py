@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions.columns import listed, named
 from touchline.operators.joins import lookup, stack
@@ -92,6 +93,24 @@ def with_previous(
     )
 
 
+def carry_forward(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], chunk: str | None = None
+) -> DataFrame:
+    """Fill the nulls of each of the ``columns`` with its last value earlier in the sequence, if there is one."""
+
+    def last(name: str, window: str, end: str = "CURRENT ROW") -> str:
+        return f"last({name}, true) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+
+    if chunk is None:
+        return rows.withColumns({name: F.expr(last(name, _window(keys, order))) for name in columns})
+    chunked, inside = rows.selectExpr("*", f"{chunk} AS _chunk"), _window([*keys, "_chunk"], order)
+    finals = {name: f"max_by({name}, struct({listed(order)})) FILTER (WHERE {name} IS NOT NULL)" for name in columns}
+    handed_on = (f"{last(name, _window(keys, ['_chunk']), '1 PRECEDING')} AS _before_{name}" for name in columns)
+    earlier = chunked.groupBy(*keys, "_chunk").agg(*named(**finals)).selectExpr(*keys, "_chunk", *handed_on)
+    filled = {name: F.expr(f"coalesce({last(name, inside)}, _before_{name})") for name in columns}
+    return lookup(chunked, earlier, [*keys, "_chunk"]).withColumns(filled).selectExpr(*rows.columns)
+
+
 def fold_repeats(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], state: Sequence[str], chunk: str | None = None
 ) -> DataFrame:
