@@ -16,12 +16,14 @@ from touchline.feed.client import FeedClient
 from touchline.feed.responses import FAILURE
 from touchline.functions.columns import named
 from touchline.functions.times import loaded_before
+from touchline.models import staging
 from touchline.operators.concurrency import run_together
 from touchline.operators.joins import stack
 from touchline.operators.lineage import materialize
-from touchline.plans import backfill, ingest, relational, transform, update
-from touchline.schemas import RAW_MATCHES
+from touchline.plans import backfill, imports, ingest, relational, transform, update
+from touchline.schemas import LOAD_KEY, PARTITION_COLUMN, RAW_MATCHES
 from touchline.sources import files
+from touchline.sources.buckets import Buckets
 from touchline.sources.database import Database
 from touchline.sources.folders import work_folder
 from touchline.sources.tables import TableExistsError
@@ -160,6 +162,35 @@ def ingest_to_database(
     return relational.describe(database, schema)
 
 
+def import_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    database: Database | None = None,
+    schema: str = "raw",
+    later_from: int = 2025,
+) -> DataFrame:
+    """Rehearse the ``import`` command: fill a database with the earlier seasons, import, add the rest, import again.
+
+    Returns what each import added to the raw tables and left there. Loads that the database has are not added to it
+    again, so a stopped call can be repeated. The default is an in-process database.
+    """
+    raw, warehouse = Dataset(spark, data_dir).raw_tables(), warehouse or Warehouse.scratch(spark)
+    database = database or Database.in_process(spark)
+    phases = {"import_1": f"season_id < {later_from}", "import_2": f"season_id >= {later_from}"}
+
+    def lacking(name: str, rows: DataFrame) -> DataFrame:
+        if not database.exists(name, schema):
+            return rows
+        return rows.join(materialize(database.group_sizes(name, schema, LOAD_KEY)), list(LOAD_KEY), "anti")
+
+    for label, seasons in phases.items():
+        database.load_together({name: lacking(name, rows.where(seasons)) for name, rows in raw.items()}, schema)
+        if not all(warehouse.raw(name).has(label) for name in raw):
+            imports.import_loads(database, warehouse, label, schema)
+    return imports.describe(warehouse, list(phases))
+
+
 def build_warehouse(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -187,6 +218,22 @@ def build_warehouse(
     return stack([phases.read(), materialize(inventory("rebuilt"))])
 
 
+def stage_bucketed_matches(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, buckets: int = 0
+) -> DataFrame:
+    """Keep the match history in buckets of its id, and publish a staging view that is read without a shuffle.
+
+    A later run appends the rows that are new. The default is one bucket per shuffle partition. A table that
+    exists keeps the layout it was created with.
+    """
+    warehouse, model = warehouse or Warehouse.scratch(spark), staging.MATCHES
+    layout = Buckets("match_id", buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    table = warehouse.table(model.raw_table, "raw", PARTITION_COLUMN, buckets=layout)
+    ingest.import_rows(table, Dataset(spark, data_dir).read(model.raw_table))
+    warehouse.publish_view(model.query(table.name), model.name)
+    return warehouse.read(model.name)
+
+
 def load_append(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -255,7 +302,7 @@ def load_database(
         database.load(teams, table, schema, "fail")
     except TableExistsError as refusal:
         log.warning("write refused: %s", refusal)
-    return database.read(table, schema, spread_by=["competition_id", "season_id", "capacity"])
+    return database.read(table, schema, split_by=LOAD_KEY)
 
 
 def export_matches_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
