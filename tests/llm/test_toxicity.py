@@ -5,7 +5,9 @@ The insulting sentences are made up for the tests.
 
 import math
 import random
+import re
 from collections import Counter
+from functools import cache
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -19,8 +21,8 @@ from tests.llm.corpora import ODD_TEXTS, QUICK, by_id, documents, prose, vocabul
 from touchline.llm import jobs
 from touchline.llm.linear_models import Examples, fit_linear, squared_hinge
 from touchline.llm.sentences import split_sentences
-from touchline.llm.string_kernel import Landmarks, SubsequenceKernel
-from touchline.llm.toxicity import Training, fit_toxicity, score_toxicity
+from touchline.llm.string_kernel import GappedSearch, Landmarks, SubsequenceKernel
+from touchline.llm.toxicity import Training, _sample, fit_toxicity, score_toxicity
 
 INSULTS = ["idiot", "stupid", "worthless", "moron", "pathetic"]
 DISGUISES = {
@@ -28,12 +30,17 @@ DISGUISES = {
     "dotted": lambda draw, word: ".".join(word.upper()),
     "spaced": lambda draw, word: " ".join(word),
     "inserted": lambda draw, word: word[: (at := draw.randrange(1, len(word)))] + draw.choice("xqzjy") + word[at:],
+    "split": lambda draw, word: word[: (at := draw.randrange(1, len(word)))] + " " + word[at:],
+    "in pairs": lambda draw, word: " ".join(re.findall("..?", word)),
+    "twice inserted": lambda draw, word: DISGUISES["inserted"](draw, DISGUISES["inserted"](draw, word)),
+    "interleaved": lambda draw, word: draw.choice("xqzjy").join(word),
     "doubled": lambda draw, word: word[: (at := draw.randrange(len(word))) + 1] + word[at:],
     "starred": lambda draw, word: word[: (at := draw.randrange(1, len(word) - 1))] + "*" + word[at + 1 :],
 }
 WORDS = vocabulary(7)
 
 
+@cache
 def brute_force(one, other, kernel):
     def features(word):
         found = Counter()
@@ -49,6 +56,28 @@ def brute_force(one, other, kernel):
     return (product(left, right) / math.sqrt(product(left, left) * product(right, right))) ** kernel.degree
 
 
+def spellings(words, landmark):
+    """The first word and the gaps of every run of words that spells a landmark with gaps."""
+    for start, end in combinations(range(len(words) + 1), 2):
+        run = "".join(words[start:end])
+        gaps = len(run) - len(landmark) + (end - start - 1) / 4
+        if gaps and len(run) < 2 * len(landmark) and re.fullmatch(".{0,2}".join(landmark), run):
+            yield start, gaps
+
+
+def sentence_score(text, model):
+    """The score of a text of one sentence, from the kernel's definition."""
+    words, kernel, landmarks = text.split(), model.landmarks.kernel, model.landmarks.words
+    weighted = [(word, 1) for word in set(words)]
+    for landmark, tolerance in zip(landmarks, model.tolerances):
+        if (gaps := min((gaps for _, gaps in spellings(words, landmark)), default=math.inf)) < tolerance:
+            weighted.append((landmark, kernel.decay ** (gaps / len(landmark) / 2)))
+    similarities = [sum(share * brute_force(word, own, kernel) for word, share in weighted) for own in landmarks]
+    margin = model.intercept + model.weights @ similarities
+    evidence = [math.log1p(max(margin + 1, 0)), math.log1p(min(max(margin + 0.5, 0), 1)), 1]
+    return 1 / (1 + math.exp(-model.calibration @ evidence))
+
+
 def text_with(draw, length, insults):
     words = prose(draw, WORDS, length).split(" ")
     for insult in insults:
@@ -77,6 +106,18 @@ def test_the_kernel_sums_over_common_subsequences(words, max_gap):
     assert np.allclose(Landmarks(words[1:], kernel).similarities(pa.array(words)), expected)
 
 
+@QUICK
+@given(st.lists(st.text("aabé  ", max_size=25), min_size=1), st.sets(st.text("abé", min_size=1, max_size=6)))
+def test_the_search_finds_every_gapped_spelling_within_a_text(texts, landmarks):
+    landmarks, expected, before = sorted(landmarks), set(), 0
+    for words in map(str.split, texts):
+        for number, landmark in enumerate(landmarks):
+            expected |= {(before + start, number, gaps) for start, gaps in spellings(words, landmark)}
+        before += len(words)
+    found = GappedSearch(landmarks, SubsequenceKernel()).find(split_sentences(pa.array(texts)).running)
+    assert set(zip(*found)) == expected
+
+
 def test_the_nystrom_map_is_exact_against_the_landmarks():
     landmarks = Landmarks(WORDS[:40], SubsequenceKernel())
     similarities = landmarks.similarities(pa.array(WORDS[:90]))
@@ -92,7 +133,7 @@ def test_the_machine_finds_the_widest_margin():
 def test_sentences_hold_bare_distinct_words():
     found = split_sentences(pa.array(["One, ONE t-w-o! Three\nf o u r ### five", "", "...", "x" * 12 + "y" * 13]))
     words = [set(found.vocabulary.take(found.codes[start:end]).to_pylist()) for start, end in pairwise(found.offsets)]
-    assert words == [{"one", "two"}, {"three"}, {"four", "o", "u", "r", "five"}, {"x" * 12 + "y" * 12, "y" * 13}]
+    assert words == [{"one", "two"}, {"three"}, {"f", "o", "u", "r", "five"}, {"x" * 12 + "y" * 12, "y" * 13}]
     assert found.rows.tolist() == [0, 0, 0, 3]
 
 
@@ -103,6 +144,23 @@ def test_insults_are_caught_in_disguises_that_training_never_saw(spark, model, d
     assert np.mean([row.score >= 0.3 for row in score_toxicity(documents(spark, texts), model).collect()]) >= 0.9
 
 
+def test_scores_equal_the_kernel_s_definition(spark, model):
+    draw = random.Random(5)
+    insults = [disguise(draw, draw.choice(INSULTS)) for disguise in DISGUISES.values()]
+    texts = [f" {re.sub('[.*]', '', own.lower())} ".join(draw.sample(WORDS, 2)) for own in [*insults, "lo"]]
+    scores = [row.score for row in by_id(score_toxicity(documents(spark, texts), model))]
+    assert scores == pytest.approx([sentence_score(text, model) for text in texts], abs=1e-8)
+
+
+def test_only_verified_near_copies_are_left_out_of_the_sample(spark):
+    draw, boilerplate = random.Random(6), prose(random.Random(7), WORDS, 60)
+    texts = [f"{prose(draw, WORDS, 60)} {boilerplate}" for _ in range(30)]
+    texts += [texts[0], texts[1].replace(" ", " extra ", 1)]
+    drawn = spark.range(len(texts)).selectExpr("id", "1 AS label")
+    sample = _sample(documents(spark, texts).toDF("id", "text"), drawn)
+    assert sorted(row.id for row in sample.collect()) == list(range(30))
+
+
 def test_clean_and_odd_texts_score_low_and_whole_texts_are_read(spark, model):
     draw = random.Random(3)
     long = prose(draw, WORDS, 150_000)
@@ -120,15 +178,31 @@ def test_labels_of_whole_documents_suffice_whatever_the_partitioning(spark):
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1)]])
-def test_too_few_labels_still_give_scores(spark, labels):
+def test_without_both_labels_there_is_a_warning(spark, labels, caplog):
     docs = documents(spark, ["some words", None])
     model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
-    assert all(0 <= row.score < 0.3 for row in score_toxicity(docs, model).collect())
+    assert all(row.score == 0 for row in score_toxicity(docs, model).collect()) and "teach nothing" in caplog.text
+
+
+def test_one_text_of_each_label_is_enough_to_fit(spark):
+    docs = documents(spark, ["You are an idiot.", "You are a friend.", "What an id iot!"])
+    model = fit_toxicity(docs, spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int"))
+    toxic, clean, disguised = (row.score for row in by_id(score_toxicity(docs, model)))
+    assert min(toxic, disguised) > clean
 
 
-def test_the_job_is_accurate_on_held_out_documents(spark, medium_dir):
-    labels = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{medium_dir}/labels.parquet").to_pylist()}
-    rows = jobs.flag_toxic_documents(spark, medium_dir).collect()
+def labelled_results(spark, data_dir):
+    labels = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{data_dir}/labels.parquet").to_pylist()}
+    rows = jobs.flag_toxic_documents(spark, data_dir).collect()
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
-    outcomes = Counter((labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels)
-    assert outcomes[0, 1] <= 0.03 * outcomes[0, 0] and outcomes[1, 1] >= 1.5 * outcomes[1, 0]
+    return [(labels[row.doc_id], row) for row in rows if row.doc_id in labels]
+
+
+def test_on_few_labels_toxic_documents_score_above_clean_ones(spark, small_dir):
+    learnt = [(label, row.score) for label, row in labelled_results(spark, small_dir) if not row.held_out]
+    assert min(score for label, score in learnt if label) > max(score for label, score in learnt if not label)
+
+
+def test_the_job_is_accurate_on_held_out_documents(spark, large_dir):
+    outcomes = Counter((label, row.predicted) for label, row in labelled_results(spark, large_dir) if row.held_out)
+    assert outcomes[0, 1] <= 0.012 * outcomes[0, 0] and outcomes[1, 1] >= 9 * outcomes[1, 0]

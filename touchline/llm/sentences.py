@@ -1,4 +1,4 @@
-"""Split texts into sentences of bare words, undoing the simplest ways to disguise a word."""
+"""Split texts into sentences of bare words."""
 
 from __future__ import annotations
 
@@ -12,23 +12,26 @@ from touchline.llm import batches
 
 # Longer sentences are cut, and longer words are read as overlapping parts, so nothing is left out.
 SENTENCE_WORDS, WORD_LETTERS = 32, 24
-_LEAST_SPACED_OUT = 4
 
 
 class Sentences(NamedTuple):
-    """Each sentence's distinct words, as codes into ``vocabulary`` from its offset on, and the row of its text."""
+    """Each sentence's distinct words, as codes into ``vocabulary`` from its offset on, and the row of its text.
+
+    ``running`` has all words in their order, uncut, and ``owners`` the sentence of each.
+    """
 
     codes: np.ndarray
     offsets: np.ndarray
     rows: np.ndarray
     vocabulary: pa.Array
+    running: batches.Tokens
+    owners: np.ndarray
 
 
 def split_sentences(texts: pa.Array) -> Sentences:
     """Sentences end at a line break or after a word that ends in a stop, and hold at least one word.
 
-    Words are lower-cased and keep only their letters and digits, so ``I.d.i.o.t`` is one word. Four or more
-    single letters in a row are read as one word too.
+    Words are lower-cased and keep only their letters and digits, so ``I.d.i.o.t`` is one word.
     """
     tokens = batches.tokens_of(pc.utf8_split_whitespace(pc.replace_substring(texts, "\n", " . ")))
     stops = pc.match_substring_regex(tokens.vocabulary, r"[.!?。][\"')\]]*$").to_numpy(zero_copy_only=False)
@@ -36,14 +39,15 @@ def split_sentences(texts: pa.Array) -> Sentences:
     opens = batches.ranges(0, np.diff(np.flatnonzero(opens), append=len(opens))) % SENTENCE_WORDS == 0
 
     bare, words = batches.factorize(_bare(tokens.vocabulary))
-    codes, words = _join_spaced_out(bare[tokens.codes], tokens.rows, words)
-    parts = _parts(words)
+    filled = (pc.binary_length(words).to_numpy() > 0)[bare][tokens.codes]
+    running = batches.Tokens(bare[tokens.codes[filled]], tokens.rows[filled], words)
+    opens = batches.changes(np.cumsum(opens)[filled])
+    owners, parts = np.cumsum(opens) - 1, _parts(words)
     part_codes, vocabulary = batches.factorize(parts.flatten())
-    spelled = batches.lists(part_codes, parts.offsets).take(codes)
-    sentences = (np.cumsum(opens) - 1)[spelled.value_parent_indices().to_numpy()]
-    sentences, codes = batches.distinct_pairs(sentences, spelled.flatten().to_numpy())
-    (firsts,) = np.nonzero(batches.changes(sentences))
-    return Sentences(codes, np.append(firsts, len(codes)), tokens.rows[opens][sentences[firsts]], vocabulary)
+    spelled = batches.lists(part_codes, parts.offsets).take(running.codes)
+    sentences, codes = batches.distinct_pairs(owners[spelled.value_parent_indices()], spelled.flatten().to_numpy())
+    offsets = np.append(np.flatnonzero(batches.changes(sentences)), len(codes))
+    return Sentences(codes, offsets, running.rows[opens], vocabulary, running, owners)
 
 
 def _bare(tokens: pa.Array) -> pa.Array:
@@ -54,18 +58,6 @@ def _bare(tokens: pa.Array) -> pa.Array:
     return batches.cut_bytes(data, offsets[batches.offsets_of(lengths)]).cast(pa.string())
 
 
-def _join_spaced_out(codes: np.ndarray, rows: np.ndarray, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Put the word that a run of single letters spells in the place of its first letter."""
-    single = (pc.utf8_length(words).to_numpy() == 1)[codes]
-    (starts,) = np.nonzero(batches.changes(single, rows))
-    lengths = np.diff(starts, append=len(codes))
-    spaced = single[starts] & (lengths >= _LEAST_SPACED_OUT)
-    letters = words.take(codes[batches.ranges(starts[spaced], lengths[spaced])])
-    joined = pc.binary_join(batches.lists(letters, batches.offsets_of(lengths[spaced])), "")
-    codes[starts[spaced]] = len(words) + np.arange(len(joined))
-    return codes, pa.concat_arrays([words, joined])
-
-
 def _parts(words: pa.Array) -> pa.ListArray:
     """No part for an empty word, the word itself if it is short, and else parts that overlap by half."""
     lengths, stride = pc.utf8_length(words).to_numpy(), WORD_LETTERS // 2

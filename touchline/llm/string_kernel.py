@@ -1,14 +1,16 @@
-"""The gap-weighted subsequence kernel between words.
+"""The gap-weighted subsequence kernel between words, and the search for words that a sentence holds with gaps.
 
 After Lodhi, Saunders, Shawe-Taylor, Cristianini and Watkins, "Text classification using string kernels"
 (JMLR 2002). Two words are similar if they hold the same three characters in the same order, next to each
-other or not, so a word with characters inserted or left out stays close to itself.
+other or not, so a word with characters inserted or left out stays close to itself. A word that is spread
+wider, over spaces or many inserted letters, is found whole as a subsequence of its sentence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -17,6 +19,8 @@ import pyarrow as pa
 from touchline.llm import batches
 
 _CELLS_AT_ONCE = 1 << 16
+# A crossed space counts as this much of a skipped letter.
+SPACE_GAP = 0.25
 
 
 @dataclass(frozen=True)
@@ -89,6 +93,64 @@ class Landmarks:
         return vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
 
 
+class Occurrences(NamedTuple):
+    """Where in the running words each occurrence starts, which word it spells, and the size of its gaps."""
+
+    starts: np.ndarray
+    words: np.ndarray
+    gaps: np.ndarray
+
+
+class GappedSearch:
+    """A trie of distinct words, which all starts in a batch of text walk together while they skip letters."""
+
+    def __init__(self, words: Sequence[str], kernel: SubsequenceKernel):
+        self.lengths, self._max_gap = np.array([len(word) for word in words], int), kernel.max_gap
+        self._alphabet = pd.Index(sorted({ord(letter) for word in words for letter in word}), dtype=np.int32)
+        prefixes = dict.fromkeys(["", *(word[: end + 1] for word in words for end in range(len(word)))])
+        # Node 0 leads nowhere, node 1 is the root, and symbol 0 is any letter that no word has.
+        nodes, self._width = {prefix: node for node, prefix in enumerate(prefixes, 1)}, len(self._alphabet) + 1
+        self._children, self._spelled = np.zeros((len(nodes) + 1) * self._width, np.int32), np.full(len(nodes) + 1, -1)
+        for prefix in filter(None, nodes):
+            symbol = self._alphabet.get_loc(ord(prefix[-1])) + 1
+            self._children[nodes[prefix[:-1]] * self._width + symbol] = nodes[prefix]
+        self._spelled[[nodes[word] for word in words]] = np.arange(len(words))
+
+    def find(self, running: batches.Tokens) -> Occurrences:
+        """Every run of whole words in one text that spells a word with gaps.
+
+        The run has the word's first and last letter at its ends, and fewer other letters than the word is long.
+        """
+        points, lengths = batches.code_points(running.vocabulary)
+        symbols = batches.lists((self._alphabet.get_indexer(points) + 1).astype(np.uint16), batches.offsets_of(lengths))
+        letters = np.append(symbols.take(running.codes).flatten(), np.zeros(self._max_gap + 1, np.uint16))
+        bounds = batches.offsets_of(lengths[running.codes])
+
+        nodes = self._children[self._width :][letters[bounds[:-1]]]
+        firsts = lasts = bounds[:-1][nodes > 0]
+        nodes, found, depth = nodes[nodes > 0], [np.zeros((3, 0), np.int64)], 1
+        while len(nodes):
+            bases, steps = nodes * self._width, range(1, self._max_gap + 2)
+            onward = np.array([self._children[bases + letters[step:][lasts]] for step in steps])
+            skips, walkers = np.nonzero(onward)
+            firsts, lasts, nodes, depth = firsts[walkers], lasts[walkers] + skips + 1, onward[skips, walkers], depth + 1
+            if depth > 3:
+                # Repeated letters lead to one state in many ways, which would multiply.
+                order = np.lexsort((nodes, lasts, firsts))
+                order = order[batches.changes(firsts[order], lasts[order], nodes[order])]
+                firsts, lasts, nodes = firsts[order], lasts[order], nodes[order]
+            (whole,) = np.nonzero(self._spelled[nodes] >= 0)
+            found.append(np.array([firsts[whole], lasts[whole] + 1, self._spelled[nodes[whole]]]))
+
+        firsts, ends, words = np.hstack(found)
+        starts, stops = np.searchsorted(bounds, firsts), np.searchsorted(bounds, ends)
+        skipped = ends - firsts - self.lengths[words]
+        gaps = skipped + SPACE_GAP * (stops - starts - 1)
+        fits = (bounds[stops] == ends) & (running.rows[starts] == running.rows[stops - 1])
+        fits &= (gaps > 0) & (skipped < self.lengths[words])
+        return Occurrences(starts[fits], words[fits], gaps[fits])
+
+
 def _with_itself(words: np.ndarray, steps: np.ndarray) -> np.ndarray:
     """Each word's kernel with itself: over all matching middles, the matches before times those after."""
     same = (words.T[:, None] == words.T).astype(np.float64)

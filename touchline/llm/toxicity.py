@@ -1,8 +1,10 @@
 """Score toxicity with a support vector machine on a subsequence string kernel.
 
-The kernel of two sentences is the sum of ``SubsequenceKernel`` over their pairs of words. It is approximated
-on a few hundred landmarks (Williams and Seeger, "Using the Nyström method to speed up kernel machines", 2001),
-so a sentence's margin is a sum over its words, and a word that was seen lately is not compared again.
+A sentence stands for a weighted set of its subsequences: its words, and the landmarks that it spells across spaces
+and inserted letters, which weigh less the larger their gaps are. The kernel of two sentences is the weighted sum of
+``SubsequenceKernel`` over their pairs of subsequences. It is approximated on a few hundred landmarks (Williams and
+Seeger, "Using the Nyström method to speed up kernel machines", 2001), so a sentence's margin is a sum over its
+subsequences, and a word that was seen lately is not compared again.
 
 The machine is trained on sentences. Where a label covers a longer text, all sentences of a clean one are
 clean and at least one of a toxic one is toxic; which ones is estimated in turns with the machine (Andrews,
@@ -14,6 +16,7 @@ Other columns are kept, null or not, unless a result has their name and replaces
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
@@ -29,16 +32,18 @@ from touchline.llm.documents import annotate, draw_labelled, labelled_ids, text_
 from touchline.llm.linear_models import Examples, fit_linear, logistic, sigmoid, squared_hinge
 from touchline.llm.sentences import Sentences, split_sentences
 from touchline.llm.shingles import shingle_sets
-from touchline.llm.string_kernel import Landmarks, SubsequenceKernel
+from touchline.llm.string_kernel import GappedSearch, Landmarks, SubsequenceKernel
 from touchline.llm.word_memory import WordMemory, per_worker
-from touchline.operators.latest import latest_row
 from touchline.operators.lineage import cached, materialize, materialize_measured
 
-_PORTION = 2 * batches.MEGABYTE
+log = logging.getLogger(__name__)
+
+_PORTION = batches.MEGABYTE
 _TOXIC_SENTENCES, _CLEAN_SENTENCES = 4, 2
-_STEM_LETTERS, _STRETCH_SENTENCES, _COPY_WORDS = 5, 20, 4
-# The log-likelihood ratio from which a word's leaning to toxic texts is not put down to chance.
-_LEAST_SURPRISE = 8
+_STEM_LETTERS, _STRETCH_SENTENCES = 5, 20
+_COPY_WORDS, _COPY_SIMILARITY = 4, 0.5
+# The log-likelihood ratio from which a word's leaning to toxic texts is fully trusted.
+_SURE_SURPRISE = 8
 # Fitted weights are rounded, because their last digits depend on the order of the examples.
 _DIGITS = 5
 
@@ -62,14 +67,29 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight per landmark and an intercept, and the logistic weights that turn a text's margins into a score."""
+    """A weight per landmark and an intercept, and the logistic weights that turn a text's margins into a score.
+
+    The first landmarks are the words of ``search``. Each counts with gaps smaller than its entry of ``tolerances``.
+    """
 
     landmarks: Landmarks
+    search: GappedSearch
+    tolerances: np.ndarray
     weights: np.ndarray
     intercept: float
     calibration: np.ndarray
     _memory: WordMemory = field(default_factory=WordMemory, init=False, repr=False, compare=False)
 
+    def gapped(self, sentences: Sentences) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """The sentences that spell a landmark with gaps, that landmark, and the weight of its tightest spelling."""
+        found = self.search.find(sentences.running)
+        starts, words, gaps = (column[found.gaps < self.tolerances[found.words]] for column in found)
+        order = np.lexsort((gaps, words, sentences.owners[starts]))
+        order = order[batches.changes(sentences.owners[starts[order]], words[order])]
+        shares = self.landmarks.kernel.decay ** (gaps / self.search.lengths[words] / 2)
+        spelled = pa.array(self.landmarks.words, pa.string()).take(words[order])
+        return sentences.owners[starts[order]], spelled, shares[order]
+
     def margins(self, sentences: Sentences) -> np.ndarray:
         """The machine's decision value for each sentence."""
 
@@ -77,7 +97,10 @@ class ToxicityModel:
             return pa.array(self.landmarks.similarities(sentences.vocabulary.take(new), self.weights))
 
         by_word = self._memory.results(sentences.vocabulary, weigh).to_numpy()
-        return self.intercept + np.add.reduceat(by_word[sentences.codes], sentences.offsets[:-1])
+        margins = self.intercept + np.add.reduceat(by_word[sentences.codes], sentences.offsets[:-1])
+        owners, spelled, shares = self.gapped(sentences)
+        np.add.at(margins, owners, shares * self.landmarks.similarities(spelled, self.weights))
+        return margins
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text, how far its worst sentence is from the clean side, and how many are toxic in its worst stretch.
@@ -103,15 +126,21 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts, single sentences or whole documents, whose id has the label 1 for toxic or 0 for clean.
 
-    Copies count once. If no word tells the labels apart, as when one is absent, the model scores everything 0.
+    Copies and near copies count once. One text of each label is enough to fit a machine. If a label is absent, or
+    no toxic text has a word that clean ones use less, there is a warning and the model scores everything 0. Of
+    sentences that look equally toxic, the earlier ones are learnt from.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), text_of(text).alias("text"))
-    labelled = materialize(labelled_ids(labels, doc_id, label).join(texts.select("id").distinct(), "id"))
-    sample = _sample(texts, draw_labelled(labelled, training.sample_per_label, training.seed))
+    labelled = labelled_ids(labels, doc_id, label).join(texts.select("id").distinct(), "id")
+    labelled, totals = materialize_measured(labelled, toxic="count_if(label = 1)", clean="count_if(label = 0)")
+    drawn = draw_labelled(labelled, training.sample_per_label * (totals["toxic"] * totals["clean"] > 0), training.seed)
+    sample = _sample(texts, drawn)
 
     model, examples = _first_guess(sample, training), []
     if not model.weights.any():
+        log.warning("%(toxic)d toxic and %(clean)d clean texts teach nothing, so every score will be 0", totals)
         return model
+    model = replace(model, tolerances=np.minimum(model.tolerances, _chance_gaps(sample, model.search) / 2))
     whitening = model.landmarks.whitening()
     for _ in range(training.turns):
         # Clean sentences that were hard in an earlier turn stay; the toxic ones are chosen anew.
@@ -119,7 +148,7 @@ def fit_toxicity(
         examples += _collect(_hardest_sentences(sample, model, whitening))
         fitted = fit_linear(examples, [training.cost] * 2, squared_hinge).round(_DIGITS)
         model = replace(model, weights=whitening @ fitted[:-1], intercept=fitted[-1])
-    return replace(model, calibration=_calibrate(sample, dict(labelled.groupBy("label").count().collect()), model))
+    return replace(model, calibration=_calibrate(sample, totals, model))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", output: str = "score") -> DataFrame:
@@ -136,24 +165,25 @@ def _sample(texts: DataFrame, drawn: DataFrame) -> DataFrame:
     """The texts of the drawn ids, of which there is a bounded number, without copies.
 
     Near copies would make every word of one toxic text look telling. They mostly agree in their lowest or
-    their highest shingle hash, so one text stays for each of those.
+    their highest shingle hash. A text is compared with the first that has the same, and goes if half their
+    shingles are common.
     """
 
-    def extremes(some: pa.Array) -> dict:
-        sets = shingle_sets(some, _COPY_WORDS)
-        hashes, offsets = np.append(sets.values.to_numpy(), 0), sets.offsets.to_numpy()
-        filled = np.diff(offsets) > 0
-        return {"lowest": hashes[offsets[:-1]] * filled, "highest": hashes[offsets[1:] - 1] * filled}
+    def shingled(some: pa.Array) -> dict:
+        return {"shingles": shingle_sets(some, _COPY_WORDS)}
 
-    by_id = texts.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
-    sample = materialize(annotate(by_id, extremes, "lowest long, highest long", "text"))
-    for extreme in ("lowest", "highest"):
-        sample = latest_row(sample, ["label", extreme], version="id").drop(extreme)
-    return materialize(sample.repartition(texts.sparkSession.sparkContext.defaultParallelism))
+    by_id = materialize(texts.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.min("text").alias("text")))
+    sets = materialize(annotate(by_id, shingled, "shingles array<long>", "text").drop("text"))
+    extremes = sets.selectExpr("id", "label", "explode(array(array_min(shingles), array_max(shingles))) AS extreme")
+    pairs = extremes.selectExpr("id", "min(id) OVER (PARTITION BY label, extreme) AS first").where("first < id")
+    compared = pairs.distinct().join(sets, "id").join(sets.selectExpr("id AS first", "shingles AS others"), "first")
+    common = "size(array_intersect(shingles, others))"
+    copies = compared.where(f"{common} >= {_COPY_SIMILARITY} * (size(shingles) + size(others) - {common})")
+    return materialize(by_id.join(copies, "id", "anti").repartition(texts.sparkSession.sparkContext.defaultParallelism))
 
 
 def _first_guess(sample: DataFrame, training: Training) -> ToxicityModel:
-    """Choose the landmarks, and weights that give 1 to the toxic ones and 0 to the clean ones."""
+    """Choose the landmarks, and weights that give each toxic one its trust and each clean one 0."""
 
     def words(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.text_portions(rows):
@@ -166,8 +196,8 @@ def _first_guess(sample: DataFrame, training: Training) -> ToxicityModel:
         counts, measured = materialize_measured(
             _counted(uses, "word"), share="sum(toxic) / sum(toxic + clean)", tested="count_if(toxic + clean > 2)"
         )
-        beyond_chance = _beyond_chance(measured["share"] or 0.0, measured["tested"])
-        toxic = Landmarks(_telling_words(uses, counts, beyond_chance, half), training.kernel)
+        trust = _telling_words(uses, _leaning(uses, counts, measured["share"] or 0.0), measured["tested"], half)
+        toxic = Landmarks(list(trust), training.kernel)
 
         def likeness(candidates: pa.Array) -> dict:
             return {"likeness": toxic.similarities(candidates, np.ones(len(toxic.words))).round(9)}
@@ -176,44 +206,70 @@ def _first_guess(sample: DataFrame, training: Training) -> ToxicityModel:
         clean = [row.word for row in alike.orderBy(F.desc(F.expr("likeness * log1p(clean)")), "word").take(half)]
     landmarks = Landmarks([*toxic.words, *clean], training.kernel)
     whitening = landmarks.whitening()
-    weights = whitening @ whitening[: len(toxic.words)].sum(axis=0)
-    return ToxicityModel(landmarks, weights, intercept=-0.7, calibration=np.array([0, 0, -np.inf]))
+    targets = np.array(list(trust.values()))
+    weights, tolerances = whitening @ (targets @ whitening[: len(trust)]), np.where(targets < 1, 0, np.inf)
+    search = GappedSearch(toxic.words, training.kernel)
+    return ToxicityModel(landmarks, search, tolerances, weights, intercept=-0.7, calibration=np.array([0, 0, -np.inf]))
 
 
-def _beyond_chance(share: float, tested: int) -> str:
-    """Whether a word leans to toxic texts, which have ``share`` of all uses, more than luck explains."""
-    expected = {"toxic": share, "clean": 1 - share}
+def _leaning(uses: DataFrame, counts: DataFrame, share: float) -> DataFrame:
+    """The words that lean to toxic texts, which have ``share`` of all uses, each with its ``surprise``.
+
+    That is the log-likelihood ratio against chance of the word or, for a rare inflection, of its stem.
+    """
+    expected, leans = {"toxic": share, "clean": 1 - share}, f"toxic > {share}D * (toxic + clean)"
     surprise = " + ".join(f"IF({n} = 0, 0, {n} * ln({n} / (toxic + clean) / {part}D))" for n, part in expected.items())
-    least = max(_LEAST_SURPRISE, math.log1p(tested))
-    return f"toxic > clean AND toxic > {share}D * (toxic + clean) AND {surprise} > {least}"
+    stem = f"left(word, {_STEM_LETTERS}) AS stem"
+    stems = _counted(uses.where(f"length(word) > {_STEM_LETTERS}").selectExpr("id", "label", stem).distinct(), "stem")
+    backing = stems.where(f"{leans} AND toxic > clean").selectExpr("stem", f"{surprise} AS backing")
+    backed = counts.where(leans).selectExpr("*", stem).join(backing, "stem", "left")
+    return backed.selectExpr("word", "toxic", "clean", f"round(greatest({surprise}, backing), 9) AS surprise")
 
 
-def _telling_words(uses: DataFrame, counts: DataFrame, beyond_chance: str, wanted: int) -> list[str]:
-    """Words that are typical of toxic texts, chosen greedily to cover texts that those before them do not.
+def _telling_words(uses: DataFrame, leaning: DataFrame, tested: int, wanted: int) -> dict[str, float]:
+    """The best ``leaning`` words with their trust, chosen greedily to cover texts that those before them do not.
 
-    A word must be so ``beyond_chance`` or, as a rare inflection, have a stem that is.
+    Trust is 1 for a surprise that chance does not explain among so many ``tested`` words, or for the greatest
+    there is, and falls off below it. It ranks the words and rules none out, so few labels still give landmarks.
+    A doubtful word only counts for texts as far as no trusted one explains them.
     """
-    stem = f"left(word, {_STEM_LETTERS}) AS stem"
-    stems = _counted(uses.where(f"length(word) > {_STEM_LETTERS}").selectExpr("id", "label", stem).distinct(), "stem")
-    telling = counts.where("toxic > clean").selectExpr("*", stem, "pow(toxic / (toxic + clean + 1), 4) AS merit")
-    telling = telling.join(stems.where(beyond_chance).selectExpr("stem", "true AS backed"), "stem", "left")
-    ranked = telling.where(f"backed OR {beyond_chance}").orderBy(F.desc(F.expr("toxic * merit")), "word")
-    shortlist = ranked.limit(32 * wanted)
+    leaning, measured = materialize_measured(leaning, greatest="max(surprise)")
+    sure = min(max(_SURE_SURPRISE, math.log1p(tested)), measured["greatest"] or 0.0)
+    trusted = leaning.selectExpr("*", f"exp(least(surprise - {sure}D, 0)) AS trust")
+    ranked = trusted.selectExpr("*", "trust * pow(toxic / (toxic + clean + 1), 4) AS merit")
+    shortlist = ranked.orderBy(F.desc(F.expr("toxic * merit")), F.desc(F.length("word")), "word").limit(32 * wanted)
 
-    holders = uses.where("label = 1").join(F.broadcast(shortlist), "word").groupBy("word", "merit")
+    holders = uses.where("label = 1").join(F.broadcast(shortlist), "word").groupBy("word", "merit", "trust")
     found = holders.agg(F.sort_array(F.collect_list("id")).alias("ids")).toArrow().sort_by("word")
-    ids, merits = found["ids"].combine_chunks(), found["merit"].to_numpy().copy()
+    ids, merits, trust = found["ids"].combine_chunks(), found["merit"].to_numpy().copy(), found["trust"].to_numpy()
     texts, distinct = batches.factorize(ids.flatten())
-    offsets, need, chosen = batches.offsets_of(ids.value_lengths().to_numpy()), np.ones(len(distinct)), []
+    offsets, chosen = batches.offsets_of(ids.value_lengths().to_numpy()), []
+    need, unexplained = np.ones((2, len(distinct)))
     while len(chosen) < wanted:
-        gains = np.add.reduceat(need[texts], offsets[:-1])
+        gains = np.where(trust < 1, *(np.add.reduceat(own[texts], offsets[:-1]) for own in (need * unexplained, need)))
         merits[gains < 0.02 * np.diff(offsets)] = 0
         if not merits.any():
             break
         chosen.append(best := int(np.argmax(merits * gains)))
-        need[texts[offsets[best] : offsets[best + 1]]] *= 0.7
-        merits[best] = 0
-    return [found["word"][best].as_py() for best in chosen]
+        covered, merits[best] = texts[offsets[best] : offsets[best + 1]], 0
+        need[covered] *= 0.7
+        unexplained[covered] *= 1 - trust[best]
+    return {found["word"][best].as_py(): trust[best] for best in chosen}
+
+
+def _chance_gaps(sample: DataFrame, search: GappedSearch) -> np.ndarray:
+    """For each word of the search, the smallest gaps with which a clean text happens to spell it, or infinity."""
+
+    def spelled(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches.text_portions(rows, _PORTION):
+            found = search.find(split_sentences(batch["text"]).running)
+            yield pa.record_batch({"word": found.words, "gaps": found.gaps})
+
+    least = np.full(len(search.lengths), np.inf)
+    found = sample.where("label = 0").mapInArrow(spelled, "word long, gaps double")
+    for word, gaps in found.groupBy("word").min("gaps").collect():
+        least[word] = gaps
+    return least
 
 
 def _counted(uses: DataFrame, column: str) -> DataFrame:
@@ -232,6 +288,7 @@ def _hardest_sentences(sample: DataFrame, model: ToxicityModel, whitening: np.nd
             found = split_sentences(batch["text"])
             margins, is_toxic = model.margins(found).round(9), batch["label"].to_numpy()[found.rows] == 1
             order, places = np.lexsort((-margins, found.rows)), batches.ranges(0, np.bincount(found.rows))
+            owners, spelled, shares = model.gapped(found)
             credible = (places == 0) | ~is_toxic | (margins[order] > 0)
             (plain,) = np.nonzero(credible & (places < np.where(is_toxic, _TOXIC_SENTENCES, _CLEAN_SENTENCES)))
             (disguised,) = np.nonzero((places == 0) & is_toxic & (margins[order] > 0))
@@ -239,7 +296,10 @@ def _hardest_sentences(sample: DataFrame, model: ToxicityModel, whitening: np.nd
                 for part in batches.portions(np.diff(found.offsets)[wanted], 1024):
                     chosen = batches.lists(found.codes, found.offsets).take(wanted[part])
                     by_word = model.landmarks.similarities(spell(found.vocabulary.take(chosen.flatten())))
-                    features = np.add.reduceat(by_word, chosen.offsets.to_numpy()[:-1]) @ whitening
+                    holders, held = np.nonzero(wanted[part, None] == owners)
+                    features = np.add.reduceat(by_word, chosen.offsets.to_numpy()[:-1])
+                    np.add.at(features, holders, shares[held, None] * model.landmarks.similarities(spelled.take(held)))
+                    features = features @ whitening
                     for label in np.unique(is_toxic[wanted[part]]):
                         block = features[is_toxic[wanted[part]] == label].astype(np.float32)
                         yield pa.record_batch({"label": [label], "rows": [len(block)], "features": [block.tobytes()]})
@@ -259,7 +319,7 @@ def _disguise(words: pa.Array) -> pa.Array:
     return pa.array([f"{word[: len(word) // 2]}*{word[len(word) // 2 :]}" for word in words.to_pylist()], pa.string())
 
 
-def _calibrate(sample: DataFrame, totals: dict[int, int], model: ToxicityModel) -> np.ndarray:
+def _calibrate(sample: DataFrame, totals: dict[str, int], model: ToxicityModel) -> np.ndarray:
     """Fit the chance that a text is toxic to its evidence, each label weighted as among all labelled texts."""
 
     def weigh(texts: pa.Array) -> dict:
@@ -268,6 +328,6 @@ def _calibrate(sample: DataFrame, totals: dict[int, int], model: ToxicityModel)
     weighed = annotate(sample, weigh, "worst double, nearby double", "text", portion=_PORTION)
     found = weighed.drop("text").toArrow().sort_by("id")
     labels = found["label"].to_numpy()
-    shares = np.array([totals[0], totals[1]]) / sum(totals.values())
+    shares = np.array([totals["clean"], totals["toxic"]]) / totals["rows"]
     evidence = Examples(np.column_stack([found["worst"], found["nearby"]]), labels)
     return fit_linear([evidence], shares * len(labels) / np.bincount(labels), logistic).round(_DIGITS)
