@@ -30,7 +30,7 @@ from touchline.functions.columns import named
 from touchline.llm import batches
 from touchline.llm.documents import KEY, Corpus, annotate, releasing_shuffles, unused_name
 from touchline.llm.suffix_sort import eight_byte_words, suffix_ranks
-from touchline.operators.lineage import discard, materialize
+from touchline.operators.lineage import discard, materialize, materialize_measured
 from touchline.operators.sequences import split_hot_keys
 
 # A run of windows is stored as one number: its start, then its length in this many bits.
@@ -68,12 +68,18 @@ def remove_repeats(
         raise ValueError("length must be from 16 to 4096 bytes")
     corpus, holder = Corpus(docs, doc_id, text), unused_name(docs)
     with releasing_shuffles(docs.sparkSession):
-        lone = materialize(_lone_runs(corpus.texts(), length))
-        passages = materialize(_other_passages(corpus.texts().join(lone, KEY, "left"), length), compression="zstd")
-        sorted_out = _per_document(_original_runs(_spread_crowded(passages, length, bucket_limit), length))
+        census = materialize(_anchor_census(corpus.texts(), length, bucket_limit))
+        lone = census.where("anchor IS NULL").drop("anchor")
+        crowded, measured = materialize_measured(census.selectExpr("anchor", "true AS crowded").dropna())
+        others = _other_passages(corpus.texts().join(lone, KEY, "left"), length)
+        passages = materialize(others.join(crowded, "anchor", "left"), compression="zstd")
+        sortable = passages.where("crowded IS NULL").drop("crowded")
+        if measured["rows"]:
+            sortable = sortable.unionByName(_spread(passages.where("crowded"), length, bucket_limit))
+        sorted_out = _per_document(_original_runs(sortable, length))
         both = lone.union(sorted_out).groupBy(*KEY)
         originals = materialize(both.agg(F.flatten(F.collect_list("runs")).alias(holder)))
-    discard(lone, passages)
+    discard(census, crowded, passages)
 
     def cut(texts: pa.Array, runs: pa.ListArray) -> dict:
         return _cut(texts, runs, length, whole_characters)
@@ -82,8 +88,8 @@ def remove_repeats(
     return annotate(corpus.attach(originals), cut, schema, text, F.col(holder)).drop(holder)
 
 
-def _lone_runs(texts: DataFrame, length: int) -> DataFrame:
-    """Each document's runs of windows whose anchor occurs nowhere else."""
+def _anchor_census(texts: DataFrame, length: int, limit: int) -> DataFrame:
+    """Each document's runs of windows whose anchor occurs nowhere else, and each ``anchor`` of over ``limit`` runs."""
 
     def anchors(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.text_portions(rows):
@@ -94,7 +100,8 @@ def _lone_runs(texts: DataFrame, length: int) -> DataFrame:
 
     occurrences = texts.mapInArrow(anchors, "id long, variant long, anchor long, run long")
     whereabouts = named(id="max(id)", variant="max(variant)", run="max(run)", times="count(*)")
-    return _per_document(occurrences.groupBy("anchor").agg(*whereabouts).where("times = 1"))
+    extreme = occurrences.groupBy("anchor").agg(*whereabouts).where(f"times = 1 OR times > {limit}")
+    return extreme.groupBy(*KEY, *named(anchor="IF(times > 1, anchor, NULL)")).agg(F.collect_list("run").alias("runs"))
 
 
 def _other_passages(texts: DataFrame, length: int) -> DataFrame:
@@ -119,14 +126,10 @@ def _earliest(passages: DataFrame) -> DataFrame:
     return first.select("first.*", "anchor", "lead", "content")
 
 
-def _spread_crowded(passages: DataFrame, length: int, limit: int) -> DataFrame:
+def _spread(crowded: DataFrame, length: int, limit: int) -> DataFrame:
     """The passages with no more than ``limit`` under one anchor. What is left out repeats something that is not."""
-    ordinary, crowded = split_hot_keys(passages, ["anchor"], limit)
-    if crowded is None:
-        return ordinary
-    reduced, still_crowded = split_hot_keys(materialize(_earliest(crowded), compression="zstd"), ["anchor"], limit)
-    spread = ordinary.unionByName(reduced)
-    return spread if still_crowded is None else spread.unionByName(_earliest(_single_windows(still_crowded, length)))
+    few, many = split_hot_keys(materialize(_earliest(crowded), compression="zstd"), ["anchor"], limit)
+    return few if many is None else few.unionByName(_earliest(_single_windows(many, length)))
 
 
 def _single_windows(passages: DataFrame, length: int) -> DataFrame:
