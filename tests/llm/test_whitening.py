@@ -72,6 +72,12 @@ def test_only_directions_with_variance_are_components(spark, vectors, components
     assert [len(row.whitened) for row in whiten(rows, model).collect()] == [components] * len(usable)
 
 
+def test_long_vectors_in_many_blocks(spark):
+    vectors = correlated(2100, 300)
+    model = fit_whitening(table(spark, vectors.tolist(), partitions=1), 8, GRID)
+    assert np.allclose(model.covariance, np.cov(np.floor(64 * vectors).T, bias=True), rtol=1e-9, atol=1e-6)
+
+
 def test_the_identity_error_is_measured_on_the_given_vectors(spark):
     vectors = correlated(200, 3)
     model = fit_whitening(table(spark, vectors.tolist()), 3, Grid())

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from touchline.llm import batches
 from touchline.llm.documents import unused_name
 
-_ENTRIES_AT_ONCE = 1 << 16
+_ROWS_AT_ONCE = 1000
 _EXACT = pa.decimal128(38, 0)
 # Sums of two centred values must still fit a signed 64-bit integer.
 _LARGEST = 1 << 61
@@ -41,7 +41,7 @@ class Grid:
         lengths = vectors.value_lengths().to_numpy()
         entries = np.zeros((len(vectors), max(dimensions or 0, lengths.max(initial=0))))
         entries[np.arange(entries.shape[1]) < lengths[:, None]] = vectors.flatten()
-        if (largest := np.abs(entries).max(initial=0)) >= _LARGEST / _ENTRIES_AT_ONCE / self.scale:
+        if (largest := np.abs(entries).max(initial=0)) >= _LARGEST / _ROWS_AT_ONCE / self.scale:
             raise ValueError(f"an entry of size {largest:g} is too large for a grid of scale {self.scale:g}")
         return np.floor(self.scale * entries[:, :dimensions].T).astype(np.int64, order="C")
 
@@ -157,9 +157,7 @@ def _usable(vectors: DataFrame, vector: str) -> DataFrame:
 
 
 def _blocks(columns: Iterator[pa.ListArray]) -> Iterator[pa.ListArray]:
-    for column in columns:
-        sizes = column.value_lengths().to_numpy() + 1
-        yield from (column[part] for part in batches.portions(sizes, _ENTRIES_AT_ONCE))
+    return (column.slice(at, _ROWS_AT_ONCE) for column in columns for at in range(0, len(column), _ROWS_AT_ONCE))
 
 
 def _totals(vectors: DataFrame, vector: str, terms: Callable[[pa.ListArray], list], kind: pa.DataType) -> list:
