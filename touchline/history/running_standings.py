@@ -9,7 +9,7 @@ from touchline.history.merges import MATCH_VERSION, winning_matches
 from touchline.models import current
 from touchline.operators.joins import lookup
 from touchline.schemas import PARTITION_COLUMN, RECORD_KEY
-from touchline.sources.key_order import SMALL_PAGES, in_key_order
+from touchline.sources.key_order import SMALL_PAGES, in_key_order, rivals
 from touchline.sources.running import COMPACT_AFTER, RunningTable
 from touchline.sources.tables import Table
 from touchline.sources.warehouse import Warehouse
@@ -28,11 +28,11 @@ class RunningStandings:
     A log keeps every match version that was current when it arrived, beside the one it replaced. Each
     batch of that log is turned into record differences exactly once, so teams without a changed
     result are never touched, loads may come late or twice, and a stopped update is finished by the next.
-    The log is stored in key order, and an update reads only the pages around its own matches.
+    Log and records are stored in key order, and an update reads only the pages around its own matches and teams.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, compact_after: int = COMPACT_AFTER):
-        self.records = RunningTable(warehouse, name, "marts", _SUMMED, _SHOWN, compact_after)
+        self.records = RunningTable(warehouse, name, "marts", _SUMMED, _SHOWN, compact_after, ordered_by="team_id")
         folder = warehouse.state_folder(f"{name}_matches")
         self._versions = Table(warehouse.spark, folder, PARTITION_COLUMN, options=SMALL_PAGES)
         self._compact_after = compact_after
@@ -52,12 +52,12 @@ class RunningStandings:
     def _catch_up(self, change_log: Table | None) -> None:
         """Only the newest batch can be pending, because this runs before every further write."""
         for batch in self._versions.batches()[-1:]:
-            label = f"versions_{batch.number}"
-            if batch.mode == "append" and not self.records.pieces.has(label):
+            label, pieces = f"versions_{batch.number}", self.records.pieces
+            if batch.mode == "append" and not pieces.has(label):
                 differences = _differences(self._versions.read_batches([batch]))
                 if change_log is not None:
-                    before = self.records.combined() if self.exists() else differences.limit(0)
-                    change_log.append_once(_changes(before, differences), label)
+                    before = rivals(pieces, differences, "team_id") if self.exists() else differences.limit(0)
+                    change_log.append_once(_changes(self.records.combined(before), differences), label)
                 self.records.add(differences, label)
 
 

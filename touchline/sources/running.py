@@ -71,9 +71,10 @@ class RunningTable:
         """The rows as they are now. Later updates do not change the returned DataFrame."""
         return self.spark.sql(self._query("{stored}", self._present), stored=self.pieces.read())
 
-    def combined(self) -> DataFrame:
-        """The pieces reduced to one, before they are presented."""
-        return self.spark.sql(self._query("{stored}", _AS_COMBINED), stored=self.pieces.read())
+    def combined(self, pieces: DataFrame | None = None) -> DataFrame:
+        """The stored pieces, or some of their rows, reduced to one before they are presented."""
+        stored = self.pieces.read() if pieces is None else pieces
+        return self.spark.sql(self._query("{stored}", _AS_COMBINED), stored=stored)
 
     def _publish_view(self) -> None:
         # For a moment during compaction, the catalog lists both the old pieces and their replacement.
