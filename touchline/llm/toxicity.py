@@ -32,7 +32,7 @@ from touchline.llm.documents import annotate, draw_labelled, labelled_ids, text_
 from touchline.llm.linear_models import Examples, fit_linear, logistic, sigmoid, squared_hinge
 from touchline.llm.sentences import Sentences, split_sentences
 from touchline.llm.shingles import shingle_sets
-from touchline.llm.string_kernel import GappedSearch, Landmarks, SubsequenceKernel
+from touchline.llm.string_kernel import SPACE_GAP, GappedSearch, Landmarks, SubsequenceKernel
 from touchline.llm.word_memory import WordMemory, per_worker
 from touchline.operators.lineage import cached, materialize, materialize_measured
 
@@ -54,7 +54,9 @@ class Training:
 
     It learns from at most ``sample_per_label`` texts of each label, and up to five sentences of each are
     collected per turn. Half the ``landmarks`` are words typical of toxic texts, and half are the clean words
-    most like those. ``cost`` weighs a training error against the width of the margin.
+    most like those. ``cost`` weighs a training error against the width of the margin. Every word that may be
+    spelt with many inserted letters costs some false alarms, so only the ``loose_words`` most telling ones may;
+    the others take two.
     """
 
     sample_per_label: int = 3000
@@ -62,6 +64,7 @@ class Training:
     kernel: SubsequenceKernel = SubsequenceKernel()
     cost: float = 3.0
     turns: int = 2
+    loose_words: int = 16
     seed: int = 0
 
 
@@ -207,7 +210,8 @@ def _first_guess(sample: DataFrame, training: Training) -> ToxicityModel:
     landmarks = Landmarks([*toxic.words, *clean], training.kernel)
     whitening = landmarks.whitening()
     targets = np.array(list(trust.values()))
-    weights, tolerances = whitening @ (targets @ whitening[: len(trust)]), np.where(targets < 1, 0, np.inf)
+    widest = np.where(np.arange(len(trust)) < training.loose_words, np.inf, 2 + 2 * SPACE_GAP)
+    weights, tolerances = whitening @ (targets @ whitening[: len(trust)]), np.where(targets < 1, 0, widest)
     search = GappedSearch(toxic.words, training.kernel)
     return ToxicityModel(landmarks, search, tolerances, weights, intercept=-0.7, calibration=np.array([0, 0, -np.inf]))
 
