@@ -78,6 +78,31 @@ def test_blocks_are_the_runs_of_text_between_block_level_tags(source, blocks):
     assert describe(source).texts == blocks
 
 
+@pytest.mark.parametrize(
+    "unshown",
+    [
+        "<svg><svg><text>no</text></svg><svg/><text>no</text></svg>",
+        "<template><TEMPLATE>no</template><p>no</template>",
+        "<template><script>'</template>'</script><!-- </template> -->no</template>",
+        "<object><object>no</object>no</object>",
+        "<script src=/js/>no()</script>",
+        "<script><!-- write('<script>no</script>'); no() --></script>",
+        "<script><!-- no() </script>",
+        "<script><!--> '<script>' </script>",
+        "<span hidden>no<span>no</span>no</span>",
+        "<i STYLE='color: red; Display : none'>no</i>",
+        "<button>no</button>",
+    ],
+)
+def test_what_a_reader_does_not_read_leaves_no_text_in_its_paragraph(unshown):
+    assert describe(f"<p>a {unshown} b<p>c").texts == ["a b", "c"]
+
+
+@pytest.mark.parametrize("opening", ["<svg>", "<span hidden>", "<button>", "<span title='a hidden gem'>"])
+def test_an_element_that_is_never_closed_does_not_swallow_the_article(opening):
+    assert describe(f"<p>a{opening}<p>b<svg></svg><span></span><button></button><p>c").texts == ["a", "b", "c"]
+
+
 @pytest.mark.parametrize(
     "source, furniture",
     [
@@ -91,6 +116,14 @@ def test_blocks_are_the_runs_of_text_between_block_level_tags(source, blocks):
         ("<article><header><h1>x", False),
         ("<nav><p>a</nav>x", False),
         ('<pre><span class="comment">x', False),
+        ('<article class="post tag-social category-comments">x', False),
+        ('<div class="category-menu">x', True),
+        ('<div class="post-comments tag-news">x', True),
+        ('<div class="overflow-hidden hidden-xs">x', False),
+        ('<div title="a hidden gem with class=ad">x', False),
+        ("<div HIDDEN>x", True),
+        ('<div aria-hidden="true">x', True),
+        ('<h2 id="search-methods">x', False),
     ],
 )
 def test_furniture_is_known_by_the_tags_and_names_of_its_ancestors(source, furniture):
@@ -105,9 +138,13 @@ def test_any_soup_of_tags_gives_tidy_blocks(pieces):
     assert all(text and text == " ".join(text.split()) for text in page.texts)
 
 
-@pytest.mark.parametrize("piece", ["<div>x", "</b>", "<svg>", '<a b="', "<!--", "<", "<div class=" + "a" * 50])
+@pytest.mark.parametrize(
+    "piece",
+    ["<div>x", "</b>", "<svg>", '<a b="', "<!--", "<", "<div class=" + "a" * 50]
+    + ["<svg><svg></svg>", "<script><!--", "<svg><script>", "x<b hidden>", "x<t{} hidden>"],
+)
 def test_hostile_pages_take_linear_time(piece):
-    assert len(describe(piece * 50_000).texts) <= 50_000
+    assert len(describe("".join(map(piece.format, range(50_000)))).texts) <= 50_000
 
 
 @pytest.mark.parametrize("seed, length", list(enumerate([1, 2, 3, 6, 7, 8, 9])))

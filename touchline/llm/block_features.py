@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from typing import NamedTuple
 
-from touchline.llm.dom_blocks import CONTAINERS, PARAGRAPHS, Block, Page
+from touchline.llm.dom_blocks import CONTAINERS, HEADINGS, PARAGRAPHS, Block, Page, attribute_values, is_hidden
 
 # The parts of a page, and the words that name them in tags, classes, ids and roles.
 PART_WORDS = {
@@ -46,10 +46,11 @@ _CONTENT, _HEADER = BITS["part content"], BITS["part header"]
 _FURNITURE = sum(set(_CUES.values())) - _CONTENT
 # Lists and quotations lend their paragraphs to the element around them.
 _TRANSPARENT = frozenset((*PARAGRAPHS, "blockquote", "dl", "figure", "hgroup", "ol", "ul"))
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"\shidden(?![\w-])|aria-hidden\W+true|display\s*:\s*none", re.IGNORECASE)
-# A name like "has-sidebar" says what an element holds, not what it is.
-_WORDS = re.compile(r"(?:has|no|with|without)[-_][\w-]+|([A-Z]?[a-z]+|[A-Z]+(?![a-z]))")
+# Names like "has-sidebar", "overflow-hidden" and "hidden-xs" say what an element holds or how it is laid out.
+_WORDS = re.compile(
+    r"(?:has|no|overflow|with|without)[-_][\w-]+|hidden-(?:xs|sm|md|lg|xl|print)|([A-Z]?[a-z]+|[A-Z]+(?![a-z]))"
+)
+_TOPICS = re.compile(r"(?<!\S)(?:category|tag|topic)-\S+")
 _STOCK_PHRASE = re.compile("©|advertisement|cookie|log in|newsletter|privacy|read more|reply|rights reserved|sign up")
 _SHORT = 256
 
@@ -112,14 +113,26 @@ def describe(source: str) -> Described:
 
 
 def _cues(tag: str, attributes: str) -> int:
-    """The parts that an element's names point to. In ``comment-content`` the furniture is what counts."""
+    """The parts that an element's names point to. In ``comment-content`` the furniture is what counts.
+
+    Names that come from the subject do not count: the id of a heading, and topics like ``tag-social`` on content.
+    """
     if not attributes and tag.isalnum():
         return _CUES.get(tag, 0)
-    words = _WORDS.findall(" ".join([tag, *_NAMES.findall(attributes), "hidden" * bool(_HIDDEN.search(attributes))]))
-    cues = sum({_CUES.get(word.lower(), 0) for word in words})
+    values = attribute_values(attributes)
+    naming = ("class", "role", "itemprop") if tag in HEADINGS else ("class", "role", "itemprop", "id")
+    hidden = is_hidden(attributes) or values.get("aria-hidden", "").lower() == "true"
+    names = " ".join([tag, *(values[name] for name in naming if name in values), "hidden" * hidden])
+    cues = _parts_named(names)
+    if cues & _FURNITURE and _parts_named(_TOPICS.sub("", names)) == _CONTENT:
+        return _CONTENT
     return cues & _FURNITURE or cues
 
 
+def _parts_named(names: str) -> int:
+    return sum({_CUES.get(word.lower(), 0) for word in _WORDS.findall(names)})
+
+
 def _ancestry(page: Page) -> list[int]:
     """For each element, the features of its own and its ancestors' tags and names.
 

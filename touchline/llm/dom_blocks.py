@@ -22,9 +22,12 @@ CONTAINERS = tuple(
 )
 _BLOCK_LEVEL = frozenset((*PARAGRAPHS, *CONTAINERS))
 _EMPTY = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
-# Elements whose content is no page text. The first kind runs to the end of the page if it is never closed.
+# Elements whose content is no page text. The first kind holds no markup, and runs to the end of the page if it is
+# never closed. The others may be nested.
 _RAW = frozenset("script style textarea title".split())
-_UNSHOWN = _RAW | set("audio canvas datalist iframe noframes noscript object select svg template video".split())
+_UNSHOWN = _RAW | set("audio canvas datalist iframe noframes noscript object rp select svg template video".split())
+# Inline elements that are left out where hidden. The end of each kind is sought in vain at most once per page.
+_INLINE = frozenset("a b button cite code em font i ins label small span strong sub sup time u".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": ("li",),
@@ -39,6 +42,9 @@ _MARKUP = re.compile(
     r"""|<!--.*?(?:(?<=--)>|--!>|\Z)|<[!?/][^>]*+>?""",
     re.DOTALL,
 )
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_IN_SCRIPT = re.compile(r"(<!(?=--))|(-->)|<(/?)script(?![^\s/>])", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
@@ -63,7 +69,7 @@ class Page:
     """The ``title``, ``elements`` and non-empty ``blocks`` of a page, in its order.
 
     ``cues_of`` gives the bits that an element's tag and attributes stand for. An inline element with such bits
-    counts as a block if it does not stand in running text.
+    counts as a block if it does not stand in running text. There, buttons and hidden elements are left out.
     """
 
     def __init__(self, source: str, cues_of: Callable[[str, str], int]):
@@ -80,17 +86,23 @@ class Page:
                 self._separate(tag)
             elif slash:
                 self._end(tag)
-            elif tag in _UNSHOWN:
-                if tag not in unclosed and not attributes.endswith("/"):
+            elif tag in _UNSHOWN or self._interrupts(tag, attributes):
+                if tag not in unclosed and not _closes_itself(attributes):
                     at = self._skip(source, at, tag, unclosed)
             elif tag:
                 self._start(tag, attributes)
         self._add_text(source[at:])
         self._finish_block()
 
+    def _in_running_text(self) -> bool:
+        return bool(self._parts) or self.elements[self._current].tag in PARAGRAPHS
+
+    def _interrupts(self, tag: str, attributes: str) -> bool:
+        return tag in _INLINE and (tag == "button" or is_hidden(attributes)) and self._in_running_text()
+
     def _skip(self, source: str, at: int, tag: str, unclosed: set[str]) -> int:
         """Where the page goes on after an element that is not shown."""
-        closing = re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.IGNORECASE).search(source, at)
+        closing = _raw_end(source, at, tag) if tag in _RAW else _matching_end(source, at, tag)
         if not closing:
             unclosed.add(tag)
             return len(source) if tag in _RAW else at
@@ -110,7 +122,7 @@ class Page:
             while (inner := self.elements[self._current].tag) == "p" or inner in _ENDED_BY.get(tag, ()):
                 self._leave()
             self._enter(tag, self._cues_of(tag, attributes))
-        elif not self._parts and self.elements[self._current].tag not in PARAGRAPHS:
+        elif not self._in_running_text():
             if cues := self._cues_of(tag, attributes):
                 self._enter(tag, cues)
         if tag == "a":
@@ -152,6 +164,52 @@ class Page:
             self._parts, self._linked = [], 0
 
 
+def attribute_values(attributes: str) -> dict[str, str]:
+    """The attributes of a start tag by their lower-case names. Of a repeated one, the first counts."""
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
+
+
+def is_hidden(attributes: str) -> bool:
+    """Whether the attributes of a start tag keep a browser from showing its element."""
+    if "hidden" not in (lowered := attributes.lower()) and "none" not in lowered:
+        return False
+    values = attribute_values(attributes)
+    return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+
+
+def _closes_itself(attributes: str) -> bool:
+    """The last slash of ``src=/js/`` belongs to the value."""
+    return attributes.endswith("/") and (attributes.endswith(('"/', "'/")) or "=" not in attributes.split()[-1])
+
+
+def _raw_end(source: str, at: int, tag: str) -> re.Match | None:
+    """The end tag of an element without markup. A script that another writes inside a comment does not end that one."""
+    if tag == "script":
+        commented = written = False
+        for found in _IN_SCRIPT.finditer(source, at):
+            opening, closing, slash = found.groups()
+            if slash and not written:
+                break
+            commented = bool(opening or commented and not closing)
+            at, written = found.end(), written if opening else commented and not slash
+    return re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.IGNORECASE).search(source, at)
+
+
+def _matching_end(source: str, at: int, tag: str) -> re.Match | None:
+    """The end tag of the element that starts before ``at``, past those of its kind inside it."""
+    depth = 1
+    while found := _MARKUP.search(source, at):
+        at, (slash, inner, attributes) = found.end(), found.groups("")
+        inner, opens = inner.lower(), not slash and not _closes_itself(attributes)
+        if inner == tag:
+            depth += -1 if slash else opens
+            if not depth:
+                return found
+        elif inner == "script" and opens:
+            at = closing.end() if (closing := _raw_end(source, at, inner)) else len(source)
+    return None
+
+
 def _decoded(text: str) -> str:
     """Python refuses to read a number of thousands of digits, and no character has one."""
     return html.unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text
