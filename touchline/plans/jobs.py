@@ -267,7 +267,7 @@ def load_database(
     """
     teams, database = Dataset(spark, data_dir).read("raw_teams"), database or Database.in_process(spark)
     database.load(teams, table, schema, "append")
-    database.load(teams.where(loaded_before(cutoff)), table, schema, "replace")
+    database.load(teams.where(loaded_before(cutoff)), table, schema, "replace", index_by=LOAD_KEY)
     database.load(teams.where(f"NOT {loaded_before(cutoff)}"), table, schema, "append")
     try:
         database.load(teams, table, schema, "fail")
