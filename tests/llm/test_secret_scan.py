@@ -15,6 +15,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, QUICK, by_id, documents, prose, vocabulary
+from tests.support import settings, shuffles
 from touchline.llm import jobs
 from touchline.llm.secret_scan import CODE_WORDS, MASK, Novelty, Scanner, common_identifiers, find_secrets, mask_secrets
 
@@ -109,6 +110,18 @@ def test_the_dictionary_counts_the_words_of_names_in_all_texts(spark):
     assert common_identifiers(docs) == ["retry", "limit", "count"]
 
 
+def test_the_dictionary_is_exact_however_many_partitions_count_it(spark):
+    draw = random.Random(5)
+    texts = [" ".join("".join(draw.choices("abcde", k=4)) for _ in range(50)) for _ in range(100)]
+    words = " ".join(texts).split()
+    many = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many), shuffles(spark) as stages:
+        found = common_identifiers(documents(spark, texts), size=5)
+    assert found == sorted(set(words), key=lambda word: (-words.count(word), word))[:5]
+    ranking = min((tasks for tasks in stages if any(read for read, _ in tasks)), key=len)
+    assert len(ranking) <= 16 and sum(read for read, _ in ranking) <= 40 * 5
+
+
 def test_odd_and_very_long_texts(spark, scanner):
     texts = [*ODD_TEXTS, "🙂 " * 400_000 + "AKIA" + "Q7" * 8, "key " * 100_000]
     texts += [place.format("q8Zr2LmX0vTn4KpW") for place in PLACES]

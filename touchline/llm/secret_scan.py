@@ -52,6 +52,10 @@ MASK = "[secret]"
 # Something that always compresses. Without it a short text is stored raw, and every character costs a byte.
 _LEAD_IN = b"\n" * 64
 
+# Spark's increasing ids count the rows of a partition in their lower 33 bits.
+_PARTITION_ROWS = 1 << 33
+_RANKING_TASKS = 16
+
 # Words that names in code are commonly made of, for corpora that hold little code.
 CODE_WORDS = """
     access account address admin application authentication authorization buffer builder cache callback certificate
@@ -81,7 +85,8 @@ class Novelty:
 def common_identifiers(docs: DataFrame, size: int = 2000, text: str = "text") -> list[str]:
     """The ``size`` most frequent words of all texts, with names split at their capitals and underscores.
 
-    Only words of 4 to 15 ASCII letters count, so a secret does not get in by being copied often.
+    Only words of 4 to 15 ASCII letters count, so a secret does not get in by being copied often. Ties go by the
+    alphabet. The leaders of all partitions meet in a fixed number of tasks, which bounds what is collected.
     """
 
     def counts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +103,9 @@ def common_identifiers(docs: DataFrame, size: int = 2000, text: str = "text") ->
 
     counted = docs.select(text_of(text).alias("text")).mapInArrow(counts, "word string, uses long")
     totals = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return [row.word for row in totals.orderBy(F.desc("uses"), "word").take(size)]
+    order, place = (F.desc("uses"), "word"), F.monotonically_increasing_id() % _PARTITION_ROWS
+    leaders = totals.sortWithinPartitions(*order).where(place < size).repartition(_RANKING_TASKS)
+    return [row.word for row in leaders.orderBy(*order).take(size)]
 
 
 def find_secrets(
