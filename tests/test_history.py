@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.support import assert_as_stated, bag, frame, input_read, match, player, settings, stop_before_commit
+from tests.support import assert_as_stated, bag, frame, input_read, match, plan, player, settings, stop_before_commit
 from touchline import Dataset, Warehouse
 from touchline.history import changes, jobs, merges
 from touchline.history.running_standings import RunningStandings
@@ -51,6 +51,16 @@ def test_match_merge_counts_its_changes_and_can_be_repeated(spark, warehouse):
     assert scores == {"newer": None, "older": 1, None: 2, "new": 4, "other season": 1}
 
 
+def test_a_batch_meets_the_stored_matches_in_one_shuffle(spark, warehouse):
+    target = merges.match_target(warehouse)
+    merges.merge_matches(target, frame(spark, RAW_MATCHES, [match(name, "a", "b", 1, number=2) for name in "xyz"]))
+    offered = [match("x", "a", "b", 3, number=3), match("x", "a", "b", 4, number=3), match("y", "a", "b", 5, number=1)]
+    winners = merges.winning_matches(frame(spark, RAW_MATCHES, [*offered, match(None, "a", "b", 6)]), target.pieces)
+    assert plan(winners).count("Exchange") == 1 and "Join" not in plan(winners)
+    shown = winners.selectExpr("match_id", "home_score", "_replaced.home_score AS before")
+    assert bag(shown) == {("x", 4, 1): 1, (None, 6, None): 1}
+
+
 def test_squad_merge_replaces_only_with_strictly_newer_squads(spark, warehouse):
     target = merges.squad_target(warehouse)
     merges.merge_squads(target, frame(spark, RAW_PLAYERS, [player("stored", team, number=2) for team in "abc"]))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.columns import listed, named
 from touchline.models import current
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, stack
 from touchline.operators.latest import latest_row_sql, latest_snapshot_sql, precedence
 from touchline.schemas import MATCH_KEY, RAW_MATCHES, RAW_PLAYERS, TEAM_KEY, Schema
 from touchline.sources.key_order import rivals
@@ -66,12 +66,19 @@ def merge_squads(target: RunningTable, loads: DataFrame) -> int:
 
 
 def winning_matches(loads: DataFrame, stored: Table) -> DataFrame:
-    """The match versions that beat all stored ones, each with the version it ``_replaced``, if any."""
-    offered = current.matches(loads.selectExpr(*RAW_MATCHES))
+    """The match versions that beat all stored ones, each with the version it ``_replaced``, if any.
+
+    Offered and stored versions meet in one aggregate rather than a join, so they are shuffled once, and a much
+    reloaded match sends one row per input task.
+    """
+    offered = loads.selectExpr(*RAW_MATCHES)
     if not stored.exists():
-        return offered.selectExpr("*", f"IF(false, {MATCH_VERSION}, NULL) AS _replaced")
-    to_beat = rivals(stored, loads, "match_id").groupBy(*MATCH_KEY).agg(*named(_replaced=f"max({MATCH_VERSION})"))
-    return lookup(offered, to_beat, MATCH_KEY, "left").where(f"_replaced IS NULL OR {MATCH_VERSION} > _replaced")
+        return current.matches(offered).selectExpr("*", f"IF(false, {MATCH_VERSION}, NULL) AS _replaced")
+    sides = {"_offered": offered, "_replaced": rivals(stored, loads, "match_id")}
+    versions = stack(rows.selectExpr(*MATCH_KEY, f"{MATCH_VERSION} AS {side}") for side, rows in sides.items())
+    best = versions.groupBy(*MATCH_KEY).agg(*named(**{side: f"max({side})" for side in sides}))
+    winners = best.where("_offered IS NOT NULL AND (_replaced IS NULL OR _offered > _replaced)")
+    return winners.selectExpr(*(name if name in MATCH_KEY else f"_offered.{name}" for name in RAW_MATCHES), "_replaced")
 
 
 def _target(warehouse: Warehouse, name: str, columns: Schema, keys: Sequence[str], newest: Callable) -> RunningTable:
