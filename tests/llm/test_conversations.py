@@ -60,6 +60,25 @@ def test_summaries_equal_the_search_however_conversations_are_cut(spark, costs,
     assert found == {conversation: summary_of(rows, costs) for conversation, rows in given_rows.items()}
 
 
+def test_a_log_that_was_stored_in_another_order_gives_the_same_summaries(spark):
+    given_rows = made_up(2, 80)
+    table = turns(spark, [(conversation, *row) for conversation, rows in given_rows.items() for row in rows])
+    dealt = plan_edits(table, CHEAP_INSERTS).repartition(2, "conv_id", "position", "number")
+    found = summarise(dealt.sortWithinPartitions("conv_id", "position", "number")).collect()
+    assert {row[0]: row[1:] for row in found} == {
+        conversation: summary_of(rows, CHEAP_INSERTS) for conversation, rows in given_rows.items()
+    }
+
+
+def test_the_texts_of_ordinary_conversations_are_shuffled_once(spark):
+    text = "concat(array_join(transform(sequence(1, 10), word -> sha1(concat(id, ' ', word))), ' '), '.') AS text"
+    rows = spark.range(4000).selectExpr("id DIV 10 AS conv_id", "id AS turn", "'user' AS role", text)
+    with shuffles(spark) as stages:
+        assert {row.audit for row in summarise(plan_edits(rows)).collect()} == {"KR" * 5}
+    *others, texts = sorted(sum(size for _, size in tasks) for tasks in stages)
+    assert sum(others) < texts / 10
+
+
 def test_repaired_rows_are_reroled_and_completed_and_other_columns_are_ignored(spark):
     rows = [(1, 0, "system", "Be brief."), (1, 1, "tool", "Hi."), (1, 1, "tool", "Hi."), (1, 5, "user", "Go on.")]
     clashing = dict.fromkeys(["position", "seen", "fault", "stretch", "source", "edit", "count"], F.lit("mine"))

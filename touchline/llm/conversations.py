@@ -14,11 +14,10 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby, pairwise
-from operator import itemgetter
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +41,13 @@ _STRETCH = ["conv_id", "stretch"]
 _FAULT = r"""CASE WHEN NOT text RLIKE r'[^\x20\x09-\x0D]' THEN 'blank' WHEN seen THEN 'duplicate'
     WHEN NOT text RLIKE r'[.!?][\x20\x09-\x0D]*+\z' THEN 'truncated' END"""
 _ROW = ("turn", "role", "text", "fault", "gap", "illegal")
-_EDITS = """conv_id long, position long, number long, edit string, cost long, new_role string,
+_EDITS = """conv_id long, position long, number long, edit string, cost long, new_role string, final boolean,
     turn long, role string, text string, fault string, gap long, illegal boolean"""
 _STEPS = "conv_id long, position long, moves array<struct<source: int, target: int, cost: long, letters: binary>>"
-_COUNTS = ("gaps", *FAULTS, "illegal", "cost")
+# The counts of a summary, and what one edit adds to each.
+_COUNTS = {"gaps": "gap", **{fault: f"fault = '{fault}'" for fault in FAULTS}, "illegal": "illegal", "cost": "cost"}
+_TOTALS = f"conv_id long, {' long, '.join(_COUNTS)} long, audit string"
+_RUNS = f"{_TOTALS}, digest binary, text binary, position long, number long"
 _LINES_AT_ONCE = 1000
 
 
@@ -61,7 +63,8 @@ def plan_edits(
     """One row per edit: Keep, Rerole, Delete or Insert, ordered by ``conv_id``, ``position`` and ``number``.
 
     ``edit`` is its initial, ``cost`` its price and ``new_role`` the role that it gives, if any. Of equally cheap
-    repairs, the one whose initials sort first is taken. All but the inserts also show their input row with
+    repairs, the one whose initials sort first is taken. ``final`` marks the last edit of a conversation. All but the
+    inserts also show their input row with
 
     - its first ``fault``: blank, duplicate of an earlier role and text, or truncated if it does not end in a stop;
     - the ``gap``: how many turn numbers are missing before it;
@@ -97,12 +100,16 @@ def repaired(edits: DataFrame) -> DataFrame:
 def summarise(edits: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """Per conversation: its counts of faults, its ``cost``, the ``audit`` of initials and ``repaired_sha256``.
 
-    That is the digest of the lines ``role:text``. A digest cannot be divided, so the rows of a conversation pass
-    through one task, which holds nothing of them but the audit. With ``expected``, the result is for each
-    ``conv_id`` there, and one without rows has no faults and no lines.
+    That is the digest of the lines ``role:text``. Edits may come in any order, but those that follow each other are
+    folded before the shuffle, so a conversation that a task planned whole sends its summary and no text. A digest
+    cannot be divided, so the lines of any other stream through one task, which holds nothing but the audit.
+    With ``expected``, the result is for each ``conv_id`` there, and one without rows has no faults and no lines.
     """
-    fields = StructType.fromDDL(f"conv_id long, {' long, '.join(_COUNTS)} long, audit string, repaired_sha256 string")
-    schema = to_arrow_schema(fields)
+    fields = StructType.fromDDL(f"{_TOTALS}, repaired_sha256 string")
+    schema, run_schema = to_arrow_schema(fields), to_arrow_schema(StructType.fromDDL(_RUNS))
+
+    def runs(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(_folded(batch), run_schema) for batch in batches.text_portions(rows))
 
     def summaries(ordered: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, lines = (row for batch in batches.text_portions(ordered) for row in zip(*batch.to_pydict().values())), []
@@ -113,9 +120,10 @@ def summarise(edits: DataFrame, expected: DataFrame | None = None) -> DataFrame:
                 lines = []
         yield pa.RecordBatch.from_pylist(lines, schema)
 
-    line = "binary(IF(edit = 'D', '', concat(coalesce(new_role, role), ':', coalesce(text, '')))) AS text"
-    lined = edits.selectExpr("conv_id", "edit", "cost", "fault", "gap", "illegal", line, "position", "number")
-    ordered = lined.repartition("conv_id").sortWithinPartitions("conv_id", "position", "number")
+    line = r"binary(IF(edit = 'D', '', concat('\n', coalesce(new_role, role), ':', coalesce(text, '')))) AS text"
+    terms = (f"coalesce(bigint({term}), 0) AS {name}" for name, term in _COUNTS.items())
+    folded = edits.selectExpr("conv_id", "position", "number", "edit", "final", line, *terms).mapInArrow(runs, _RUNS)
+    ordered = folded.repartition("conv_id").sortWithinPartitions("conv_id", "position", "number")
     found = ordered.drop("position", "number").mapInArrow(summaries, fields)
     if expected is None:
         return found
@@ -123,18 +131,35 @@ def summarise(edits: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     return lookup(ids, found.hint("merge"), ["conv_id"], "left").fillna(_summary([]))
 
 
-def _summary(rows: Iterator[tuple]) -> dict:
-    counts, audit, digest, between = Counter(), bytearray(), hashlib.sha256(), b""
-    for _, edit, cost, fault, gap, illegal, line in rows:
-        counts[fault] += 1
-        counts["gaps"] += gap or 0
-        counts["illegal"] += bool(illegal)
-        counts["cost"] += cost
-        audit += edit.encode()
-        if line:
-            digest.update(between + line)
-            between = b"\n"
-    return {**{name: counts[name] for name in _COUNTS}, "audit": audit.decode(), "repaired_sha256": digest.hexdigest()}
+def _folded(edits: pa.RecordBatch) -> dict:
+    """One row per run of consecutive edits: with its ``digest`` if it is a whole conversation, else with its lines."""
+    position, number, final = (edits[name].to_numpy(zero_copy_only=False) for name in ("position", "number", "final"))
+    (letters, _), (lines, offsets) = batches.raw_bytes(edits["edit"]), batches.raw_bytes(edits["text"])
+    opens = batches.changes(edits["conv_id"].dictionary_encode("encode").indices.to_numpy())
+    inserted = letters[:-1] == ord("I")
+    opens[1:] |= (position[1:] != position[:-1] + ~inserted) | (number[1:] != np.where(inserted, number[:-1] + 1, 0))
+    starts = np.flatnonzero(opens)
+    bounds = np.append(starts, len(edits))
+    whole = (position[starts] == 0) & (number[starts] == 0) & final[bounds[1:] - 1]
+    texts = batches.cut_bytes(lines, offsets[bounds]).to_pylist()
+    return {
+        **{name: edits[name].take(starts) for name in ("conv_id", "position", "number")},
+        **{name: np.add.reduceat(edits[name].to_numpy(), starts) for name in _COUNTS},
+        "audit": batches.cut_bytes(letters, bounds).cast(pa.string()),
+        "digest": [hashlib.sha256(text[1:]).digest() if done else None for text, done in zip(texts, whole)],
+        "text": [b"" if done else text for text, done in zip(texts, whole)],
+    }
+
+
+def _summary(runs: Iterator[tuple]) -> dict:
+    """Every line comes with a line break before it, which the digest leaves out for the first."""
+    totals, audit, running, digest, started = [0] * len(_COUNTS), [], hashlib.sha256(), None, False
+    for _, *counts, letters, digest, lines in runs:
+        totals = list(map(add, totals, counts))
+        audit.append(letters)
+        running.update(lines if started else lines[1:])
+        started = started or bool(lines)
+    return dict(zip(_COUNTS, totals), audit="".join(audit), repaired_sha256=(digest or running.digest()).hex())
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -252,8 +277,10 @@ def _whole_stretches(ordered: Iterator[pa.RecordBatch], stretch: int) -> Iterato
 def _logged(batch: pa.RecordBatch, firsts: np.ndarray, plans: list[list[Edit]]) -> dict:
     """The columns of the log for the stretches that start at the rows ``firsts`` of a batch."""
     rows, numbers, letters, prices, roles = zip(*(edit for plan in plans for edit in plan))
-    first = np.repeat(firsts, list(map(len, plans)))
+    sizes, final = list(map(len, plans)), np.zeros(len(rows), bool)
+    first = np.repeat(firsts, sizes)
+    final[np.cumsum(sizes) - 1] = batch["target"].to_numpy()[firsts] == END
     edited = batch.select(_ROW).take(pa.array(first + rows, mask=np.array(letters) == "I"))
     place = {"conv_id": batch["conv_id"].take(first), "position": batch["position"].to_numpy()[first] + rows}
-    made = {"number": numbers, "edit": letters, "cost": prices, "new_role": roles}
+    made = {"number": numbers, "edit": letters, "cost": prices, "new_role": roles, "final": final}
     return place | made | dict(zip(_ROW, edited.columns))
