@@ -24,9 +24,9 @@ PLACES = ['client_credential = "{}"', "Authorization: Bearer {}", "db://app:{}@h
 NAMES = ["getDefaultPasswordProvider", "DATABASE_PASSWORD", "settings.SECRET_KEY", "x" * 24, "generate_refresh_token"]
 
 
-def base_spans(text):
+def base_spans(text, part=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assign, text, re.A | re.I) if len(match[2]) >= 12]
+    found = [("assign", *match.span(part)) for match in re.finditer(assign, text, re.A | re.I) if len(match[2]) >= 12]
     found += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18]
     found += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16]
     return sorted(found, key=lambda span: span[1])
@@ -43,6 +43,12 @@ def test_base_spans_follow_the_patterns(scanner, text):
     assert [span for span in scanner.spans(text) if span[0] != "novel"] == base_spans(text)
 
 
+@QUICK
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join))
+def test_whole_matches_follow_the_patterns(scanner, text):
+    assert [span for span in scanner.spans(text, whole_matches=True) if span[0] != "novel"] == base_spans(text, part=0)
+
+
 def test_generated_credentials_are_reported_and_names_are_not(scanner):
     draw, words = random.Random(2), vocabulary(2)
 
@@ -134,8 +140,17 @@ def test_the_job_digests_the_base_spans_and_lists_all(spark, medium_dir):
     rows = by_id(jobs.scan_secrets(spark, medium_dir))
     assert any(row.spans for row in rows)
     for document, row in zip(table, rows, strict=True):
-        spans = base_spans(document["text"])
+        spans = base_spans(document["text"], part=0)
         written = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert [span for span in row.spans.split(",") if span and not span.startswith("novel")] == written
+
+
+def test_the_job_starts_an_assignment_at_its_name(spark, tmp_path):
+    texts = ['🙂 Api_Key": "0123456789abcdef"', "token=AKIA" + "Q7" * 7, "token=short", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = ["assign:2:29,hex:13:29", "assign:0:24,access:6:24", "", ""]
+    rows = by_id(jobs.scan_secrets(spark, str(tmp_path)))
+    assert [row.spans for row in rows] == expected
+    assert [row.base_sha256 for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]

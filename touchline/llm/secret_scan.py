@@ -109,18 +109,23 @@ def common_identifiers(docs: DataFrame, size: int = 2000, text: str = "text") ->
 
 
 def find_secrets(
-    docs: DataFrame, identifiers: Sequence[str] = (), novelty: Novelty = Novelty(), text: str = "text"
+    docs: DataFrame,
+    identifiers: Sequence[str] = (),
+    novelty: Novelty = Novelty(),
+    text: str = "text",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, ordered by start and then as in ``KINDS``.
 
-    Positions count code points, the end is exclusive, and a span covers the secret value, not its name. A
-    ``novel`` span is added unless base spans cover all of it. A null or empty text has no secrets.
+    Positions count code points, the end is exclusive, and a span covers the secret value, not its name. With
+    ``whole_matches``, a base span is all that its pattern matched, so an ``assign`` span starts at the name. A
+    ``novel`` span is added unless the values of base spans cover all of it. A null or empty text has no secrets.
     """
 
     def scan(texts: pa.Array) -> dict:
         scanner, found = Scanner(identifiers, novelty), [[]] * len(texts)
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, _SUSPICIOUS)).to_pylist():
-            found[row] = scanner.spans(texts[row].as_py())
+            found[row] = scanner.spans(texts[row].as_py(), whole_matches)
         return {"secrets": found}
 
     schema = "secrets array<struct<kind: string, start: long, end: long>>"
@@ -160,17 +165,18 @@ class Scanner:
     def __init__(self, identifiers: Sequence[str], novelty: Novelty):
         self._identifiers, self._novelty = identifiers, novelty
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
-        """The secrets of a text."""
-        found = [
-            (kind, *match.span(1))
+    def spans(self, text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
+        """The secrets of a text, as ``find_secrets`` gives them."""
+        matches = [
+            (kind, match)
             for kind, pattern, least in BASE_PATTERNS
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= least
         ]
+        found = [(kind, *match.span(0 if whole_matches else 1)) for kind, match in matches]
         known = np.zeros(len(text), bool)
-        for _, start, end in found:
-            known[start:end] = True
+        for _, match in matches:
+            known[match.start(1) : match.end(1)] = True
         for match in re.finditer(f"{_SENSITIVE}(?={_CANDIDATE})", text, re.ASCII):
             start, end = match.span(1)
             if not known[start:end].all() and self._is_novel(text, start, end):
