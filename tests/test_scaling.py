@@ -21,7 +21,7 @@ from touchline.operators.latest import latest_snapshot
 from touchline.plans import ingest, transform
 from touchline.quality import jobs as quality
 from touchline.quality import keys
-from touchline.schemas import RAW_MATCHES, RAW_PLAYERS
+from touchline.schemas import RAW_MATCHES, RAW_PLAYERS, RAW_TEAMS
 
 SPLIT_SMALL_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -205,3 +205,14 @@ def test_an_iterative_result_survives_losing_all_that_executors_hold(spark, smal
 
 def test_numbering_a_whole_table_uses_no_single_partition(spark, small_dir):
     assert "SinglePartition" not in plan(explore.teams_by_name(spark, small_dir))
+
+
+def test_orphans_shuffle_one_row_per_squad_load_and_not_per_player(spark, tmp_path):
+    loads = [player("p", "lost", number=1), player("p", "lost", number=2), player(None, "lost", number=2)]
+    history = frame(spark, RAW_PLAYERS, loads).crossJoin(spark.range(10_000)).drop("id")
+    history.write.parquet(str(tmp_path / "raw_players.parquet"))
+    frame(spark, RAW_TEAMS, []).write.parquet(str(tmp_path / "raw_teams.parquet"))
+    frame(spark, RAW_MATCHES, []).write.parquet(str(tmp_path / "raw_matches.parquet"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles(spark) as stages:
+        assert bag(quality.orphan_teams(spark, str(tmp_path))) == {("squad", 2025, "lost", 20_000): 1}
+    assert sum(rows for tasks in stages for rows, _ in tasks) < 100

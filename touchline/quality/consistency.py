@@ -15,17 +15,22 @@ from touchline.schemas import LEAGUE_KEY, TEAM_KEY
 
 
 def orphan_teams(raw_teams: DataFrame, matches: DataFrame, squads: DataFrame) -> DataFrame:
-    """Team ids that matches or squads use but no load of that season's team list has."""
+    """Team ids that matches or squads use but no load of that season's team list has.
+
+    Of each squad only the newest load counts, so ``squads`` may be the whole history. Loads are counted first: their
+    rows are all alike here and shuffle into so few bytes that Spark would hand them all to one task to sort.
+    """
+    loads = squads.groupBy(*TEAM_KEY, "loaded_at").agg(*named(uses="count(*)"))
     references = stack(
         [
-            current.sides(matches).selectExpr("venue AS source", "season_id", "team_id"),
-            squads.selectExpr("'squad' AS source", "season_id", "team_id"),
+            current.sides(matches).selectExpr("venue AS source", "season_id", "team_id", "1L AS uses"),
+            current.squads(loads).selectExpr("'squad' AS source", "season_id", "team_id", "uses"),
         ]
     )
     used = references.where("team_id IS NOT NULL").groupBy("source", "season_id", "team_id")
     known = raw_teams.selectExpr(*TEAM_KEY, "true AS known").distinct()
     # An anti join could be pushed below the aggregate, where a hot team still has all its rows.
-    checked = used.agg(*named(row_count="count(*)")).join(known, list(TEAM_KEY), "left")
+    checked = used.agg(*named(row_count="sum(uses)")).join(known, list(TEAM_KEY), "left")
     return checked.where("known IS NULL").selectExpr("source", "season_id", "team_id", "row_count")
 
 

@@ -76,7 +76,7 @@ def validate_matches(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def orphan_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team ids that matches or squads use but the season's team list lacks."""
     data = Dataset(spark, data_dir)
-    return consistency.orphan_teams(data.read("raw_teams"), data.matches(), data.squads())
+    return consistency.orphan_teams(data.read("raw_teams"), data.matches(), data.read("raw_players"))
 
 
 def stale_squads(spark: SparkSession, data_dir: str) -> DataFrame:
