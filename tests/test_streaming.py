@@ -10,8 +10,9 @@ from tests.support import arrow, assert_as_stated, bag, load, match, stated, sto
 from touchline import Dataset
 from touchline.plans import ingest
 from touchline.schemas import RAW_MATCHES, RESPONSE_TABLES
+from touchline.sources.folders import Folder
 from touchline.sources.tables import Table
-from touchline.streaming import files, jobs, loads
+from touchline.streaming import files, jobs, loads, sinks
 
 ALL_PAGES = list(RESPONSE_TABLES.values())
 
@@ -95,3 +96,21 @@ def test_a_running_stream_picks_up_new_files_and_leaves_the_session_alone(spark,
         query.stop()
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+@pytest.fixture
+def partitions_of(spark, warehouse, empty_dir, monkeypatch):
+    """The partitions with which a job would start on so many bytes of input."""
+
+    def chosen(job, size, batch_bytes):
+        monkeypatch.setattr(Folder, "size", lambda folder, name="": size)
+        monkeypatch.setattr(sinks.Flow, "catch_up", lambda flow, partitions: partitions)
+        return job(spark, empty_dir, warehouse, batch_bytes)
+
+    return chosen
+
+
+@pytest.mark.parametrize("job", [jobs.stream_current_matches])
+def test_partitions_follow_the_size_of_a_batch(spark, partitions_of, job):
+    assert partitions_of(job, 1 << 20, 1 << 30) == spark.sparkContext.defaultParallelism
+    assert [partitions_of(job, 4 << 30, batch_bytes) for batch_bytes in (1 << 29, 1 << 30)] == [16, 32]

@@ -20,6 +20,8 @@ from touchline.streaming.files import BATCH_BYTES, watch
 from touchline.streaming.sinks import Flow
 
 _INPUT_BYTES_PER_PARTITION = 1 << 30
+# Of the files that one micro-batch shuffles. Their rows take several times as much on the way.
+_SHUFFLED_BYTES_PER_PARTITION = 32 << 20
 
 
 def _catch_up(
@@ -29,12 +31,17 @@ def _catch_up(
     warehouse: Warehouse | None,
     batch_bytes: int,
 ) -> DataFrame:
-    """Run a flow over one raw table or some response tables, with one state partition per core or more."""
+    """Run a flow over one raw table or some response tables, with one state partition per core or more.
+
+    Partitions follow the size of the state and that of a micro-batch, so that no task reads a fixed share of either.
+    """
     streams = {table: watch(data.spark, data.path(table), table, batch_bytes) for table in tables}
     pages = {endpoint: streams[table] for endpoint, table in RESPONSE_TABLES.items() if table in streams}
     flow = build(stack_responses(pages) if pages else streams[tables[0]], warehouse or Warehouse.scratch(data.spark))
     size = sum(Folder(data.spark, data.path(table)).size() for table in tables)
-    return flow.catch_up(max(data.spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION))
+    shuffled = min(size, batch_bytes * len(tables))
+    needed = max(size // _INPUT_BYTES_PER_PARTITION, shuffled // _SHUFFLED_BYTES_PER_PARTITION)
+    return flow.catch_up(max(data.spark.sparkContext.defaultParallelism, needed))
 
 
 def stream_ingest_matches(
