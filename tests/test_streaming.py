@@ -114,3 +114,7 @@ def partitions_of(spark, warehouse, empty_dir, monkeypatch):
 def test_partitions_follow_the_size_of_a_batch(spark, partitions_of, job):
     assert partitions_of(job, 1 << 20, 1 << 30) == spark.sparkContext.defaultParallelism
     assert [partitions_of(job, 4 << 30, batch_bytes) for batch_bytes in (1 << 29, 1 << 30)] == [16, 32]
+
+
+def test_partitions_of_the_standings_follow_the_whole_history(partitions_of):
+    assert [partitions_of(jobs.stream_standings, size, 1 << 20) for size in (1 << 30, 4 << 30)] == [32, 128]

@@ -30,16 +30,18 @@ def _catch_up(
     tables: Sequence[str],
     warehouse: Warehouse | None,
     batch_bytes: int,
+    meets_stored: bool = False,
 ) -> DataFrame:
     """Run a flow over one raw table or some response tables, with one state partition per core or more.
 
     Partitions follow the size of the state and that of a micro-batch, so that no task reads a fixed share of either.
+    A batch that ``meets_stored`` rows may shuffle as much as all that arrived before it.
     """
     streams = {table: watch(data.spark, data.path(table), table, batch_bytes) for table in tables}
     pages = {endpoint: streams[table] for endpoint, table in RESPONSE_TABLES.items() if table in streams}
     flow = build(stack_responses(pages) if pages else streams[tables[0]], warehouse or Warehouse.scratch(data.spark))
     size = sum(Folder(data.spark, data.path(table)).size() for table in tables)
-    shuffled = min(size, batch_bytes * len(tables))
+    shuffled = size if meets_stored else min(size, batch_bytes * len(tables))
     needed = max(size // _INPUT_BYTES_PER_PARTITION, shuffled // _SHUFFLED_BYTES_PER_PARTITION)
     return flow.catch_up(max(data.spark.sparkContext.defaultParallelism, needed))
 
@@ -85,4 +87,5 @@ def stream_standings(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Live league standings, in which corrected and withdrawn results are taken back."""
-    return _catch_up(loads.live_standings, Dataset(spark, data_dir), ["raw_matches"], warehouse, batch_bytes)
+    data = Dataset(spark, data_dir)
+    return _catch_up(loads.live_standings, data, ["raw_matches"], warehouse, batch_bytes, meets_stored=True)
