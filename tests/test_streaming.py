@@ -110,7 +110,7 @@ def partitions_of(spark, warehouse, empty_dir, monkeypatch):
     return chosen
 
 
-@pytest.mark.parametrize("job", [jobs.stream_current_matches])
+@pytest.mark.parametrize("job", [jobs.stream_current_matches, jobs.stream_current_squads])
 def test_partitions_follow_the_size_of_a_batch(spark, partitions_of, job):
     assert partitions_of(job, 1 << 20, 1 << 30) == spark.sparkContext.defaultParallelism
     assert [partitions_of(job, 4 << 30, batch_bytes) for batch_bytes in (1 << 29, 1 << 30)] == [16, 32]
