@@ -2,17 +2,18 @@
 
 import math
 from collections import Counter
-from itertools import product
+from itertools import permutations, product
 from statistics import mean, median
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, match, stated, write_folder
+from tests.support import bag, frame, match, shuffles, stated, write_folder
 from touchline import Dataset
 from touchline.analytics.players import POSITIONS
-from touchline.forecasts import crowds, jobs, matches, points, positions, styles
+from touchline.forecasts import crowds, jobs, matches, odds, points, positions, styles
+from touchline.schemas import RAW_MATCHES
 
 LATEST = 2025
 
@@ -190,3 +191,28 @@ def test_season_odds_equal_the_sum_over_all_outcomes(spark, tmp_path):
         assert row.expected_points == pytest.approx(expected[row.team_id][0])
         for estimate, exact in zip((row.p_top, row.p_bottom), expected[row.team_id][1:]):
             assert estimate == pytest.approx(exact, abs=0.02 if exact else 0)
+
+
+def half_played_leagues(spark, *sizes):
+    """A league of each size, in which every pair has met once and has the return match to come."""
+    rows = [
+        match(f"{league} {home} {away}", str(home), str(away), home % 3, away % 2, competition_id=league)
+        | {"status": "FullTime" if home < away else "PreMatch"}
+        for league, size in enumerate(sizes)
+        for home, away in permutations(range(size), 2)
+    ]
+    return frame(spark, RAW_MATCHES, rows)
+
+
+def test_more_trials_of_usual_leagues_shuffle_no_more(spark):
+    def shuffled(trials):
+        with shuffles(spark) as stages:
+            assert len(odds.season_odds(half_played_leagues(spark, 4, 6, 8), trials).collect()) == 18
+        return sum(size for tasks in stages for _, size in tasks)
+
+    assert shuffled(odds.TRIALS) < 1.2 * shuffled(40)
+
+
+def test_leagues_too_large_for_a_task_get_the_same_odds(spark):
+    fixtures, shown = half_played_leagues(spark, 3, 7), ("competition_id", "team_id", "p_top", "p_bottom")
+    assert bag(odds.season_odds(fixtures, task_entries=20), *shown) == bag(odds.season_odds(fixtures), *shown)

@@ -1,31 +1,36 @@
 """Each team's chances of finishing top or bottom of an unfinished league season.
 
 The open matches are drawn many times over, and the final tables counted. A draw is a hash of the match and
-the trial's number, so both sides of a match see the same outcome and reruns agree. Trials travel as arrays
-in blocks: a team is one row per block, and no step gathers a league, however large it is.
+the trial's number, so both sides of a match see the same outcome and reruns agree. Trials are made in blocks,
+with one row per team and block. A league of usual size is played out and counted inside one task, so only its
+games are shuffled. The trials of a larger league travel as arrays, and no step gathers it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from touchline.functions import scoring
-from touchline.functions.columns import named
+from touchline.functions.columns import listed, named
 from touchline.models import current
 from touchline.operators.joins import lookup, stack
-from touchline.operators.lineage import materialize
+from touchline.operators.lineage import materialize, materialize_measured
 from touchline.operators.ranking import ASC, with_place_in_large_groups
 from touchline.schemas import LEAGUE_KEY, RECORD_KEY
 
 # The standard error of a chance is at most 0.0056 with this many trials.
 TRIALS = 8_000
 _BLOCK = 40
+# Teams and sides of open matches that one task plays out.
+_TASK_ENTRIES = 2_500
 
 
-def season_odds(matches: DataFrame, trials: int = TRIALS) -> DataFrame:
+def season_odds(matches: DataFrame, trials: int = TRIALS, task_entries: int = _TASK_ENTRIES) -> DataFrame:
     """Points, open games, expected final points and the chances that nobody finishes ahead or behind.
 
-    Teams rank by final points, then by present goal difference and goals.
+    Teams rank by final points, then by present goal difference and goals. ``task_entries`` affects only the cost.
     """
     kept = (*LEAGUE_KEY, "match_id", "status", "home_team_id", "away_team_id", "home_score", "away_score")
     fixtures = materialize(matches.where(current.IS_FIXTURE).select(*kept))
@@ -37,7 +42,7 @@ def season_odds(matches: DataFrame, trials: int = TRIALS) -> DataFrame:
     sums = {name: f"coalesce(sum({name}), 0)" for name in ("points", "goal_difference", "goals_for", "to_expect")}
     teams = materialize(stack([records, games]).groupBy(*RECORD_KEY).agg(*named(**sums, open_games="count(seed)")))
     blocks = -(-trials // _BLOCK)
-    return teams.join(_finishes(teams, games, blocks), list(RECORD_KEY)).selectExpr(
+    return teams.join(_finishes(teams, games, blocks, task_entries), list(RECORD_KEY)).selectExpr(
         *RECORD_KEY,
         "points",
         "open_games",
@@ -73,7 +78,7 @@ def _open_games(unplayed: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _finishes(teams: DataFrame, games: DataFrame, blocks: int) -> DataFrame:
+def _finishes(teams: DataFrame, games: DataFrame, blocks: int, task_entries: int) -> DataFrame:
     """In how many trials each team ends at the ``top`` and at the ``bottom``.
 
     A finish is one number: the points, and below them the team's present place in the tie-break.
@@ -82,16 +87,45 @@ def _finishes(teams: DataFrame, games: DataFrame, blocks: int) -> DataFrame:
     standing = with_place_in_large_groups(teams, LEAGUE_KEY, tie_break).selectExpr(
         *RECORD_KEY, "shiftleft(points, 32) + place AS finish"
     )
-    # Ranges keep a team's games together, so they add up before the shuffle, and yet cut a team with very many.
-    tasks = int(teams.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = stack([standing, games]).repartitionByRange(tasks, *RECORD_KEY, "seed")
-    by_block = spread.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block").groupBy(*RECORD_KEY, "block")
+    fits = f"entries <= {task_entries}"
+    leagues, measured = materialize_measured(
+        teams.groupBy(*LEAGUE_KEY).agg(*named(entries="sum(1 + open_games)")),
+        fitting=f"sum(IF({fits}, entries, 0))",
+        oversized=f"count_if(NOT {fits})",
+    )
+    entries, tasks = stack([standing, games]), math.ceil((measured["fitting"] or 1) / task_entries)
+    if not measured["oversized"]:
+        return _counted_in_place(entries, blocks, tasks)
+    usual, oversized = (lookup(entries, leagues.where(f"NOT {fits}"), LEAGUE_KEY, how) for how in ("anti", "semi"))
+    return materialize(stack([_counted_in_place(usual, blocks, tasks), _counted_across_tasks(oversized, blocks)]))
 
+
+def _finals(entries: DataFrame, blocks: int) -> DataFrame:
+    """One row per team and ``block``, with its finish in each of the block's trials as ``final_<trial>``."""
+    by_block = entries.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block").groupBy(*RECORD_KEY, "block")
     draw = f"shiftrightunsigned(xxhash64(seed + block * {_BLOCK} + {{trial}}), 11) / {2**53}D"
     gained = f"""CASE WHEN {draw} < home_ends THEN if_home_wins WHEN {draw} < away_starts THEN {scoring.DRAW_POINTS}
         ELSE {scoring.WIN_POINTS} - if_home_wins END"""
     final = f"sum(coalesce(finish, shiftleft(bigint({gained}), 32)))"
-    finals = materialize(by_block.agg(*named(finals=f"array({_per_trial(final)})")))
+    return by_block.agg(*named(**{f"final_{trial}": final.format(trial=trial) for trial in range(_BLOCK)}))
+
+
+def _counted_in_place(entries: DataFrame, blocks: int, tasks: int) -> DataFrame:
+    """``_finishes`` of leagues that fit a task. Every grouping includes the league, so none needs another shuffle."""
+    tasks = max(tasks, entries.sparkSession.sparkContext.defaultParallelism)
+    league, picks = f"OVER (PARTITION BY {listed(LEAGUE_KEY)}, block)", {"top": "max", "bottom": "min"}
+    ends = (f"{picks[end]}(final_{trial}) {league} AS {end}_{trial}" for end in picks for trial in range(_BLOCK))
+    compared = _finals(entries.repartition(tasks, *LEAGUE_KEY), blocks).selectExpr("*", *ends)
+    reached = {end: _per_trial(f"int(final_{{trial}} = {end}_{{trial}})", " + ") for end in picks}
+    return compared.groupBy(*RECORD_KEY).agg(*named(**{end: f"sum({times})" for end, times in reached.items()}))
+
+
+def _counted_across_tasks(entries: DataFrame, blocks: int) -> DataFrame:
+    """``_finishes`` of leagues of any size."""
+    # Ranges keep a team's games together, so they add up before the shuffle, and yet cut a team with very many.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    played = _finals(entries.repartitionByRange(tasks, *RECORD_KEY, "seed"), blocks)
+    finals = materialize(played.selectExpr(*RECORD_KEY, "block", f"array({_per_trial('final_{trial}')}) AS finals"))
 
     league_block = [*LEAGUE_KEY, "block"]
     top, bottom = (f"array({_per_trial(pick + '(finals[{trial}])')})" for pick in ("max", "min"))
