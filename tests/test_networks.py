@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.support import bag, frame, player, stated
+from tests.support import bag, frame, player, shuffles, stated
 from touchline import Dataset
 from touchline.networks import clubs, identities, jobs, teammates
 from touchline.operators.overlap import shared_items
@@ -102,3 +102,29 @@ def test_identities_chain_single_edits_of_code_points(spark):
     rows.append(player("e", "1", display_name="sam red", birth_date="2000-01-01", nationality="a"))
     people = identities.resolve(frame(spark, RAW_PLAYERS, rows))
     assert dict(people.select("player_id", "person_id").collect()) == dict(zip("123456789abcde", "111156689abcce"))
+
+
+def born_together(spark, names):
+    """One player per name, all of one birth date and nationality. The names are made up for the tests."""
+    alike = {"birth_date": "2000-01-01", "nationality": "A"}
+    rows = [player(f"{number:04d}", "1", display_name=name, **alike) for number, name in enumerate(names)]
+    return frame(spark, RAW_PLAYERS, rows)
+
+
+def test_identities_link_an_edit_at_every_place_of_a_name(spark):
+    letters, names = map(chr, range(0x4E00, 0x9FFF)), []
+    for length in range(2, 8):
+        for place in range(length + 1):
+            for replaced in (0, 1):
+                name = "".join(next(letters) for _ in range(length))
+                names += [name, name[:place] + next(letters) + name[place + replaced :]]
+    expected = Counter((f"{number:04d}", f"{number - number % 2:04d}", 2) for number in range(len(names)))
+    assert bag(identities.resolve(born_together(spark, names))) == expected
+
+
+def test_unlike_names_of_one_birthday_are_not_spelt_out(spark):
+    chance = random.Random(5)
+    names = ["".join(chance.choices("abcdefgh", k=40)) for _ in range(500)]
+    with shuffles(spark) as stages:
+        assert bag(identities.resolve(born_together(spark, names)), "id_count") == {(1,): 500}
+    assert sum(rows for tasks in stages for rows, _ in tasks) < 20 * 500

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from touchline.functions.casts import calendar_date
-from touchline.functions.columns import named
+from touchline.functions.columns import listed, named
 from touchline.operators.components import connected_components
 from touchline.operators.joins import lookup, stack
 from touchline.operators.lineage import materialize
@@ -39,10 +39,11 @@ def _links(profiles: DataFrame) -> DataFrame:
 
     A name is spelt out with a gap in place of each character and between any two. Names are at most
     one edit apart exactly when they share such a pattern, so each is linked to one id of the pattern.
-    Patterns are shuffled as SHA-256 digests, so a name costs in proportion to its length.
+    Patterns are shuffled as SHA-256 digests, so a name costs in proportion to its length. They are made only for
+    the ids that pass a much cheaper test, which every linked id does.
     """
     usable = profiles.where("born IS NOT NULL AND nationality <> '' AND name <> ''")
-    rivals = materialize(lookup(usable, _shared(usable, _BLOCK), _BLOCK, "semi"))
+    rivals = materialize(lookup(usable, _half_alike(usable), ["node"], "semi"))
     spellings = rivals.groupBy(*_BLOCK, "name").agg(*named(node="min(node)"))
     gaps = spellings.selectExpr("*", "sha2(concat(born, nationality), 256) AS block").selectExpr(
         "*", "explode(sequence(0, 2 * length(name))) AS gap"
@@ -52,6 +53,19 @@ def _links(profiles: DataFrame) -> DataFrame:
     return stack([_stars(rivals, [*_BLOCK, "name"]), _stars(patterns, ["pattern"])])
 
 
+def _half_alike(profiles: DataFrame) -> DataFrame:
+    """The ids with a profile that agrees with another in birth date, nationality and one half of the name.
+
+    One edit leaves the first or the second half of the shorter name intact, at the same end of the other name.
+    Each name therefore offers both halves for its own length and for one less. Colliding hashes only add ids.
+    """
+    lengths = profiles.selectExpr("*", "explode(array(length(name), length(name) - 1)) AS shorter")
+    ends = ("left(name, shorter DIV 2)", "right(name, shorter - shorter DIV 2)")
+    hashes = listed(f"xxhash64({listed(_BLOCK)}, shorter, {side}, {end})" for side, end in enumerate(ends))
+    halves = lengths.selectExpr("node", f"explode(array({hashes})) AS half")
+    return lookup(halves, halves.groupBy("half").count().where("count > 1"), ["half"], "semi").select("node").distinct()
+
+
 def _shared(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that more than one id has, with the smallest as ``hub``."""
     return rows.groupBy(*keys).agg(*named(hub="min(node)", last="max(node)")).where("hub < last")
