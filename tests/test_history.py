@@ -4,7 +4,18 @@ import random
 
 import pytest
 
-from tests.support import assert_as_stated, bag, frame, input_read, match, plan, player, settings, stop_before_commit
+from tests.support import (
+    assert_as_stated,
+    bag,
+    frame,
+    input_read,
+    match,
+    plan,
+    player,
+    settings,
+    shuffles,
+    stop_before_commit,
+)
 from touchline import Dataset, Warehouse
 from touchline.history import changes, jobs, merges
 from touchline.history.running_standings import RunningStandings
@@ -75,6 +86,14 @@ def test_squad_merge_replaces_only_with_strictly_newer_squads(spark, warehouse):
     }
 
 
+def test_a_squad_merge_does_not_shuffle_the_players_of_superseded_loads(spark, warehouse):
+    reloads = frame(spark, RAW_PLAYERS, [player("p", "a", number=number) for number in range(20)])
+    history, target = reloads.crossJoin(spark.range(2000).hint("broadcast")).drop("id"), merges.squad_target(warehouse)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles(spark) as stages:
+        assert [merges.merge_squads(target, history) for _ in range(2)] == [2000, 0]
+    assert sum(rows for tasks in stages for rows, _ in tasks) < 2 * 2000
+
+
 def season(numbers, day):
     """One league per 380 consecutive match ids."""
     columns = {"match_id": "10000000 + id", "season_id": 2025, "competition_id": "id DIV 380"}

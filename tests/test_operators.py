@@ -15,7 +15,7 @@ from touchline.operators import sequences
 from touchline.operators.asof import as_of
 from touchline.operators.components import connected_components
 from touchline.operators.concurrency import run_together
-from touchline.operators.joins import lookup, stack
+from touchline.operators.joins import lookup, rows_of_groups, stack
 from touchline.operators.key_ranges import covering_ranges
 from touchline.operators.pagerank import page_rank
 from touchline.operators.ranking import ASC, DESC, with_overall_place
@@ -146,3 +146,13 @@ def test_a_bounded_number_of_ranges_covers_all_keys(spark, most):
     ranges = covering_ranges(frame(spark, EVENT, [*keys, (None, 3)]), "at", "key", most)
     assert len(ranges) <= max(most, 2) and sum(own.rows for own in ranges) == len(keys)
     assert all(any(own.first <= (at, key) <= own.last for own in ranges) for key, at in keys)
+
+
+@pytest.mark.parametrize("words", [1, 16, 1 << 18])
+def test_rows_of_groups_are_exact_however_full_the_filters_are(spark, words):
+    chance = random.Random(6)
+    wanted = {(key, at): chance.choice(["yes", "no", None]) for key in ("a", "", None) for at in (None, *range(200))}
+    events = [(*group, state) for group in wanted for state in ("x", "x", None)]
+    groups = frame(spark, EVENT, [(*group, state) for group, state in wanted.items()])
+    found = rows_of_groups(frame(spark, EVENT, events), groups, ["key", "at"], "state = 'yes'", words)
+    assert bag(found) == Counter(event for event in events if wanted[event[:2]] == "yes")

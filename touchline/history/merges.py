@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.columns import listed, named
 from touchline.models import current
-from touchline.operators.joins import lookup, stack
+from touchline.operators.joins import lookup, rows_of_groups, stack
 from touchline.operators.latest import latest_row_sql, latest_snapshot_sql, precedence
+from touchline.operators.lineage import discard, materialize
 from touchline.schemas import MATCH_KEY, RAW_MATCHES, RAW_PLAYERS, TEAM_KEY, Schema
 from touchline.sources.key_order import rivals
 from touchline.sources.running import RunningTable
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 
 # A match row without its key, as a struct. Of two versions, the greater is the current one.
 MATCH_VERSION = f"struct({listed(precedence(RAW_MATCHES, MATCH_KEY))})"
+_SQUAD_VERSION = (*TEAM_KEY, "loaded_at")
 
 
 @dataclass(frozen=True)
@@ -56,13 +58,20 @@ def merge_matches(target: RunningTable, loads: DataFrame) -> Merged:
 
 
 def merge_squads(target: RunningTable, loads: DataFrame) -> int:
-    """Replace whole squads by strictly newer ones, so that players who left go. Returns the rows taken in."""
-    offered = current.squads(loads.selectExpr(*RAW_PLAYERS))
-    if not target.pieces.exists():
-        return target.add(offered).rows
-    stored = rivals(target.pieces, loads, "team_id").groupBy(*TEAM_KEY).agg(*named(stored_at="max(loaded_at)"))
-    paired = lookup(offered, stored, TEAM_KEY, "left")
-    return target.add(paired.where("stored_at IS NULL OR loaded_at > stored_at").drop("stored_at")).rows
+    """Replace whole squads by strictly newer ones, so that players who left go. Returns the rows taken in.
+
+    The winners are chosen from one narrow row per version of a squad, and only then are their players picked out.
+    """
+    offered = loads.selectExpr(*RAW_PLAYERS)
+    versions = materialize(offered.select(*_SQUAD_VERSION).distinct())
+    winners = current.squads(versions)
+    if target.pieces.exists():
+        stored = rivals(target.pieces, versions, "team_id").groupBy(*TEAM_KEY).agg(*named(stored_at="max(loaded_at)"))
+        winners = lookup(winners, stored, TEAM_KEY, "left").where("stored_at IS NULL OR loaded_at > stored_at")
+    judged = materialize(lookup(versions, winners.selectExpr(*_SQUAD_VERSION, "true AS wins"), _SQUAD_VERSION, "left"))
+    written = target.add(rows_of_groups(offered, judged, _SQUAD_VERSION, "wins"))
+    discard(versions, judged)
+    return written.rows
 
 
 def winning_matches(loads: DataFrame, stored: Table) -> DataFrame:
