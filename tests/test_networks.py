@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.support import bag, frame, player, shuffles, stated
+from tests.support import bag, frame, player, settings, shuffles, stated
 from touchline import Dataset
 from touchline.networks import clubs, identities, jobs, teammates
 from touchline.operators.overlap import shared_items
@@ -80,6 +80,25 @@ def test_three_shared_squads_of_one_season_pair_nobody_up(spark, seasons_alone):
     assert teammates.longtime_teammates(members).count() == 0
 
 
+def test_teammates_are_shuffled_by_the_pair_and_not_by_the_shared_squad(spark):
+    members = frame(spark, MEMBERSHIP, [(str(member), season, "a") for member in range(200) for season in range(10)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), shuffles(spark) as stages:
+        assert bag(teammates.longtime_teammates(members), "seasons", "teams") == {(10, 1): 19_900}
+    assert sum(rows for tasks in stages for rows, _ in tasks) < 10 * 19_900
+
+
+def test_short_and_very_long_careers_give_the_same_pairs_as_brute_force(spark):
+    chance, squads = random.Random(3), [(season, str(team)) for season in range(5) for team in range(30)]
+    careers = {f"{number:02d}": set(chance.sample(squads, size)) for number, size in enumerate([3, 20, 100, 101] * 5)}
+    members = frame(spark, MEMBERSHIP, [(member, *squad) for member in careers for squad in careers[member]])
+    expected = Counter()
+    for a, b in combinations(careers, 2):
+        seasons, teams = ({squad[part] for squad in careers[a] & careers[b]} for part in (0, 1))
+        if len(seasons) >= 3:
+            expected[a, b, len(seasons), len(teams), min(seasons), max(seasons)] += 1
+    assert bag(teammates.longtime_teammates(members)) == expected
+
+
 def test_sets_too_large_to_sort_lose_no_pair(spark):
     chance = random.Random(4)
     sets = {owner: set(chance.sample(range(12), chance.randint(1, 9))) for owner in range(30)}

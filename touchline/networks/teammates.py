@@ -21,15 +21,18 @@ def longtime_teammates(memberships: DataFrame, seasons: int = 3) -> DataFrame:
     lasting = lookup(memberships, lengths.where(f"length >= {seasons}"), ["player_id"])
     careers = materialize(lasting.selectExpr("player_id AS owner", f"{_SQUAD} AS item"))
     shared = shared_items(careers, f"{seasons}", f"{seasons}", unit="item.season_id")
-    pairs = shared.groupBy(*named(player_a="least(smaller, larger)", player_b="greatest(smaller, larger)")).agg(
+    # Grouped as they come and with a single distinct count, pairs are summed up in the task that compared them.
+    pairs = shared.groupBy("smaller", "larger").agg(
         *named(
-            seasons="count(DISTINCT item.season_id)",
+            seasons="bigint(size(collect_set(item.season_id)))",
             teams="count(DISTINCT item.team_id)",
             first_season="min(item.season_id)",
             last_season="max(item.season_id)",
         )
     )
-    return pairs.where(f"seasons >= {seasons}")
+    return pairs.where(f"seasons >= {seasons}").selectExpr(
+        "least(smaller, larger) AS player_a", "greatest(smaller, larger) AS player_b", "* EXCEPT (smaller, larger)"
+    )
 
 
 def similar_squads(memberships: DataFrame, threshold: float = 0.5) -> DataFrame:

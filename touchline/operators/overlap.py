@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from touchline.functions.columns import named
-from touchline.operators.joins import lookup
-from touchline.operators.lineage import materialize
+from touchline.operators.joins import lookup, stack
+from touchline.operators.lineage import materialize, materialize_measured
 
 _SORTABLE_SET = 100_000
 _HOLDERS_PER_SHARD = 1_000
+_PACKED_SET = 100
 
 
 def shared_items(
@@ -32,6 +33,8 @@ def shared_items(
     Two sets that share k items must share one outside each set's k - 1 most common. Only those rarer
     items are joined, so a very common item does not pair up all its holders. If items with the same
     ``unit``, an expression on the item, count only once towards the overlap, the same holds for units.
+
+    Two small sets are compared as arrays, so their pair is shuffled as one row. Larger ones are joined item by item.
     """
     sizes = members.groupBy("owner").agg(*named(size="count(*)")).where(f"size >= {needed_if_larger}")
     holders = members.groupBy("item").agg(*named(holders="count(*)"))
@@ -40,11 +43,12 @@ def shared_items(
     commonest_first = "ORDER BY holders DESC, item DESC"
     opens_unit = f"int(row_number() OVER ({own}, {unit} {commonest_first}) = 1)" if unit else "1"
     units_so_far = f"sum(opens_unit) OVER ({own} {commonest_first} ROWS UNBOUNDED PRECEDING)"
-    entries = materialize(
+    entries, measured = materialize_measured(
         lookup(lookup(members, sizes, ["owner"]), holders, ["item"])
         .selectExpr("*", f"{opens_unit} AS opens_unit")
         .selectExpr("* EXCEPT (opens_unit)", f"IF(size > {sortable_set}, size, {units_so_far}) AS remaining")
-        .where("holders > 1")
+        .where("holders > 1"),
+        unpacked=f"count_if(size > {_PACKED_SET})",
     )
 
     shards = f"ceil(holders / {_HOLDERS_PER_SHARD})"
@@ -64,5 +68,24 @@ def shared_items(
         .selectExpr("smaller", "larger", "smaller_size", "larger_size")
         .distinct()
     )
+    if not measured["unpacked"]:
+        return _compared_as_arrays(candidates, entries, needed_if_larger)
+    candidates = materialize(candidates)
+    packed, unpacked = (candidates.where(f"larger_size {test} {_PACKED_SET}") for test in ("<=", ">"))
+    return stack([_compared_as_arrays(packed, entries, needed_if_larger), _compared_by_item(unpacked, entries)])
+
+
+def _compared_as_arrays(candidates: DataFrame, entries: DataFrame, needed_if_larger: str) -> DataFrame:
+    """Pairs far outnumber sets, so the sets are hashed and the pairs stream past them unsorted."""
+    sets = entries.where(f"size <= {_PACKED_SET}").groupBy("owner", "size").agg(*named(items="collect_list(item)"))
+    smaller = sets.selectExpr("owner AS smaller", "items AS offered")
+    larger = sets.selectExpr("owner AS larger", "items", f"{needed_if_larger} AS needed")
+    paired = candidates.join(smaller.hint("shuffle_hash"), "smaller").join(larger.hint("shuffle_hash"), "larger")
+    return paired.selectExpr("*", "array_intersect(offered, items) AS shared").selectExpr(
+        *candidates.columns, "explode(IF(size(shared) >= needed, shared, NULL)) AS item"
+    )
+
+
+def _compared_by_item(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     offered = candidates.join(entries.selectExpr("owner AS smaller", "item"), "smaller")
     return offered.join(entries.selectExpr("owner AS larger", "item"), ["larger", "item"], "semi")
